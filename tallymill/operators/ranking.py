@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,11 @@ def top_ranks_per_group(
     return df.where(F.col(measure).isNotNull()).withColumn(name, rank).where(F.col(name) <= ranks)
 
 
+def is_at_max(df: DataFrame, column: str) -> Column:
+    """Whether a row of ``df`` holds the highest value of ``column``."""
+    return F.col(column) == df.agg(F.max(column)).scalar()
+
+
 def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     """All rows that hold the highest value of ``column``."""
-    return df.where(F.col(column) == df.agg(F.max(column)).scalar())
+    return df.where(is_at_max(df, column))

@@ -45,6 +45,8 @@ def frequent_values(df: DataFrame, column: str, min_share: float, tolerance: flo
         df.where(F.col(column).isNotNull())
         .groupBy(F.spark_partition_id() % MERGE_TASKS)
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        # Merging no sketches at all fails, so an empty input must give no group.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("rows"), leaders.alias("leaders"))
         .select("rows", F.inline("leaders"))
         .where(F.col("count") >= F.col("rows") * cutoff)

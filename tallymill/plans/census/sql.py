@@ -83,3 +83,38 @@ FROM (SELECT *, if(age IS NOT NULL AND fnlwgt > 0, fnlwgt, NULL) AS weight,
              sum(weight) OVER (PARTITION BY native_country) AS total
       FROM census_people WHERE native_country IS NOT NULL)
 GROUP BY 1"""
+
+PEOPLE_WITHOUT_DEGREE = f"SELECT row_no, education, salary FROM census_people WHERE {_NO_DEGREE}"
+
+MARRIAGE_FLAGS = """
+SELECT row_no, marital_status, marital_status LIKE 'Married%' AS married FROM census_people"""
+
+PEOPLE_WORKING_LONGEST = """
+SELECT * FROM census_people QUALIFY hours_per_week = max(hours_per_week) OVER ()"""
+
+WEEK_KINDS = """
+SELECT row_no, hours_per_week,
+       CASE WHEN hours_per_week BETWEEN 1 AND 34 THEN 'part-time'
+            WHEN hours_per_week BETWEEN 35 AND 40 THEN 'full-time'
+            WHEN hours_per_week BETWEEN 41 AND 168 THEN 'overtime' END AS week_kind
+FROM census_people"""
+
+DISTINCT_PROFILES = "SELECT DISTINCT * EXCLUDE (row_no) FROM census_people"
+
+HOURS_BY_OCCUPATION = """
+SELECT occupation, avg(hours_per_week) AS mean, stddev_samp(hours_per_week) AS std
+FROM census_people WHERE occupation IS NOT NULL GROUP BY 1"""
+
+COMMONEST_OCCUPATIONS = """
+SELECT native_country, occupation, count(*) AS count
+FROM census_people WHERE native_country IS NOT NULL AND occupation IS NOT NULL GROUP BY 1, 2
+QUALIFY count(*) = max(count(*)) OVER (PARTITION BY native_country)"""
+
+YOUNG_AND_BUSY_GROUPS = """
+SELECT native_country, occupation
+FROM census_people WHERE native_country IS NOT NULL AND occupation IS NOT NULL GROUP BY 1, 2
+HAVING avg(age) <= 40 AND min(coalesce(hours_per_week, 0)) > 5"""
+
+TYPICAL_CAPITAL_GAINS = """
+SELECT occupation, geomean(if(capital_gain > 0, capital_gain, NULL)) AS typical_gain
+FROM census_people WHERE occupation IS NOT NULL GROUP BY 1"""

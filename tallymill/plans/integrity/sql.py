@@ -1,6 +1,7 @@
 """The audit results in DuckDB's SQL."""
 
 from tallymill.plans.dormitory.sql import BIRTHDAY
+from tallymill.plans.rentals.sql import TABLE_SIZES
 
 PRIMARY_KEY_VIOLATIONS = """
 SELECT table_name, key_value, if(key_value IS NULL, 'null', 'repeated') AS problem,
@@ -42,3 +43,14 @@ DANGLING_REFERENCES = " UNION ALL ".join(
         ("film_payments", "rental_id", "film_rentals", "rental_id"),
     )
 )
+
+EXTRACTS_DELIVERED = f"""
+SELECT name AS source, true AS found, true AS proceeds, row_count FROM ({TABLE_SIZES})"""
+
+CONTESTED_STUDENT_IDS = """
+SELECT id, count(*) AS row_count FROM dorm_students GROUP BY 1 HAVING count(id) <> 1"""
+
+STUDENTS_IN_UNKNOWN_ROOMS = """
+SELECT s.* FROM dorm_students s ANTI JOIN dorm_rooms r ON r.id = s.room WHERE room IS NOT NULL"""
+
+RENTALS_RETURNED_TOO_EARLY = "SELECT * FROM film_rentals WHERE return_date < rental_date"

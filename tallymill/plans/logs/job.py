@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.plans.logs.records import read_log
 from tallymill.plans.logs.rules import AlertSettings, evaluate
+from tallymill.sources import filesystem
 from tallymill.sources.gate import reporting_unreadable
 from tallymill.workspace import materialize
 
@@ -18,12 +19,19 @@ ALERT_COLUMNS = ("rule_name", "message", "timestamp")
 ALERT_LINE = "ALERT >>> [%s] - %s"
 
 
-def alert_lines(alerts: DataFrame) -> DataFrame:
-    """One line of text per alert. Line breaks from the log are escaped, so none can forge an alert."""
+def append_to_alert_log(alerts: DataFrame, alert_log: str, only_new: bool = False) -> None:
+    """Add a line per alert to the text files in the folder; with ``only_new``, none that is there.
+
+    Line breaks that come from the log are escaped, so that its content cannot forge an alert.
+    """
+    spark = alerts.sparkSession
     line = F.format_string(ALERT_LINE, "rule_name", "message")
     for character, escape in (("\r", r"\r"), ("\n", r"\n")):
         line = F.replace(line, F.lit(character), F.lit(escape))
-    return alerts.select(line.alias("value"))
+    lines = alerts.select(line.alias("value"))
+    if only_new and filesystem.exists(spark, alert_log):
+        lines = lines.join(spark.read.text(alert_log), "value", "left_anti")
+    lines.write.mode("append").text(alert_log)
 
 
 def run_alert_job(
@@ -42,6 +50,6 @@ def run_alert_job(
     with reporting_unreadable(log_path):
         alerts = evaluate(log, settings.rules(), settings.time_column).select(*ALERT_COLUMNS)
         alerts = materialize(alerts, "alerts")
-    alert_lines(alerts).write.mode("append").text(alert_log)
+    append_to_alert_log(alerts, alert_log)
     logger.info("Appended the alerts of %s to %s.", log_path, alert_log)
     return alerts

@@ -50,7 +50,7 @@ def operations_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(read_log_table(spark, data_dir), operations_rules())
 
 
-def parse_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both times of every row."""
     return records.parse_times(read_log_table(spark, data_dir))
 

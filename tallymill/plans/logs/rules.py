@@ -17,6 +17,13 @@ from tallymill.plans.logs.records import ERROR_LEVEL, TIME, is_error, timed
 
 THRESHOLD = 10
 
+# The names and messages of the standard rules, as readers of the alert log expect them.
+OVERALL_ALERT = ("errors_per_time", "Detected {count} fatal errors at {start}")
+ATTRIBUTE_ALERT = (
+    "errors_per_time_and_attribute",
+    "Attribute '{attribute}' has {count} errors at {start}",
+)
+
 # The attribute of a rule that does not group.
 EVERYTHING = "all"
 
@@ -32,10 +39,10 @@ class Rule:
     """
 
     name: str
+    message: str
     condition: Column
     window: timedelta
     threshold: int
-    message: str
     group_by: str | None = None
 
     def window_key(self) -> Column:
@@ -66,26 +73,21 @@ class AlertSettings:
     attribute_window: timedelta = HOUR
     extra_rules: Sequence[Rule] = ()
 
+    def overall_rule(self) -> Rule:
+        """Too many errors in one ``window``."""
+        return Rule(*OVERALL_ALERT, self._is_error(), self.window, self.threshold)
+
+    def attribute_rule(self) -> Rule:
+        """Too many errors with one value of ``attribute`` in one ``attribute_window``."""
+        limits = self.attribute_window, self.threshold
+        return Rule(*ATTRIBUTE_ALERT, self._is_error(), *limits, group_by=self.attribute)
+
     def rules(self) -> list[Rule]:
         """The standard rules, followed by ``extra_rules``."""
-        error = is_error(self.error_level, self.level_column)
-        # Rule names and messages as consumers of the alert log expect them.
-        overall = Rule(
-            name="errors_per_time",
-            message="Detected {count} fatal errors at {start}",
-            condition=error,
-            window=self.window,
-            threshold=self.threshold,
-        )
-        per_attribute = Rule(
-            name="errors_per_time_and_attribute",
-            message="Attribute '{attribute}' has {count} errors at {start}",
-            condition=error,
-            window=self.attribute_window,
-            threshold=self.threshold,
-            group_by=self.attribute,
-        )
-        return [overall, per_attribute, *self.extra_rules]
+        return [self.overall_rule(), self.attribute_rule(), *self.extra_rules]
+
+    def _is_error(self) -> Column:
+        return is_error(self.error_level, self.level_column)
 
 
 def window_counts(log: DataFrame, rules: Sequence[Rule], time_column: str = "date") -> DataFrame:

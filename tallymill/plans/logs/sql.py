@@ -156,3 +156,47 @@ SELECT bundle_id, count(*) AS errors,
        first(nullif(error_code, '') ORDER BY date_trunc('second', ts) DESC, line_no DESC)
            AS last_error_code
 FROM {_ERRORS} e WHERE bundle_id <> '' GROUP BY 1"""
+
+FIRST_LINES = "SELECT * FROM app_logs ORDER BY line_no LIMIT 20"
+
+ERROR_LINES = """
+SELECT line_no, bundle_id, error_code, error_message FROM app_logs WHERE severity = 'Error'"""
+
+SERVER_TIMES = f"SELECT line_no, {_LOGGED_AT} AS logged_at FROM app_logs"
+
+DEVICE_TIMES = f"SELECT line_no, {_DEVICE_AT} AS device_at FROM app_logs"
+
+SEVERITY_COUNTS = """
+SELECT severity, count(*) AS count FROM app_logs WHERE severity IS NOT NULL
+GROUP BY 1 ORDER BY 2 DESC, 1"""
+
+SEVERITY_RUNS = """
+SELECT row_number() OVER (ORDER BY min(line_no)) - 1 AS run_pos, severity AS value,
+       count(*) AS run_length
+FROM (SELECT *, row_number() OVER (ORDER BY line_no)
+                - row_number() OVER (PARTITION BY severity ORDER BY line_no) AS others_before
+      FROM app_logs)
+GROUP BY severity, others_before"""
+
+COMMONEST_ERROR_CODE = """
+SELECT error_code, count(*) AS count FROM app_logs WHERE severity = 'Error' AND error_code <> ''
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1"""
+
+LINES_PER_BUNDLE = """
+SELECT bundle_id, count(*) AS lines, count(session_id) AS in_sessions FROM app_logs GROUP BY 1"""
+
+BUNDLES_WITH_SEVERAL_VERSIONS = """
+SELECT bundle_id, count(DISTINCT appv) AS versions FROM app_logs WHERE bundle_id IS NOT NULL
+GROUP BY 1 HAVING versions > 1"""
+
+ALERTS_WITH_LOGGER_RULE = f"""{STANDARD_ALERTS}
+UNION ALL
+SELECT 'exceptions_per_logger', 'Logger ' || sdkv || ' threw ' || n || ' exceptions from ' || t, t
+FROM (SELECT time_bucket(INTERVAL 1 DAY, ts) AS t, sdkv, count(*) AS n
+      FROM {_TIMED} WHERE severity = 'Exception' AND sdkv <> '' GROUP BY 1, 2)
+WHERE n > 3"""
+
+ALERT_LOG_LINES = f"""
+SELECT 'ALERT >>> [' || rule_name || '] - '
+       || replace(replace(message, chr(13), '\\r'), chr(10), '\\n') AS line
+FROM ({STANDARD_ALERTS})"""

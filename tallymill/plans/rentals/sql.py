@@ -107,3 +107,63 @@ SELECT customer_id, count(DISTINCT r.rental_id) AS rentals, count(payment_id) AS
        sum(amount)::DECIMAL(22, 2) AS paid
 FROM film_rentals r LEFT JOIN film_payments USING (rental_id)
 GROUP BY 1"""
+
+TABLE_SIZES = """
+SELECT 'films' AS name, count(*) AS row_count FROM films
+UNION ALL SELECT 'film_cast', count(*) FROM film_cast
+UNION ALL SELECT 'film_inventory', count(*) FROM film_inventory
+UNION ALL SELECT 'film_customers', count(*) FROM film_customers
+UNION ALL SELECT 'film_rentals', count(*) FROM film_rentals
+UNION ALL SELECT 'film_payments', count(*) FROM film_payments"""
+
+CATALOGUE = "SELECT film_id, title AS film, categories[1] AS main_category FROM films"
+
+CAST_NAMES = "SELECT film_id, actor_id, first_name || ' ' || last_name AS actor_name FROM film_cast"
+
+COPIES_WITH_TITLES = """
+SELECT inventory_id, film_id, title FROM film_inventory JOIN films USING (film_id)"""
+
+STOCK_LEVELS = """
+SELECT film_id, title, count(inventory_id) AS copies
+FROM films LEFT JOIN film_inventory USING (film_id) GROUP BY 1, 2"""
+
+BEST_STOCKED_FILMS = f"""
+SELECT *, (dense_rank() OVER (ORDER BY copies DESC))::INT AS stock_rank
+FROM ({STOCK_LEVELS}) QUALIFY stock_rank <= 5"""
+
+COPIES_NEVER_RENTED = "SELECT * FROM film_inventory ANTI JOIN film_rentals USING (inventory_id)"
+
+CUSTOMERS_IN_MATCHING_CITIES = f"SELECT * FROM film_customers WHERE {_CITY_MATCHES}"
+
+RENTALS_WITH_CITY_AND_CATEGORY = f"""
+SELECT rental_id, city, category_name
+FROM film_rentals
+JOIN film_customers USING (customer_id)
+JOIN film_inventory USING (inventory_id)
+JOIN {_CATEGORIES} USING (film_id)"""
+
+RENTAL_LENGTHS = f"SELECT rental_id, customer_id, {_SECONDS} AS seconds FROM film_rentals"
+
+RENTAL_TIME_PER_CUSTOMER = f"""
+SELECT customer_id, sum({_SECONDS})::BIGINT AS seconds FROM film_rentals GROUP BY 1"""
+
+RETURNS_PER_CUSTOMER = """
+SELECT customer_id, count(return_date) AS returned, count(*) - count(return_date) AS still_out
+FROM film_rentals GROUP BY 1"""
+
+BUSIEST_CUSTOMERS = """
+SELECT customer_id, count(*) AS rentals FROM film_rentals WHERE customer_id IS NOT NULL
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"""
+
+PAYMENTS_BY_AMOUNT = "SELECT * FROM film_payments ORDER BY amount DESC NULLS LAST, payment_id"
+
+CASH_AMOUNTS = """
+SELECT payment_id, amount, (round_even((amount * 10)::DOUBLE, 0) / 10)::DECIMAL(12, 1) AS rounded
+FROM film_payments"""
+
+PAYMENTS_MATCH_RENTALS = f"""
+SELECT count(*) = 0 AS equal, count(*) AS differing_values FROM ({RECONCILE_PAYMENTS})"""
+
+LARGEST_PAYMENT_AFTER_A_FREE_ONE = """
+SELECT max(amount) AS amount
+FROM (SELECT amount FROM film_payments QUALIFY lag(amount) OVER (ORDER BY payment_id) = 0)"""

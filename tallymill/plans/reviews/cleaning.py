@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions import named
 from tallymill.functions.numbers import parse_whole_number
@@ -33,6 +34,17 @@ def fill_all(df: DataFrame) -> DataFrame:
     return df.select(*(fill_missing(named(name).cast("string")).alias(name) for name in df.columns))
 
 
+def chronological(raw: DataFrame, time_column: str = TIME_COLUMN) -> DataFrame:
+    """Sort rows that come straight from files by time, unreadable times last.
+
+    Equal times keep their order in the source, which also lets them spread over many tasks.
+    """
+    if time_column not in raw.columns:
+        return raw
+    keys = {"_time": parse_timestamp(time_column), "_place": F.monotonically_increasing_id()}
+    return raw.withColumns(keys).orderBy(F.asc_nulls_last("_time"), "_place").drop(*keys)
+
+
 def clean(reviews: DataFrame, time_column: str = TIME_COLUMN) -> DataFrame:
     """Fill missing values, read the time and strip the text of symbols. No row is dropped."""
     steps = {

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import parse_timestamp
 from tallymill.plans.reviews import reports
-from tallymill.plans.reviews.cleaning import TIME_COLUMN, apply_if_present, as_documents, clean
+from tallymill.plans.reviews.cleaning import (
+    TIME_COLUMN,
+    apply_if_present,
+    as_documents,
+    chronological,
+    clean,
+)
 from tallymill.sources import filesystem
 from tallymill.sources.csv_files import read_csv_as_text, write_csv
 from tallymill.sources.gate import SourceError, require_source
@@ -23,17 +29,6 @@ STAGED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 CONSUMED_MARKER = "_CONSUMED"
 
 
-def _chronological(raw: DataFrame, time_column: str) -> DataFrame:
-    """Sort rows that come straight from files by time, unreadable times last.
-
-    Equal times keep their order in the source, which also lets them spread over many tasks.
-    """
-    if time_column not in raw.columns:
-        return raw
-    keys = {"_time": parse_timestamp(time_column), "_place": F.monotonically_increasing_id()}
-    return raw.withColumns(keys).orderBy(F.asc_nulls_last("_time"), "_place").drop(*keys)
-
-
 def stage_reviews(
     spark: SparkSession, source: str, staging: str, time_column: str = TIME_COLUMN
 ) -> None:
@@ -44,7 +39,7 @@ def stage_reviews(
     """
     require_source(spark, source)
     # Cleaning comes after the sort, whose sampling pass would otherwise clean every text twice.
-    cleaned = clean(_chronological(read_csv_as_text(spark, source), time_column), time_column)
+    cleaned = clean(chronological(read_csv_as_text(spark, source), time_column), time_column)
     write_csv(cleaned, staging, timestampFormat=STAGED_TIME_FORMAT)
     logger.info("Staged the cleaned reviews in %s.", staging)
 

@@ -15,6 +15,10 @@ def _trimmed(text: str) -> str:
     return f"coalesce(nullif(regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g'), ''), '-')"
 
 
+def _number(text: str) -> str:
+    return rf"if(regexp_full_match({text}, '\d{{1,9}}'), try_cast({text} AS INT), NULL)"
+
+
 _TIME = r"""
     CASE WHEN regexp_full_match(posted_at, '\d{4}-\d\d?-\d\d? ([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d')
               AND posted_at NOT LIKE '0000%'
@@ -27,9 +31,7 @@ SELECT {_filled("review_id")} AS review_id, {_filled("user_name")} AS user_name,
        {_TIME} AS posted_at, {_filled("reply_content")} AS reply_content
 FROM app_reviews"""
 
-DOCUMENTS = rf"""
-SELECT * REPLACE (if(regexp_full_match(score, '\d{{1,9}}'), try_cast(score AS INT), NULL) AS score)
-FROM ({CLEANED})"""
+DOCUMENTS = f"SELECT * REPLACE ({_number('score')} AS score) FROM ({CLEANED})"
 
 COMMENT_COUNTS = f"SELECT content AS _id, count(*) AS count FROM ({CLEANED}) GROUP BY 1"
 
@@ -52,3 +54,24 @@ SELECT * FROM (SELECT review_id, {_TIME} AS posted_at, nullif(content, '') AS co
                FROM app_reviews WHERE review_id <> '')
 QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY
     posted_at DESC NULLS LAST, content DESC NULLS LAST, score DESC NULLS LAST) = 1"""
+
+RAW = "SELECT * FROM app_reviews"
+
+FILLED = f"SELECT {_filled('COLUMNS(*)')} FROM app_reviews"
+
+TYPED = f"""
+SELECT * REPLACE ({_number("score")} AS score, {_number("thumbs_up")} AS thumbs_up,
+                  {_TIME} AS posted_at)
+FROM app_reviews"""
+
+STRIPPED_TEXTS = f"SELECT review_id, {_stripped('content')} AS content FROM app_reviews"
+
+TRIMMED_TEXTS = f"SELECT review_id, {_trimmed('content')} AS content FROM app_reviews"
+
+TEXT_LENGTHS = "SELECT review_id, length(content)::INT AS code_points FROM app_reviews"
+
+POSTING_TIMES = f"SELECT review_id, {_TIME} AS posted_at FROM app_reviews"
+
+POSTING_DAYS = f"SELECT review_id, ({_TIME})::DATE::TIMESTAMP AS date FROM app_reviews"
+
+SCORE_BY_VERSION = f"SELECT app_version, avg(score) AS average_score FROM ({DOCUMENTS}) GROUP BY 1"

@@ -1,7 +1,7 @@
 """A check that lets a job start only on a source that exists and has bytes."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import union_all
-from tallymill.sources.csv_files import read_csv_as_text
 
 logger = logging.getLogger(__name__)
 
@@ -72,14 +71,16 @@ def reporting_unreadable(path: str) -> Iterator[None]:
         raise SourceError(f"Source {path} cannot be read.") from error
 
 
-def check_csv_sources(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Per named ``source``: whether it is ``found`` and ``proceeds``, and then its ``row_count``."""
+def check_sources(
+    spark: SparkSession, paths: Mapping[str, str], read: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Whether each named ``source`` is ``found`` and ``proceeds``, and then its ``row_count``."""
 
     def outcome(name: str, path: str) -> DataFrame:
         status = inspect_source(spark, path)
         records = F.lit(None).cast("long")
         if status.proceeds:
-            records = read_csv_as_text(spark, path).agg(F.count("*")).scalar()
+            records = read(path).agg(F.count("*")).scalar()
         return spark.range(1, numPartitions=1).select(
             F.lit(name).alias("source"),
             F.lit(status.found).alias("found"),

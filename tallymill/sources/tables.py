@@ -3,16 +3,21 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import union_all
 from tallymill.workspace import run_together
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of tables keeps this one, as a file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``name.parquet``, a file or a folder, in ``data_dir``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table of that name in ``data_dir``."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
@@ -50,9 +55,20 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
         spark.sql(statement + " LOCATION {location}", namespace=namespace, location=location)
 
 
+def _overwriting(df: DataFrame, name: str) -> DataFrameWriter:
+    """A writer for ``namespace.table``.
+
+    The path is stated because a catalog without a metastore forgets its tables, and Spark then
+    refuses to put a managed table where the last run left one.
+    """
+    namespace, table = name.rsplit(".", 1)
+    location = df.sparkSession.catalog.getDatabase(namespace).locationUri
+    return df.write.mode("overwrite").format("parquet").option("path", f"{location}/{table}")
+
+
 def replace_table(df: DataFrame, name: str) -> None:
-    """Create the table, or replace its columns and rows."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    """Create ``namespace.table``, or replace its columns and rows."""
+    _overwriting(df, name).saveAsTable(name)
 
 
 def replace_sorted_table(df: DataFrame, name: str, order: Sequence[str]) -> None:
@@ -69,13 +85,5 @@ def replace_bucketed_table(df: DataFrame, name: str, key: str, buckets: int) ->
 
     A bucket that a hot key makes too large is written by several tasks, as several files.
     """
-    (
-        df.withColumn("_bucket", F.pmod(F.hash(key), buckets))
-        .hint("rebalance", "_bucket")
-        .drop("_bucket")
-        .write.mode("overwrite")
-        .format("parquet")
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .saveAsTable(name)
-    )
+    bucketed = df.withColumn("_bucket", F.pmod(F.hash(key), buckets)).hint("rebalance", "_bucket")
+    _overwriting(bucketed.drop("_bucket"), name).bucketBy(buckets, key).sortBy(key).saveAsTable(name)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.text import has_text
 from tallymill.functions.times import HOUR, epoch_day, window_start
-from tallymill.plans.logs.job import ALERT_COLUMNS, alert_lines
+from tallymill.plans.logs.job import ALERT_COLUMNS, append_to_alert_log
 from tallymill.plans.logs.records import LOG_COLUMNS, TIME, timed_errors
 from tallymill.plans.logs.rules import (
     THRESHOLD,
@@ -19,7 +19,6 @@ from tallymill.plans.logs.rules import (
     alerts_from_counts,
     window_counts,
 )
-from tallymill.sources import filesystem
 from tallymill.sources.merge_table import MergeTable
 from tallymill.streaming.base import StreamJob, merge_into
 
@@ -64,10 +63,7 @@ class AlertStream(StreamJob):
     def flush(self, alert_log: str) -> DataFrame:
         """At the end of the input, append the alerts that ``alert_log`` lacks, and return them all."""
         alerts = self.alerts()
-        lines = alert_lines(alerts)
-        if filesystem.exists(self.spark, alert_log):
-            lines = lines.join(self.spark.read.text(alert_log), "value", "left_anti")
-        lines.write.mode("append").text(alert_log)
+        append_to_alert_log(alerts, alert_log, only_new=True)
         return alerts
 
 
