@@ -1,7 +1,9 @@
 """Helpers for comparing Spark results with DuckDB's and with expected rows."""
 
+import csv
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -9,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,3 +82,43 @@ def assert_matches_sql(df: DataFrame, data_dir: str, query: str, ordered: bool =
     expected = database_of(data_dir).sql(query)
     assert df.columns == expected.columns, f"{df.columns} != {expected.columns}"
     assert_rows(df, expected.fetchall(), ordered)
+
+
+def evaluate(spark: SparkSession, expression, input_type: str, inputs: Iterable) -> list:
+    """The results of a column function for each input."""
+    return values(frame(spark, f"x {input_type}", ((x,) for x in inputs)).select(expression("x")))
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan with which the query ended up running."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    """The fraction of the rows that the busiest task produces."""
+    sizes = Counter(values(df.select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
+def write_csv_file(path: Path, columns: Sequence[str], records: Iterable[dict]) -> str:
+    """Write a CSV file with Python's own writer, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, columns)
+        writer.writeheader()
+        writer.writerows(records)
+    return str(path)
+
+
+def data_files(folder: Path) -> list[Path]:
+    """The files that Spark's tasks wrote under the folder, in order."""
+    return sorted(folder.rglob("part-*"))
+
+
+def roc_area(labelled: Sequence[tuple[bool, float]]) -> float:
+    """The share of pairs of a positive and a negative in which the positive scores higher."""
+    positives = [score for label, score in labelled if label]
+    negatives = [score for label, score in labelled if not label]
+    wins = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
+    return wins / (len(positives) * len(negatives))
