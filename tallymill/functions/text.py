@@ -1,5 +1,6 @@
 """Cleaning free text."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -58,4 +59,6 @@ def strip_symbols(text: ColumnOrName) -> Column:
 def trim_or_placeholder(text: ColumnOrName, placeholder: str = PLACEHOLDER) -> Column:
     """Trim Unicode white space; ``placeholder`` if nothing is left."""
     trimmed = F.btrim(as_column(text), F.lit(WHITE_SPACE))
-    return F.coalesce(empty_to_null(trimmed), F.lit(placeholder))
+    # A conditional would mention the text twice, and Spark would then compute it twice.
+    filled = F.regexp_replace(trimmed, r"\A\z", re.escape(placeholder))
+    return F.coalesce(filled, F.lit(placeholder))

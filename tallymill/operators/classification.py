@@ -1,15 +1,16 @@
 """Learning a yes-or-no label with logistic regression, and judging the result on held-out rows."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.workspace import new_folder
+from tallymill.workspace import materialize, new_folder
 
 LABEL = "label"
 HELD_OUT = "held_out"
@@ -30,28 +31,35 @@ class Quality:
 
 
 def with_probability(
-    rows: DataFrame, featurizers: Sequence[Transformer], regularization: float, iterations: int
+    rows: DataFrame,
+    inputs: Sequence[str],
+    featurizers: Sequence[Transformer],
+    regularization: float,
+    iterations: int = 25,
 ) -> DataFrame:
     """Learn from the rows that have a ``LABEL`` and are not ``HELD_OUT``, then score every row.
 
-    The label is a boolean. ``featurizers`` produce ``FEATURES`` of a fixed size without being
-    fitted, as hashing does, so the model does not grow with the data and nothing leaks into it.
+    The label is a boolean. ``featurizers`` turn the columns ``inputs`` into ``FEATURES`` of a fixed
+    size without being fitted, as hashing does, so the model does not grow with the data. Equal
+    examples are merged into one with a weight. The result is stored, and lacks ``inputs``.
     """
-    featurized = rows
-    for featurizer in featurizers:
-        featurized = featurizer.transform(featurized)
-    training = featurized.where(F.col(LABEL).isNotNull() & ~F.col(HELD_OUT))
-    size, positives = training.agg(F.count("*"), F.count_if(LABEL)).first()
-    if positives in (0, size):
-        return rows.withColumn(PROBABILITY, F.lit((positives + 1) / (size + 2)))
+    taught = rows.where(F.col(LABEL).isNotNull() & ~F.col(HELD_OUT))
+    examples = materialize(taught.groupBy(*inputs, LABEL).count(), "examples")
+    sizes = Counter(dict(examples.groupBy(LABEL).sum("count").collect()))
+    if len(sizes) < 2:
+        chance = (sizes[True] + 1) / (sizes.total() + 2)
+        return rows.drop(*inputs).withColumn(PROBABILITY, F.lit(chance))
 
-    learner = LogisticRegression(regParam=regularization, maxIter=iterations, tol=1e-4)
+    featurize = PipelineModel(list(featurizers)).transform
+    learner = LogisticRegression(
+        weightCol="count", regParam=regularization, maxIter=iterations, tol=1e-4
+    )
     # A freshly fitted model refers to its session, which cannot always be sent to executors.
     folder = new_folder(rows.sparkSession, "model")
-    learner.fit(training.select(FEATURES, F.col(LABEL).cast("double"))).save(folder)
-    model = LogisticRegressionModel.load(folder)
-    chance = vector_to_array(F.col(PROBABILITY))[1]
-    return model.transform(featurized).select(*rows.columns, chance.alias(PROBABILITY))
+    learner.fit(featurize(examples.withColumn(LABEL, F.col(LABEL).cast("double")))).save(folder)
+    scored = LogisticRegressionModel.load(folder).transform(featurize(rows))
+    chance = vector_to_array(F.col(PROBABILITY))[1].alias(PROBABILITY)
+    return materialize(scored.select(*rows.drop(*inputs).columns, chance), "scored")
 
 
 def held_out_quality(scored: DataFrame) -> Quality:

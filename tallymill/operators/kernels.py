@@ -67,19 +67,26 @@ def nearest_with_other_label(left: pd.DataFrame, right: pd.DataFrame) -> Iterato
     """
     if left.empty or right.empty:
         return
+    # With equal labels side by side, excluding them is a block fill.
+    right = right.sort_values("label")
     x, y = _matrix(left), _matrix(right)
     x_ids, y_ids = left["id"].to_numpy(), right["id"].to_numpy()
     x_labels, y_labels = left["label"].to_numpy(), right["label"].to_numpy()
     x_squares, y_squares = np.square(x).sum(axis=1), np.square(y).sum(axis=1)
     rounding = 8 * (x.shape[1] + 2) * np.finfo(np.float64).eps
+    # The product of these is a lower bound of |y|^2 - 2xy, the squared distance less |x|^2.
+    x_terms = np.column_stack([-2 * x, np.ones(len(x))])
+    y_terms = np.vstack([y.T, y_squares * (1 - rounding)])
     for chunk in _chunks(len(x), len(y)):
-        at_least = (-2 * x[chunk]) @ y.T
-        at_least += y_squares * (1 - rounding)
-        np.putmask(at_least, x_labels[chunk, None] == y_labels, np.inf)
+        at_least = x_terms[chunk] @ y_terms
+        np.copyto(at_least, np.inf, where=x_labels[chunk, None] == y_labels)
         best = at_least.argmin(axis=1)
         limit = at_least[np.arange(len(best)), best]
         limit += 2 * rounding * (y_squares[best] + x_squares[chunk])
-        rows, partners = np.nonzero(at_least <= np.where(limit < np.inf, limit, -np.inf)[:, None])
+        limit[np.isinf(limit)] = -np.inf
+        rows, partners = np.divmod(np.flatnonzero(at_least <= limit[:, None]), len(y))
         distance = _distance(x[chunk][rows], y[partners])
-        found = {"x_id": x_ids[chunk][rows], "y_id": y_ids[partners], "distance": distance}
-        yield pd.DataFrame(found).sort_values(["distance", "y_id"]).drop_duplicates("x_id")
+        ranked = np.lexsort((y_ids[partners], distance, rows))
+        first = ranked[np.diff(rows, prepend=-1) > 0]
+        found = {"x_id": x_ids[chunk][rows[first]], "y_id": y_ids[partners[first]]}
+        yield pd.DataFrame({**found, "distance": distance[first]})

@@ -13,15 +13,15 @@ from tallymill.operators.joins import lookup
 from tallymill.operators.sequences import max_after_marker, run_lengths
 from tallymill.operators.series import (
     Series,
-    slice_by_position,
     slice_by_range,
+    slice_numbered,
     with_next,
     with_row_number,
 )
 
 
 def _row_after_row(matrices: DataFrame) -> Series:
-    return slice_by_position(matrices, ["matrix_id"], "row_pos")
+    return slice_numbered(matrices, ["matrix_id"], "row_pos")
 
 
 def negate_in_range(matrices: DataFrame, low: float, high: float) -> DataFrame:

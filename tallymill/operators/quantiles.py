@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions import ColumnOrName
 from tallymill.functions.numbers import floor_divide
 from tallymill.operators.sequences import expand_range
-from tallymill.operators.series import SLICE, SLICE_ROWS, slice_by_range
+from tallymill.operators.series import SLICE, slice_by_range
 
 QUARTILES = (25, 50, 75)
 
@@ -23,7 +23,7 @@ def cumulative_weights(
     keys: Sequence[str],
     column: str,
     weight: ColumnOrName | None = None,
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """The exact distribution of ``column`` in each group: one row per distinct ``value``.
 

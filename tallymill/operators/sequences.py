@@ -4,8 +4,6 @@ Each slice of a series is packed into one array, whose size the slice bounds. Ar
 do the work inside it, and only the two ends of each array are compared across slices.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,7 +85,7 @@ def run_lengths(series: Series, cells: ColumnOrName) -> DataFrame:
     ``cells`` is each row's array of values; for one value per row pass ``F.array(column)``.
     Runs cross row ends, and null equals null.
     """
-    filled = replace(series, rows=series.rows.where(F.size(cells) > 0))
+    filled = series.where(F.size(cells) > 0)
     stretches = _stretches(filled, cells).withColumn("_starts", run_starts("_cells"))
     pieces = (
         stretches.join(_seams(series, stretches), SLICE, "left")

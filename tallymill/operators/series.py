@@ -5,6 +5,7 @@ bounded size. Windows run inside the slices, and what a slice must know about th
 from a summary with one row per slice.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from tallymill.workspace import materialize
 
 SLICE = "_slice"
 SLICE_ROWS = 8192
+MAX_MEAN_GAP = 8
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,10 @@ class Series:
     keys: Sequence[str]
     order: Sequence[str]
 
+    def where(self, condition: Column) -> "Series":
+        """The rows that meet the condition, in the same slices."""
+        return Series(self.rows.where(condition), self.keys, self.order)
+
     def within_slice(self) -> WindowSpec:
         """The window over the rows of one slice."""
         return Window.partitionBy(SLICE).orderBy(*self.order)
@@ -52,29 +58,39 @@ def _slice(keys: Sequence[str], position: ColumnOrName, slice_rows: int) -> Colu
 def slice_by_position(
     df: DataFrame, keys: Sequence[str], position: str, slice_rows: int = SLICE_ROWS
 ) -> Series:
-    """Slice groups whose rows are already numbered. This needs no pass over the data.
-
-    Positions must be whole numbers, unique in their group. Gaps only make slices smaller, so use
-    ``slice_by_range`` where they are far wider than ``slice_rows`` throughout.
-    """
+    """Slice groups by ranges of a whole number that is unique in its group, without a pass."""
     return Series(df.withColumn(SLICE, _slice(keys, position, slice_rows)), keys, [position])
 
 
 def slice_by_range(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
 ) -> Series:
     """Slice groups along any ordering that is unique within a group.
 
     A distributed sort spreads large groups over many partitions. Its bounds are sampled, so the
-    sorted rows are stored: every later step, retried or not, must see the same slices.
+    sorted rows are stored: every later step, retried or not, must see the same slices. By default
+    a slice grows with the square root of the rows, which keeps the summary equally small.
     """
     columns = [*keys, *order]
     in_order = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
     stored = materialize(in_order.withColumn("_seq", F.monotonically_increasing_id()), "sorted")
+    if slice_rows is None:
+        slice_rows = max(SLICE_ROWS, math.isqrt(stored.count()))
     rows = stored.withColumn(SLICE, _slice(keys, "_seq", slice_rows)).drop("_seq")
     return Series(rows, keys, order)
 
 
+def slice_numbered(df: DataFrame, keys: Sequence[str], position: str) -> Series:
+    """Slice by position where that is measured to work, and so spare the sort.
+
+    Positions that lie far apart would leave a slice for every row; they are sliced by range.
+    """
+    rows, low, high = df.agg(F.count("*"), F.min(position), F.max(position)).first()
+    if rows and high - low > rows * MAX_MEAN_GAP:
+        return slice_by_range(df, keys, [position])
+    return slice_by_position(df, keys, position)
+
+
 def _with_running(
     series: Series,
     name: str,

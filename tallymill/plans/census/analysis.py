@@ -12,7 +12,6 @@ from tallymill.operators.classification import (
     FEATURES,
     HELD_OUT,
     LABEL,
-    PROBABILITY,
     held_out_quality,
     with_probability,
 )
@@ -73,7 +72,8 @@ def income_probabilities(people: DataFrame, holdout_every: int = 5) -> DataFrame
         *LABEL_INPUTS,
         *(band.cast("string").alias(name) for name, band in bands.items()),
     )
-    hasher = FeatureHasher(inputCols=[*LABEL_INPUTS, *bands], outputCol=FEATURES, numFeatures=2**13)
-    scored = with_probability(rows, [hasher], regularization=0.01, iterations=25)
+    inputs = [*LABEL_INPUTS, *bands]
+    hasher = FeatureHasher(inputCols=inputs, outputCol=FEATURES, numFeatures=2**13)
+    scored = with_probability(rows, inputs, [hasher], regularization=0.01)
     logger.info("Income model on held-out people: %s", held_out_quality(scored))
-    return scored.select("row_no", HELD_OUT, PROBABILITY)
+    return scored.drop(LABEL)

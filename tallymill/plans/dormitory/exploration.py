@@ -6,7 +6,7 @@ from tallymill.functions.times import age_years
 from tallymill.plans.dormitory import reports, rules
 from tallymill.plans.dormitory.job import export_report, report_items
 from tallymill.plans.dormitory.load import STUDENT_ORDER
-from tallymill.plans.dormitory.queries import AS_OF, read_for_reports, read_raw
+from tallymill.plans.dormitory.queries import AS_OF, read_for_reports, read_raw, room_statistics
 from tallymill.sources.tables import ensure_namespace, replace_sorted_table, replace_table
 from tallymill.workspace import new_folder, unique_name
 
@@ -35,7 +35,7 @@ def student_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of ages in every occupied room."""
-    return reports.age_gaps(read_for_reports(spark, data_dir), AS_OF)
+    return reports.age_gaps(room_statistics(spark, data_dir))
 
 
 def stored_rooms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import union_all
-from tallymill.operators.series import slice_by_range, with_row_number
+from tallymill.operators.series import Series, slice_by_range, with_row_number
 from tallymill.plans.dormitory import reports
 from tallymill.plans.dormitory.load import NAMESPACE, load_tables, read_files
 from tallymill.plans.dormitory.rules import Dormitory
@@ -24,13 +24,15 @@ SECTIONS = {
 }
 
 
-def _by_room_id(rooms: DataFrame) -> DataFrame:
-    return with_row_number(slice_by_range(rooms, [], ["id"]), POSITION, start=1).drop("id")
+def _by_room_id(rooms: Series, chosen: Column, *fields: str) -> DataFrame:
+    """Number the chosen rooms, however many they are."""
+    numbered = with_row_number(rooms.where(chosen), POSITION, start=1)
+    return numbered.select(POSITION, *fields)
 
 
-def _by_rank(leaders: DataFrame, *order) -> DataFrame:
+def _by_rank(leaders: DataFrame, order: Column) -> DataFrame:
     """Number a top-five list."""
-    position = F.row_number().over(Window.orderBy(*order, "id")).cast("long")
+    position = F.row_number().over(Window.orderBy(order, "id")).cast("long")
     return leaders.withColumn(POSITION, position).drop("id")
 
 
@@ -38,11 +40,12 @@ def export_report(
     dormitory: Dormitory, report_dir: str, report_format: str, as_of: datetime
 ) -> None:
     """Replace the report in ``report_dir`` with the four sections."""
+    rooms = slice_by_range(reports.room_statistics(dormitory, as_of), [], ["id"])
     records = [
-        _by_room_id(reports.room_counts(dormitory)),
-        _by_rank(reports.youngest_rooms(dormitory, as_of), F.asc("avg_age")),
-        _by_rank(reports.widest_age_gaps(dormitory, as_of), F.desc("age_diff")),
-        _by_room_id(reports.mixed_rooms(dormitory)),
+        _by_room_id(rooms, F.lit(True), "name", "student_count"),
+        _by_rank(reports.youngest_rooms(rooms.rows), F.asc("avg_age")),
+        _by_rank(reports.widest_age_gaps(rooms.rows), F.desc("age_diff")),
+        _by_room_id(rooms, F.col("mixed"), "name"),
     ]
     write_report(dict(zip(SECTIONS, records)), report_dir, report_format)
     logger.info("Wrote the %s report to %s.", report_format, report_dir)

@@ -23,21 +23,26 @@ def read_for_reports(spark: SparkSession, data_dir: str) -> Dormitory:
     return Dormitory(valid_rooms(raw.rooms), sound_students(raw.students))
 
 
+def room_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All figures of every room."""
+    return reports.room_statistics(read_for_reports(spark, data_dir), AS_OF)
+
+
 def room_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of students in every room."""
-    return reports.room_counts(read_for_reports(spark, data_dir))
+    return reports.room_counts(room_statistics(spark, data_dir))
 
 
 def youngest_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rooms with the lowest mean age."""
-    return reports.youngest_rooms(read_for_reports(spark, data_dir), AS_OF)
+    return reports.youngest_rooms(room_statistics(spark, data_dir))
 
 
 def widest_age_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rooms with the widest range of ages."""
-    return reports.widest_age_gaps(read_for_reports(spark, data_dir), AS_OF)
+    return reports.widest_age_gaps(room_statistics(spark, data_dir))
 
 
 def mixed_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rooms that house both sexes."""
-    return reports.mixed_rooms(read_for_reports(spark, data_dir))
+    return reports.mixed_rooms(room_statistics(spark, data_dir))

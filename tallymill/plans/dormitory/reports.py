@@ -1,52 +1,64 @@
-"""Four reports on valid rooms and students.
+"""Four reports on valid rooms and students, all drawn from one table of figures per room.
 
 Students are aggregated before they meet their room, so a crowded room is one row in the join.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.predicates import all_of, all_present
 from tallymill.functions.times import age_years
 from tallymill.operators.groups import grouped
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import top_k
-from tallymill.plans.dormitory.rules import Dormitory
+from tallymill.plans.dormitory.rules import SEXES, Dormitory
 
 
-def _per_room(dormitory: Dormitory, measure: Column, how: str = "inner") -> DataFrame:
-    measured = grouped(dormitory.students, "room_id").agg(measure).withColumnRenamed("room_id", "id")
-    return dormitory.rooms.select("id", "name").join(measured, "id", how)
+def room_statistics(dormitory: Dormitory, as_of: datetime) -> DataFrame:
+    """Each room's ``id``, ``name``, ``student_count``, ``avg_age``, ``age_diff`` and ``mixed``.
 
+    Ages are whole years at ``as_of``. An empty room has a count of 0 and no other figure.
+    """
+    age = age_years("birthday", as_of)
+    figures = grouped(dormitory.students, "room_id").agg(
+        F.count("*").alias("student_count"),
+        F.avg(age).alias("avg_age"),
+        (F.max(age) - F.min(age)).alias("age_diff"),
+        all_of(F.bool_or(F.col("sex") == sex) for sex in SEXES).alias("mixed"),
+    )
+    return (
+        dormitory.rooms.select("id", "name")
+        .join(figures.withColumnRenamed("room_id", "id"), "id", "left")
+        .fillna({"student_count": 0})
+    )
 
-def room_counts(dormitory: Dormitory) -> DataFrame:
+
+def room_counts(statistics: DataFrame) -> DataFrame:
     """The number of students in every room, empty ones included, in order of id."""
-    counted = _per_room(dormitory, F.count("*").alias("student_count"), "left")
-    return counted.fillna({"student_count": 0}).orderBy("id")
+    return statistics.select("id", "name", "student_count").orderBy("id")
 
 
-def youngest_rooms(dormitory: Dormitory, as_of: datetime, count: int = 5) -> DataFrame:
-    """The rooms with the lowest mean of their students' ages in whole years."""
-    mean_age = F.avg(age_years("birthday", as_of)).alias("avg_age")
-    return top_k(_per_room(dormitory, mean_age), count, "avg_age", "id", lowest=True)
+def youngest_rooms(statistics: DataFrame, count: int = 5) -> DataFrame:
+    """The occupied rooms with the lowest mean age."""
+    occupied = statistics.where(all_present("avg_age")).select("id", "name", "avg_age")
+    return top_k(occupied, count, "avg_age", "id", lowest=True)
 
 
-def age_gaps(dormitory: Dormitory, as_of: datetime) -> DataFrame:
-    """The whole years between each occupied room's oldest and youngest student."""
-    gap = age_years(F.min("birthday"), as_of) - age_years(F.max("birthday"), as_of)
-    return _per_room(dormitory, gap.alias("age_diff"))
+def age_gaps(statistics: DataFrame) -> DataFrame:
+    """The years between each occupied room's oldest and youngest student."""
+    return statistics.where(all_present("age_diff")).select("id", "name", "age_diff")
 
 
-def widest_age_gaps(dormitory: Dormitory, as_of: datetime, count: int = 5) -> DataFrame:
+def widest_age_gaps(statistics: DataFrame, count: int = 5) -> DataFrame:
     """The rooms with the largest ``age_gaps``."""
-    return top_k(age_gaps(dormitory, as_of), count, "age_diff", "id")
+    return top_k(age_gaps(statistics), count, "age_diff", "id")
 
 
-def mixed_rooms(dormitory: Dormitory) -> DataFrame:
-    """The rooms that house more than one sex."""
-    sexes = _per_room(dormitory, F.count_distinct("sex").alias("sexes"))
-    return sexes.where(F.col("sexes") > 1).select("id", "name")
+def mixed_rooms(statistics: DataFrame) -> DataFrame:
+    """The rooms that house both sexes."""
+    return statistics.where("mixed").select("id", "name")
 
 
 def roster(dormitory: Dormitory) -> DataFrame:

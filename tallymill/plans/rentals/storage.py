@@ -1,5 +1,7 @@
 """Rentals and payments stored so that joining them needs no shuffle."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tallymill.plans.rentals.reports import MONEY
 from tallymill.plans.rentals.tables import RentalTables
 from tallymill.session import shuffle_partitions
 from tallymill.sources.tables import ensure_namespace, replace_bucketed_table
+from tallymill.workspace import run_together
 
 
 def store_by_rental(
@@ -18,8 +21,11 @@ def store_by_rental(
     spark = tables.rentals.sparkSession
     buckets = buckets or shuffle_partitions(spark)
     ensure_namespace(spark, namespace, location)
-    replace_bucketed_table(tables.rentals, f"{namespace}.rentals", "rental_id", buckets)
-    replace_bucketed_table(tables.payments, f"{namespace}.payments", "rental_id", buckets)
+    layouts = (
+        (tables.rentals, f"{namespace}.rentals", ["rental_id"]),
+        (tables.payments, f"{namespace}.payments", ["rental_id", "payment_id"]),
+    )
+    run_together(spark, (partial(replace_bucketed_table, *layout, buckets) for layout in layouts))
 
 
 def customer_totals(spark: SparkSession, namespace: str) -> DataFrame:

@@ -11,7 +11,6 @@ from tallymill.operators.classification import (
     FEATURES,
     HELD_OUT,
     LABEL,
-    PROBABILITY,
     held_out_quality,
     with_probability,
 )
@@ -41,12 +40,12 @@ def complaint_probabilities(raw_reviews: DataFrame) -> DataFrame:
         "score",
         holds(held_out).alias(HELD_OUT),
         label.alias(LABEL),
-        F.regexp_extract_all(text, F.lit(_TOKEN), 0).alias("tokens"),
+        F.array_distinct(F.regexp_extract_all(text, F.lit(_TOKEN), 0)).alias("tokens"),
     )
     featurizers = [
         HashingTF(inputCol="tokens", outputCol="present", numFeatures=2**16, binary=True),
         Normalizer(inputCol="present", outputCol=FEATURES),
     ]
-    scored = with_probability(rows, featurizers, regularization=0.05, iterations=20)
+    scored = with_probability(rows, ["tokens"], featurizers, regularization=0.05)
     logger.info("Complaint model on held-out reviews: %s", held_out_quality(scored))
-    return scored.select("review_id", "score", HELD_OUT, PROBABILITY)
+    return scored.drop(LABEL)

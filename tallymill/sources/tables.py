@@ -80,10 +80,12 @@ def replace_sorted_table(df: DataFrame, name: str, order: Sequence[str]) -> None
     replace_table(df.repartitionByRange(*order).sortWithinPartitions(*order), name)
 
 
-def replace_bucketed_table(df: DataFrame, name: str, key: str, buckets: int) -> None:
-    """Replace a table with sorted buckets; tables bucketed alike join on ``key`` without a shuffle.
+def replace_bucketed_table(df: DataFrame, name: str, order: Sequence[str], buckets: int) -> None:
+    """Replace a table with buckets of the first column of ``order``, sorted by all of it.
 
-    A bucket that a hot key makes too large is written by several tasks, as several files.
+    Tables bucketed alike join on that column without a shuffle. Each task writes an equal share of
+    consecutive buckets. End ``order`` with a unique column, so that tasks can share a hot bucket.
     """
-    bucketed = df.withColumn("_bucket", F.pmod(F.hash(key), buckets)).hint("rebalance", "_bucket")
-    _overwriting(bucketed.drop("_bucket"), name).bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    bucket = F.pmod(F.hash(order[0]), buckets)
+    writer = _overwriting(df.repartitionByRange(buckets, bucket, *order), name)
+    writer.bucketBy(buckets, order[0]).sortBy(*order).saveAsTable(name)

@@ -11,7 +11,15 @@ from tallymill.plans.census import analysis, queries, sql
 from tallymill.plans.census.answers import STANDARD_ANSWERS, mean_male_age
 from tallymill.plans.census.job import read_census, run_census_report
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, frame, roc_area, rows, sql_rows, values, write_csv_file
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    roc_area,
+    rows,
+    sql_rows,
+    values,
+    write_csv_file,
+)
 
 POINTS = "row_no long, age int, education_num int, hours_per_week int"
 
