@@ -88,7 +88,7 @@ def _census(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show where a benchmark lies in a sample of comma-separated numbers."""
-    return profile_numeric_text(spark, args.source, args.benchmark)
+    return profile_numeric_text(spark, args.source, args.benchmark, args.long_lines)
 
 
 def _add_alert_options(command: argparse.ArgumentParser) -> None:
@@ -138,7 +138,10 @@ def build_parser() -> argparse.ArgumentParser:
     rentals.add_argument("--normalized", action="store_true", help="the eleven-table layout")
 
     add("census", _census, "source", "output_dir")
-    add("profile", _profile, "source").add_argument("--benchmark", type=float, default=BENCHMARK)
+
+    profile = add("profile", _profile, "source")
+    profile.add_argument("--benchmark", type=float, default=BENCHMARK)
+    profile.add_argument("--long-lines", action="store_true", help="split files at commas")
     return parser
 
 

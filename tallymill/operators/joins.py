@@ -44,13 +44,15 @@ def salted_join(
     """Join ``many`` to a table with one row per key, spreading hot keys over all tasks.
 
     ``is_hot`` is a condition on the keys. Hot rows of ``many`` get a salt, and only the hot rows of
-    ``one`` are repeated for each salt. The salt is a hash of the row, so a retried task sends it to
-    the same place. Milder skew and exact copies of a row are left to adaptive execution.
+    ``one`` are repeated for each salt. The salt is a hash of the row and the partition it is in, so
+    exact copies spread too, and a retried task sends each row to the same place. Milder skew is
+    left to adaptive execution.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated rows of the right side.")
     salts = shuffle_partitions(many.sparkSession) * 4
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*map(named, many.columns)), salts)).otherwise(0)
+    row_hash = F.xxhash64(F.spark_partition_id(), *map(named, many.columns))
+    salt = F.when(is_hot, F.pmod(row_hash, salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         many.withColumn("_salt", salt.cast("int"))

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.session import shuffle_partitions
+
 # Sketches are merged by this many tasks first, so that no one task receives them all.
 MERGE_TASKS = 64
 
@@ -19,7 +21,11 @@ def approximate_percentiles(
     """
     accuracy = math.ceil(4 / rank_error)
     fractions = [percent / 100 for percent in percents]
-    return df.groupBy(*keys).agg(
+    # One task merges a group's summaries, so their number is tied to the cluster, not the data.
+    spark = df.sparkSession
+    summaries = max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    groups = df.coalesce(summaries).groupBy(*keys)
+    return groups.agg(
         F.count(column).alias("count"),
         F.min(column).alias("min"),
         F.percentile_approx(column, fractions, accuracy).alias("estimates"),

@@ -30,7 +30,7 @@ LABEL_INPUTS = ("workclass", "education", "marital_status", "occupation", "relat
 
 
 def country_profile(people: DataFrame) -> DataFrame:
-    """Per country the share of high earners, and the median age under the survey weights."""
+    """Per country the share of high earners, and the median age under the sampling weights."""
 
     def median_age(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         return weighted_median(rows, keys, "age", "fnlwgt", name)
@@ -39,7 +39,7 @@ def country_profile(people: DataFrame) -> DataFrame:
     return reduce_groups(people.withColumnRenamed("native_country", "country"), ["country"], reducers)
 
 
-def survey_weight_quartiles(people: DataFrame, rank_error: float = 0.01) -> DataFrame:
+def sampling_weight_quartiles(people: DataFrame, rank_error: float = 0.01) -> DataFrame:
     """Per country and salary class the count, extremes and estimated quartiles of ``fnlwgt``."""
     keys = ["country", "salary"]
     known = people.withColumnRenamed("native_country", "country").where(all_present(*keys, "fnlwgt"))

@@ -83,9 +83,9 @@ def country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.country_profile(read_people(spark, data_dir))
 
 
-def survey_weight_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of the survey weight per country and salary class."""
-    return analysis.survey_weight_quartiles(read_people(spark, data_dir))
+def sampling_weight_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quartiles of the sampling weight per country and salary class."""
+    return analysis.sampling_weight_quartiles(read_people(spark, data_dir))
 
 
 def segments(spark: SparkSession, data_dir: str) -> DataFrame:

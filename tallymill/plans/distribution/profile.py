@@ -61,6 +61,8 @@ def place_benchmark(sample: DataFrame, benchmark: float = BENCHMARK) -> DataFram
     )
 
 
-def profile_numeric_text(spark: SparkSession, path: str, benchmark: float = BENCHMARK) -> DataFrame:
+def profile_numeric_text(
+    spark: SparkSession, path: str, benchmark: float = BENCHMARK, long_lines: bool = False
+) -> DataFrame:
     """``place_benchmark`` for a sample in files of comma-separated numbers."""
-    return place_benchmark(read_numbers(spark, path), benchmark)
+    return place_benchmark(read_numbers(spark, path, long_lines=long_lines), benchmark)

@@ -1,6 +1,6 @@
-"""The log results, batch and streaming, in DuckDB's SQL."""
+"""The log results in DuckDB's SQL."""
 
-_LOGGED_AT = r"""
+LOGGED_AT = r"""
     CASE WHEN regexp_full_match(date, '\d{1,10}(\.\d+)?') THEN make_timestamp(
         try_cast(split_part(date, '.', 1) AS BIGINT) * 1000000
         + try_cast(left(split_part(date, '.', 2) || '000000', 6) AS BIGINT)) END"""
@@ -15,8 +15,8 @@ _DEVICE_AT = r"""
              regexp_replace(regexp_replace(sdk_date, 'PG|SA', 'AM'), 'CH|PTG', 'PM'),
              '%m/%d/%Y %I:%M:%S %p')) END"""
 
-_TIMED = f"(SELECT *, {_LOGGED_AT} AS ts FROM app_logs WHERE ts IS NOT NULL)"
-_ERRORS = f"(SELECT * FROM {_TIMED} WHERE severity = 'Error')"
+_TIMED = f"(SELECT *, {LOGGED_AT} AS ts FROM app_logs WHERE ts IS NOT NULL)"
+ERRORS = f"(SELECT * FROM {_TIMED} WHERE severity = 'Error')"
 _DEVICE_ERRORS = f"""
     (SELECT *, {_DEVICE_AT} AS ts FROM app_logs WHERE severity = 'Error' AND ts IS NOT NULL)"""
 
@@ -29,7 +29,7 @@ def _minute_alerts(errors: str) -> str:
     WHERE n > 10"""
 
 
-def _busy_hours(errors: str) -> str:
+def busy_hours(errors: str) -> str:
     return f"""
     SELECT date_trunc('hour', ts) AS window_start, bundle_id, count(*) AS errors
     FROM {errors} WHERE bundle_id <> '' GROUP BY 1, 2 HAVING count(*) > 10"""
@@ -41,14 +41,14 @@ def _bundle_alerts(errors: str) -> str:
            'Attribute ''' || bundle_id || ''' has ' || errors || ' errors at ' || window_start
                AS message,
            window_start AS timestamp
-    FROM ({_busy_hours(errors)})"""
+    FROM ({busy_hours(errors)})"""
 
 
-PARSED_TIMES = f"SELECT line_no, {_LOGGED_AT} AS logged_at, {_DEVICE_AT} AS device_at FROM app_logs"
+PARSED_TIMES = f"SELECT line_no, {LOGGED_AT} AS logged_at, {_DEVICE_AT} AS device_at FROM app_logs"
 
-MINUTE_ALERTS = _minute_alerts(_ERRORS)
+MINUTE_ALERTS = _minute_alerts(ERRORS)
 
-BUNDLE_ALERTS = _bundle_alerts(_ERRORS)
+BUNDLE_ALERTS = _bundle_alerts(ERRORS)
 
 STANDARD_ALERTS = f"{MINUTE_ALERTS} UNION ALL {BUNDLE_ALERTS}"
 
@@ -57,7 +57,7 @@ DEVICE_CLOCK_ALERTS = f"{_minute_alerts(_DEVICE_ERRORS)} UNION ALL {_bundle_aler
 OPERATIONS_ALERTS = f"""
 SELECT 'errors_per_model' AS rule_name, time_bucket(INTERVAL 10 MINUTE, ts) AS timestamp,
        model AS attribute, count(*) AS count, count(*) || ' errors on ' || model AS message
-FROM {_ERRORS} WHERE model <> '' GROUP BY 2, 3 HAVING count(*) > 10
+FROM {ERRORS} WHERE model <> '' GROUP BY 2, 3 HAVING count(*) > 10
 UNION ALL
 SELECT 'warnings_per_country', time_bucket(INTERVAL 1 DAY, ts), country_code, count(*),
        count(*) || ' warnings in ' || country_code
@@ -72,11 +72,11 @@ SLIDING_BURSTS = f"""
 SELECT rule_name, attribute, window_start, max(burst) AS peak_errors
 FROM (SELECT 'any_minute' AS rule_name, 'all' AS attribute, date_trunc('minute', ts) AS window_start,
              count(*) OVER (ORDER BY epoch_us(ts) RANGE 59999999 PRECEDING) AS burst
-      FROM {_ERRORS}
+      FROM {ERRORS}
       UNION ALL
       SELECT 'any_hour', bundle_id, date_trunc('hour', ts),
              count(*) OVER (PARTITION BY bundle_id ORDER BY epoch_us(ts) RANGE 3599999999 PRECEDING)
-      FROM {_ERRORS} WHERE bundle_id <> '')
+      FROM {ERRORS} WHERE bundle_id <> '')
 WHERE burst > 10 GROUP BY 1, 2, 3"""
 
 INCIDENTS = f"""
@@ -85,7 +85,7 @@ SELECT bundle_id, min(window_start) AS started_at, max(window_start) + INTERVAL
 FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY bundle_id ORDER BY window_start) AS incident
       FROM (SELECT *, window_start - INTERVAL 1 HOUR IS DISTINCT FROM
                       lag(window_start) OVER (PARTITION BY bundle_id ORDER BY window_start) AS begins
-            FROM ({_busy_hours(_ERRORS)}))) h
+            FROM ({busy_hours(ERRORS)}))) h
 GROUP BY bundle_id, incident"""
 
 ERROR_SHARE_BY_RELEASE = """
@@ -109,60 +109,39 @@ FROM (SELECT session_id, count(*) AS n
       WHERE severity = 'Error' GROUP BY session_id, breaks)
 GROUP BY 1"""
 
-_DELAYED_ERRORS = f"""
-    (SELECT *, epoch_us(max(ts) OVER (ORDER BY line_no)) - epoch_us(ts) AS late FROM {_ERRORS})"""
+DELAYED_ERRORS = f"""
+    (SELECT *, epoch_us(max(ts) OVER (ORDER BY line_no)) - epoch_us(ts) AS late FROM {ERRORS})"""
 
 LATENESS_PROFILE = f"""
 SELECT band, count(late) AS errors, count(late) / nullif(sum(count(late)) OVER (), 0) AS share
 FROM (VALUES ('none', -1, 0), ('to_10s', 0, 10), ('to_10m', 10, 600), ('to_1h', 600, 3600),
              ('to_1d', 3600, 86400), ('over_1d', 86400, 99999999999)) b(band, low, high)
-LEFT JOIN {_DELAYED_ERRORS} ON late > low::BIGINT * 1000000 AND late <= high * 1000000
+LEFT JOIN {DELAYED_ERRORS} ON late > low::BIGINT * 1000000 AND late <= high * 1000000
 GROUP BY 1"""
 
 AFFECTED_DEVICES_EXACT = f"""
 SELECT bundle_id, coalesce(day, 'all') AS period, count(*) AS errors,
        count(DISTINCT adv_id) FILTER (adv_id NOT IN ('', '00000000-0000-0000-0000-000000000000'))
            AS devices
-FROM (SELECT *, ts::DATE::VARCHAR AS day FROM {_ERRORS} WHERE bundle_id <> '')
+FROM (SELECT *, ts::DATE::VARCHAR AS day FROM {ERRORS} WHERE bundle_id <> '')
 GROUP BY GROUPING SETS ((bundle_id, day), (bundle_id))"""
 
 DAILY_SUMMARY = f"""
-SELECT coalesce(({_LOGGED_AT})::DATE::VARCHAR, 'quarantine') AS day, count(*) AS row_count,
+SELECT coalesce(({LOGGED_AT})::DATE::VARCHAR, 'quarantine') AS day, count(*) AS row_count,
        count(*) FILTER (severity = 'Error') AS errors,
        count(DISTINCT nullif(bundle_id, '')) AS bundles
 FROM app_logs GROUP BY 1"""
 
 MINUTE_COUNTS = f"""
 SELECT date_trunc('minute', ts) AS window_start, count(*) AS errors, count(*) > 10 AS alert
-FROM {_ERRORS} GROUP BY 1"""
-
-CLOSED_MINUTES = f"SELECT * FROM ({MINUTE_COUNTS}) QUALIFY window_start < max(window_start) OVER ()"
-
-TIMELY_AND_ALL_ERRORS = f"""
-SELECT date_trunc('minute', ts) AS window_start, count(*) FILTER (late < 600000000) AS timely,
-       count(*) AS errors
-FROM {_DELAYED_ERRORS} GROUP BY 1"""
-
-BUSY_HOURS_WITHOUT_RESENDS = _busy_hours(f"""
-    (SELECT *, {_LOGGED_AT} AS ts
-     FROM (SELECT DISTINCT coalesce(COLUMNS(* EXCLUDE (line_no)), '') FROM app_logs)
-     WHERE severity = 'Error' AND ts IS NOT NULL)""")
-
-BUNDLE_STATUS = f"""
-SELECT bundle_id, count(*) AS errors,
-       (SELECT count(*) FROM ({_busy_hours(_ERRORS)}) h WHERE h.bundle_id = e.bundle_id)
-           AS alert_hours,
-       max(date_trunc('second', ts)) AS last_error_at,
-       first(nullif(error_code, '') ORDER BY date_trunc('second', ts) DESC, line_no DESC)
-           AS last_error_code
-FROM {_ERRORS} e WHERE bundle_id <> '' GROUP BY 1"""
+FROM {ERRORS} GROUP BY 1"""
 
 FIRST_LINES = "SELECT * FROM app_logs ORDER BY line_no LIMIT 20"
 
 ERROR_LINES = """
 SELECT line_no, bundle_id, error_code, error_message FROM app_logs WHERE severity = 'Error'"""
 
-SERVER_TIMES = f"SELECT line_no, {_LOGGED_AT} AS logged_at FROM app_logs"
+SERVER_TIMES = f"SELECT line_no, {LOGGED_AT} AS logged_at FROM app_logs"
 
 DEVICE_TIMES = f"SELECT line_no, {_DEVICE_AT} AS device_at FROM app_logs"
 

@@ -31,7 +31,8 @@ def _credit_actors(tables: RentalTables, per_film: DataFrame, measure: str) -> D
 def city_matches(initial: str = "a", fragment: str = "-") -> Column:
     """Whether ``city`` starts with ``initial``, in either case, or contains ``fragment``."""
     city = F.col("city")
-    return F.lower(city).startswith(initial.lower()) | city.contains(fragment)
+    starts = city.startswith(initial.lower()) | city.startswith(initial.upper())
+    return starts | city.contains(fragment)
 
 
 def films_per_category(tables: RentalTables) -> DataFrame:

@@ -38,6 +38,7 @@ def stage_reviews(
     marked complete only after its last file.
     """
     require_source(spark, source)
+    filesystem.require_outside(spark, source, staging)
     # Cleaning comes after the sort, whose sampling pass would otherwise clean every text twice.
     cleaned = clean(chronological(read_csv_as_text(spark, source), time_column), time_column)
     write_csv(cleaned, staging, timestampFormat=STAGED_TIME_FORMAT)
@@ -56,6 +57,8 @@ def load_documents(
 ) -> DataFrame:
     """Replace the collection with one typed document per staged review, and return its content."""
     documents = as_documents(read_staged(spark, staging, time_column))
+    if collection.path:
+        filesystem.require_outside(spark, staging, collection.path)
     written = Observation()
     collection.replace(documents.observe(written, F.count("*").alias("documents")))
     logger.info("Loaded %d documents.", written.get["documents"])

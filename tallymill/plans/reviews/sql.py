@@ -43,11 +43,6 @@ DAILY_SCORE = f"""
 SELECT date_trunc('day', posted_at)::TIMESTAMP AS date, avg(score) AS average_score
 FROM ({DOCUMENTS}) GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
-DAILY_FIGURES = f"""
-SELECT date_trunc('day', posted_at)::TIMESTAMP AS date, count(*) AS reviews,
-       avg(score) AS average_score
-FROM ({DOCUMENTS}) WHERE posted_at IS NOT NULL GROUP BY 1"""
-
 LATEST_VERSIONS = f"""
 SELECT * FROM (SELECT review_id, {_TIME} AS posted_at, nullif(content, '') AS content,
                       nullif(score, '') AS score

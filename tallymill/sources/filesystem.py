@@ -27,6 +27,17 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def require_outside(spark: SparkSession, source: str, target: str) -> None:
+    """Raise ``ValueError`` if replacing the folder ``target`` would destroy ``source``."""
+
+    def in_full(path: str) -> str:
+        system, located = hadoop_path(spark, path)
+        return system.makeQualified(located).toString().rstrip("/") + "/"
+
+    if in_full(source).startswith(in_full(target)):
+        raise ValueError(f"Replacing {target} would destroy the input {source}.")
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern, if any does."""
     system, located = hadoop_path(spark, pattern)

@@ -1,8 +1,8 @@
 """A Parquet table that takes deliveries exactly once, for clusters without a format that merges.
 
-A merge rewrites only the partitions that a delivery touches, into a new folder. A small manifest
-then names each partition's current folder and the deliveries applied so far. Until it exists
-readers see the earlier table, so a merge may stop anywhere and be repeated.
+A merge writes only the partitions that a delivery touches, into a new folder. A small manifest
+then names each partition's folders and the deliveries applied so far. Until it exists readers see
+the earlier table, so a merge may stop anywhere and be repeated.
 """
 
 import json
@@ -19,7 +19,7 @@ from tallymill.workspace import unique_name
 
 logger = logging.getLogger(__name__)
 
-HASH_PARTITIONS = 16
+HASH_PARTITIONS = 8
 
 
 def by_hash(key: str, partitions: int = HASH_PARTITIONS) -> Column:
@@ -27,15 +27,14 @@ def by_hash(key: str, partitions: int = HASH_PARTITIONS) -> Column:
     return F.pmod(F.xxhash64(key), partitions)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Manifest:
     version: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    # Per partition its folders, oldest first, each with an upper bound of its rows.
+    folders: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
+    # Per delivery the last batch applied.
     applied: dict[str, int] = field(default_factory=dict)
 
-    def holds(self, delivery: str, batch: int) -> bool:
-        return batch <= self.applied.get(delivery, -1)
-
 
 @dataclass(frozen=True, eq=False)
 class MergeTable:
@@ -45,6 +44,10 @@ class MergeTable:
     ``keys`` to one. They are applied to stored and new rows alike, so they must be associative, as
     sums and maxima are. ``partition`` maps the keys to a bounded set of whole numbers, such as a
     day or a hash bucket, and may not change once the table has rows.
+
+    Stored rows that exceed both ``rewrite_rows`` and twice the new ones are not rewritten. The new
+    rows are kept beside them and combined on reading, until later deliveries have added enough.
+    The cost of merging thus follows the size of the deliveries, not that of the table.
     """
 
     spark: SparkSession
@@ -53,6 +56,7 @@ class MergeTable:
     keys: Sequence[str]
     combine: Sequence[Column]
     partition: Column
+    rewrite_rows: int = 1_000_000
 
     def read(self) -> DataFrame:
         """The table as of now; later merges do not disturb the result."""
@@ -61,7 +65,7 @@ class MergeTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Only the partitions in which the keys of ``rows`` are or would be stored."""
-        return self._read(self._manifest(), self._partitions_of(rows))
+        return self._read(self._manifest(), self._rows_per_partition(rows))
 
     def last_batch(self, delivery: str) -> int:
         """The highest batch number applied under this name, or -1."""
@@ -69,7 +73,7 @@ class MergeTable:
 
     def has_applied(self, delivery: str, batch: int = 0) -> bool:
         """Whether the table already holds this delivery."""
-        return self._manifest().holds(delivery, batch)
+        return batch <= self.last_batch(delivery)
 
     def merge(self, rows: DataFrame, delivery: str, batch: int = 0) -> None:
         """Insert new keys and update known ones, unless this delivery was applied before.
@@ -77,34 +81,41 @@ class MergeTable:
         A stream passes its own name as ``delivery`` and its rising batch numbers as ``batch``.
         """
         manifest = self._manifest()
-        if manifest.holds(delivery, batch):
+        if batch <= manifest.applied.get(delivery, -1):
             logger.info("%s already holds batch %d of %s.", self.path, batch, delivery)
             return
 
-        folder = unique_name(f"v{manifest.version + 1}")
+        manifest.version += 1
+        manifest.applied[delivery] = batch
         changes = self._reduce(rows).persist()
         try:
-            touched = self._partitions_of(changes)
-            if touched:
-                merged = self._reduce(self._read(manifest, touched).unionByName(changes))
-                placed = merged.withColumn("part", self.partition).hint("rebalance", "part")
-                placed.write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
+            self._write(changes, manifest)
         finally:
             changes.unpersist()
-
-        manifest = _Manifest(
-            manifest.version + 1,
-            {**manifest.folders, **dict.fromkeys(touched, folder)},
-            {**manifest.applied, delivery: batch},
-        )
         path = f"{self.path}/manifests/{manifest.version:012d}.json"
         filesystem.create_text(self.spark, path, json.dumps(asdict(manifest)))
         logger.info("Merged batch %d of %s into %s.", batch, delivery, self.path)
 
     def folders_in_use(self) -> list[str]:
         """The folders that hold the table now. A retention job may clear the rest of ``data``."""
-        manifest = self._manifest()
-        return self._folders(manifest, manifest.folders)
+        stored = self._manifest().folders.values()
+        return [f"{self.path}/{folder}" for folders in stored for folder, _ in folders]
+
+    def _write(self, changes: DataFrame, manifest: _Manifest) -> None:
+        """Write the changes with the stored rows that they absorb, and note both in the manifest."""
+        target, absorbed = f"data/{unique_name(f'v{manifest.version}')}", []
+        touched = self._rows_per_partition(changes)
+        for part, size in touched.items():
+            folders = manifest.folders.setdefault(part, [])
+            while folders and folders[-1][1] <= max(self.rewrite_rows, 2 * size):
+                folder, stored_size = folders.pop()
+                absorbed.append(folder)
+                size += stored_size
+            folders.append((f"{target}/part={part}", size))
+        if touched:
+            merged = self._reduce(self._scan(absorbed).unionByName(changes))
+            placed = merged.withColumn("part", self.partition).hint("rebalance", "part")
+            placed.write.partitionBy("part").parquet(f"{self.path}/{target}")
 
     def _manifest(self) -> _Manifest:
         latest = filesystem.last_match(self.spark, f"{self.path}/manifests/*.json")
@@ -112,15 +123,17 @@ class MergeTable:
             return _Manifest()
         return _Manifest(**json.loads(filesystem.read_text(self.spark, latest)))
 
-    def _folders(self, manifest: _Manifest, partitions: Iterable[str]) -> list[str]:
-        stored = (part for part in partitions if part in manifest.folders)
-        return [f"{self.path}/data/{manifest.folders[part]}/part={part}" for part in stored]
-
     def _read(self, manifest: _Manifest, partitions: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*self._folders(manifest, partitions))
+        stored = [manifest.folders.get(part, []) for part in partitions]
+        rows = self._scan(folder for folders in stored for folder, _ in folders)
+        return self._reduce(rows) if any(len(folders) > 1 for folders in stored) else rows
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return [str(part) for part in rows.agg(F.collect_set(self.partition)).first()[0]]
+    def _rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self.partition.cast("string")).count().collect())
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self.combine).to(StructType.fromDDL(self.schema))

@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 _NUMBER = r"(?i)\A\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*\z"
 
 
-def read_numbers(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+def read_numbers(
+    spark: SparkSession, path: str, delimiter: str = ",", long_lines: bool = False
+) -> DataFrame:
     """All fields of all lines as one column of doubles, ``value``.
 
     Blank lines and white space around a field are ignored. A field that is not a number fails
-    the query, since skipping it would silently change the sample.
+    the query, since skipping it would silently change the sample. Files are split between tasks
+    at line ends, or with ``long_lines`` at delimiters, so that even one endless line is shared.
     """
+    if long_lines:
+        pieces = spark.read.text(path, lineSep=delimiter)
+        within_piece = r"(?<=\S)\s*[\r\n]\s*(?=\S)"
+    else:
+        pieces = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+        within_piece = re.escape(delimiter)
     field = F.col("field")
     refuse = F.raise_error(F.concat(F.lit("Not a number: '"), field, F.lit("'")))
     value = F.when(field.rlike(_NUMBER), field.cast("double")).otherwise(refuse)
-    return (
-        spark.read.text(path)
-        .where(F.col("value").rlike(r"\S"))
-        .select(F.explode(F.split("value", re.escape(delimiter))).alias("field"))
-        .select(value.alias("value"))
-    )
+    fields = pieces.select(F.explode(F.split("value", within_piece)).alias("field"))
+    return fields.select(value.alias("value"))

@@ -11,6 +11,9 @@ from tallymill.sources.merge_table import MergeTable
 from tallymill.streaming.base import STREAM, StreamJob
 from tallymill.workspace import materialize
 
+# A batch of at most so many payments is broadcast, so that the rentals need no shuffle.
+BROADCAST_PAYMENTS = 500_000
+
 
 class CategoryRevenue(StreamJob):
     """The number and sum of payments per category. Rentals, copies and films stand still.
@@ -40,7 +43,10 @@ class CategoryRevenue(StreamJob):
         per_rental = payments.groupBy("rental_id").agg(
             F.count("*").alias("payments"), F.sum("amount").alias("revenue")
         )
-        low, high = payments.agg(F.min("rental_id"), F.max("rental_id")).first()
+        bounds = F.count("*"), F.min("rental_id"), F.max("rental_id")
+        size, low, high = payments.agg(*bounds).first()
+        if size <= BROADCAST_PAYMENTS:
+            per_rental = F.broadcast(per_rental)
         nearby = self._categories.where(F.col("rental_id").between(F.lit(low), F.lit(high)))
         self._totals.merge(per_category(per_rental.join(nearby, "rental_id")), STREAM, number)
 

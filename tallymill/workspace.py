@@ -36,8 +36,11 @@ def unique_name(label: str) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/{unique_name(label)}"
+    """An unused path in the shared folder.
+
+    All of an application's paths lie under its id, and can be cleared once it has ended.
+    """
+    return f"{shared_root(spark)}/{spark.sparkContext.applicationId}/{unique_name(label)}"
 
 
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:

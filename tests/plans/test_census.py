@@ -53,7 +53,7 @@ def test_estimated_quartiles_are_values_near_their_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     groups = """SELECT native_country, salary, list(fnlwgt ORDER BY fnlwgt) FROM census_people
                 WHERE native_country || salary || fnlwgt IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
-    estimated = sorted(rows(queries.survey_weight_quartiles(spark, data_dir)))
+    estimated = sorted(rows(queries.sampling_weight_quartiles(spark, data_dir)))
     for (*key, weights), row in zip(sql_rows(data_dir, groups), estimated, strict=True):
         size = len(weights)
         assert (*row[:4], row[-1]) == (*key, size, weights[0], weights[-1])

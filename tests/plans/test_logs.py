@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, MINUTE
 from tallymill.plans.logs import analysis, queries, spikes, sql
-from tallymill.plans.logs.job import run_alert_job
+from tallymill.plans.logs.job import ALERT_COLUMNS, run_alert_job
 from tallymill.plans.logs.records import LOG_COLUMNS, LOG_SCHEMA
 from tallymill.plans.logs.rules import AlertSettings, Rule, evaluate
 from tallymill.plans.logs.storage import DailyLog, MinuteCounts
 from tallymill.sources.gate import SourceError
 from tests.log_lines import START, at, errors
-from tests.support import assert_rows, executed_plan, frame, rows, sql_rows, values, write_csv_file
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    frame,
+    rows,
+    sql_rows,
+    values,
+    write_csv_file,
+)
 
 
 @pytest.mark.parametrize("multiline", [True, False])
@@ -125,6 +134,18 @@ def test_a_device_seen_on_several_days_counts_once_overall(spark):
     assert devices == pytest.approx({"all": 60_000, **days}, rel=0.03)
 
 
+def test_device_clock_alerts_and_stored_forms_match_sql(spark, tmp_path, awkward_dir):
+    log = queries.read_log_table(spark, awkward_dir)
+    alerts = evaluate(log, AlertSettings().rules(), "sdk_date").select(*ALERT_COLUMNS)
+    assert_matches_sql(alerts, awkward_dir, sql.DEVICE_CLOCK_ALERTS)
+
+    daily, minutes = DailyLog(spark, f"{tmp_path}/days"), MinuteCounts(spark, f"{tmp_path}/minutes")
+    daily.replace(log)
+    minutes.merge(log, "all")
+    assert_matches_sql(daily.summary(), awkward_dir, sql.DAILY_SUMMARY)
+    assert_matches_sql(minutes.read(), awkward_dir, sql.MINUTE_COUNTS)
+
+
 def test_a_stored_log_is_replaced_whole_and_sets_bad_dates_aside(spark, tmp_path):
     daily = DailyLog(spark, str(tmp_path))
     daily.replace(frame(spark, LOG_SCHEMA, errors(1, 9 * 86400)))

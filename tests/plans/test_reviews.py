@@ -57,6 +57,13 @@ def test_nothing_is_staged_from_an_empty_source(spark, tmp_path):
     assert not (tmp_path / "staged").exists()
 
 
+def test_staging_never_replaces_the_folder_of_its_source(spark, tmp_path):
+    source = write_csv_file(tmp_path / "source.csv", ["content"], [{"content": "kept"}])
+    with pytest.raises(ValueError, match="would destroy"):
+        stage_reviews(spark, source, f"file:{tmp_path}/")
+    assert (tmp_path / "source.csv").exists()
+
+
 def test_nothing_is_loaded_from_unfinished_staging(spark, tmp_path):
     write_csv_file(tmp_path / "staged" / "part-0.csv", ["content"], [{"content": "half"}])
     with pytest.raises(SourceError, match="incomplete"):

@@ -8,7 +8,15 @@ import pytest
 
 from tallymill.sources import csv_files, filesystem, gate, json_files, numeric_text, reports
 from tests.awkward import TEXTS
-from tests.support import assert_rows, data_files, frame, rows, values, write_csv_file
+from tests.support import (
+    assert_rows,
+    data_files,
+    frame,
+    largest_partition_share,
+    rows,
+    values,
+    write_csv_file,
+)
 
 
 def file_with(tmp_path, text: str) -> str:
@@ -61,9 +69,19 @@ def test_a_collection_holds_only_the_last_load_with_nulls_written_out(spark, tmp
     assert json.loads(written) == {"text": None, "at": "2024-03-10T02:30:00.123456Z"}
 
 
-def test_numbers_are_read_from_all_lines(spark, tmp_path):
+@pytest.mark.parametrize("long_lines", [False, True])
+def test_numbers_are_read_from_all_lines(spark, tmp_path, long_lines):
     path = file_with(tmp_path, "70, 120 ,-.5\r\n\n1e-3,\t0.1\n")
-    assert values(numeric_text.read_numbers(spark, path)) == [70, 120, -0.5, 0.001, 0.1]
+    numbers = numeric_text.read_numbers(spark, path, long_lines=long_lines)
+    assert values(numbers) == [70, 120, -0.5, 0.001, 0.1]
+
+
+def test_one_long_line_is_shared_between_tasks(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", 1000)
+    path = file_with(tmp_path, ", ".join(map(str, range(2000))))
+    numbers = numeric_text.read_numbers(spark, path, long_lines=True)
+    assert sorted(values(numbers)) == list(range(2000))
+    assert largest_partition_share(numbers) < 0.2
 
 
 @pytest.mark.parametrize("text", ["1,,2", "1,two", "1d", "0x10", "1 2"])

@@ -1,5 +1,6 @@
 """Catalog tables, databases and the merge table."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -99,6 +100,17 @@ def test_untouched_partitions_and_earlier_readers_are_left_alone(totals):
     assert_rows(earlier, [(1, 1), (2, 1)])
 
 
+def test_a_large_partition_is_rewritten_only_when_enough_has_changed(totals):
+    totals = replace(totals, rewrite_rows=0)
+    deliver(totals, "base", *((key, 1) for key in range(0, 12, 2)))
+    [base] = totals.folders_in_use()
+    for batch in range(3):
+        assert base in totals.folders_in_use()
+        deliver(totals, "stream", (0, 1), batch=batch)
+        assert_rows(totals.read(), [(0, batch + 2), *((key, 1) for key in range(2, 12, 2))])
+    assert len(totals.folders_in_use()) == 1
+
+
 def test_a_merge_that_stops_before_its_manifest_can_be_repeated(totals, monkeypatch):
     def lose_power(*_):
         raise OSError("stopped")
