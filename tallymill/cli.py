@@ -76,7 +76,8 @@ def _dormitory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _rentals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read the rental tables over JDBC and write the seven reports."""
     variables = CREDENTIAL_VARIABLES.items()
-    database = Database(args.url, {key: os.environ[name] for key, name in variables if name in os.environ})
+    credentials = {key: os.environ[name] for key, name in variables if name in os.environ}
+    database = Database(args.url, credentials)
     tables = NORMALIZED_TABLES if args.normalized else EXTRACT_TABLES
     return run_rental_reports(spark, database, args.output_dir, tables)
 
@@ -121,7 +122,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_alert_options(add("alerts", _alerts, "log", "alert_log"))
 
     stream = add("alert-stream", _alert_stream, "inbox", "state")
-    stream.add_argument("--flush", metavar="ALERT_LOG", help="the input has ended: write the alerts")
+    stream.add_argument("--flush", metavar="ALERT_LOG", help="the input has ended: log the alerts")
     _add_alert_options(stream)
 
     reviews = add("reviews", _reviews, "source", "staging", "target")

@@ -63,7 +63,7 @@ def with_probability(
 
 
 def held_out_quality(scored: DataFrame) -> Quality:
-    """Measure the labelled, held-out rows. Probabilities in one of ``QUALITY_BINS`` count as tied."""
+    """Measure the labelled, held-out rows. Probabilities that share a bin count as tied."""
     bins = sorted(
         scored.where(F.col(HELD_OUT) & F.col(LABEL).isNotNull())
         .groupBy(F.floor(F.col(PROBABILITY) * QUALITY_BINS))

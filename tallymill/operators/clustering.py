@@ -56,7 +56,7 @@ def _means(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre]) ->
 def _settle(
     points: DataFrame, axes: Sequence[str], centres: list[Centre], segments: int, unsettled: float
 ) -> tuple[list[Centre], list[Centre]]:
-    """Refine until no segment is empty and hardly anyone would move; the centres and their means."""
+    """Refine until no segment is empty and hardly anyone would move; return centres and means."""
     for _ in range(MAX_ITERATIONS):
         means = list(_means(points, axes, centres).values())
         if len(means) < segments:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.predicates import all_present, holds
+from tallymill.functions.predicates import all_present
 
 # Takes the rows, the keys and a column name; returns one row per group: the keys and that column.
 Reducer = Callable[[DataFrame, Sequence[str], str], DataFrame]
@@ -31,7 +31,7 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 def keys_where(df: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
     """The keys of the groups for which a condition over aggregates is true."""
-    return grouped(df, *keys).agg(holds(condition).alias("_passes")).where("_passes").drop("_passes")
+    return grouped(df, *keys).agg(condition.alias("_passes")).where("_passes").drop("_passes")
 
 
 def reduce_groups(
@@ -68,7 +68,7 @@ def pandas_reducer(
 
     def reducer(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         keys = list(keys)
-        schema = StructType(df.select(*keys).schema.fields + StructType.fromDDL(state_schema).fields)
+        schema = StructType([*df.select(*keys).schema, *StructType.fromDDL(state_schema)])
 
         def summarise_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:

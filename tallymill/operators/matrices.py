@@ -42,7 +42,7 @@ def replace_max(matrices: DataFrame, replacement: float = 0) -> DataFrame:
 
 
 def row_product(matrices: DataFrame, x_row: int = 0, y_row: int = 1) -> DataFrame:
-    """Pair the cells ``x`` and ``y`` of two rows of each matrix; ``x`` varies slowest in ``pair_pos``.
+    """Pair the cells ``x`` and ``y`` of two rows of each matrix, numbered with ``x`` slowest.
 
     The two rows are joined one to one and expanded in place, so no pair is ever shuffled.
     """
@@ -63,7 +63,8 @@ def row_product(matrices: DataFrame, x_row: int = 0, y_row: int = 1) -> DataFram
 
 def distinct_rows(matrices: DataFrame) -> DataFrame:
     """Drop repeated rows and renumber the rest in lexicographic order."""
-    rows = slice_by_range(matrices.select("matrix_id", "cells").distinct(), ["matrix_id"], ["cells"])
+    distinct = matrices.select("matrix_id", "cells").distinct()
+    rows = slice_by_range(distinct, ["matrix_id"], ["cells"])
     return with_row_number(rows, "row_pos").select("matrix_id", "row_pos", "cells")
 
 
@@ -81,7 +82,7 @@ def diagonal_product(matrices: DataFrame) -> DataFrame:
 
 
 def same_values_as_next_row(matrices: DataFrame) -> DataFrame:
-    """For each row but a matrix's last, whether the next holds the ``same`` values equally often."""
+    """For each row but the last, whether the next holds the ``same`` values equally often."""
     in_order = _row_after_row(matrices.withColumn("cells", F.sort_array("cells")))
     return (
         with_next(in_order, "next_cells", "cells")

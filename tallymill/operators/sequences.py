@@ -30,11 +30,12 @@ def max_after_marker(series: Series, cells: ColumnOrName, name: str, marker: flo
 
     ``cells`` is each row's array of values; for one value per row pass ``F.array(column)``.
     """
+    ends_in_marker = F.try_element_at("_cells", F.lit(-1)).eqNullSafe(marker)
     ends = _stretches(series, cells).select(
         SLICE,
         F.array_max(values_after("_cells", marker)).alias("_inside"),
         F.get("_cells", 0).alias("_head"),
-        F.when(F.size("_cells") > 0, F.element_at("_cells", -1).eqNullSafe(marker)).alias("_marked"),
+        F.when(F.size("_cells") > 0, ends_in_marker).alias("_marked"),
     )
     earlier = series.across_slices().rowsBetween(Window.unboundedPreceding, -1)
     at_seam = F.when(F.last("_marked", ignorenulls=True).over(earlier), F.col("_head"))
@@ -87,17 +88,18 @@ def run_lengths(series: Series, cells: ColumnOrName) -> DataFrame:
     """
     filled = series.where(F.size(cells) > 0)
     stretches = _stretches(filled, cells).withColumn("_starts", run_starts("_cells"))
-    pieces = (
+
+    def run_from(start: Column, index: Column) -> Column:
+        end = F.coalesce(F.get("_starts", index + 1), F.size("_cells") + F.col("_overhang"))
+        return F.struct(F.get("_cells", start).alias("value"), (end - start).alias("run_length"))
+
+    run_pos = (F.col("_first_run") + F.col("_index")).alias("run_pos")
+    return (
         stretches.join(_seams(series, stretches), SLICE, "left")
         .fillna({"_continues": False, "_first_run": 0, "_overhang": 0})
-        .select("*", F.posexplode_outer("_starts").alias("_run", "_start"))
-    )
-    end = F.coalesce(F.get("_starts", F.col("_run") + 1), F.size("_cells") + F.col("_overhang"))
-    return pieces.where((F.col("_run") > 0) | ~F.col("_continues")).select(
-        *series.slice_keys(),
-        (F.col("_first_run") + F.col("_run")).alias("run_pos"),
-        F.get("_cells", "_start").alias("value"),
-        (end - F.col("_start")).alias("run_length"),
+        .select("*", F.posexplode(F.transform("_starts", run_from)).alias("_index", "_run"))
+        .where((F.col("_index") > 0) | ~F.col("_continues"))
+        .select(*series.slice_keys(), run_pos, "_run.*")
     )
 
 

@@ -36,13 +36,15 @@ def country_profile(people: DataFrame) -> DataFrame:
         return weighted_median(rows, keys, "age", "fnlwgt", name)
 
     reducers = {"share": share(is_high_earner()), "weighted_median_age": median_age}
-    return reduce_groups(people.withColumnRenamed("native_country", "country"), ["country"], reducers)
+    profile = reduce_groups(people, ["native_country"], reducers)
+    return profile.withColumnRenamed("native_country", "country")
 
 
 def sampling_weight_quartiles(people: DataFrame, rank_error: float = 0.01) -> DataFrame:
     """Per country and salary class the count, extremes and estimated quartiles of ``fnlwgt``."""
     keys = ["country", "salary"]
-    known = people.withColumnRenamed("native_country", "country").where(all_present(*keys, "fnlwgt"))
+    renamed = people.withColumnRenamed("native_country", "country")
+    known = renamed.where(all_present(*keys, "fnlwgt"))
     quartiles = [F.col("estimates")[index].alias(f"p{p}") for index, p in enumerate(QUARTILES)]
     summary = approximate_percentiles(known, keys, "fnlwgt", QUARTILES, rank_error)
     return summary.select(*keys, "count", "min", *quartiles, "max")

@@ -1,4 +1,4 @@
-"""The dormitory reports on the valid rows of the Parquet tables ``dorm_rooms`` and ``dorm_students``."""
+"""The reports on the valid rows of the Parquet tables ``dorm_rooms`` and ``dorm_students``."""
 
 from datetime import datetime
 

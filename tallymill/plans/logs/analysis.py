@@ -60,7 +60,7 @@ def error_share_by_release(log: DataFrame) -> DataFrame:
 
 
 def session_error_streaks(log: DataFrame) -> DataFrame:
-    """Per session with an error: its errors, its runs of consecutive errors, and the longest run."""
+    """Per session with an error: its errors, its runs of consecutive errors, and the longest."""
     rows = timed(log.where(has_text("session_id"))).select(
         "session_id", F.unix_micros(TIME).alias("at"), "line_no", holds(is_error()).alias("failed")
     )
@@ -87,7 +87,9 @@ def lateness_profile(log: DataFrame) -> DataFrame:
         lower = microseconds(limit)
     bands[LAST_BAND] = lateness > lower
     results = [
-        F.struct(F.lit(band).alias("band"), F.count_if(test).alias("errors"), share(test).alias("share"))
+        F.struct(
+            F.lit(band).alias("band"), F.count_if(test).alias("errors"), share(test).alias("share")
+        )
         for band, test in bands.items()
     ]
     return (
@@ -106,7 +108,10 @@ def affected_devices(log: DataFrame) -> DataFrame:
     return (
         timed_errors(log.where(has_text("bundle_id")))
         .groupBy("bundle_id", utc_date(TIME).alias("day"))
-        .agg(F.count("*").alias("errors"), F.hll_sketch_agg(device, DEVICE_SKETCH_BITS).alias("seen"))
+        .agg(
+            F.count("*").alias("errors"),
+            F.hll_sketch_agg(device, DEVICE_SKETCH_BITS).alias("seen"),
+        )
         .withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
         .groupBy("bundle_id", "period")
         .agg(

@@ -46,7 +46,7 @@ class Rule:
     group_by: str | None = None
 
     def window_key(self) -> Column:
-        """The counter that a timed row adds to; its ``attribute`` is null if the row adds to none."""
+        """The counter that a timed row adds to; ``attribute`` is null if it adds to none."""
         group = F.lit(EVERYTHING)
         if self.group_by is not None:
             group = empty_to_null(F.col(self.group_by).cast("string"))
@@ -55,9 +55,11 @@ class Rule:
 
     def alert_message(self) -> Column:
         """For a row of ``window_counts``: the message if this rule fires on it, else null."""
-        template = self.message.replace("%", "%%").format(count="%1$s", attribute="%2$s", start="%3$s")
+        positions = {"count": "%1$s", "attribute": "%2$s", "start": "%3$s"}
+        template = self.message.replace("%", "%%").format(**positions)
+        message = F.format_string(template, "count", "attribute", format_utc("timestamp"))
         fires = (F.col("rule_name") == self.name) & (F.col("count") > self.threshold)
-        return F.when(fires, F.format_string(template, "count", "attribute", format_utc("timestamp")))
+        return F.when(fires, message)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Alerts beyond fixed windows and one threshold: sliding bursts, incidents and learned limits."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,20 +74,26 @@ def incidents(log: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     )
 
 
-def unusual_hours(
-    log: DataFrame,
-    deviations: float = 4.0,
-    drift: float = 0.25,
-    prior_days: float = 7.0,
-    min_errors: int = 3,
-) -> DataFrame:
-    """The hours in which a bundle has far more errors than is usual for it at that time of day.
-
-    ``expected_errors`` is the bundle's mean at that hour on the other days, quiet ones included.
-    It is smoothed, with the weight of ``prior_days``, toward the bundle's overall rate shaped by
-    the daily rhythm of all bundles. The judged hour is left out throughout, so a spike cannot
-    raise its own limit. ``threshold`` lies ``deviations`` standard deviations higher, for counts
-    that are Poisson with a rate that varies by the fraction ``drift``; it is at least ``min_errors``.
+def _daily_rhythm(hourly: DataFrame) -> DataFrame:
+    """For each of at most 24 hours of the day, the ``days`` and errors seen; also their totals."""
+    rhythm = hourly.groupBy("hour").agg(
+        F.count_distinct("window_start").alias("days"), F.sum("errors").alias("hour_errors")
+    )
+    whole_day = Window.partitionBy()
+    return rhythm.select(
+        "*",
+        F.sum("days").over(whole_day).alias("all_hours"),
+        F.sum("hour_errors").over(whole_day).alias("all_errors"),
+    )
+
+
+def expected_errors(log: DataFrame, prior_days: float = 7.0) -> DataFrame:
+    """Each bundle's hours with ``errors``, and the ``expected_errors`` at that time of day.
+
+    The expectation is the bundle's mean at that hour on the other days, quiet ones included. It
+    is smoothed, with the weight of ``prior_days``, toward the bundle's overall rate shaped by the
+    daily rhythm of all bundles. The hour itself is left out throughout, so a spike cannot hide
+    itself. A log of a single hour gives null.
     """
     hourly = (
         timed(log)
@@ -94,14 +101,6 @@ def unusual_hours(
         .agg(F.count_if(is_error()).alias("errors"))
     )
     hourly = materialize(hourly, "hourly").withColumn("hour", utc_hour("window_start"))
-    # One row per hour of the day, so at most 24.
-    rhythm = hourly.groupBy("hour").agg(
-        F.count_distinct("window_start").alias("days"), F.sum("errors").alias("hour_errors")
-    )
-    whole_day = Window.partitionBy(F.struct())
-    rhythm = rhythm.withColumns(
-        {"all_hours": F.sum("days").over(whole_day), "all_errors": F.sum("hour_errors").over(whole_day)}
-    )
 
     def elsewhere(*keys: str) -> Column:
         return F.sum("errors").over(Window.partitionBy(*keys)) - F.col("errors")
@@ -111,14 +110,24 @@ def unusual_hours(
     hour_rate = (F.col("hour_errors") - F.col("errors") + overall_rate) / (other_days + 1)
     shape = F.coalesce(F.try_divide(hour_rate, overall_rate), F.lit(1.0))
     prior = F.try_divide(elsewhere("bundle_id"), other_hours) * shape
-    learned = (elsewhere("bundle_id", "hour") + prior_days * prior) / (other_days + prior_days)
-
-    expected = F.col("expected_errors")
-    limit = expected + deviations * F.sqrt(expected + F.pow(drift * expected, 2))
+    learned = (prior_days * prior + elsewhere("bundle_id", "hour")) / (prior_days + other_days)
     return (
         hourly.where(has_text("bundle_id") & (F.col("errors") > 0))
-        .join(F.broadcast(rhythm), "hour")
+        .join(F.broadcast(_daily_rhythm(hourly)), "hour")
         .select("bundle_id", "window_start", "errors", learned.alias("expected_errors"))
-        .withColumn("threshold", F.greatest(limit, F.lit(float(min_errors))))
-        .where(expected.isNotNull() & (F.col("errors") > F.col("threshold")))
     )
+
+
+def unusual_hours(log: DataFrame, false_alarm_rate: float = 1e-4, drift: float = 0.25) -> DataFrame:
+    """The hours with more errors than a ``threshold`` learned for the bundle and the time of day.
+
+    A usual hour is taken to be Poisson, with a rate that varies around ``expected_errors`` by the
+    fraction ``drift``. Bernstein's inequality then gives the count that it exceeds with a chance of
+    at most about ``false_alarm_rate``; unlike a normal limit, that holds for quiet bundles too.
+    """
+    expected = F.col("expected_errors")
+    variance = expected + F.pow(drift * expected, 2)
+    rarity = -math.log(false_alarm_rate)
+    margin = rarity / 3 + F.sqrt((rarity / 3) ** 2 + 2 * rarity * variance)
+    limits = expected_errors(log).withColumn("threshold", expected + margin)
+    return limits.where(F.col("errors") > F.col("threshold"))

@@ -70,7 +70,8 @@ GROUP BY 2 HAVING count(*) > 12"""
 
 SLIDING_BURSTS = f"""
 SELECT rule_name, attribute, window_start, max(burst) AS peak_errors
-FROM (SELECT 'any_minute' AS rule_name, 'all' AS attribute, date_trunc('minute', ts) AS window_start,
+FROM (SELECT 'any_minute' AS rule_name, 'all' AS attribute,
+             date_trunc('minute', ts) AS window_start,
              count(*) OVER (ORDER BY epoch_us(ts) RANGE 59999999 PRECEDING) AS burst
       FROM {ERRORS}
       UNION ALL
@@ -84,7 +85,7 @@ SELECT bundle_id, min(window_start) AS started_at, max(window_start) + INTERVAL
        sum(h.errors)::BIGINT AS errors, max(h.errors) AS peak_errors
 FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY bundle_id ORDER BY window_start) AS incident
       FROM (SELECT *, window_start - INTERVAL 1 HOUR IS DISTINCT FROM
-                      lag(window_start) OVER (PARTITION BY bundle_id ORDER BY window_start) AS begins
+                lag(window_start) OVER (PARTITION BY bundle_id ORDER BY window_start) AS begins
             FROM ({busy_hours(ERRORS)}))) h
 GROUP BY bundle_id, incident"""
 
@@ -96,7 +97,8 @@ SELECT bundle_id, appv, count(*) AS row_count, count(*) FILTER (severity = 'Erro
 FROM app_logs
 LEFT JOIN (SELECT bundle_id, appv, error_code AS code FROM app_logs
            WHERE severity = 'Error' AND error_code <> '' GROUP BY 1, 2, 3
-           QUALIFY row_number() OVER (PARTITION BY bundle_id, appv ORDER BY count(*) DESC, code) = 1)
+           QUALIFY row_number()
+               OVER (PARTITION BY bundle_id, appv ORDER BY count(*) DESC, code) = 1)
     USING (bundle_id, appv)
 WHERE bundle_id <> '' AND appv <> '' GROUP BY 1, 2"""
 

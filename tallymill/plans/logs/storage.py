@@ -25,7 +25,7 @@ class DailyLog:
         """Store each row under its UTC day, or in quarantine if its date is unreadable.
 
         Both areas come from one scan and one commit. Nothing is shuffled: a log file covers few
-        days, so its task writes few files, and a busy day is spread over as many tasks as it came in.
+        days, so its task writes few files, and a busy day stays spread over many tasks.
         """
         area = F.when(F.col(TIME).isNull(), QUARANTINE).otherwise(STORED)
         (
@@ -64,7 +64,7 @@ class DailyLog:
 
 
 class MinuteCounts:
-    """Errors per minute in ``folder``, right whether deliveries come late, out of order or twice."""
+    """Errors per minute in ``folder``; deliveries may come late, out of order or twice."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = MergeTable(
@@ -77,7 +77,7 @@ class MinuteCounts:
         )
 
     def merge(self, log: DataFrame, delivery: str) -> None:
-        """Add a named delivery, unless it was added before. Only the days it touches are rewritten."""
+        """Add a named delivery, unless it was added before. Only its days are rewritten."""
         minute = window_start(TIME, MINUTE).alias("window_start")
         self._table.merge(timed_errors(log).select(minute, F.lit(1).alias("errors")), delivery)
 

@@ -27,14 +27,14 @@ ROWS_NOT_CONSTANT = "SELECT * FROM matrix_rows WHERE list_unique(cells) > 1"
 DISTINCT_ROWS = """
 SELECT matrix_id,
        row_number() OVER (PARTITION BY matrix_id ORDER BY
-           list_transform(cells, lambda v: [(v IS NOT NULL)::BIGINT, coalesce(v, 0)])) - 1 AS row_pos,
+           list_transform(cells, lambda v: [(v IS NOT NULL)::INT, coalesce(v, 0)])) - 1 AS row_pos,
        cells
 FROM (SELECT DISTINCT matrix_id, cells FROM matrix_rows)"""
 
 DIAGONAL_PRODUCT = """
 SELECT matrix_id, count(factor) AS factors, coalesce(product(factor), 1) AS product
 FROM (SELECT matrix_id,
-             if(row_pos >= 0 AND row_pos < len(cells), nullif(cells[row_pos + 1], 0), NULL) AS factor
+             if(row_pos BETWEEN 0 AND len(cells), nullif(cells[row_pos + 1], 0), NULL) AS factor
       FROM matrix_rows)
 GROUP BY 1"""
 

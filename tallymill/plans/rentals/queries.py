@@ -68,7 +68,7 @@ def costar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store rentals and payments by rental in a new namespace, and total each customer from there."""
+    """Store rentals and payments by rental in a new namespace, and total each customer there."""
     namespace = unique_name("rentals")
     tables = RentalTables.from_folder(spark, data_dir)
     storage.store_by_rental(tables, namespace, new_folder(spark, "rentals"))

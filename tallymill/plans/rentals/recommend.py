@@ -45,7 +45,7 @@ def rented_films(tables: RentalTables, cutoff: datetime) -> DataFrame:
 
 
 class TasteModel:
-    """Ranked shelves and customers' tastes, learned from pairs of ``customer_id`` and ``film_id``."""
+    """Ranked shelves and tastes, learned from distinct pairs of ``customer_id`` and ``film_id``."""
 
     def __init__(self, tables: RentalTables, history: DataFrame):
         self._history = history.select("customer_id", "film_id")
@@ -86,7 +86,8 @@ class TasteModel:
             (F.sum("viewers") / max(1, self._history.count())).alias("shelf_share")
         )
         # A film in several categories is weaker evidence for each of them.
-        evidence = F.when(F.col("shelf") != ALL_FILMS, F.try_divide(F.lit(1), F.size("shelves") - 1))
+        each_category = F.try_divide(F.lit(1), F.size("shelves") - 1)
+        evidence = F.when(F.col("shelf") != ALL_FILMS, each_category)
         visits = (
             lookup(self._history, stock, "film_id")
             .withColumn("shelf", F.explode("shelves"))

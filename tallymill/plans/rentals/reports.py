@@ -88,7 +88,7 @@ def top_actors_in_category(
 
 
 def city_activity(tables: RentalTables) -> DataFrame:
-    """Per city the sum of ``active``, and the customers whose flag is not 1, most of those first."""
+    """Per city the sum of ``active`` and the customers whose flag is not 1, most of those first."""
     inactive = F.count_if(~holds(F.col("active") == 1))
     return (
         grouped(tables.customers, "city")
@@ -105,7 +105,9 @@ def top_category_per_city(
     Cities are filtered first, so only their rentals reach the inventory and the films.
     """
     measure = "duration_seconds"
-    residents = tables.customers.where(city_matches(initial, fragment)).select("customer_id", "city")
+    residents = tables.customers.select("customer_id", "city").where(
+        city_matches(initial, fragment)
+    )
     closed = tables.rentals.where(all_present("rental_date", "return_date")).select(
         "customer_id", "inventory_id", elapsed_seconds("rental_date", "return_date").alias(measure)
     )

@@ -17,7 +17,7 @@ from tallymill.workspace import run_together
 def store_by_rental(
     tables: RentalTables, namespace: str, location: str | None = None, buckets: int | None = None
 ) -> None:
-    """Replace the tables ``rentals`` and ``payments``, both bucketed and sorted by ``rental_id``."""
+    """Replace the tables ``rentals`` and ``payments``, bucketed and sorted by ``rental_id``."""
     spark = tables.rentals.sparkSession
     buckets = buckets or shuffle_partitions(spark)
     ensure_namespace(spark, namespace, location)

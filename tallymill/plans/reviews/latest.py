@@ -33,7 +33,7 @@ class LatestReviews:
         )
 
     def merge(self, raw_reviews: DataFrame, delivery: str) -> None:
-        """Apply a named delivery, unless it was applied before. Rows without an id are set aside."""
+        """Apply a named delivery, unless it was applied before. Set rows without an id aside."""
         if self._table.has_applied(delivery):
             return
         identified = holds(has_text("review_id"))

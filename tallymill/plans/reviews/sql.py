@@ -12,7 +12,8 @@ def _stripped(text: str) -> str:
 
 
 def _trimmed(text: str) -> str:
-    return f"coalesce(nullif(regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g'), ''), '-')"
+    inner = f"regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
+    return f"coalesce(nullif({inner}, ''), '-')"
 
 
 def _number(text: str) -> str:

@@ -102,7 +102,7 @@ class MergeTable:
         return [f"{self.path}/{folder}" for folders in stored for folder, _ in folders]
 
     def _write(self, changes: DataFrame, manifest: _Manifest) -> None:
-        """Write the changes with the stored rows that they absorb, and note both in the manifest."""
+        """Write the changes with the stored rows that they absorb, and update the manifest."""
         target, absorbed = f"data/{unique_name(f'v{manifest.version}')}", []
         touched = self._rows_per_partition(changes)
         for part, size in touched.items():

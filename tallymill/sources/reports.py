@@ -54,7 +54,10 @@ def _encode_for_xml(text: Column) -> Column:
 
 
 def _decode_from_xml(text: Column) -> Column:
-    return _replace_matches(text, _CODE, lambda code: F.decode(F.unhex(code.substr(3, 4)), "UTF-16BE"))
+    def character(code: Column) -> Column:
+        return F.decode(F.unhex(code.substr(3, 4)), "UTF-16BE")
+
+    return _replace_matches(text, _CODE, character)
 
 
 def _on_text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:

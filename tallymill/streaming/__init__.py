@@ -1 +1 @@
-"""Structured Streaming jobs. Each keeps its progress and results in one folder, and may be restarted."""
+"""Structured Streaming jobs. Each keeps its progress and results in one folder."""

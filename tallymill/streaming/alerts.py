@@ -61,7 +61,7 @@ class AlertStream(StreamJob):
         return alerts_from_counts(self._counts.read(), self._rules).select(*ALERT_COLUMNS)
 
     def flush(self, alert_log: str) -> DataFrame:
-        """At the end of the input, append the alerts that ``alert_log`` lacks, and return them all."""
+        """At the end of the input, append the alerts that ``alert_log`` lacks; return them all."""
         alerts = self.alerts()
         append_to_alert_log(alerts, alert_log, only_new=True)
         return alerts
@@ -93,5 +93,5 @@ class ResendFreeAlerts(StreamJob):
         return merge_into(first_seen, self._hours)
 
     def alerts(self, threshold: int = THRESHOLD) -> DataFrame:
-        """The hours and bundles with more distinct errors than the threshold, open hours included."""
+        """The hours and bundles with more distinct errors than the threshold, open ones too."""
         return self._hours.read().where(F.col("errors") > threshold)

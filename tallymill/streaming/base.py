@@ -53,7 +53,7 @@ def merge_into(
 
 
 class StreamJob(ABC):
-    """A job with everything it remembers in ``folder``. Starting it again goes on where it stopped."""
+    """A job with all it remembers in ``folder``. Started again, it goes on where it stopped."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

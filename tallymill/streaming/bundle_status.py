@@ -51,13 +51,16 @@ class BundleStatus(StreamJob):
 
     def _apply(self, errors: DataFrame, number: int) -> None:
         keys = list(self._hours.keys)
-        hours = errors.groupBy(*keys).agg(F.count("*").alias("errors"), F.max("error").alias("newest"))
+        hours = errors.groupBy(*keys).agg(
+            F.count("*").alias("errors"), F.max("error").alias("newest")
+        )
         hours.persist()
         try:
             stored = self._hours.read_around(hours).withColumnRenamed("errors", "before")
             before = F.coalesce("before", F.lit(0))
             crosses = (before <= self._threshold) & (before + F.col("errors") > self._threshold)
-            changes = hours.join(stored, keys, "left").withColumn("alert_hours", crosses.cast("long"))
+            known = hours.join(stored, keys, "left")
+            changes = known.withColumn("alert_hours", crosses.cast("long"))
             # The status goes first: a replay must find the hours as they were before the batch.
             self._status.merge(changes, STREAM, number)
             self._hours.merge(hours, STREAM, number)

@@ -1,4 +1,4 @@
-"""Tables drawn from pools of edge cases. All names, texts and corrupt values are made up for tests."""
+"""Tables drawn from pools of edge cases. All names and corrupt values are made up for tests."""
 
 import math
 import random
@@ -65,8 +65,10 @@ def _logs(chance: random.Random) -> list[dict]:
 
 
 def _reviews(chance: random.Random) -> list[dict]:
-    texts = [*TEXTS, "\U0001f44d", "NA\U0001f44d", "\xa0ok\u3000", "e\u0301t\xe9\u2019", "\U0001d41a" * 4]
-    times = ["2024-03-10 02:30:00", "2024-3-10 2:30:0", "2024-03-09 23:59:59", "1969-12-31 23:59:59"]
+    texts = [*TEXTS, "\U0001f44d", "NA\U0001f44d", "\U0001d41a" * 4]
+    texts += ["\xa0ok\u3000", "e\u0301t\xe9\u2019"]
+    times = ["2024-03-10 02:30:00", "2024-3-10 2:30:0"]
+    times += ["2024-03-09 23:59:59", "1969-12-31 23:59:59"]
     times += ["0001-01-01 00:00:00", "9999-12-31 23:59:59", "2023-02-29 00:00:00", "2024-03-10", ""]
     rows = _draw(
         chance,
@@ -74,7 +76,7 @@ def _reviews(chance: random.Random) -> list[dict]:
         review_id=["a0", "a1", "b7", "B7", "c9", "NA", "", None],
         user_name=TEXTS,
         content=texts,
-        score=["1", "5", "0", "05", "999999999", "1000000000", "-1", " 5", "5\n", "\u0665", "", None],
+        score=["1", "5", "0", "05", "9" * 9, "1" * 10, "-1", " 5", "5\n", "\u0665", "", None],
         thumbs_up=["3", "N/A", None],
         app_version=["1.0", "None", None],
         posted_at=[*times, "2024-03-10 24:00:00", "2024-03-10T02:30:00", None],
@@ -109,9 +111,11 @@ def _dormitory(chance: random.Random) -> dict[str, list[dict]]:
     names = [*TEXTS, "\U0001d41a" * 100, "x" * 100 + " "]
     rooms = [{"id": number, "name": name} for number, name in enumerate(names)]
     rooms += [{"id": 50, "name": "twice"}] * 2 + [{"name": "no id"}, {"id": 2**40, "name": "empty"}]
-    birthdays = ["2000-02-29", "2000-02-28T12:00:00", "2000-02-28 12:00:00.000001", "2024-03-10T02:30:00"]
+    birthdays = ["2000-02-29", "2000-02-28T12:00:00", "2000-02-28 12:00:00.000001"]
+    birthdays += ["2024-03-10T02:30:00"]
     birthdays += ["2028-02-29", "2027-02-28T11:59:59.5", "1582-10-20", "1900-01-01T00:00:00.000000"]
-    invalid = ["2001-02-29", "2000-1-1", "2000-01-01T00:00:00.1234567", "2000-01-01T24:00:00", "", None]
+    invalid = ["2001-02-29", "2000-1-1", "", None]
+    invalid += ["2000-01-01T00:00:00.1234567", "2000-01-01T24:00:00"]
     students = _draw(
         chance,
         [*_numbered("id", 400), {"id": 7}, {"id": None}, {"id": None}],
@@ -125,9 +129,10 @@ def _dormitory(chance: random.Random) -> dict[str, list[dict]]:
 
 def _rentals(chance: random.Random) -> dict[str, list[dict]]:
     ids = [*range(14), 1, 1, 1, 99, None]
-    times = [None, datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(2023, 11, 5, 1, 30, 0, 900000)]
+    times = [None, datetime(1969, 12, 31, 23, 59, 59, 500000)]
+    times += [datetime(2023, 11, 5, 1, 30, 0, 900000)]
     times += [datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 3, 10, 2, 30, 0, 100000)]
-    categories = [None, [], [None], ["Children"], ["Children", "Children"], ["children", "b"], ["b", ""]]
+    categories = [None, [], [None], ["Children"], ["Children"] * 2, ["children", "b"], ["b", ""]]
     roles = sorted({(chance.randrange(20), chance.randrange(40)) for _ in range(50)})
     return {
         "films": _draw(chance, _numbered("film_id", 18), title=TEXTS, categories=categories),
@@ -163,21 +168,25 @@ def _rentals(chance: random.Random) -> dict[str, list[dict]]:
 
 
 def _matrices(chance: random.Random) -> list[dict]:
-    cells = [[], [0], [0, 0], [None], [None, 0], [3, 1, 0], [0, 1, 3], [4, 8, 7, 4], [-2, -2], [5, None, 5]]
+    cells = [[], [0], [0, 0], [None], [None, 0], [5, None, 5]]
+    cells += [[3, 1, 0], [0, 1, 3], [4, 8, 7, 4], [-2, -2]]
+    heights_and_steps = [(1, 1), (4, 1), (4, 1), (60, 3000), (40, 2**33)] * 3
     places = [
         {"matrix_id": matrix, "row_pos": position * step}
-        for matrix, (height, step) in enumerate([(1, 1), (4, 1), (4, 1), (60, 3000), (40, 2**33)] * 3)
+        for matrix, (height, step) in enumerate(heights_and_steps)
         for position in range(height)
     ]
-    huge = [{"matrix_id": -1, "row_pos": position, "cells": [-(2**62)] * 3} for position in range(3)]
-    rows = [*_draw(chance, places, cells=cells), *huge, {"matrix_id": -2, "row_pos": 0, "cells": []}]
+    rows = _draw(chance, places, cells=cells)
+    rows += [{"matrix_id": -1, "row_pos": row, "cells": [-(2**62)] * 3} for row in range(3)]
+    rows += [{"matrix_id": -2, "row_pos": 0, "cells": []}]
     return chance.sample(rows, len(rows))
 
 
 def _embeddings(chance: random.Random) -> list[dict]:
     vectors = [[chance.choice([0.0, 1.0, 1e6]) for _ in range(64)] for _ in range(25)]
     broken = [None, [], [1.0] * 63, *([0.5] * 63 + [x] for x in (None, math.nan, -math.inf))]
-    return _draw(chance, _numbered("vec_id", 70), embedding=vectors + broken, label=[1, 1, 2, -3, None])
+    labels = [1, 1, 2, -3, None]
+    return _draw(chance, _numbered("vec_id", 70), embedding=vectors + broken, label=labels)
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -192,5 +201,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         **_rentals(chance),
         "matrix_rows": _matrices(chance),
         "embeddings": _embeddings(chance),
-        "events": _draw(chance, _numbered("event_id", 90), value=numbers, event_type=["a", "b", None]),
+        "events": _draw(
+            chance, _numbered("event_id", 90), value=numbers, event_type=["a", "b", None]
+        ),
     }

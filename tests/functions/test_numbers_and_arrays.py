@@ -47,7 +47,8 @@ def test_negation_excludes_the_bounds(spark):
 
 def test_a_row_must_hold_every_probe_element(spark):
     inputs = [[3, 0, 1], [0, 1, None], [], None]
-    found = evaluate(spark, lambda x: arrays.contains_all(x, [[0, 1], [3, 1]]), "array<long>", inputs)
+    probe = [[0, 1], [3, 1]]
+    found = evaluate(spark, lambda x: arrays.contains_all(x, probe), "array<long>", inputs)
     assert found == [True, False, False, False]
 
 
@@ -60,6 +61,8 @@ def test_constant_rows(spark):
 def test_unknown_values_stay_in_shares_and_fail_tests_of_every_row(spark):
     x = F.col("x")
     result = frame(spark, "x int", [(1,), (2,), (3,), (None,)]).agg(
-        predicates.share(x > 1), predicates.in_every_row(x > 0), F.count_if(predicates.not_in(x, [1]))
+        predicates.share(x > 1),
+        predicates.in_every_row(x > 0),
+        F.count_if(predicates.not_in(x, [1])),
     )
     assert_rows(result, [(0.5, False, 3)])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import constraints, groups, joins, multisets, ranking
-from tests.support import assert_rows, executed_plan, frame, largest_partition_share, rows
+from tests.support import assert_rows, executed_plan, frame, largest_partition_share, rows, values
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -18,7 +18,7 @@ def skewed(spark):
 
 @pytest.fixture
 def parents(spark):
-    return spark.range(0, 5000, 2).select(F.col("id").cast("int").alias("key"), F.lit("p").alias("p"))
+    return frame(spark, "key int, parent string", [(key, "p") for key in range(0, 5000, 2)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -38,7 +38,8 @@ def test_roll_up_sums_before_each_join(spark):
     facts = frame(spark, "a int, n long", [(1, 5), (1, None), (2, 7), (3, 1), (None, 1), (4, None)])
     first = frame(spark, "a int, b int", [(1, 10), (2, 10), (3, None), (4, 20)])
     second = frame(spark, "b int, c string", [(10, "x"), (20, "y")])
-    result = joins.roll_up(facts, [joins.Link(first, "a", "b"), joins.Link(second, "b", "c")], ["n"])
+    links = [joins.Link(first, "a", "b"), joins.Link(second, "b", "c")]
+    result = joins.roll_up(facts, links, ["n"])
     assert_rows(result.select("c", "n"), [("x", 12), ("y", None)])
 
 
@@ -49,7 +50,7 @@ def scores(spark):
 
 
 def test_top_k_breaks_ties_by_name_with_nulls_last(scores):
-    assert [row[1] for row in rows(ranking.top_k(scores, 4, "score", "name"))] == ["a", "b", None, "c"]
+    assert values(ranking.top_k(scores, 4, "score", "name").select("name")) == ["a", "b", None, "c"]
     assert rows(ranking.top_k(scores, 1, "score", "name", lowest=True)) == [("h", "d", 1)]
 
 
@@ -85,7 +86,7 @@ def test_pandas_reducer_never_holds_a_whole_group(skewed, settings):
         ["id"],
         "total long, most_rows long",
         summarise=lambda part: {"total": part["id"].sum(), "most_rows": len(part)},
-        merge=lambda states: {"total": states["total"].sum(), "most_rows": states["most_rows"].max()},
+        merge=lambda states: states.agg({"total": "sum", "most_rows": "max"}),
         finish=F.array("total", "most_rows"),
     )
     reducers = {"by_pandas": reducer, "rows": F.count("*")}

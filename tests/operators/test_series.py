@@ -28,14 +28,16 @@ def sliced(request, spark):
             for index, value in enumerate(group)
         ]
         random.Random(1).shuffle(records)
-        return SLICERS[request.param](frame(spark, f"key string, pos long, x {value_type}", records))
+        df = frame(spark, f"key string, pos long, x {value_type}", records)
+        return SLICERS[request.param](df)
 
     return build
 
 
 def random_groups(pool: list) -> dict:
     chance = random.Random(2)
-    return {key: chance.choices(pool, k=size) for key, size in {"hot": 150, None: 20, "one": 1}.items()}
+    sizes = {"hot": 150, None: 20, "one": 1}
+    return {key: chance.choices(pool, k=size) for key, size in sizes.items()}
 
 
 def random_vectors() -> dict:

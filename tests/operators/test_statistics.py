@@ -56,8 +56,8 @@ def test_sorted_positions_keep_repeats(samples):
 
 
 def test_weighted_median_takes_the_value_that_reaches_half(spark):
-    records = [("half", 1, 2), ("half", 9, 2), ("heavy", 1, 1), ("heavy", 9, 2), ("heavy", None, 50)]
-    records += [("heavy", 0, -7), ("none", 1, 0), ("none", 2, None)]
+    records = [("half", 1, 2), ("half", 9, 2), ("none", 1, 0), ("none", 2, None)]
+    records += [("heavy", 1, 1), ("heavy", 9, 2), ("heavy", None, 50), ("heavy", 0, -7)]
     df = frame(spark, "key string, x int, w int", records)
     result = quantiles.weighted_median(df, ["key"], "x", "w", "median")
     assert_rows(result, [("half", 1), ("heavy", 9), ("none", None)])
@@ -65,7 +65,7 @@ def test_weighted_median_takes_the_value_that_reaches_half(spark):
 
 def test_estimated_percentiles_stay_within_their_rank_error(spark):
     size, percents = 200_003, range(1, 100)
-    shuffled_ranks = spark.range(size, numPartitions=40).select((F.col("id") * 7919 % size).alias("x"))
+    shuffled_ranks = spark.range(size, numPartitions=40).withColumn("x", F.col("id") * 7919 % size)
     [(count, low, estimates, high)] = rows(
         sketches.approximate_percentiles(shuffled_ranks, [], "x", percents, rank_error=0.001)
     )

@@ -31,7 +31,8 @@ def test_the_run_answers_every_question_from_the_csv(spark, tmp_path, awkward_di
         for person in awkward_tables()["census_people"]
     ]
     source = write_csv_file(tmp_path / "census.csv", header, people)
-    assert_matches_sql(run_census_report(spark, source, f"{tmp_path}/out"), awkward_dir, sql.HEADLINE)
+    headline = run_census_report(spark, source, f"{tmp_path}/out")
+    assert_matches_sql(headline, awkward_dir, sql.HEADLINE)
     for name, answer in STANDARD_ANSWERS.items():
         written = spark.read.parquet(f"{tmp_path}/out/{name}")
         assert_matches_sql(written, awkward_dir, getattr(sql, answer.__name__.upper()))
@@ -100,10 +101,15 @@ def test_income_is_predicted_without_held_out_salaries_race_or_sex(spark, sample
     salaries = dict(rows(people.select("row_no", "salary")))
     assert [row[:2] for row in scored] == [(number, number % 5 == 0) for number in sorted(salaries)]
 
-    tested = [(salaries[n] == ">50K", p) for n, held, p in scored if held and salaries[n] in (">50K", "<=50K")]
+    tested = [
+        (salaries[number] == ">50K", probability)
+        for number, held_out, probability in scored
+        if held_out and salaries[number] in (">50K", "<=50K")
+    ]
     [quality] = caplog.records[-1].args
     assert quality.roc_area == pytest.approx(roc_area(tested), abs=1e-3)
-    assert (quality.positive_share, quality.mean_probability) == pytest.approx(np.mean(tested, axis=0))
+    means = np.mean(tested, axis=0)
+    assert (quality.positive_share, quality.mean_probability) == pytest.approx(means)
     assert quality.roc_area > 0.8 and abs(quality.mean_probability - quality.positive_share) < 0.04
 
     hidden = F.when(F.col("row_no") % 5 != 0, F.col("salary")).otherwise(">50K")

@@ -40,7 +40,11 @@ def test_only_windows_above_the_threshold_alert(spark, tmp_path, multiline):
 
     expected = [
         ("errors_per_time", "Detected 11 fatal errors at 2024-03-01 02:00:00", at(7200)),
-        ("errors_per_time_and_attribute", "Attribute 'app' has 12 errors at 2024-03-01 00:00:00", START),
+        (
+            "errors_per_time_and_attribute",
+            "Attribute 'app' has 12 errors at 2024-03-01 00:00:00",
+            START,
+        ),
     ]
     assert_rows(alerts, expected)
     logged = [(f"ALERT >>> [{rule}] - {message}",) for rule, message, _ in expected]
@@ -87,8 +91,9 @@ def test_rule_names_must_differ(spark):
 
 
 def test_a_burst_spans_clock_boundaries_but_less_than_one_span(spark):
-    lines = errors(6, 30, None) + errors(6, 89.999999, None) + errors(6, 600, None) + errors(6, 660, None)
-    assert_rows(spikes.sliding_bursts(frame(spark, LOG_SCHEMA, lines)), [("any_minute", "all", at(60), 12)])
+    lines = [line for second in (30, 89.999999, 600, 660) for line in errors(6, second, None)]
+    bursts = spikes.sliding_bursts(frame(spark, LOG_SCHEMA, lines))
+    assert_rows(bursts, [("any_minute", "all", at(60), 12)])
 
 
 def test_a_quiet_hour_ends_an_incident(spark):
@@ -152,7 +157,8 @@ def test_a_stored_log_is_replaced_whole_and_sets_bad_dates_aside(spark, tmp_path
     unreadable = errors(1, 0, date="pending", error_message=" kept ")
     daily.replace(frame(spark, LOG_SCHEMA, errors(2, 86399) + errors(1, 86400, "") + unreadable))
 
-    assert_rows(daily.summary(), [("2024-03-01", 2, 2, 1), ("2024-03-02", 1, 1, 0), ("quarantine", 1, 1, 1)])
+    days = [("2024-03-01", 2, 2, 1), ("2024-03-02", 1, 1, 0), ("quarantine", 1, 1, 1)]
+    assert_rows(daily.summary(), days)
     assert_rows(daily.quarantined(), rows(frame(spark, LOG_SCHEMA, unreadable)))
     second_day = daily.stored().where(F.col("day") == date(2024, 3, 2))
     assert values(second_day.select("logged_at")) == [at(86400)]
@@ -162,4 +168,5 @@ def test_deliveries_may_come_late_and_twice(spark, tmp_path):
     deliveries = {"monday": errors(6, 0) + errors(1, 86400), "late": errors(5, 59)}
     for name in ("late", "monday", "late"):
         MinuteCounts(spark, str(tmp_path)).merge(frame(spark, LOG_SCHEMA, deliveries[name]), name)
-    assert_rows(MinuteCounts(spark, str(tmp_path)).read(), [(START, 11, True), (at(86400), 1, False)])
+    minutes = MinuteCounts(spark, str(tmp_path)).read()
+    assert_rows(minutes, [(START, 11, True), (at(86400), 1, False)])

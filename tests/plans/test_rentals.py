@@ -38,7 +38,9 @@ AS_NORMALIZED = {
 @pytest.mark.parametrize(
     ("layout", "contents"), [(EXTRACT_TABLES, AS_EXTRACTS), (NORMALIZED_TABLES, AS_NORMALIZED)]
 )
-def test_both_database_layouts_give_the_same_reports(spark, tmp_path, awkward_dir, database, layout, contents):
+def test_both_database_layouts_give_the_same_reports(
+    spark, tmp_path, awkward_dir, database, layout, contents
+):
     for name, query in contents.items():
         table = database_of(awkward_dir).sql(query)
         table.write_parquet(f"{tmp_path}/{name}.parquet")
@@ -46,7 +48,7 @@ def test_both_database_layouts_give_the_same_reports(spark, tmp_path, awkward_di
 
     sizes = run_rental_reports(spark, database, f"{tmp_path}/reports", layout)
 
-    expected = {("table", name, len(sql_rows(awkward_dir, query))) for name, query in contents.items()}
+    expected = {("table", name, len(sql_rows(awkward_dir, contents[name]))) for name in layout}
     for name, report in STANDARD_REPORTS.items():
         written = spark.read.parquet(f"{tmp_path}/reports/{name}")
         assert_matches_sql(written, awkward_dir, getattr(sql, report.__name__.upper()))
@@ -68,7 +70,8 @@ def test_stored_tables_join_in_place_unless_one_rental_dominates(spark, request,
     for _ in range(2):
         storage.store_by_rental(RentalTables.from_folder(spark, data_dir), namespace)
     totals = storage.customer_totals(spark, namespace)
-    assert_matches_sql(spark.table(f"{namespace}.payments"), data_dir, "SELECT * FROM film_payments")
+    payments = spark.table(f"{namespace}.payments")
+    assert_matches_sql(payments, data_dir, "SELECT * FROM film_payments")
     assert_matches_sql(totals, data_dir, sql.CUSTOMER_TOTALS)
     assert {step: executed_plan(totals).count(step) for step in steps} == steps
 
@@ -85,10 +88,14 @@ class BruteForce:
                 (self.before if day < queries.HISTORY_ENDS else self.since)[customer].add(film)
         stock = "SELECT film_id, categories FROM film_inventory LEFT JOIN films USING (film_id)"
         self.categories = {
-            film: set(names or []) - {None} for film, names in sql_rows(data_dir, stock) if film is not None
+            film: set(names or []) - {None}
+            for film, names in sql_rows(data_dir, stock)
+            if film is not None
         }
         self.viewers = Counter(film for films in self.before.values() for film in films)
-        self.views = Counter(name for film in self.viewers.elements() for name in self.categories[film])
+        self.views = Counter(
+            name for film in self.viewers.elements() for name in self.categories[film]
+        )
 
     def scores(self, customer: int) -> dict[int, float]:
         lift = Counter()
@@ -96,7 +103,8 @@ class BruteForce:
             for name in self.categories[film]:
                 lift[name] += self.viewers.total() / self.views[name] / len(self.categories[film])
         return {
-            film: (self.viewers[film] + 0.5) * (PRIOR_RENTALS + max(map(lift.__getitem__, names), default=0))
+            film: (self.viewers[film] + 0.5)
+            * (PRIOR_RENTALS + max((lift[name] for name in names), default=0))
             for film, names in self.categories.items()
             if film not in self.before[customer]
         }

@@ -71,13 +71,15 @@ def test_nothing_is_loaded_from_unfinished_staging(spark, tmp_path):
 
 
 def test_cleaning_passes_other_columns_through(spark):
-    assert_rows(clean(frame(spark, "`a.b` int, c string", [(1, " x "), (None, "N/A")])), [("1", " x "), ("-", "-")])
+    others = frame(spark, "`a.b` int, c string", [(1, " x "), (None, "N/A")])
+    assert_rows(clean(others), [("1", " x "), ("-", "-")])
 
 
 @pytest.fixture
 def job(tmp_path) -> ReviewJob:
     collection = Collection(f"{tmp_path}/documents")
-    return ReviewJob(f"{tmp_path}/in.csv", f"{tmp_path}/staged", collection, f"{tmp_path}/out", "at")
+    source, staging = f"{tmp_path}/in.csv", f"{tmp_path}/staged"
+    return ReviewJob(source, staging, collection, f"{tmp_path}/out", time_column="at")
 
 
 def test_a_stopped_run_resumes_and_the_next_one_reads_the_source(spark, tmp_path, job, caplog):
@@ -121,16 +123,23 @@ def test_complaints_are_recognised_in_held_out_reviews(spark, sample_dir):
     scored = rows(queries.complaint_probabilities(spark, sample_dir))
     assert len(scored) == queries.read_raw(spark, sample_dir).count()
     assert all(0 <= probability <= 1 for *_, probability in scored)
-    tested = [(score < "3", p) for _, score, held_out, p in scored if held_out and score in list("1245")]
+    tested = [
+        (score in ("1", "2"), probability)
+        for _, score, held_out, probability in scored
+        if held_out and score in ("1", "2", "4", "5")
+    ]
     assert roc_area(tested) > 0.85
 
 
 def test_held_out_reviews_teach_the_model_nothing(spark):
-    taught = [("t9", "1", "awful"), ("t9", "5", "lovely")] * 5
-    contrary = [("h0", "5", "awful"), ("h1", "1", "lovely")] * 50
-    long_text = (None, None, "filler " * 5000 + "awful")
-    records = [*taught, *contrary, long_text, (None, None, None), ("", "3", "")]
-    scored = complaint_probabilities(frame(spark, "review_id string, score string, content string", records))
-    awful, lovely, *others, at_the_end, missing, empty = values(scored.select("probability"))
-    assert others == [awful, lovely] * 54
-    assert awful > at_the_end > missing == empty > lovely
+    taught = [("awful", "1", "awful"), ("lovely", "5", "lovely")] * 5
+    contrary = [("awful-0", "5", "awful"), ("lovely-1", "1", "lovely")] * 50
+    unlabelled = [("long", None, "filler " * 5000 + "awful"), (None, None, None), ("", "3", "")]
+    schema = "review_id string, score string, content string"
+    scored = complaint_probabilities(frame(spark, schema, taught + contrary + unlabelled))
+
+    chances = set(rows(scored.select("review_id", "probability")))
+    chance = dict(chances)
+    assert len(chance) == len(chances)
+    assert (chance["awful-0"], chance["lovely-1"]) == (chance["awful"], chance["lovely"])
+    assert chance["awful"] > chance["long"] > chance[None] == chance[""] > chance["lovely"]

@@ -59,8 +59,12 @@ def test_rows_that_the_database_refuses_change_no_table(spark, database):
     )
 
     def load(parents: list, children: list) -> None:
-        parents, children = frame(spark, "id int", parents), frame(spark, "id int, parent int", children)
-        database.replace_rows({"parents": parents, "children": children})
+        database.replace_rows(
+            {
+                "parents": frame(spark, "id int", parents),
+                "children": frame(spark, "id int, parent int", children),
+            }
+        )
 
     # The repeated parent stands for a task that was retried after its commit.
     load([(1,), (1,)], [(10, 1), (11, None)])

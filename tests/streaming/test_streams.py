@@ -52,7 +52,7 @@ def folder(tmp_path) -> str:
 
 
 @pytest.fixture
-def crash_after_first_merge(monkeypatch):
+def crash(monkeypatch):
     """Run a job until a table has taken the batch, but Spark has not yet marked it as done."""
     merge = MergeTable.merge
 
@@ -61,9 +61,10 @@ def crash_after_first_merge(monkeypatch):
         raise OSError("stopped")
 
     def run(job, stream) -> None:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(MergeTable, "merge", merge_and_crash)
-            job.catch_up(stream)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job.catch_up(stream)
 
     return run
 
@@ -86,9 +87,9 @@ def test_a_running_job_picks_up_new_files(spark, folder, log):
         query.stop()
 
 
-def test_windows_add_up_across_restarts_and_are_flushed_once(spark, tmp_path, folder, log, crash_after_first_merge):
+def test_windows_add_up_across_restarts_and_are_flushed_once(spark, tmp_path, folder, log, crash):
     a_month = 30 * 86400
-    crash_after_first_merge(AlertStream(spark, folder), log.receive(errors(6, 0, None)))
+    crash(AlertStream(spark, folder), log.receive(errors(6, 0, None)))
     log.receive(errors(11, a_month, None))
     AlertStream(spark, folder).catch_up(log.receive(errors(6, 59, None)))
     for _ in range(2):
@@ -101,11 +102,11 @@ def test_windows_add_up_across_restarts_and_are_flushed_once(spark, tmp_path, fo
     ]
 
 
-def test_a_line_sent_again_counts_once_even_after_a_crash(spark, folder, log, crash_after_first_merge):
+def test_a_line_sent_again_counts_once_even_after_a_crash(spark, folder, log, crash):
     lines = [line for code in "abc" for line in errors(1, 0, error_code=code)]
     shifted_field = errors(1, 0, error_message="a")
     job = ResendFreeAlerts(spark, folder)
-    crash_after_first_merge(job, log.receive(numbered(lines + lines[:1])))
+    crash(job, log.receive(numbered(lines + lines[:1])))
     job.catch_up(log.receive(numbered(lines + shifted_field, first=10)))
     assert_rows(job.alerts(threshold=0), [(START, "app", 4)])
 
@@ -126,35 +127,36 @@ def test_a_minute_is_emitted_and_forgotten_when_a_later_one_begins(spark, folder
     assert reports[-1].stateOperators[0].numRowsTotal == 1
 
 
-def test_late_errors_count_for_ten_minutes_and_are_then_reported(spark, folder, log, crash_after_first_merge):
+def test_late_errors_count_for_ten_minutes_and_are_then_reported(spark, folder, log, crash):
     job = LiveMinutes(spark, folder)
-    crash_after_first_merge(job, log.receive(errors(1, 0) + errors(2, 3600)))
+    crash(job, log.receive(errors(1, 0) + errors(2, 3600)))
     assert job.catch_up_counting_drops(log.stream) == 0
     assert job.catch_up_counting_drops(log.receive(errors(4, 3001) + errors(7, 0))) == 7
     assert job.catch_up_counting_drops(log.stream) == 0
     assert_rows(job.read(), [(START, 1), (at(3000), 4), (at(3600), 2)])
 
 
-def test_bundle_status_survives_a_crash_between_its_tables(spark, folder, log, crash_after_first_merge):
+def test_bundle_status_survives_a_crash_between_its_tables(spark, folder, log, crash):
     job = BundleStatus(spark, folder)
     newest = errors(1, 7200.9, error_code="first") + errors(1, 7200.1, error_code="second")
     job.catch_up(log.receive(numbered(errors(10, 0) + newest)))
     assert_rows(job.read(), [("app", 12, 0, at(7200), "second")])
 
-    crash_after_first_merge(job, log.receive(numbered(errors(1, 5, error_code="late"), first=20)))
+    crash(job, log.receive(numbered(errors(1, 5, error_code="late"), first=20)))
     job.catch_up(log.receive(numbered(errors(1, 6) + errors(1, 0, "other"), first=30)))
     assert_rows(job.read(), [("app", 14, 1, at(7200), "second"), ("other", 1, 0, START, None)])
 
 
-def test_daily_scores_take_late_reviews_and_set_bad_times_aside(spark, tmp_path, folder, crash_after_first_merge):
+def test_daily_scores_take_late_reviews_and_set_bad_times_aside(spark, tmp_path, folder, crash):
     inbox = Inbox(spark, tmp_path / "inbox", text_schema(["content", "score", "posted_at"]))
 
     def review(score: str, time: str) -> dict:
         return {"content": "two\nlines", "score": score, "posted_at": time}
 
     job = DailyScores(spark, folder)
-    first = [review("5", "2020-1-1 23:59:59"), review("five", "2024-1-1 0:0:0"), review("1", "soon")]
-    crash_after_first_merge(job, inbox.receive(first))
+    first = [review("5", "2020-1-1 23:59:59"), review("five", "2024-1-1 0:0:0")]
+    first.append(review("1", "soon"))
+    crash(job, inbox.receive(first))
     (inbox.folder / "nothing.csv").touch()
     inbox.receive([])
     job.catch_up(inbox.receive([review("2", "2020-01-01 00:00:00")]))

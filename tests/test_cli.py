@@ -10,7 +10,8 @@ from tests.support import values, write_csv_file
 
 @pytest.mark.parametrize("job", [["alerts", "log", "alerts"], ["alert-stream", "log", "state"]])
 def test_options_reach_the_alert_rules(spark, tmp_path, job):
-    write_csv_file(tmp_path / "log" / "0.csv", LOG_COLUMNS, errors(1, 0, None) + errors(1, 61, None))
+    lines = errors(1, 0, None) + errors(1, 61, None)
+    write_csv_file(tmp_path / "log" / "0.csv", LOG_COLUMNS, lines)
     arguments = [job[0], *(f"{tmp_path}/{name}" for name in job[1:])]
     if job[0] == "alert-stream":
         arguments += ["--flush", f"{tmp_path}/alerts"]
@@ -28,7 +29,11 @@ def test_the_summary_is_printed(spark, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["census", "{}/in", "{}/out"], ["reviews", "{}/in", "{}/a", "{}/b"], ["dormitory", "{}/s", "{}/r", "json", "{}/out"]],
+    [
+        ["census", "{}/in", "{}/out"],
+        ["reviews", "{}/in", "{}/staged", "{}/out"],
+        ["dormitory", "{}/students", "{}/rooms", "json", "{}/out"],
+    ],
 )
 def test_a_missing_source_ends_with_an_error_status(spark, tmp_path, arguments):
     assert main([argument.format(tmp_path) for argument in arguments], spark) == 1
