@@ -24,7 +24,7 @@ from tallymill.sources.gate import SourceError
 from tallymill.sources.jdbc import Database
 from tallymill.sources.json_files import Collection
 from tallymill.sources.reports import FORMATS
-from tallymill.streaming.alerts import AlertStream
+from tallymill.streaming.alerts import AlertStream, LiveAlerts
 from tallymill.streaming.base import read_file_stream
 
 logger = logging.getLogger(__name__)
@@ -46,6 +46,10 @@ def _alert_settings(args: argparse.Namespace) -> AlertSettings:
     )
 
 
+def _log_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_file_stream(spark, args.inbox, LOG_SCHEMA, multiLine=not args.single_line)
+
+
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply the error rules to CSV log files and append to the alert log."""
     settings, multiline = _alert_settings(args), not args.single_line
@@ -56,10 +60,17 @@ def _alerts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _alert_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply the error rules to the log files that arrived since the last run."""
     job = AlertStream(spark, args.state, _alert_settings(args))
-    job.catch_up(read_file_stream(spark, args.inbox, LOG_SCHEMA, multiLine=not args.single_line))
+    job.catch_up(_log_stream(spark, args))
     return (job.flush(args.flush) if args.flush else job.alerts()).groupBy("rule_name").count()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Follow a folder of log files and write each alert when its window closes."""
+    job = LiveAlerts(spark, args.state, _alert_settings(args), args.wait)
+    job.start(_log_stream(spark, args), args.every).awaitTermination()
+    return spark.read.text(job.alert_log).groupBy().count()
+
+
 def _reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean a review CSV, replace the document collection and write three reports."""
     collection, report_dir = Collection(f"{args.target}/documents"), f"{args.target}/reports"
@@ -125,6 +136,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--flush", metavar="ALERT_LOG", help="the input has ended: log the alerts")
     _add_alert_options(stream)
 
+    watch = add("watch", _watch, "inbox", "state")
+    watch.add_argument("--wait", default="10 minutes", help="how long a window takes late rows")
+    watch.add_argument("--every", help="keep running, with a batch at this interval")
+    _add_alert_options(watch)
+
     reviews = add("reviews", _reviews, "source", "staging", "target")
     reviews.add_argument("--time-column", default=TIME_COLUMN)
 

@@ -85,7 +85,9 @@ def nearest_with_other_label(left: pd.DataFrame, right: pd.DataFrame) -> Iterato
         limit += 2 * rounding * (y_squares[best] + x_squares[chunk])
         limit[np.isinf(limit)] = -np.inf
         rows, partners = np.divmod(np.flatnonzero(at_least <= limit[:, None]), len(y))
-        distance = _distance(x[chunk][rows], y[partners])
+        distance = np.empty(len(rows))
+        for some in _chunks(len(rows), x.shape[1]):
+            distance[some] = _distance(x[chunk][rows[some]], y[partners[some]])
         ranked = np.lexsort((y_ids[partners], distance, rows))
         first = ranked[np.diff(rows, prepend=-1) > 0]
         found = {"x_id": x_ids[chunk][rows[first]], "y_id": y_ids[partners[first]]}

@@ -19,16 +19,17 @@ ALERT_COLUMNS = ("rule_name", "message", "timestamp")
 ALERT_LINE = "ALERT >>> [%s] - %s"
 
 
-def append_to_alert_log(alerts: DataFrame, alert_log: str, only_new: bool = False) -> None:
-    """Add a line per alert to the text files in the folder; with ``only_new``, none that is there.
-
-    Line breaks that come from the log are escaped, so that its content cannot forge an alert.
-    """
-    spark = alerts.sparkSession
+def alert_lines(alerts: DataFrame) -> DataFrame:
+    """A line per alert. Line breaks from the log are escaped, so that none can forge an alert."""
     line = F.format_string(ALERT_LINE, "rule_name", "message")
     for character, escape in (("\r", r"\r"), ("\n", r"\n")):
         line = F.replace(line, F.lit(character), F.lit(escape))
-    lines = alerts.select(line.alias("value"))
+    return alerts.select(line.alias("value"))
+
+
+def append_to_alert_log(alerts: DataFrame, alert_log: str, only_new: bool = False) -> None:
+    """Add the alerts to the text files in the folder; with ``only_new``, none that is there."""
+    spark, lines = alerts.sparkSession, alert_lines(alerts)
     if only_new and filesystem.exists(spark, alert_log):
         lines = lines.join(spark.read.text(alert_log), "value", "left_anti")
     lines.write.mode("append").text(alert_log)

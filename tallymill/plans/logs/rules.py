@@ -45,12 +45,16 @@ class Rule:
     threshold: int
     group_by: str | None = None
 
-    def window_key(self) -> Column:
-        """The counter that a timed row adds to; ``attribute`` is null if it adds to none."""
+    def attribute(self) -> Column:
+        """The group that a row counts for; null if it counts for none."""
         group = F.lit(EVERYTHING)
         if self.group_by is not None:
             group = empty_to_null(F.col(self.group_by).cast("string"))
-        parts = F.lit(self.name), window_start(TIME, self.window), F.when(self.condition, group)
+        return F.when(self.condition, group)
+
+    def window_key(self) -> Column:
+        """The ``WINDOW_KEYS`` of the counter that a timed row adds to."""
+        parts = F.lit(self.name), window_start(TIME, self.window), self.attribute()
         return F.struct(*(part.alias(name) for part, name in zip(parts, WINDOW_KEYS)))
 
     def alert_message(self) -> Column:
@@ -92,12 +96,17 @@ class AlertSettings:
         return is_error(self.error_level, self.level_column)
 
 
-def window_counts(log: DataFrame, rules: Sequence[Rule], time_column: str = "date") -> DataFrame:
-    """The ``count`` of every rule, window and group; counts of parts of a log can be added up."""
+def relevant_rows(log: DataFrame, rules: Sequence[Rule], time_column: str = "date") -> DataFrame:
+    """The timed rows that meet some rule's condition."""
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("Give at least one rule, and no two with the same name.")
+    return timed(log.where(any_of(rule.condition for rule in rules)), time_column)
+
+
+def window_counts(log: DataFrame, rules: Sequence[Rule], time_column: str = "date") -> DataFrame:
+    """The ``count`` of every rule, window and group; counts of parts of a log can be added up."""
     return (
-        timed(log.where(any_of(rule.condition for rule in rules)), time_column)
+        relevant_rows(log, rules, time_column)
         .select(F.inline(F.array(*(rule.window_key() for rule in rules))))
         .where(F.col("attribute").isNotNull())
         .groupBy(*WINDOW_KEYS)

@@ -31,15 +31,13 @@ def read_json_arrays(spark: SparkSession, path: str, keys: Sequence[str]) -> Dat
     wrapper = StructType().add("objects", objects).add("end", BooleanType())
     # Spark's parser stops after the first value, so it would overlook whatever follows the array.
     wrapped = F.concat(F.lit('{"objects":'), "value", F.lit(',"end":true}'))
-    checked = F.transform(
-        F.array(F.from_json(wrapped, wrapper, _STRICT)),
-        lambda file: F.when(file["end"] & file["objects"].isNotNull(), file["objects"]).otherwise(
-            F.raise_error("Malformed JSON: the file is not one array of objects.")
-        ),
-    )[0]
+    checked = F.when(F.col("end") & F.col("objects").isNotNull(), F.col("objects")).otherwise(
+        F.raise_error("Malformed JSON: the file is not one array of objects.")
+    )
     missing = F.array(*(F.when(named(key).isNull(), key).otherwise("") for key in keys))
     return (
         spark.read.text(path, wholetext=True)
+        .select(F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))))
         .select(F.inline(checked))
         .select(
             *(named(key).cast("string").alias(key) for key in keys),

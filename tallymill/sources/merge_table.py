@@ -113,9 +113,11 @@ class MergeTable:
                 size += stored_size
             folders.append((f"{target}/part={part}", size))
         if touched:
-            merged = self._reduce(self._scan(absorbed).unionByName(changes))
-            placed = merged.withColumn("part", self.partition).hint("rebalance", "part")
-            placed.write.partitionBy("part").parquet(f"{self.path}/{target}")
+            # Both sides are reduced already, so ranges of keys give each task an equal share.
+            rows = self._scan(absorbed).unionByName(changes).withColumn("part", self.partition)
+            keys = ["part", *self.keys]
+            merged = rows.repartitionByRange(*keys).groupBy(*keys).agg(*self.combine)
+            merged.to(rows.schema).write.partitionBy("part").parquet(f"{self.path}/{target}")
 
     def _manifest(self) -> _Manifest:
         latest = filesystem.last_match(self.spark, f"{self.path}/manifests/*.json")

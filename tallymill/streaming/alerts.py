@@ -1,22 +1,21 @@
-"""Alerts on a log stream in which rows may be late by any amount.
-
-No watermark can allow for that, so window counts are kept in a table partitioned by day rather
-than in Spark's state. A batch rewrites only the days it touches, and memory does not grow.
-"""
+"""Alerts on a log stream, with three ways to treat late and repeated rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.text import has_text
-from tallymill.functions.times import HOUR, epoch_day, window_start
-from tallymill.plans.logs.job import ALERT_COLUMNS, append_to_alert_log
+from tallymill.functions.times import HOUR, SECOND, epoch_day, window_start
+from tallymill.operators.joins import union_all
+from tallymill.plans.logs.job import ALERT_COLUMNS, alert_lines, append_to_alert_log
 from tallymill.plans.logs.records import LOG_COLUMNS, TIME, timed_errors
 from tallymill.plans.logs.rules import (
     THRESHOLD,
     WINDOW_KEYS,
     AlertSettings,
+    Rule,
     alerts_from_counts,
+    relevant_rows,
     window_counts,
 )
 from tallymill.sources.merge_table import MergeTable
@@ -35,8 +34,50 @@ def bundle_hours_table(spark: SparkSession, path: str) -> MergeTable:
     )
 
 
+class LiveAlerts(StreamJob):
+    """Append an alert to ``alert_log`` as soon as its window has been over for ``wait``.
+
+    Only open windows are held, and rows for a closed one are dropped. Time moves with the rows that
+    meet some rule's condition, so the last windows stay open until the next such row.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: AlertSettings = AlertSettings(),
+        wait: str = "10 minutes",
+    ):
+        super().__init__(spark, folder)
+        self.alert_log = f"{folder}/alert_log"
+        self._settings = settings
+        self._wait = wait
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        rules = self._settings.rules()
+        rows = relevant_rows(stream, rules, self._settings.time_column)
+
+        def counts(rule: Rule) -> DataFrame:
+            # Other rules' rows are counted as nothing rather than filtered out, so that the
+            # watermark of a rule that seldom applies does not hold back the rest.
+            window = F.window(TIME, f"{rule.window // SECOND} seconds")
+            return (
+                rows.withWatermark(TIME, self._wait)
+                .groupBy(window, rule.attribute().alias("attribute"))
+                .agg(F.count(rule.attribute()).alias("count"))
+                .withColumns({"rule_name": F.lit(rule.name), "timestamp": F.col("window.start")})
+            )
+
+        lines = alert_lines(alerts_from_counts(union_all(map(counts, rules)), rules))
+        return lines.writeStream.outputMode("append").format("text").option("path", self.alert_log)
+
+
 class AlertStream(StreamJob):
-    """The rules of the batch alert job on a stream of log rows."""
+    """The alerts of the batch job, exactly, however late rows arrive.
+
+    No watermark can allow for that, so window counts are kept in a table partitioned by day rather
+    than in Spark's state. A batch writes only the days it touches, and memory does not grow.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: AlertSettings = AlertSettings()):
         super().__init__(spark, folder)
@@ -71,10 +112,17 @@ class ResendFreeAlerts(StreamJob):
     """Hourly errors per bundle, counting a line that is sent again only once.
 
     Spark's state holds a 32-byte fingerprint of each error. By default it is kept for good, since
-    a copy may come at any time; use the RocksDB state store for that. With a ``horizon`` such as
-    '3 days', older fingerprints are forgotten, and rows later than that are dropped.
+    a copy may come at any time, so the state is on disk. With a ``horizon`` such as '3 days', older
+    fingerprints are forgotten, and rows later than that are dropped.
     """
 
+    state_settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
     def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
         super().__init__(spark, folder)
         self._horizon = horizon
@@ -87,8 +135,16 @@ class ResendFreeAlerts(StreamJob):
         )
         if self._horizon:
             errors = errors.withWatermark(TIME, self._horizon)
-        first_seen = errors.dropDuplicates(["fingerprint", TIME]).select(
-            window_start(TIME, HOUR).alias("window_start"), "bundle_id", F.lit(1).alias("errors")
+        # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle. In a
+        # stream the current time is that of the batch, also when the batch is replayed.
+        this_batch = F.current_timestamp()
+        hour = window_start(TIME, HOUR).alias("window_start")
+        first_seen = (
+            errors.withColumn("batch", this_batch)
+            .groupBy("fingerprint", TIME, "bundle_id")
+            .agg(F.min("batch").alias("first_batch"))
+            .where(F.col("first_batch") == this_batch)
+            .select(hour, "bundle_id", F.lit(1).alias("errors"))
         )
         return merge_into(first_seen, self._hours)
 

@@ -1,13 +1,15 @@
 """What the streaming jobs share: file sources, triggers, checkpoints and replay-safe merging."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
+from tallymill.session import temporary_settings
 from tallymill.sources import csv_files
 from tallymill.sources.merge_table import MergeTable
 
@@ -55,6 +57,9 @@ def merge_into(
 class StreamJob(ABC):
     """A job with all it remembers in ``folder``. Started again, it goes on where it stopped."""
 
+    # Settings for the job's state. Spark copies them when the query starts.
+    state_settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -67,7 +72,8 @@ class StreamJob(ABC):
         """Run a batch at an interval such as '1 minute', or without one only on what is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with temporary_settings(stream.sparkSession, self.state_settings):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> list[StreamingQueryProgress]:
         """Process what is waiting, stop, and return the progress report of each batch."""

@@ -16,6 +16,9 @@ logger = logging.getLogger(__name__)
 
 _COUNTS_SCHEMA = "window_start timestamp, errors long"
 
+# Tasks count their own rows first, so the state sees one small row per minute and task.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def _per_minute(errors: DataFrame, wait: str) -> DataFrame:
     return (
@@ -33,6 +36,8 @@ class ClosedMinutes(StreamJob):
     The default suits a log in time order: only the newest minute is ever held.
     """
 
+    state_settings = _SMALL_STATE
+
     def __init__(self, spark: SparkSession, folder: str, wait: str = "0 seconds"):
         super().__init__(spark, folder)
         self._wait = wait
@@ -51,6 +56,8 @@ class ClosedMinutes(StreamJob):
 class LiveMinutes(StreamJob):
     """Keep each minute's count current, and take late errors until ``wait`` past its end."""
 
+    state_settings = _SMALL_STATE
+
     def __init__(self, spark: SparkSession, folder: str, wait: str = "10 minutes"):
         super().__init__(spark, folder)
         self._wait = wait

@@ -1,13 +1,14 @@
 """One Spark session for all tests, and three folders of tables to run on."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallymill.session import build_session
+from tallymill.session import build_session, temporary_settings
 from tallymill.sources.jdbc import Database
 from tallymill.workspace import unique_name
 from tests.awkward import awkward_tables
@@ -61,15 +62,8 @@ def empty_dir(tmp_path_factory, sample_dir) -> str:
 @pytest.fixture
 def settings(spark):
     """Change SQL settings for one test."""
-    earlier = {}
-
-    def change(name: str, value) -> None:
-        earlier.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_settings(spark, {name: value}))
 
 
 @pytest.fixture

@@ -6,12 +6,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tallymill.functions.times import DAY
+from tallymill.plans.logs.rules import AlertSettings, Rule, evaluate
 from tallymill.plans.rentals import sql as rentals_sql
 from tallymill.plans.rentals.tables import RentalTables
 from tallymill.sources.csv_files import text_schema
 from tallymill.sources.merge_table import MergeTable
-from tallymill.streaming.alerts import AlertStream, ResendFreeAlerts
+from tallymill.streaming.alerts import AlertStream, LiveAlerts, ResendFreeAlerts
 from tallymill.streaming.base import read_file_stream
 from tallymill.streaming.bundle_status import BundleStatus
 from tallymill.streaming.ingest import Ingest
@@ -102,6 +105,29 @@ def test_windows_add_up_across_restarts_and_are_flushed_once(spark, tmp_path, fo
     ]
 
 
+def test_each_rule_alerts_when_its_own_window_closes(spark, folder, log):
+    never = Rule("never", "{count}", F.col("severity") == "Fatal", DAY, 0)
+    job = LiveAlerts(spark, folder, AlertSettings(extra_rules=[never]), wait="0 seconds")
+    logged = []
+    for lines in (errors(6, 0), errors(5, 1) + errors(1, 60), errors(1, 3600, None)):
+        job.catch_up(log.receive(lines))
+        logged.append(sorted(values(spark.read.text(job.alert_log))))
+
+    minute = "ALERT >>> [errors_per_time] - Detected 11 fatal errors at 2024-03-01 00:00:00"
+    hour = (
+        "ALERT >>> [errors_per_time_and_attribute]"
+        " - Attribute 'app' has 12 errors at 2024-03-01 00:00:00"
+    )
+    assert logged == [[], [minute], [minute, hour]]
+
+
+def test_batch_rules_apply_to_a_stream_as_they_are(spark, folder, log):
+    alerts = evaluate(log.receive(errors(11, 0)), AlertSettings().rules())
+    writer = alerts.writeStream.trigger(availableNow=True).option("checkpointLocation", folder)
+    writer.start(format="memory", outputMode="complete", queryName="alerts").awaitTermination()
+    assert values(spark.table("alerts").select("count")) == [11, 11]
+
+
 def test_a_line_sent_again_counts_once_even_after_a_crash(spark, folder, log, crash):
     lines = [line for code in "abc" for line in errors(1, 0, error_code=code)]
     shifted_field = errors(1, 0, error_message="a")
@@ -124,6 +150,7 @@ def test_a_minute_is_emitted_and_forgotten_when_a_later_one_begins(spark, folder
     assert_rows(job.read(), [])
     reports = job.catch_up(log.receive(errors(5, 10) + errors(1, 60)))
     assert_rows(job.read(), [(START, 11, True)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
     assert reports[-1].stateOperators[0].numRowsTotal == 1
 
 

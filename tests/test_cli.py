@@ -21,6 +21,12 @@ def test_options_reach_the_alert_rules(spark, tmp_path, job):
     ]
 
 
+def test_watching_writes_the_closed_windows(spark, tmp_path):
+    write_csv_file(tmp_path / "log" / "0.csv", LOG_COLUMNS, errors(11, 0) + errors(11, 60))
+    assert main(["watch", f"{tmp_path}/log", f"{tmp_path}/job", "--wait", "0 seconds"], spark) == 0
+    assert spark.read.text(f"{tmp_path}/job/alert_log").count() == 1
+
+
 def test_the_summary_is_printed(spark, tmp_path, capsys):
     (tmp_path / "sample.csv").write_text("1,2,6")
     assert main(["profile", str(tmp_path), "--benchmark", "1"], spark) == 0
