@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import ColumnOrName
 from tallymill.functions.arrays import run_starts, values_after
-from tallymill.operators.series import SLICE, SLICE_ROWS, Series
+from tallymill.operators.series import PLACE, SLICE, SLICE_ROWS, Series
 from tallymill.session import shuffle_partitions
 
 
 def _stretches(series: Series, cells: ColumnOrName) -> DataFrame:
     """One row per slice, with all its cells in order in ``_cells``."""
-    row = F.struct(*series.order, F.coalesce(cells, F.array()).alias("_cells"))
+    row = F.struct(PLACE, F.coalesce(cells, F.array()).alias("_cells"))
     return (
         series.rows.select(SLICE, row.alias("_row"))
         # Lists do not shrink when built before the shuffle, so they are built after it.
@@ -60,13 +60,12 @@ def _seams(series: Series, stretches: DataFrame) -> DataFrame:
         F.element_at("_cells", -1).alias("_tail"),
         F.coalesce(F.get("_starts", 1), F.size("_cells")).alias("_head_length"),
     )
-    continues = F.struct(F.col("_head").alias("v")).eqNullSafe(
-        F.lag(F.struct(F.col("_tail").alias("v"))).over(across)
-    )
+    is_later = F.row_number().over(across) > 1
+    continues = is_later & F.col("_head").eqNullSafe(F.lag("_tail").over(across))
     new_runs = F.col("_runs") - F.col("_continues").cast("int")
     last_run = F.sum(new_runs).over(across.rowsBetween(Window.unboundedPreceding, 0)) - 1
     in_next_slice = F.lead(F.when(F.col("_continues"), F.col("_head_length"))).over(across)
-    same_last_run = Window.partitionBy(*series.slice_keys(), "_last_run")
+    same_last_run = Window.partitionBy(series.group(), "_last_run")
     return (
         ends.withColumn("_continues", continues)
         .withColumns({"_last_run": last_run, "_in_next_slice": in_next_slice})

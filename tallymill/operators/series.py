@@ -17,7 +17,11 @@ from tallymill.functions.numbers import floor_divide
 from tallymill.workspace import materialize
 
 SLICE = "_slice"
+PLACE = "_place"
+
 SLICE_ROWS = 8192
+
+# Positions that are further apart on average are not used for slicing.
 MAX_MEAN_GAP = 8
 
 
@@ -25,41 +29,41 @@ MAX_MEAN_GAP = 8
 class Series:
     """Groups of rows in a known order, cut into slices.
 
-    ``rows`` has a column ``SLICE``, a struct of the group's keys and a number that never falls
-    along the order. Being one non-null value, it joins groups with null keys like any others.
+    ``rows`` has two added columns. ``PLACE`` is a whole number that rises along each group.
+    ``SLICE`` is a struct of the group's keys and the number of a range of places; being one
+    non-null value, it joins groups with null keys like any others.
     """
 
     rows: DataFrame
     keys: Sequence[str]
-    order: Sequence[str]
 
     def where(self, condition: Column) -> "Series":
         """The rows that meet the condition, in the same slices."""
-        return Series(self.rows.where(condition), self.keys, self.order)
+        return Series(self.rows.where(condition), self.keys)
 
     def within_slice(self) -> WindowSpec:
         """The window over the rows of one slice."""
-        return Window.partitionBy(SLICE).orderBy(*self.order)
+        return Window.partitionBy(SLICE).orderBy(PLACE)
 
     def across_slices(self) -> WindowSpec:
         """The window over one group in a summary that has a row per slice."""
-        group = F.struct(*(F.col(SLICE)[key] for key in self.keys))
-        return Window.partitionBy(group).orderBy(F.col(SLICE)["_number"])
+        return Window.partitionBy(self.group()).orderBy(F.col(SLICE)["_number"])
+
+    def group(self) -> Column:
+        """A slice's keys as one value."""
+        return F.struct(*self.slice_keys())
 
     def slice_keys(self) -> list[Column]:
         """The key columns, for frames that have only ``SLICE``."""
         return [F.col(SLICE)[key].alias(key) for key in self.keys]
 
 
-def _slice(keys: Sequence[str], position: ColumnOrName, slice_rows: int) -> Column:
-    return F.struct(*keys, floor_divide(position, slice_rows).alias("_number"))
-
-
 def slice_by_position(
     df: DataFrame, keys: Sequence[str], position: str, slice_rows: int = SLICE_ROWS
 ) -> Series:
     """Slice groups by ranges of a whole number that is unique in its group, without a pass."""
-    return Series(df.withColumn(SLICE, _slice(keys, position, slice_rows)), keys, [position])
+    number = floor_divide(position, slice_rows).alias("_number")
+    return Series(df.withColumns({SLICE: F.struct(*keys, number), PLACE: F.col(position)}), keys)
 
 
 def slice_by_range(
@@ -73,11 +77,10 @@ def slice_by_range(
     """
     columns = [*keys, *order]
     in_order = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    stored = materialize(in_order.withColumn("_seq", F.monotonically_increasing_id()), "sorted")
+    stored = materialize(in_order.withColumn(PLACE, F.monotonically_increasing_id()), "sorted")
     if slice_rows is None:
         slice_rows = max(SLICE_ROWS, math.isqrt(stored.count()))
-    rows = stored.withColumn(SLICE, _slice(keys, "_seq", slice_rows)).drop("_seq")
-    return Series(rows, keys, order)
+    return slice_by_position(stored, keys, PLACE, slice_rows)
 
 
 def slice_numbered(df: DataFrame, keys: Sequence[str], position: str) -> Series:
@@ -110,7 +113,7 @@ def _with_running(
         series.rows.withColumn(name, aggregate(value).over(so_far))
         .join(carried, SLICE, "left")
         .withColumn(name, combine(F.col(name), F.col("_carried")))
-        .drop(SLICE, "_carried")
+        .drop(SLICE, PLACE, "_carried")
     )
 
 
@@ -134,7 +137,7 @@ def with_next(series: Series, name: str, value: ColumnOrName) -> DataFrame:
     boxed = F.struct(as_column(value).alias("value"))
     following = (
         series.rows.groupBy(SLICE)
-        .agg(F.min_by(boxed, F.struct(*series.order)).alias("_first"))
+        .agg(F.min_by(boxed, PLACE).alias("_first"))
         .select(SLICE, F.lead("_first").over(series.across_slices()).alias("_following"))
         .where(F.col("_following").isNotNull())
     )
@@ -142,5 +145,5 @@ def with_next(series: Series, name: str, value: ColumnOrName) -> DataFrame:
         series.rows.withColumn(name, F.lead(boxed).over(series.within_slice()))
         .join(following, SLICE, "left")
         .withColumn(name, F.coalesce(name, "_following")["value"])
-        .drop(SLICE, "_following")
+        .drop(SLICE, PLACE, "_following")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.predicates import all_present
 from tallymill.functions.times import wall_clock
-from tallymill.operators.joins import lookup, salted_join
+from tallymill.operators.joins import hot_key_tests, lookup, salted_join
 from tallymill.operators.sequences import expand_range
 from tallymill.operators.series import slice_by_range, with_row_number
 from tallymill.plans.rentals.tables import RentalTables
@@ -44,18 +44,61 @@ def rented_films(tables: RentalTables, cutoff: datetime) -> DataFrame:
     )
 
 
+def _stock(tables: RentalTables, history: DataFrame) -> DataFrame:
+    """Every stocked film with its ``shelves`` and its number of ``viewers``."""
+    viewers = history.groupBy("film_id").agg(F.count("*").alias("viewers"))
+    names = F.array_distinct(F.array_compact(F.coalesce("categories", F.array())))
+    shelves = F.transform(names, lambda name: F.concat(F.lit("category "), name))
+    return (
+        tables.inventory.where(all_present("film_id"))
+        .select("film_id")
+        .distinct()
+        .join(viewers, "film_id", "left")
+        .join(tables.films.select("film_id", "categories"), "film_id", "left")
+        .select("film_id", F.array_append(shelves, ALL_FILMS).alias("shelves"), "viewers")
+        .fillna({"viewers": 0})
+    )
+
+
+def _rank_shelves(stock: DataFrame) -> DataFrame:
+    """Each film's ``place`` on each of its shelves, the most viewed first."""
+    shelved = stock.select(F.explode("shelves").alias("shelf"), "film_id", "viewers")
+    in_order = slice_by_range(
+        shelved.withColumn("obscurity", -F.col("viewers")), ["shelf"], ["obscurity", "film_id"]
+    )
+    return with_row_number(in_order, "place", start=1).drop("obscurity")
+
+
+def _visits(history: DataFrame, stock: DataFrame) -> DataFrame:
+    """Per customer and shelf they rented from: the films ``seen``, and the ``evidence`` of liking.
+
+    A film in several categories divides its evidence among them.
+    """
+    evidence = F.when(F.col("shelf") == ALL_FILMS, 0).otherwise(1 / (F.size("shelves") - 1))
+    return (
+        lookup(history, stock, "film_id")
+        .withColumn("shelf", F.explode("shelves"))
+        .groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("seen"), F.sum(evidence).alias("evidence"))
+    )
+
+
 class TasteModel:
     """Ranked shelves and tastes, learned from distinct pairs of ``customer_id`` and ``film_id``."""
 
     def __init__(self, tables: RentalTables, history: DataFrame):
         self._history = history.select("customer_id", "film_id")
-        stock = materialize(self._stock(tables), "stock")
-        shelved = stock.select(F.explode("shelves").alias("shelf"), "film_id", "viewers")
-        in_order = slice_by_range(
-            shelved.withColumn("obscurity", -F.col("viewers")), ["shelf"], ["obscurity", "film_id"]
+        stock = materialize(_stock(tables, self._history), "stock")
+        self._places = materialize(_rank_shelves(stock), "shelves")
+        visits = materialize(_visits(self._history, stock), "visits")
+        self._is_hot_shelf = hot_key_tests(visits, ["shelf"])["shelf"]
+
+        shelf_share = F.sum("viewers") / max(1, self._history.count())
+        shares = self._places.groupBy("shelf").agg(shelf_share.alias("shelf_share"))
+        lift = PRIOR_RENTALS + F.col("evidence") / F.col("shelf_share")
+        self._tastes = salted_join(visits, shares, ["shelf"], self._is_hot_shelf).select(
+            "customer_id", "shelf", "seen", lift.alias("lift")
         )
-        self._places = materialize(with_row_number(in_order, "place", start=1), "shelves")
-        self._tastes = materialize(self._learn_tastes(stock, shelved), "tastes")
 
     def recommend(self, count: int = 10) -> DataFrame:
         """Each customer's best unseen films: ``customer_id``, ``position``, ``film_id``."""
@@ -65,44 +108,12 @@ class TasteModel:
         """The same without regard to taste, as a baseline."""
         return self._best_unseen(self._tastes.where(F.col("shelf") == ALL_FILMS), count)
 
-    def _stock(self, tables: RentalTables) -> DataFrame:
-        """Every stocked film with its ``shelves`` and its number of ``viewers``."""
-        viewers = self._history.groupBy("film_id").agg(F.count("*").alias("viewers"))
-        names = F.array_distinct(F.array_compact(F.coalesce("categories", F.array())))
-        shelves = F.transform(names, lambda name: F.concat(F.lit("category "), name))
-        return (
-            tables.inventory.where(all_present("film_id"))
-            .select("film_id")
-            .distinct()
-            .join(viewers, "film_id", "left")
-            .join(tables.films.select("film_id", "categories"), "film_id", "left")
-            .select("film_id", F.array_append(shelves, ALL_FILMS).alias("shelves"), "viewers")
-            .fillna({"viewers": 0})
-        )
-
-    def _learn_tastes(self, stock: DataFrame, shelved: DataFrame) -> DataFrame:
-        """Per customer and shelf they rented from: the films ``seen`` there, and the ``lift``."""
-        shares = shelved.groupBy("shelf").agg(
-            (F.sum("viewers") / max(1, self._history.count())).alias("shelf_share")
-        )
-        # A film in several categories is weaker evidence for each of them.
-        each_category = F.try_divide(F.lit(1), F.size("shelves") - 1)
-        evidence = F.when(F.col("shelf") != ALL_FILMS, each_category)
-        visits = (
-            lookup(self._history, stock, "film_id")
-            .withColumn("shelf", F.explode("shelves"))
-            .groupBy("customer_id", "shelf")
-            .agg(F.count("*").alias("seen"), F.sum(evidence.otherwise(0)).alias("evidence"))
-        )
-        lift = PRIOR_RENTALS + F.col("evidence") / F.col("shelf_share")
-        return salted_join(visits, shares, ["shelf"], is_hot=F.lit(True)).select(
-            "customer_id", "shelf", "seen", lift.alias("lift")
-        )
-
     def _best_unseen(self, tastes: DataFrame, count: int) -> DataFrame:
         # Going as many places deeper as the customer has seen films leaves enough unseen ones.
         slots = expand_range(tastes, "place", F.lit(1), F.col("seen") + count)
-        offers = salted_join(slots, self._places, ["shelf", "place"], F.col("place") <= HOT_PLACES)
+        is_hot = self._is_hot_shelf & (F.col("place") <= HOT_PLACES)
+        offers = salted_join(slots, self._places, ["shelf", "place"], is_hot)
+        # Half a viewer lets taste order even the films that nobody has rented.
         score = (F.col("viewers") + 0.5) * F.col("lift")
         best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")
         return (

@@ -21,8 +21,10 @@ FROM {_CATEGORIES}
 GROUP BY 1 ORDER BY 2 DESC, 1"""
 
 TOP_ACTORS = """
-SELECT first_name || ' ' || last_name AS actor_name, count(*) AS number_of_rentals
-FROM film_cast JOIN film_inventory USING (film_id) JOIN film_rentals USING (inventory_id)
+SELECT first_name || ' ' || last_name AS actor_name, sum(rentals)::BIGINT AS number_of_rentals
+FROM film_cast
+JOIN (SELECT film_id, count(*) AS rentals
+      FROM film_inventory JOIN film_rentals USING (inventory_id) GROUP BY 1) USING (film_id)
 GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 10"""
 
 REVENUE_PER_CATEGORY = f"""

@@ -16,6 +16,7 @@ SELECT x.vec_id AS x_id, y.label AS y_id, list_distance(x.v, y.v) AS distance
 FROM usable x, means y"""
 
 NEAREST_OF_OTHER_LABEL = f"""{_USABLE}
-SELECT x.vec_id AS x_id, y.vec_id AS y_id, list_distance(x.v, y.v) AS distance
-FROM usable x JOIN usable y ON x.label <> y.label
-QUALIFY row_number() OVER (PARTITION BY x_id ORDER BY distance, y_id) = 1"""
+SELECT x_id, best.y_id, best.distance
+FROM (SELECT x.vec_id AS x_id,
+             min(struct_pack(distance := list_distance(x.v, y.v), y_id := y.vec_id)) AS best
+      FROM usable x JOIN usable y ON x.label <> y.label GROUP BY 1)"""
