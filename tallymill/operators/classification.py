@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -30,6 +31,13 @@ class Quality:
     roc_area: float | None
 
 
+class Scored(NamedTuple):
+    """Rows with a ``PROBABILITY``, and its quality on those that were held out."""
+
+    rows: DataFrame
+    quality: Quality
+
+
 def with_probability(
     rows: DataFrame,
     inputs: Sequence[str],

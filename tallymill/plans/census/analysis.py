@@ -12,6 +12,7 @@ from tallymill.operators.classification import (
     FEATURES,
     HELD_OUT,
     LABEL,
+    Scored,
     held_out_quality,
     with_probability,
 )
@@ -55,8 +56,8 @@ def segments(people: DataFrame, count: int = 6) -> DataFrame:
     return with_segments(people, SEGMENT_COLUMNS, count).select("row_no", "segment", "distance")
 
 
-def income_probabilities(people: DataFrame, holdout_every: int = 5) -> DataFrame:
-    """Everyone's estimated chance of earning over 50K. The held-out quality is logged.
+def income_probabilities(people: DataFrame, holdout_every: int = 5) -> Scored:
+    """Everyone's estimated chance of earning over 50K, and how good the estimates are.
 
     Numbers enter as bands, so their effect need not be linear and outliers have no leverage.
     """
@@ -77,5 +78,6 @@ def income_probabilities(people: DataFrame, holdout_every: int = 5) -> DataFrame
     inputs = [*LABEL_INPUTS, *bands]
     hasher = FeatureHasher(inputCols=inputs, outputCol=FEATURES, numFeatures=2**13)
     scored = with_probability(rows, inputs, [hasher], regularization=0.01)
-    logger.info("Income model on held-out people: %s", held_out_quality(scored))
-    return scored.drop(LABEL)
+    quality = held_out_quality(scored)
+    logger.info("Income model on held-out people: %s", quality)
+    return Scored(scored.drop(LABEL), quality)

@@ -95,4 +95,4 @@ def segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's chance of earning over 50K, with a fifth of the people held out of training."""
-    return analysis.income_probabilities(read_people(spark, data_dir))
+    return analysis.income_probabilities(read_people(spark, data_dir)).rows

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.rentals import analysis, reports, storage
-from tallymill.plans.rentals.recommend import recommend_and_evaluate
+from tallymill.plans.rentals.recommend import backtest
 from tallymill.plans.rentals.tables import RentalTables
 from tallymill.workspace import new_folder, unique_name
 
@@ -77,4 +77,4 @@ def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommended_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten films for each customer, learned from the rentals before 2024."""
-    return recommend_and_evaluate(RentalTables.from_folder(spark, data_dir), HISTORY_ENDS)
+    return backtest(RentalTables.from_folder(spark, data_dir), HISTORY_ENDS).recommendations

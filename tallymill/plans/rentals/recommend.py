@@ -8,6 +8,8 @@ head of a few ranked shelves, and finding them exactly needs no pairing of custo
 
 import logging
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tallymill.operators.joins import hot_key_tests, lookup, salted_join
 from tallymill.operators.sequences import expand_range
 from tallymill.operators.series import slice_by_range, with_row_number
 from tallymill.plans.rentals.tables import RentalTables
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +34,14 @@ PRIOR_RENTALS = 4.0
 HOT_PLACES = 50
 
 
+class Backtest(NamedTuple):
+    """Recommendations, with how many were later rented, and the same for the most popular films."""
+
+    recommendations: DataFrame
+    hits: int
+    baseline_hits: int
+
+
 def rented_films(tables: RentalTables, cutoff: datetime) -> DataFrame:
     """One row per customer and film: whether it was rented ``before`` the cutoff, and ``since``."""
     rentals = tables.rentals.where(all_present("customer_id", "rental_date"))
@@ -132,15 +142,12 @@ def count_hits(recommendations: DataFrame, rented: DataFrame) -> int:
     return recommendations.join(rented.where("since"), ["customer_id", "film_id"]).count()
 
 
-def recommend_and_evaluate(tables: RentalTables, cutoff: datetime, count: int = 10) -> DataFrame:
-    """Recommend from the rentals before ``cutoff``, and log the hits among the later ones."""
+def backtest(tables: RentalTables, cutoff: datetime, count: int = 10) -> Backtest:
+    """Recommend from the rentals before ``cutoff``, and count the hits among the later ones."""
     rented = materialize(rented_films(tables, cutoff), "rented")
     model = TasteModel(tables, rented.where("before"))
     recommendations = materialize(model.recommend(count), "recommendations")
-    logger.info(
-        "Recommended films rented since %s: %d by taste, %d by popularity alone.",
-        cutoff.date(),
-        count_hits(recommendations, rented),
-        count_hits(model.most_popular(count), rented),
-    )
-    return recommendations
+    rivals = recommendations, model.most_popular(count)
+    hits = run_together(rented.sparkSession, (partial(count_hits, each, rented) for each in rivals))
+    logger.info("Hits since %s: %d by taste, %d by popularity alone.", cutoff.date(), *hits)
+    return Backtest(recommendations, *hits)

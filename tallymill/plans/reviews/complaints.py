@@ -11,6 +11,7 @@ from tallymill.operators.classification import (
     FEATURES,
     HELD_OUT,
     LABEL,
+    Scored,
     held_out_quality,
     with_probability,
 )
@@ -27,10 +28,10 @@ HELD_OUT_ENDINGS = ("0", "1", "2")
 _TOKEN = r"\p{IsHan}|[\p{L}\p{M}&&[^\p{IsHan}]]+|\p{So}"
 
 
-def complaint_probabilities(raw_reviews: DataFrame) -> DataFrame:
+def complaint_probabilities(raw_reviews: DataFrame) -> Scored:
     """Every review's chance of being a complaint, from its whole text alone.
 
-    The text is taken uncleaned, because emoji say much. The held-out quality is logged.
+    The text is taken uncleaned, because emoji say much.
     """
     score, text = F.col("score"), F.lower(F.coalesce("content", F.lit("")))
     held_out = any_of(F.col("review_id").endswith(ending) for ending in HELD_OUT_ENDINGS)
@@ -47,5 +48,6 @@ def complaint_probabilities(raw_reviews: DataFrame) -> DataFrame:
         Normalizer(inputCol="present", outputCol=FEATURES),
     ]
     scored = with_probability(rows, ["tokens"], featurizers, regularization=0.05)
-    logger.info("Complaint model on held-out reviews: %s", held_out_quality(scored))
-    return scored.drop(LABEL)
+    quality = held_out_quality(scored)
+    logger.info("Complaint model on held-out reviews: %s", quality)
+    return Scored(scored.drop(LABEL), quality)

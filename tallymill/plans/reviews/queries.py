@@ -39,4 +39,4 @@ def daily_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's chance of being a complaint."""
-    return complaints.complaint_probabilities(read_raw(spark, data_dir))
+    return complaints.complaint_probabilities(read_raw(spark, data_dir)).rows

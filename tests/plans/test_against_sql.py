@@ -1,6 +1,7 @@
 """Every query with an exact answer, compared with its statement in DuckDB's SQL."""
 
 import inspect
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -10,7 +11,7 @@ from tallymill.plans.dormitory import exploration as dormitory
 from tallymill.plans.dormitory import sql as dormitory_sql
 from tallymill.plans.reviews import exploration as reviews
 from tallymill.plans.reviews import sql as reviews_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 SUBJECTS = "census distribution dormitory integrity logs matrices rentals reviews vectors".split()
 
@@ -34,6 +35,9 @@ ORDERED = {
     "youngest_rooms",
 }
 
+# Joins of all rows with all rows, and Python that runs one row at a time.
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 # Round trips through a sink, which must give back what went in.
 ROUND_TRIPS = [
     (dormitory.stored_rooms, dormitory_sql.VALID_ROOMS),
@@ -67,4 +71,6 @@ CASES = [
 @pytest.mark.parametrize(("query", "statement"), CASES)
 def test_query_matches_sql(spark, request, query, statement, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, statement, query.__name__ in ORDERED)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, statement, query.__name__ in ORDERED)
+    assert not UNSCALABLE_STEPS.search(physical_plan(result))

@@ -1,6 +1,5 @@
 """The census run, estimates, segments and income model."""
 
-import logging
 from bisect import bisect_left, bisect_right
 
 import numpy as np
@@ -94,10 +93,10 @@ def test_models_of_nobody(spark, empty_dir):
     assert rows(queries.income_probabilities(spark, empty_dir)) == []
 
 
-def test_income_is_predicted_without_held_out_salaries_race_or_sex(spark, sample_dir, caplog):
-    caplog.set_level(logging.INFO, "tallymill")
+def test_income_is_predicted_without_held_out_salaries_race_or_sex(spark, sample_dir):
     people = queries.read_people(spark, sample_dir)
-    scored = sorted(rows(analysis.income_probabilities(people)))
+    result, quality = analysis.income_probabilities(people)
+    scored = sorted(rows(result))
     salaries = dict(rows(people.select("row_no", "salary")))
     assert [row[:2] for row in scored] == [(number, number % 5 == 0) for number in sorted(salaries)]
 
@@ -106,7 +105,6 @@ def test_income_is_predicted_without_held_out_salaries_race_or_sex(spark, sample
         for number, held_out, probability in scored
         if held_out and salaries[number] in (">50K", "<=50K")
     ]
-    [quality] = caplog.records[-1].args
     assert quality.roc_area == pytest.approx(roc_area(tested), abs=1e-3)
     means = np.mean(tested, axis=0)
     assert (quality.positive_share, quality.mean_probability) == pytest.approx(means)
@@ -114,4 +112,5 @@ def test_income_is_predicted_without_held_out_salaries_race_or_sex(spark, sample
 
     hidden = F.when(F.col("row_no") % 5 != 0, F.col("salary")).otherwise(">50K")
     blind = analysis.income_probabilities(people.drop("race", "sex").withColumn("salary", hidden))
-    assert [row[2] for row in sorted(rows(blind))] == pytest.approx([row[2] for row in scored])
+    chances = [chance for *_, chance in sorted(rows(blind.rows))]
+    assert chances == pytest.approx([chance for *_, chance in scored])

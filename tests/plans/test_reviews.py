@@ -136,7 +136,7 @@ def test_held_out_reviews_teach_the_model_nothing(spark):
     contrary = [("awful-0", "5", "awful"), ("lovely-1", "1", "lovely")] * 50
     unlabelled = [("long", None, "filler " * 5000 + "awful"), (None, None, None), ("", "3", "")]
     schema = "review_id string, score string, content string"
-    scored = complaint_probabilities(frame(spark, schema, taught + contrary + unlabelled))
+    scored = complaint_probabilities(frame(spark, schema, taught + contrary + unlabelled)).rows
 
     chances = set(rows(scored.select("review_id", "probability")))
     chance = dict(chances)

@@ -89,10 +89,15 @@ def evaluate(spark: SparkSession, expression, input_type: str, inputs: Iterable)
     return values(frame(spark, f"x {input_type}", ((x,) for x in inputs)).select(expression("x")))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The query's physical plan as it stands."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(df: DataFrame) -> str:
     """The physical plan with which the query ended up running."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(df).rsplit("\n+- == Initial Plan ==")[0]
 
 
 def largest_partition_share(df: DataFrame) -> float:
