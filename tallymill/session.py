@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # The default, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams and loops repeat more generated classes than the default of 100 can keep.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site costs several JVM round trips per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

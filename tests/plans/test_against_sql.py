@@ -2,15 +2,18 @@
 
 import inspect
 import re
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tallymill.plans.dormitory import exploration as dormitory
 from tallymill.plans.dormitory import sql as dormitory_sql
 from tallymill.plans.reviews import exploration as reviews
 from tallymill.plans.reviews import sql as reviews_sql
+from tallymill.workspace import run_together
 from tests.support import assert_matches_sql, physical_plan
 
 SUBJECTS = "census distribution dormitory integrity logs matrices rentals reviews vectors".split()
@@ -67,10 +70,22 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def sessions(spark, sample_dir, awkward_dir, empty_dir) -> dict[str, SparkSession]:
+    """A session per folder of tables, so that they can run side by side without sharing views."""
+    return {data_dir: spark.newSession() for data_dir in (sample_dir, awkward_dir, empty_dir)}
+
+
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_sql(spark, request, query, statement, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = query(spark, data_dir)
-    assert_matches_sql(result, data_dir, statement, query.__name__ in ORDERED)
-    assert not UNSCALABLE_STEPS.search(physical_plan(result))
+def test_query_matches_sql_on_sample_awkward_and_empty_tables(spark, sessions, query, statement):
+    def check(data_dir: str) -> None:
+        result = query(sessions[data_dir], data_dir)
+        assert_matches_sql(result, data_dir, statement, query.__name__ in ORDERED)
+        assert not UNSCALABLE_STEPS.search(physical_plan(result))
+
+    run_together(spark, (partial(check, data_dir) for data_dir in sessions))
+
+
+def test_the_sessions_are_not_in_utc(sessions):
+    zones = {session.conf.get("spark.sql.session.timeZone") for session in sessions.values()}
+    assert zones == {"America/Los_Angeles"}
