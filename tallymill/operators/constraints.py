@@ -121,7 +121,7 @@ def flag_keys(
         known = parent_keys.toDF(column).distinct().withColumn("_found", F.lit(True))
         joined = salted_join(flagged, known, [column], is_hot[column], "left")
         dangling = F.col(column).isNotNull() & F.col("_found").isNull()
-        flagged = flag_rules(joined, [RowRule(column, "reference", dangling)]).drop("_found")
+        flagged = flag_rules(joined, [RowRule(column, "foreign_key", dangling)]).drop("_found")
     return flagged.select(*df.drop(REASONS).columns, REASONS)
 
 

@@ -1,6 +1,6 @@
 """Joins that stay balanced when a few keys hold much of a table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ HOT_SHARE = 0.02
 
 
 class Link(NamedTuple):
-    """A reference to follow: the one row of ``table`` with the same ``key`` gives ``leads_to``."""
+    """A foreign key: the one row of ``table`` with the same ``key`` gives ``leads_to``."""
 
     table: DataFrame
     key: str
@@ -61,24 +61,30 @@ def salted_join(
     )
 
 
-def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """A ``salted_join`` that finds the hot keys itself.
+def star_join(many: DataFrame, parents: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """A ``salted_join`` on each key column in turn, to the table given for it.
 
-    That takes a pass over the key column of ``many``; store it first if it is costly to compute.
+    Finding the hot keys takes one pass over those columns; store ``many`` first if it is costly.
     """
-    return salted_join(many, one, [key], hot_key_tests(many, [key])[key], how)
+    is_hot = hot_key_tests(many, list(parents))
+    for key, parent in parents.items():
+        many = salted_join(many, parent, [key], is_hot[key], how)
+    return many
 
 
-def roll_up(
-    facts: DataFrame, links: Sequence[Link], amounts: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Carry ``amounts`` along a chain of references, summing them before every join.
+def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A ``star_join`` to a single table."""
+    return star_join(many, {key: one}, how)
+
+
+def roll_up(facts: DataFrame, links: Sequence[Link], amounts: Sequence[str]) -> DataFrame:
+    """Carry ``amounts`` along a chain of foreign keys, summing them before every join.
 
-    Each join then sees one row per key and value of ``by``, however many facts share the key,
-    and the rows get fewer at every step. Facts without a partner are left out. The result has
-    ``by``, ``amounts`` and the last link's ``leads_to``, still to be summed.
+    Each join then sees one row per key, however many facts share it, and reuses the shuffle of
+    the sum. Facts without a partner are left out. The result has ``amounts`` and the last link's
+    ``leads_to``, still to be summed.
     """
     for link in links:
-        totals = facts.groupBy(link.key, *by).agg(*(F.sum(name).alias(name) for name in amounts))
+        totals = facts.groupBy(link.key).agg(*(F.sum(name).alias(name) for name in amounts))
         facts = totals.join(link.table.select(link.key, link.leads_to), link.key).drop(link.key)
     return facts

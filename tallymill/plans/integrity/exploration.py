@@ -24,7 +24,7 @@ def students_in_unknown_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students whose room is given but does not exist."""
     room_ids = read_table(spark, data_dir, "dorm_rooms").select("id")
     flagged = flag_keys(read_table(spark, data_dir, "dorm_students"), "id", {"room": room_ids})
-    return flagged.where(F.array_contains(REASONS, "room:reference")).drop(REASONS)
+    return flagged.where(F.array_contains(REASONS, "room:foreign_key")).drop(REASONS)
 
 
 def rentals_returned_too_early(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.predicates import all_present
 from tallymill.functions.times import elapsed_seconds
 from tallymill.operators.components import connected_components
-from tallymill.operators.joins import lookup, roll_up
+from tallymill.operators.joins import lookup
 from tallymill.operators.multisets import multiset_difference
 from tallymill.operators.quantiles import describe
 from tallymill.operators.ranking import top_ranks_per_group
@@ -27,11 +27,11 @@ def duration_summary(tables: RentalTables) -> DataFrame:
 
 def monthly_top_categories(tables: RentalTables, ranks: int = 3) -> DataFrame:
     """The categories in the top ranks by revenue in each month of payment, with all ties."""
-    payments = tables.payments.where(all_present("amount", "payment_date")).withColumn(
-        "month", F.trunc(F.col("payment_date").cast("date"), "month")
-    )
+    month = F.trunc(F.col("payment_date").cast("date"), "month").alias("month")
+    payments = tables.payments.where(all_present("rental_id", "amount", "payment_date"))
+    rentals = tables.rentals_with_categories("rental_id")
     revenue = (
-        per_category(roll_up(payments, tables.rental_to_categories(), ["amount"], by=["month"]))
+        per_category(lookup(payments.select("rental_id", "amount", month), rentals, "rental_id"))
         .groupBy("month", "category_name")
         .agg(F.sum("amount").cast(MONEY).alias("revenue"))
     )

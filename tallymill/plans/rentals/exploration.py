@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import full_name
 from tallymill.functions.times import elapsed_seconds
 from tallymill.operators.groups import grouped
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, star_join
 from tallymill.operators.multisets import multiset_equal
 from tallymill.operators.ranking import top_k, top_ranks
 from tallymill.operators.sequences import max_after_marker
@@ -14,7 +14,6 @@ from tallymill.operators.series import slice_by_range
 from tallymill.plans.rentals import reports
 from tallymill.plans.rentals.tables import EXTRACT_TABLES, RentalTables, per_category
 from tallymill.sources.tables import read_table, register_views, row_counts
-from tallymill.workspace import materialize
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +70,11 @@ def customers_in_matching_cities(spark: SparkSession, data_dir: str) -> DataFram
 def rentals_with_city_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rental, once per category of its film, with the customer's city."""
     tables = RentalTables.from_folder(spark, data_dir)
-    rentals = materialize(tables.rentals_with_categories("rental_id", "customer_id"), "rentals")
-    located = lookup(rentals, tables.customers.select("customer_id", "city"), "customer_id")
+    parents = {
+        "customer_id": tables.customers.select("customer_id", "city"),
+        "inventory_id": tables.copy_categories(),
+    }
+    located = star_join(tables.rentals.select("rental_id", *parents), parents)
     return per_category(located).select("rental_id", "city", "category_name")
 
 

@@ -11,7 +11,7 @@ from tallymill.functions.predicates import all_present, holds
 from tallymill.functions.text import full_name
 from tallymill.functions.times import elapsed_seconds
 from tallymill.operators.groups import grouped
-from tallymill.operators.joins import lookup, roll_up
+from tallymill.operators.joins import lookup, roll_up, star_join
 from tallymill.operators.ranking import top_k, top_ranks, top_ranks_per_group
 from tallymill.plans.rentals.tables import RentalTables, per_category
 
@@ -102,7 +102,7 @@ def top_category_per_city(
 ) -> DataFrame:
     """The category with most rental time in each city that ``city_matches``, with all ties.
 
-    Cities are filtered first, so only their rentals reach the inventory and the films.
+    Copies meet their films beforehand, so the rentals take part in two joins, the selective first.
     """
     measure = "duration_seconds"
     residents = tables.customers.select("customer_id", "city").where(
@@ -111,9 +111,9 @@ def top_category_per_city(
     closed = tables.rentals.where(all_present("rental_date", "return_date")).select(
         "customer_id", "inventory_id", elapsed_seconds("rental_date", "return_date").alias(measure)
     )
-    local = lookup(closed, residents, "customer_id")
+    local = star_join(closed, {"customer_id": residents, "inventory_id": tables.copy_categories()})
     totals = (
-        per_category(roll_up(local, tables.copy_to_categories(), [measure], by=["city"]))
+        per_category(local)
         .groupBy("city", "category_name")
         .agg(F.sum(measure).alias(measure))
     )

@@ -90,20 +90,23 @@ class RentalTables:
         """From an ``inventory_id`` to its ``film_id``."""
         return Link(self.inventory, "inventory_id", "film_id")
 
-    def copy_to_categories(self) -> list[Link]:
-        """From an ``inventory_id`` to its film's ``categories``."""
-        return [self.copy_to_film(), Link(self.films, "film_id", "categories")]
-
     def rental_to_categories(self) -> list[Link]:
         """From a ``rental_id`` to its film's ``categories``."""
-        return [Link(self.rentals, "rental_id", "inventory_id"), *self.copy_to_categories()]
+        return [
+            Link(self.rentals, "rental_id", "inventory_id"),
+            self.copy_to_film(),
+            Link(self.films, "film_id", "categories"),
+        ]
+
+    def copy_categories(self) -> DataFrame:
+        """The ``inventory_id`` of each copy of a known film, with that film's ``categories``."""
+        copies = self.inventory.select("inventory_id", "film_id")
+        return lookup(copies, self.films.select("film_id", "categories"), "film_id").drop("film_id")
 
     def rentals_with_categories(self, *columns: ColumnOrName) -> DataFrame:
         """The given columns of each rental whose film is known, with that film's ``categories``."""
-        copies = self.inventory.select("inventory_id", "film_id")
-        copies = lookup(copies, self.films.select("film_id", "categories"), "film_id")
         rentals = self.rentals.select("inventory_id", *columns)
-        return lookup(rentals, copies, "inventory_id").drop("inventory_id", "film_id")
+        return lookup(rentals, self.copy_categories(), "inventory_id").drop("inventory_id")
 
 
 def per_category(df: DataFrame) -> DataFrame:

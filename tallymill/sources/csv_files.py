@@ -13,6 +13,8 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
+    # Later steps wait for the success marker, which some clusters switch off.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
 }
 
 
@@ -30,7 +32,7 @@ def read_csv(
     are understood, so one task reads each file; where there are none, ``multiLine=False`` lets
     Spark split large files.
     """
-    reader = spark.read.options(**{**READ_OPTIONS, "enforceSchema": False, **options})
+    reader = spark.read.options(**{**READ_OPTIONS, "enforceSchema": schema is None, **options})
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
@@ -48,7 +50,10 @@ def read_header(spark: SparkSession, path: str, **options) -> list[str]:
 
 def read_csv_as_text(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read whatever columns the header names, all as text."""
-    return read_csv(spark, path, text_schema(read_header(spark, path, **options)), **options)
+    header = read_header(spark, path, **options)
+    # Spark names a column with an empty header by its position, and no header would match that.
+    has_unnamed = any(name == f"_c{position}" for position, name in enumerate(header))
+    return read_csv(spark, path, text_schema(header), enforceSchema=has_unnamed, **options)
 
 
 def write_csv(df: DataFrame, folder: str, mode: str = "overwrite", **options) -> None:

@@ -108,7 +108,7 @@ def test_every_fault_of_a_row_is_named(spark):
     assert_rows(
         constraints.rejected(flagged).select("name", "reasons"),
         [
-            ("long", ["name:max_length", "id:unique", "parent:reference"]),
+            ("long", ["name:max_length", "id:unique", "parent:foreign_key"]),
             ("ok", ["id:unique"]),
             ("x", ["id:not_null", "name:check"]),
         ],

@@ -74,7 +74,7 @@ def test_a_database_load_replaces_everything_or_nothing(spark, files, database):
 
     load([STUDENT | {"id": 9, "room": None}], [])
     load([STUDENT], [ROOM])
-    with pytest.raises(ConstraintError, match="students.room:reference in 1 rows"):
+    with pytest.raises(ConstraintError, match="students.room:foreign_key in 1 rows"):
         load([STUDENT | {"room": 3}], [ROOM | {"id": 2}])
 
     stored = read_database(spark, database)

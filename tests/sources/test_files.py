@@ -43,6 +43,12 @@ def test_csv_from_another_writer_with_windows_line_ends(spark, tmp_path):
         csv_files.read_csv(spark, path, "p string, q string").collect()
 
 
+@pytest.mark.parametrize(("header", "names"), [("\ufeffa,b", ["a", "b"]), (",b", ["_c0", "b"])])
+def test_csv_with_a_byte_order_mark_or_an_unnamed_column(spark, tmp_path, header, names):
+    df = csv_files.read_csv_as_text(spark, file_with(tmp_path, f"{header}\n1,x\n"))
+    assert (df.columns, rows(df)) == (names, [("1", "x")])
+
+
 def test_json_arrays_tell_missing_keys_from_nulls(spark, tmp_path):
     path = file_with(tmp_path, '[\n{"id": 1, "name": null, "more": [2]},\n{"id": "x"}, {}\n]\n')
     assert_rows(
@@ -129,7 +135,8 @@ def test_a_report_of_many_pages_reads_back_unchanged(spark, tmp_path, report_for
         assert_rows(read[name], rows(section))
 
 
-def test_a_small_json_report_is_one_document(spark, tmp_path):
+def test_a_small_json_report_is_one_document(spark, tmp_path, settings):
+    settings("spark.sql.sources.partitionOverwriteMode", "dynamic")
     reports.write_report(sections(spark, "abc"), str(tmp_path), "json", page_rows=1)
     reports.write_report(sections(spark, "a"), str(tmp_path), "json")
     [path] = data_files(tmp_path)
