@@ -46,11 +46,11 @@ def _fit(points: DataFrame, axes: Sequence[str], segments: int, seed: int) -> tu
     return model.summary.trainingCost, model.clusterCenters()
 
 
-def _means(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre]) -> dict[int, Centre]:
-    """The mean of the points nearest to each centre; a centre without points has no entry."""
+def _means(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre]) -> list[Centre]:
+    """The mean of the points nearest to each centre; a centre without points has none."""
     means = [F.sum(F.col(axis) * F.col("weight")) / F.sum("weight") for axis in axes]
     rows = points.groupBy(_nearest(axes, centres)).agg(*means).collect()
-    return {segment: mean for segment, *mean in sorted(rows)}
+    return [mean for _, *mean in sorted(rows)]
 
 
 def _settle(
@@ -58,8 +58,9 @@ def _settle(
 ) -> tuple[list[Centre], list[Centre]]:
     """Refine until no segment is empty and hardly anyone would move; return centres and means."""
     for _ in range(MAX_ITERATIONS):
-        means = list(_means(points, axes, centres).values())
+        means = _means(points, axes, centres)
         if len(means) < segments:
+            # The point farthest from every mean starts a segment in place of an empty one.
             gap = F.array_min(_squared_distances(axes, means))
             centres = [*means, points.agg(F.max_by(F.array(*axes), gap)).first()[0]]
             continue
@@ -87,6 +88,7 @@ def with_segments(
     axes = [f"_axis{index}" for index in range(len(columns))]
     rows = _standardise(df.where(all_present(*columns)), columns, axes)
     points = materialize(rows.groupBy(*axes).agg(F.count("*").alias("weight")), "points")
+    # With no more distinct points than segments, each point is its own segment.
     centres = means = points.select(*axes).limit(segments + 1).collect()
     if len(centres) > segments:
         fits = (partial(_fit, points, axes, segments, seed) for seed in range(restarts))

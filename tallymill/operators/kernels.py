@@ -10,7 +10,8 @@ from pyspark import cloudpickle
 # These functions travel with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHUNK_CELLS = 1 << 20
+# Intermediate arrays hold about this many numbers, 32 MB.
+CHUNK_CELLS = 1 << 22
 
 
 def _chunks(rows: int, width: int) -> Iterator[slice]:

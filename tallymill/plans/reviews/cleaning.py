@@ -9,6 +9,7 @@ from tallymill.functions import named
 from tallymill.functions.numbers import parse_whole_number
 from tallymill.functions.text import fill_missing, strip_symbols, trim_or_placeholder
 from tallymill.functions.times import parse_timestamp
+from tallymill.sources.csv_files import text_schema
 
 # The columns of the standard export, all text. Some exports name the time column ``at``.
 REVIEW_COLUMNS = (
@@ -21,6 +22,7 @@ REVIEW_COLUMNS = (
     "posted_at",
     "reply_content",
 )
+REVIEW_SCHEMA = text_schema(REVIEW_COLUMNS)
 TIME_COLUMN = "posted_at"
 
 
