@@ -48,14 +48,19 @@ def is_epoch(text: ColumnOrName) -> Column:
     return as_column(text).rlike(_EPOCH)
 
 
-def parse_epoch(text: ColumnOrName) -> Column:
-    """Epoch seconds as an instant.
+def from_epoch(text: ColumnOrName) -> Column:
+    """The instant of text that is known to pass ``is_epoch``.
 
     The digits are read as whole microseconds, since a double would blur the last of them.
     """
     seconds = F.substring_index(text, ".", 1)
     fraction = F.rpad(F.substring(text, F.length(seconds) + 2, 6), 6, "0")
-    return F.when(is_epoch(text), F.timestamp_micros(F.concat(seconds, fraction).try_cast("long")))
+    return F.timestamp_micros(F.concat(seconds, fraction).try_cast("long"))
+
+
+def parse_epoch(text: ColumnOrName) -> Column:
+    """Epoch seconds as an instant."""
+    return F.when(is_epoch(text), from_epoch(text))
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
