@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import assume_utc, from_epoch, is_epoch, parse_mixed_clock
+from tallymill.functions.times import (
+    assume_utc,
+    from_epoch,
+    is_epoch,
+    parse_epoch,
+    parse_mixed_clock,
+)
 from tallymill.sources.csv_files import read_csv_by_position, text_schema
 from tallymill.sources.gate import require_source
 
@@ -80,5 +86,5 @@ def timed_errors(log: DataFrame) -> DataFrame:
 def parse_times(log: DataFrame) -> DataFrame:
     """Each row's ``line_no`` with both its times, null where unreadable."""
     return log.select(
-        "line_no", from_epoch("date").alias(TIME), parse_mixed_clock("sdk_date").alias("device_at")
+        "line_no", parse_epoch("date").alias(TIME), parse_mixed_clock("sdk_date").alias("device_at")
     )
