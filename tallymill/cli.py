@@ -8,9 +8,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.constraints import ConstraintError
 from tallymill.plans.census.job import run_census_report
 from tallymill.plans.distribution.profile import BENCHMARK, profile_numeric_text
-from tallymill.plans.dormitory.job import run_dormitory_job
+from tallymill.plans.dormitory.job import run_dormitory_database_job, run_dormitory_job
 from tallymill.plans.dormitory.load import NAMESPACE
 from tallymill.plans.logs.job import run_alert_job
 from tallymill.plans.logs.records import LOG_SCHEMA
@@ -35,6 +36,11 @@ CREDENTIAL_VARIABLES = {"user": "TALLYMILL_DB_USER", "password": "TALLYMILL_DB_P
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
+def _database(url: str) -> Database:
+    variables = CREDENTIAL_VARIABLES.items()
+    return Database(url, {key: os.environ[name] for key, name in variables if name in os.environ})
+
+
 def _alert_settings(args: argparse.Namespace) -> AlertSettings:
     return AlertSettings(
         time_column=args.time_column,
@@ -80,17 +86,18 @@ def _reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _dormitory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate and store room and student JSON files, and export four reports."""
     inputs = args.students, args.rooms, args.format, args.report_dir
-    items = run_dormitory_job(spark, *inputs, args.namespace, args.location, args.as_of)
+    if args.url:
+        database = _database(args.url)
+        items = run_dormitory_database_job(spark, *inputs, database, args.namespace, args.as_of)
+    else:
+        items = run_dormitory_job(spark, *inputs, args.namespace, args.location, args.as_of)
     return items.groupBy("section").count()
 
 
 def _rentals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read the rental tables over JDBC and write the seven reports."""
-    variables = CREDENTIAL_VARIABLES.items()
-    credentials = {key: os.environ[name] for key, name in variables if name in os.environ}
-    database = Database(args.url, credentials)
     tables = NORMALIZED_TABLES if args.normalized else EXTRACT_TABLES
-    return run_rental_reports(spark, database, args.output_dir, tables)
+    return run_rental_reports(spark, _database(args.url), args.output_dir, tables)
 
 
 def _census(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,7 +155,9 @@ def build_parser() -> argparse.ArgumentParser:
     dormitory.add_argument("format", choices=FORMATS)
     dormitory.add_argument("report_dir")
     dormitory.add_argument("--namespace", default=NAMESPACE)
-    dormitory.add_argument("--location", help="where a new namespace keeps its tables")
+    store = dormitory.add_mutually_exclusive_group()
+    store.add_argument("--location", help="where a new namespace keeps its tables")
+    store.add_argument("--url", help="keep the tables in this JDBC database, all or nothing")
     dormitory.add_argument("--as-of", type=datetime.fromisoformat, help="the time for ages")
 
     rentals = add("rentals", _rentals, "url", "output_dir")
@@ -169,7 +178,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("tallymill").setLevel(logging.INFO)
     try:
         args.job(spark or build_session(), args).show(truncate=False)
-    except SourceError as error:
+    except (SourceError, ConstraintError) as error:
         logger.error("Halted: %s", error)
         return 1
     return 0

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import union_all
 from tallymill.operators.series import Series, slice_by_range, with_row_number
 from tallymill.plans.dormitory import reports
+from tallymill.plans.dormitory.database import load_database, read_database
 from tallymill.plans.dormitory.load import NAMESPACE, load_tables, read_files
 from tallymill.plans.dormitory.rules import Dormitory
+from tallymill.sources.jdbc import Database
 from tallymill.sources.reports import POSITION, read_report, require_format, write_report
 
 logger = logging.getLogger(__name__)
@@ -83,3 +85,21 @@ def run_dormitory_job(
     stored = load_tables(read_files(spark, students_path, rooms_path), namespace, location)
     export_report(stored, report_dir, report_format, as_of or datetime.now())
     return report_items(spark, report_dir, report_format)
+
+
+def run_dormitory_database_job(
+    spark: SparkSession,
+    students_path: str,
+    rooms_path: str,
+    report_format: str,
+    report_dir: str,
+    database: Database,
+    namespace: str = NAMESPACE,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """The same with the tables in a database, where one invalid row raises ``ConstraintError``."""
+    require_format(report_format)
+    load_database(read_files(spark, students_path, rooms_path), database, namespace)
+    stored = read_database(spark, database, namespace)
+    export_report(stored, report_dir, report_format, as_of or datetime.now())
+    return report_items(spark, report_dir, report_format)

@@ -1,11 +1,13 @@
 """The command line, run in the test session."""
 
+import json
+
 import pytest
 
 from tallymill.cli import main
 from tallymill.plans.logs.records import LOG_COLUMNS
 from tests.log_lines import errors
-from tests.support import values, write_csv_file
+from tests.support import data_files, values, write_csv_file
 
 
 @pytest.mark.parametrize("job", [["alerts", "log", "alerts"], ["alert-stream", "log", "state"]])
@@ -27,6 +29,25 @@ def test_watching_writes_the_closed_windows(spark, tmp_path):
     assert spark.read.text(f"{tmp_path}/job/alert_log").count() == 1
 
 
+def test_a_refused_database_load_leaves_the_last_report(spark, tmp_path, database):
+    # A made-up student.
+    student = {"id": 1, "name": "Test Person", "birthday": "2004-05-31", "room": 1, "sex": "F"}
+    (tmp_path / "rooms").write_text(json.dumps([{"id": 1, "name": "Loft"}]))
+    arguments = ["dormitory", f"{tmp_path}/students", f"{tmp_path}/rooms", "json"]
+    arguments += [f"{tmp_path}/report", "--url", database.url, "--as-of", "2024-05-30"]
+    for students, status in (([student], 0), ([student, student], 1)):
+        (tmp_path / "students").write_text(json.dumps(students))
+        assert main(arguments, spark) == status
+
+    [report] = data_files(tmp_path / "report")
+    assert json.loads(report.read_text()) == {
+        "rooms_with_counts": [{"name": "Loft", "student_count": 1}],
+        "smallest_avg_age": [{"name": "Loft", "avg_age": 19}],
+        "largest_age_diff": [{"name": "Loft", "age_diff": 0}],
+        "mixed_sex_rooms": [],
+    }
+
+
 def test_the_summary_is_printed(spark, tmp_path, capsys):
     (tmp_path / "sample.csv").write_text("1,2,6")
     assert main(["profile", str(tmp_path), "--benchmark", "1"], spark) == 0
