@@ -88,6 +88,13 @@ def test_few_distinct_points_fill_as_many_segments_as_they_can(spark, distinct_p
     check_segments(people, min(distinct_points, 6))
 
 
+def test_odd_people_get_a_segment_and_a_probability(spark, awkward_dir):
+    people = queries.read_people(spark, awkward_dir)
+    check_segments(people, 6)
+    chances = values(queries.income_probabilities(spark, awkward_dir).select("probability"))
+    assert len(chances) == people.count() and all(0 <= chance <= 1 for chance in chances)
+
+
 def test_models_of_nobody(spark, empty_dir):
     assert rows(queries.segments(spark, empty_dir)) == []
     assert rows(queries.income_probabilities(spark, empty_dir)) == []

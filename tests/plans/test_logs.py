@@ -119,6 +119,18 @@ def test_learned_limits_find_planted_outages_and_spare_a_busy_evening(spark):
     assert len(found - planted) <= 0.005 * 2 * 14 * 24
 
 
+def test_an_hour_is_judged_by_the_other_hours_only(spark):
+    steady = [line for day in (1, 2, 3) for line in errors(2, day * 86400)]
+    ignored = errors(9, 0, date="pending") + errors(9, 0, severity=None)
+    learned = spikes.expected_errors(frame(spark, LOG_SCHEMA, errors(500, 0) + steady + ignored))
+    assert_rows(learned.where("errors > 2"), [("app", START, 500, 2.0)])
+
+
+def test_no_limit_is_learned_without_a_bundle_or_a_second_hour(spark):
+    for lines in ([], errors(50, 0), errors(50, 0, None) + errors(50, 0, "") + errors(1, 3600)):
+        assert_rows(spikes.unusual_hours(frame(spark, LOG_SCHEMA, lines)), [])
+
+
 def test_device_estimates_are_close_to_exact_counts(spark, sample_dir, awkward_dir):
     for data_dir in (sample_dir, awkward_dir):
         estimated = sorted(rows(queries.affected_devices(spark, data_dir)))

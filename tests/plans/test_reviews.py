@@ -111,9 +111,11 @@ def test_the_latest_version_wins_in_any_order_of_deliveries(spark, tmp_path, awk
     assert_rows(set_aside, [record for record in records if not record[0]])
 
 
-def test_frequent_comments_are_within_their_tolerance(spark, sample_dir):
-    exact = dict(sql_rows(sample_dir, sql.COMMENT_COUNTS))
-    total, estimated = sum(exact.values()), dict(rows(queries.frequent_comments(spark, sample_dir)))
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_frequent_comments_are_within_their_tolerance(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    exact = dict(sql_rows(data_dir, sql.COMMENT_COUNTS))
+    total, estimated = sum(exact.values()), dict(rows(queries.frequent_comments(spark, data_dir)))
     assert {text for text, count in exact.items() if count >= 0.005 * total} <= estimated.keys()
     for text, count in estimated.items():
         assert exact[text] >= 0.004 * total and abs(count - exact[text]) <= 0.001 * total
@@ -131,6 +133,14 @@ def test_complaints_are_recognised_in_held_out_reviews(spark, sample_dir):
     assert roc_area(tested) > 0.85
 
 
+def test_with_one_class_to_learn_from_all_reviews_get_the_same_chance(spark):
+    records = [("a", "1", "awful"), ("b", "2", None), ("c-0", "5", "lovely")]
+    reviews = frame(spark, "review_id string, score string, content string", records)
+    scored, quality = complaint_probabilities(reviews)
+    assert values(scored.select("probability")) == [0.75] * 3
+    assert (quality.rows, quality.roc_area) == (1, None)
+
+
 def test_held_out_reviews_teach_the_model_nothing(spark):
     taught = [("awful", "1", "awful"), ("lovely", "5", "lovely")] * 5
     contrary = [("awful-0", "5", "awful"), ("lovely-1", "1", "lovely")] * 50
