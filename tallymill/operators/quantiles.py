@@ -89,11 +89,16 @@ def percentiles(distribution: DataFrame, keys: Sequence[str], percents: Sequence
     if any(percent not in range(101) for percent in percents):
         raise ValueError("Percents are whole numbers from 0 to 100.")
     percent = F.col("percentile")
-    offset = (F.col("total") - 1) * percent - F.col("below") * 100
+    # In hundredths of a position, percentiles lie ``spacing`` apart, and a value takes part in
+    # those from ``first`` to ``last``. Most take part in none, and are dropped at once.
+    spacing = F.col("total") - 1
+    first = F.col("below") * 100 - 99
+    last = (F.col("below") + F.col("weight")) * 100 - 1
+    takes_part = last % F.greatest(spacing, F.lit(1)) <= last - first
     return (
-        distribution.where(F.col("value").isNotNull())
+        distribution.where(F.col("value").isNotNull() & takes_part)
         .withColumn("percentile", F.explode(F.lit([int(each) for each in percents])))
-        .where((offset > -100) & (offset < F.col("weight") * 100))
+        .where((spacing * percent).between(first, last))
         .groupBy(*keys, "percentile")
         .agg(_percentile(percent).alias("value"))
     )
