@@ -1,5 +1,6 @@
 """What the streaming jobs share: file sources, triggers, checkpoints and replay-safe merging."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from typing import ClassVar
@@ -18,6 +19,9 @@ FILES_PER_BATCH = 1000
 # A job's tables lie beside its checkpoint, so one name is enough for its batches.
 STREAM = "stream"
 
+# Jobs start one at a time, so that none picks up the state settings of another.
+_STARTING = threading.Lock()
+
 
 def read_file_stream(
     spark: SparkSession,
@@ -72,7 +76,7 @@ class StreamJob(ABC):
         """Run a batch at an interval such as '1 minute', or without one only on what is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).trigger(**trigger)
-        with temporary_settings(stream.sparkSession, self.state_settings):
+        with _STARTING, temporary_settings(stream.sparkSession, self.state_settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> list[StreamingQueryProgress]:
