@@ -27,7 +27,11 @@ def _roots(edges: DataFrame, seed: int) -> DataFrame:
             held = pd.concat(block)
             yield piece_roots(held["node"].to_numpy(), held["other"].to_numpy(), seed)
 
-    offers = edges.mapInPandas(contract, "node long, root long, priority long")
+    # A task that sees all edges of a node joins all its neighbours at once. Ranges keep those
+    # edges together, yet share a hub's between tasks.
+    both_ways = edges.unionByName(edges.select("other", "node").toDF("node", "other"))
+    neighbourhoods = both_ways.repartitionByRange("node", "other")
+    offers = neighbourhoods.mapInPandas(contract, "node long, root long, priority long")
     return offers.groupBy("node").agg(F.min_by("root", "priority").alias("root"))
 
 

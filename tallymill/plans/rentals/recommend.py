@@ -126,6 +126,7 @@ class TasteModel:
         # Half a viewer lets taste order even the films that nobody has rented.
         score = (F.col("viewers") + 0.5) * F.col("lift")
         best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")
+        # Films from the history come without a score, and so mark equal offers as known.
         return (
             offers.select("customer_id", "film_id", score.alias("score"))
             .unionByName(self._history, allowMissingColumns=True)
