@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from tallymill.functions import ColumnOrName
 from tallymill.functions.numbers import is_finite
+from tallymill.operators.joins import hot_key_tests, salted_join
 from tallymill.operators.kernels import all_distances, nearest_with_other_label
 from tallymill.session import shuffle_partitions
 from tallymill.workspace import materialize
@@ -96,14 +97,20 @@ def pairwise_distances(
 def nearest_of_other_label(vectors: DataFrame, block_rows: int = NEAREST_BLOCK) -> DataFrame:
     """For each vector (``x_id``) the closest with another ``label`` (``y_id``, ``distance``).
 
-    Labels are not null. Ties go to the lower id, so of equal vectors only that one is a partner.
-    Each tile returns one row per vector.
+    Labels are not null, and ties go to the lower id. Copies of a vector are therefore represented
+    by their lowest id in the search, and all get its answer. A tile returns one row per vector.
     """
     vectors = vectors.select("id", "label", "vector")
-    partners = materialize(vectors.groupBy("label", "vector").agg(F.min("id").alias("id")))
-    return (
-        _by_tile(vectors, partners, block_rows, nearest_with_other_label)
-        .groupBy("x_id")
+    copy_keys = ["label", "vector"]
+    distinct = materialize(vectors.groupBy(*copy_keys).agg(F.min("id").alias("id")), "vectors")
+    answers = (
+        _by_tile(distinct, distinct, block_rows, nearest_with_other_label)
+        .groupBy(F.col("x_id").alias("id"))
         .agg(F.min(F.struct("distance", "y_id")).alias("best"))
-        .select("x_id", "best.y_id", "best.distance")
+        .join(distinct, "id")
+        .drop("id")
+    )
+    is_hot = hot_key_tests(vectors, ["vector"])["vector"]
+    return salted_join(vectors, answers, copy_keys, is_hot).select(
+        F.col("id").alias("x_id"), "best.y_id", "best.distance"
     )

@@ -33,6 +33,13 @@ def test_nearest_is_exact_where_the_matrix_product_loses_all_digits(spark):
     assert_rows(result, [(x_id, *reversed(nearest(x, label))) for x_id, x, label in records])
 
 
+def test_copies_share_one_answer_whatever_the_sign_of_their_zeros(spark):
+    copies = [(number, [zero, 1.0], 1) for number, zero in enumerate([0.0, -0.0] * 10)]
+    vectors = frame(spark, SCHEMA, [*copies, (50, [0.0, 3.0], 2)])
+    expected = [*((number, 50, 2.0) for number in range(20)), (50, 0, 2.0)]
+    assert_rows(distances.nearest_of_other_label(vectors), expected)
+
+
 def test_a_single_label_has_no_neighbours(spark):
     vectors = frame(spark, SCHEMA, [(1, [0.0], 5), (2, [1.0], 5)])
     assert_rows(distances.nearest_of_other_label(vectors), [])
