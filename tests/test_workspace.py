@@ -13,6 +13,17 @@ def test_rows_are_stored_in_the_folder_that_the_session_names(spark):
     assert stored.count() == 3
 
 
+def test_one_machine_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    roots = {workspace.shared_root(session) for _ in range(2)}
+    assert roots == {str(folder) for folder in tmp_path.iterdir()} and len(roots) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
