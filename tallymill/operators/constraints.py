@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.predicates import any_of, holds
-from tallymill.operators.joins import hot_key_tests, salted_join
+from tallymill.operators.joins import star_join
 
 REASONS = "reasons"
 
@@ -113,15 +113,14 @@ def flag_keys(
     repeated key are flagged, since none can be told to be the right one.
     """
     references = references or {}
-    is_hot = hot_key_tests(df, [key, *references])
-    repeated = key_violations(df, key).select(key, F.lit(True).alias("_found"))
-    joined = salted_join(df, repeated, [key], is_hot[key], "left")
-    flagged = flag_rules(joined, [RowRule(key, "unique", F.col("_found"))]).drop("_found")
+    partners = {key: key_violations(df, key).select(key, F.lit(True).alias("_repeated"))}
+    rules = [RowRule(key, "unique", F.col("_repeated"))]
     for column, parent_keys in references.items():
-        known = parent_keys.toDF(column).distinct().withColumn("_found", F.lit(True))
-        joined = salted_join(flagged, known, [column], is_hot[column], "left")
-        dangling = F.col(column).isNotNull() & F.col("_found").isNull()
-        flagged = flag_rules(joined, [RowRule(column, "foreign_key", dangling)]).drop("_found")
+        found = f"_found_{column}"
+        partners[column] = parent_keys.toDF(column).distinct().withColumn(found, F.lit(True))
+        dangling = F.col(column).isNotNull() & F.col(found).isNull()
+        rules.append(RowRule(column, "foreign_key", dangling))
+    flagged = flag_rules(star_join(df, partners, "left"), rules)
     return flagged.select(*df.drop(REASONS).columns, REASONS)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from tallymill.functions import ColumnOrName
 from tallymill.functions.numbers import is_finite
-from tallymill.operators.joins import hot_key_tests, salted_join
+from tallymill.operators.joins import salt_counts, salted_join
 from tallymill.operators.kernels import all_distances, nearest_with_other_label
 from tallymill.session import shuffle_partitions
 from tallymill.workspace import materialize
@@ -110,7 +110,7 @@ def nearest_of_other_label(vectors: DataFrame, block_rows: int = NEAREST_BLOCK)
         .join(distinct, "id")
         .drop("id")
     )
-    is_hot = hot_key_tests(vectors, ["vector"])["vector"]
-    return salted_join(vectors, answers, copy_keys, is_hot).select(
+    salts = salt_counts(vectors, ["vector"])["vector"]
+    return salted_join(vectors, answers, copy_keys, salts).select(
         F.col("id").alias("x_id"), "best.y_id", "best.distance"
     )

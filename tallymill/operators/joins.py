@@ -1,16 +1,20 @@
 """Joins that stay balanced when a few keys hold much of a table."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import named
 from tallymill.session import shuffle_partitions
 
-HOT_SHARE = 0.02
+# A sample has this many rows for each task of a shuffle, and a part of a hot key at most this many.
+SAMPLED_PER_TASK = 128
+SAMPLED_PER_SALT = 8
 
 
 class Link(NamedTuple):
@@ -26,55 +30,88 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def hot_key_tests(df: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
-    """For each column, a condition that is true for every value with ``HOT_SHARE`` of the rows.
+def sample_fraction(spark: SparkSession, rows: int) -> float:
+    """The share of so many rows that is enough to tell which keys would overload a task."""
+    return min(1.0, SAMPLED_PER_TASK * shuffle_partitions(spark) / max(1, rows))
 
-    One pass with a frequent-items sketch finds at most ``1 / HOT_SHARE`` values per column. A few
-    may not be hot, which costs a join next to nothing.
+
+def salt_counts(df: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """For each column, the number of parts into which the rows of a value should be split.
+
+    Values are counted in a sample whose size follows the number of tasks, not of rows. Those that
+    would fill half a task get parts in proportion to their rows; all others get one.
     """
-    hashes = {key: F.xxhash64(F.col(key).try_cast(df.schema[key].dataType)) for key in keys}
-    hashed = df.select(*(hashes[key].alias(key) for key in keys))
-    found = hashed.freqItems(list(keys), HOT_SHARE).first()
-    return {key: hashes[key].isin(values) for key, values in zip(keys, found)}
+    hashes = [F.xxhash64(F.col(key).try_cast(df.schema[key].dataType)) for key in keys]
+    sample = df.sample(sample_fraction(df.sparkSession, df.count()), seed=0)
+    counted = sample.select(F.posexplode(F.array(*hashes))).groupBy("pos", "col").count()
+    tiers = defaultdict(list)
+    for column, value, hits in counted.where(F.col("count") >= SAMPLED_PER_TASK / 2).collect():
+        tiers[column, 4 ** math.ceil(math.log(hits / SAMPLED_PER_SALT, 4))].append(value)
+    salts = [F.lit(1) for _ in keys]
+    for (column, count), values in tiers.items():
+        salts[column] = F.when(hashes[column].isin(values), count).otherwise(salts[column])
+    return dict(zip(keys, salts))
 
 
 def salted_join(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "inner"
+    many: DataFrame,
+    one: DataFrame,
+    keys: Sequence[str],
+    salts: Column,
+    how: str = "inner",
+    unique: str | None = None,
 ) -> DataFrame:
-    """Join ``many`` to a table with one row per key, spreading hot keys over all tasks.
+    """Join ``many`` to a table with one row per key, splitting each key into ``salts`` parts.
 
-    ``is_hot`` is a condition on the keys. Hot rows of ``many`` get a salt, and only the hot rows of
-    ``one`` are repeated for each salt. The salt is a hash of the row and the partition it is in, so
-    exact copies spread too, and a retried task sends each row to the same place. Milder skew is
-    left to adaptive execution.
+    ``salts`` is an expression of the keys; a row of ``one`` is repeated for each of its parts. A
+    row of ``many`` finds its part by a hash of the column ``unique``, or else of all columns, so
+    retried tasks agree and filters still reach the scan. Milder skew, and rows that are exact
+    copies, are left to adaptive execution.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return the repeated rows of the right side.")
-    salts = shuffle_partitions(many.sparkSession) * 4
-    row_hash = F.xxhash64(F.spark_partition_id(), *map(named, many.columns))
-    salt = F.when(is_hot, F.pmod(row_hash, salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    row_hash = F.xxhash64(*map(named, [unique] if unique else many.columns))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        many.withColumn("_salt", salt.cast("int"))
-        .join(one.withColumn("_salt", every_salt), [*keys, "_salt"], how)
+        many.withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
+        .join(one.withColumn("_salt", every_salt), [*keys, "_salt"], _many_to_one(how))
         .drop("_salt")
     )
 
 
-def star_join(many: DataFrame, parents: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
-    """A ``salted_join`` on each key column in turn, to the table given for it.
+def _many_to_one(how: str) -> str:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would return the repeated rows of the right side.")
+    return how
+
+
+def is_broadcast(df: DataFrame) -> bool:
+    """Whether Spark finds ``df`` small enough to broadcast of its own accord."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
 
-    Finding the hot keys takes one pass over those columns; store ``many`` first if it is costly.
+def star_join(
+    many: DataFrame, parents: Mapping[str, DataFrame], how: str = "inner", unique: str | None = None
+) -> DataFrame:
+    """Join on each key column in turn, to the table given for it, which has one row per key.
+
+    A parent that Spark broadcasts causes no shuffle and so no skew. The others get a
+    ``salted_join``, for which ``many`` is counted and sampled; store it first if it is costly.
     """
-    is_hot = hot_key_tests(many, list(parents))
+    shuffled = [key for key, parent in parents.items() if not is_broadcast(parent)]
+    salts = salt_counts(many, shuffled) if shuffled else {}
     for key, parent in parents.items():
-        many = salted_join(many, parent, [key], is_hot[key], how)
+        if key in salts:
+            many = salted_join(many, parent, [key], salts[key], how, unique)
+        else:
+            many = many.join(parent, key, _many_to_one(how))
     return many
 
 
-def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    many: DataFrame, one: DataFrame, key: str, how: str = "inner", unique: str | None = None
+) -> DataFrame:
     """A ``star_join`` to a single table."""
-    return star_join(many, {key: one}, how)
+    return star_join(many, {key: one}, how, unique)
 
 
 def roll_up(facts: DataFrame, links: Sequence[Link], amounts: Sequence[str]) -> DataFrame:

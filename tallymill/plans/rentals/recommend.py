@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.predicates import all_present
 from tallymill.functions.times import wall_clock
-from tallymill.operators.joins import hot_key_tests, lookup, salted_join
+from tallymill.operators.joins import lookup, salt_counts, salted_join
 from tallymill.operators.sequences import expand_range
 from tallymill.operators.series import slice_by_range, with_row_number
 from tallymill.plans.rentals.tables import RentalTables
@@ -101,12 +101,12 @@ class TasteModel:
         stock = materialize(_stock(tables, self._history), "stock")
         self._places = materialize(_rank_shelves(stock), "shelves")
         visits = materialize(_visits(self._history, stock), "visits")
-        self._is_hot_shelf = hot_key_tests(visits, ["shelf"])["shelf"]
+        self._shelf_salts = salt_counts(visits, ["shelf"])["shelf"]
 
         shelf_share = F.sum("viewers") / max(1, self._history.count())
         shares = self._places.groupBy("shelf").agg(shelf_share.alias("shelf_share"))
         lift = PRIOR_RENTALS + F.col("evidence") / F.col("shelf_share")
-        self._tastes = salted_join(visits, shares, ["shelf"], self._is_hot_shelf).select(
+        self._tastes = salted_join(visits, shares, ["shelf"], self._shelf_salts).select(
             "customer_id", "shelf", "seen", lift.alias("lift")
         )
 
@@ -121,8 +121,8 @@ class TasteModel:
     def _best_unseen(self, tastes: DataFrame, count: int) -> DataFrame:
         # Going as many places deeper as the customer has seen films leaves enough unseen ones.
         slots = expand_range(tastes, "place", F.lit(1), F.col("seen") + count)
-        is_hot = self._is_hot_shelf & (F.col("place") <= HOT_PLACES)
-        offers = salted_join(slots, self._places, ["shelf", "place"], is_hot)
+        salts = F.when(F.col("place") <= HOT_PLACES, self._shelf_salts).otherwise(1)
+        offers = salted_join(slots, self._places, ["shelf", "place"], salts)
         # Half a viewer lets taste order even the films that nobody has rented.
         score = (F.col("viewers") + 0.5) * F.col("lift")
         best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import HOT_SHARE
 from tallymill.operators.sketches import frequent_values
 from tallymill.plans.rentals.reports import MONEY
 from tallymill.plans.rentals.tables import RentalTables
@@ -13,6 +12,9 @@ from tallymill.session import shuffle_partitions
 from tallymill.sources.tables import ensure_namespace, replace_bucketed_table
 from tallymill.workspace import run_together
 
+# A rental with this share of the payments would make its bucket much larger than the others.
+HOT_SHARE = 0.02
+
 
 def store_by_rental(
     tables: RentalTables, namespace: str, location: str | None = None, buckets: int | None = None
