@@ -27,14 +27,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def require_outside(spark: SparkSession, source: str, target: str) -> None:
-    """Raise ``ValueError`` if replacing the folder ``target`` would destroy ``source``."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, and without a final slash."""
+    system, located = hadoop_path(spark, path)
+    return system.makeQualified(located).toString().rstrip("/")
 
-    def in_full(path: str) -> str:
-        system, located = hadoop_path(spark, path)
-        return system.makeQualified(located).toString().rstrip("/") + "/"
 
-    if in_full(source).startswith(in_full(target)):
+def require_outside(spark: SparkSession, source: str, target: str) -> None:
+    """Raise ``ValueError`` if replacing the folder ``target`` would destroy ``source``."""
+    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, target)}/"):
         raise ValueError(f"Replacing {target} would destroy the input {source}.")
 
 
