@@ -1,0 +1,141 @@
+"""Tokenising through a table of the corpus's distinct chunks.
+
+Where no token can span the space before a word, a text's ids are those of its chunks laid end to
+end. Spark counts the distinct chunks, each one that recurs is segmented once, and a join with that
+table puts the ids back in their positions.
+
+The join is a broadcast, so that no row per word is ever shuffled, and the table therefore has a
+fixed size. Chunks that are too rare for it are segmented once in each slice of texts they occur in.
+"""
+
+import os
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, Protocol
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.llm.batches import as_strings, cut_at, hash_strings, text_slices
+from tallymill.workspace import materialize
+
+# The chunks of the table hold at most so many bytes, and a chunk has no more ids than bytes.
+TABLE_BYTES = 8 << 20
+MAX_CHUNK_BYTES = 64
+
+# Token ids are stored as little-endian unsigned 32-bit integers, laid end to end in a binary value.
+ID_TYPE = np.dtype("<u4")
+
+
+class Segmenter(Protocol):
+    """A tokenizer, as far as the table needs to know it."""
+
+    def cut(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
+        """The chunks of each text."""
+
+    def segment(self, chunks: pa.LargeStringArray) -> pa.LargeListArray:
+        """The 32-bit ids of each chunk."""
+
+
+def tokenizer_path(name: str) -> str:
+    """The file of that name in the folder that the environment variable ``TOKENIZER_DIR`` gives."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def chunks_from(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.LargeListArray:
+    """For texts given as bytes and offsets, their chunks when also cut at the offsets ``cuts``."""
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[cuts] = is_start[offsets] = True
+    starts = np.flatnonzero(is_start)
+    chunks = cut_at(data, starts, pa.large_string())
+    return pa.LargeListArray.from_arrays(np.searchsorted(starts, offsets), chunks)
+
+
+def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The ids between neighbouring offsets, as binary values of ``ID_TYPE``."""
+    packed = cut_at(ids.astype(ID_TYPE), offsets * ID_TYPE.itemsize, pa.large_binary())
+    return packed.cast(pa.binary())
+
+
+class ChunkTable(NamedTuple):
+    """Chunks and their ids, in the order of the chunks' hashes."""
+
+    hashes: np.ndarray
+    chunks: pa.LargeStringArray
+    ids: pa.LargeListArray
+
+    def ids_of(self, chunks: pa.LargeStringArray, segmenter: Segmenter) -> pa.LargeListArray:
+        """The ids of distinct chunks: from the table if they are in it, or else segmented."""
+        if not len(self.hashes):
+            return segmenter.segment(chunks)
+        rows = np.searchsorted(self.hashes[:-1], hash_strings(chunks))
+        missing = pc.not_equal(self.chunks.take(rows), chunks).to_numpy(False)
+        parts = [self.ids.take(rows[~missing]), segmenter.segment(chunks.filter(missing))]
+        places = np.where(missing, len(parts[0]) + np.cumsum(missing), np.cumsum(~missing)) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def encode(self, texts: pa.Array, segmenter: Segmenter) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts laid end to end, and each text's offset in them."""
+        chunks = segmenter.cut(as_strings(texts))
+        distinct = chunks.values.dictionary_encode()
+        in_place = self.ids_of(distinct.dictionary, segmenter).take(distinct.indices)
+        return in_place.values.to_numpy(), in_place.offsets.to_numpy()[chunks.offsets.to_numpy()]
+
+
+def _recurring_chunks(docs: DataFrame, segmenter: Segmenter, table_bytes: int) -> DataFrame:
+    """The chunks that occur in most slices, and in at least two, as far as they fit the table."""
+
+    def distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            chunks = segmenter.cut(as_strings(batch["text"])).values.unique()
+            short = chunks.filter(pc.less_equal(pc.binary_length(chunks), MAX_CHUNK_BYTES))
+            yield pa.record_batch({"chunk": short.cast(pa.string())})
+
+    chunks = docs.select("text").mapInArrow(distinct_chunks, "chunk string")
+    recurring = chunks.groupBy("chunk").count().where(F.col("count") > 1)
+    # Tiers are a quarter of a doubling wide, so there are at most 256.
+    tier = F.floor(4 * F.log2("count")).alias("tier")
+    tiered = materialize(recurring.select("chunk", tier), "chunks")
+    sizes = sorted(tiered.groupBy("tier").agg(F.sum(F.octet_length("chunk"))).collect())[::-1]
+    totals = np.cumsum([size for _, size in sizes])
+    fitting = [number for (number, _), total in zip(sizes, totals) if total <= table_bytes]
+    return tiered.where(F.col("tier").isin(fitting)).select("chunk")
+
+
+def build_table(docs: DataFrame, segmenter: Segmenter, table_bytes: int) -> ChunkTable:
+    """Count the chunks of all texts, and have the executors segment those that recur most."""
+
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks = as_strings(batch["chunk"])
+            ids = segmenter.segment(chunks).cast(pa.list_(pa.int32()))
+            hashes = hash_strings(chunks).view(np.int64)
+            yield pa.record_batch({"hash": hashes, "chunk": batch["chunk"], "ids": ids})
+
+    recurring = _recurring_chunks(docs, segmenter, table_bytes)
+    found = recurring.mapInArrow(segment, "hash long, chunk string, ids array<int>").toArrow()
+    hashes = found["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    chunks, ids = (found[name].combine_chunks().take(order) for name in ("chunk", "ids"))
+    return ChunkTable(hashes[order], as_strings(chunks), ids.cast(pa.large_list(pa.int32())))
+
+
+def map_encoded(
+    docs: DataFrame,
+    segmenter: Segmenter,
+    finish: Callable[[pa.Array, np.ndarray, np.ndarray], pa.RecordBatch],
+    schema: str,
+    table_bytes: int = TABLE_BYTES,
+) -> DataFrame:
+    """The rows of ``finish(doc_ids, ids, offsets)`` for each slice of encoded documents."""
+    columns = tuple(build_table(docs, segmenter, table_bytes))
+    table = docs.sparkSession.sparkContext.broadcast(columns)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            ids, offsets = ChunkTable(*table.value).encode(batch["text"], segmenter)
+            yield finish(batch["doc_id"], ids, offsets)
+
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
