@@ -3,10 +3,12 @@
 import os
 from contextlib import ExitStack
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallymill.session import build_session, temporary_settings
 from tallymill.sources.jdbc import Database
@@ -16,6 +18,12 @@ from tests.awkward import awkward_tables
 pytest.register_assert_rewrite("tests.support")
 
 
+class Step(NamedTuple):
+    folder: str
+    rows: DataFrame
+    plan: str
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any reliance on UTC shows."""
@@ -36,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables of a few thousand rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01.", False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -73,6 +83,20 @@ def like_a_cluster(settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def stored_steps(monkeypatch) -> list[Step]:
+    """Every DataFrame that is written as Parquet during the test; a result's plan hides them."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        steps.append(Step(path.rpartition("/")[2], writer._df, plan))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return steps
+
+
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     """An empty Derby database in the memory of Spark's own JVM."""

@@ -77,13 +77,16 @@ def sessions(spark, sample_dir, awkward_dir, empty_dir) -> dict[str, SparkSessio
 
 
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_sql_on_sample_awkward_and_empty_tables(spark, sessions, query, statement):
+def test_query_matches_sql_on_sample_awkward_and_empty_tables(
+    spark, sessions, stored_steps, query, statement
+):
     def check(data_dir: str) -> None:
         result = query(sessions[data_dir], data_dir)
         assert_matches_sql(result, data_dir, statement, query.__name__ in ORDERED)
         assert not UNSCALABLE_STEPS.search(physical_plan(result))
 
     run_together(spark, (partial(check, data_dir) for data_dir in sessions))
+    assert not any(UNSCALABLE_STEPS.search(step.plan) for step in stored_steps)
 
 
 def test_the_sessions_are_not_in_utc(sessions):
