@@ -91,7 +91,7 @@ def default_catalogue(spark: SparkSession) -> DataFrame:
 
 
 def known_digests(catalogue: DataFrame) -> DataFrame:
-    """The ``licenses`` that each ``digest`` stands for. Rows without words or a name are left out."""
+    """The ``licenses`` that each ``digest`` stands for. A row needs both a name and words."""
     canonical = F.array_join(_canonical_lines(text_or_empty()), "")
     digests = catalogue.select("license", _digest(canonical).alias("digest"))
     usable = digests.where(F.isnotnull("license") & (F.col("digest") != _digest(F.lit(""))))

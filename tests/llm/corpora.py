@@ -50,7 +50,7 @@ CLASHING_NAMES = (
 
 
 def documents(spark: SparkSession, records: Iterable[tuple]) -> DataFrame:
-    """Rows of ``doc_id``, ``text`` and optionally ``lang``, with extra columns of clashing names."""
+    """Rows of ``doc_id``, ``text`` and optionally ``lang``, and columns with clashing names."""
     docs = frame(spark, "doc_id long, text string, lang string", records)
     return docs.select("*", *(F.lit(f"own {name}").alias(name) for name in CLASHING_NAMES))
 

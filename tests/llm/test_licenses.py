@@ -32,7 +32,7 @@ def test_no_two_licences_share_a_digest(spark):
 
 def test_only_entire_texts_paragraphs_and_lines_match(spark):
     cases = [
-        (f"MIT License\n\nCopyright 2021 Nobody\nAll rights reserved.\n{TEXTS['MIT']}", ["MIT"], True),
+        (f"MIT License\n\n© 2021 Nobody\nAll rights reserved.\n{TEXTS['MIT']}", ["MIT"], True),
         (TEXTS["MIT"].replace("free of charge", "for a fee"), [], False),
         (f"{TEXTS['Apache-2.0']}\n\nimport os", ["Apache-2.0"], False),
         (f"{prose(0, 200_000)}\nlicenced under CC BY-NC 4.0", ["CC-BY-NC-4.0"], False),

@@ -30,12 +30,14 @@ def test_a_shared_line_stays_in_one_document_as_often_as_it_occurs(spark, either
 
 def test_short_rare_and_differently_accented_lines_stay(spark, either_path):
     texts = ["😀" * 19] * 3 + [f"{SHARED}\n{SHARED}"] * 2 + ["é" * 20, "é" * 20, "É" * 20]
-    assert line_dedup.keep_bitmaps(documents(spark, enumerate(texts))).where("n_dropped > 0").isEmpty()
+    bitmaps = line_dedup.keep_bitmaps(documents(spark, enumerate(texts)))
+    assert bitmaps.where("n_dropped > 0").isEmpty()
 
 
 def test_repeated_rows_are_one_document_and_null_is_the_smallest_id(spark, either_path):
     thrice = [(1, "A line that only one row repeats")] * 3
-    docs = documents(spark, [*thrice, (None, SHARED), (2, SHARED), (2, SHARED), (2, f"{SHARED}\n!")])
+    sharing = [(None, SHARED), (2, SHARED), (2, SHARED), (2, f"{SHARED}\n!")]
+    docs = documents(spark, thrice + sharing)
     left = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
     expected = [(None, 0, SHARED), (2, 1, ""), (2, 1, ""), (2, 1, "!")]
     assert_rows(left.drop("n_lines"), [(n, 0, text) for n, text in thrice] + expected)
@@ -51,4 +53,4 @@ def test_a_text_of_many_lines_is_cleaned_to_its_end(spark):
 def test_the_windows_reuse_the_range_partitioning(spark):
     lines = spark.range(100).selectExpr("id % 10 AS hash", "id AS key", "id % 3 AS position")
     plan = executed_plan(line_dedup.later_occurrences(lines, 3, keep_last=False))
-    assert (plan.count("Exchange"), plan.count("rangepartitioning"), plan.count("Sort ")) == (1, 1, 1)
+    assert [plan.count(step) for step in ("Exchange", "rangepartitioning", "Sort ")] == [1, 1, 1]

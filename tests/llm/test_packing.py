@@ -41,7 +41,8 @@ def test_pieces_that_cannot_be_placed_are_refused(length):
 
 def test_pools_fill_sequences_without_gaps_and_waste_little(spark):
     lengths = np.random.default_rng(0).integers(1, 60, 5000).tolist()
-    pieces = frame(spark, "length long, offset string, number int", [(n, "own", 1) for n in lengths])
+    records = [(length, "own", 1) for length in lengths]
+    pieces = frame(spark, "length long, offset string, number int", records)
     placed = packing.pack(pieces, capacity=128, pool_pieces=1000)
     used = Counter()
     for sequence, offset, length in sorted(rows(placed["sequence_id", "offset", "length"])):

@@ -65,7 +65,7 @@ def test_cutoffs_keep_their_allowance_in_every_stratum_at_once(spark):
     measured = frame(spark, f"doc_id long, {columns}", [(n, *r) for n, r in enumerate(records)])
     rule = quality.Rule("symbols", "n_symbols", "word_chars", highest=0.3, allowance=0.1)
     cutoffs = quality.calibrate(measured.drop("quality"), measured["doc_id", "quality"], [rule])
-    rates = [1 - 1000 * cutoff / limits[name] for name, cutoff in rows(cutoffs["stratum", "cutoff"])]
+    rates = [1 - 1000 * share / limits[name] for name, share in rows(cutoffs["stratum", "cutoff"])]
     assert len(rates) == 20 and 0.04 < min(rates) and max(rates) <= 0.1
 
 

@@ -66,7 +66,7 @@ def test_no_step_runs_python_or_a_cross_join(spark, odd_dir, stored_steps, query
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "\n".join(plans))
 
 
-def test_languages_of_held_out_documents_are_right_without_their_labels(spark, tmp_path, sample_dir):
+def test_held_out_languages_are_right_without_their_labels(spark, tmp_path, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     misleading = docs.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang")))

@@ -21,7 +21,9 @@ def test_a_new_shard_moves_little_besides_its_own_share():
     assert len(moved) < 0.01 * len(before)
 
 
-@pytest.mark.parametrize(("shards", "slots"), [("ab", 9), ("ab", 1), ("", 7), ("aa", 7), ("abc", 2)])
+@pytest.mark.parametrize(
+    ("shards", "slots"), [("ab", 9), ("ab", 1), ("", 7), ("aa", 7), ("abc", 2)]
+)
 def test_impossible_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):
         lookup_table(list(shards), slots)
@@ -45,7 +47,8 @@ def test_written_shards_hold_every_row_unchanged(spark, tmp_path):
 
 def test_a_hot_key_is_written_by_several_tasks(spark, tmp_path, settings):
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    docs = spark.range(20_000, numPartitions=8).selectExpr("'hot' AS source", "sha(string(id)) AS text")
+    numbers = spark.range(20_000, numPartitions=8)
+    docs = numbers.selectExpr("'hot' AS source", "sha(string(id)) AS text")
     write_shards(docs, f"{tmp_path}/out", shard_names(3), keys=["source"])
     files = data_files(tmp_path)
     assert len(files) >= 4 and len({path.parent for path in files}) == 1

@@ -34,7 +34,8 @@ def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
     for chunk in chunks.collect():
         so_far = payloads[chunk.page_id] = payloads[chunk.page_id] + chunk.data
         assert len(chunk.data) <= 1000
-        assert (chunk.bytes_so_far, chunk.digest_so_far) == (len(so_far), sha256(so_far).hexdigest())
+        assert chunk.bytes_so_far == len(so_far)
+        assert chunk.digest_so_far == sha256(so_far).hexdigest()
         assert chunk.is_last == (so_far == (texts[chunk.page_id] or "").encode())
     assert payloads == [(text or "").encode() for text in texts]
 
@@ -57,7 +58,8 @@ def test_each_record_is_a_gzip_member_that_no_url_can_break(spark, tmp_path):
     [path] = tmp_path.glob("out/*.warc.gz")
     member = zlib.decompressobj(31)
     first = member.decompress(path.read_bytes())
-    assert first.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and first.endswith(b"one\r\n\r\n")
+    assert first.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    assert first.endswith(b"\r\n\r\none\r\n\r\n")
     assert b"URI: http://a.example/%0D%0AWARC-Type:%20x%20%C3%A9\r\n" in first
     assert b"URI: about:blank\r\n" in gzip.decompress(member.unused_data)
 
@@ -75,7 +77,8 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(record(b"a") + record(b""))
     (tmp_path / "one member.warc.gz").write_bytes(gzip.compress(record(b"b") + record(b"\xff")))
     chunks = warc.chunk_rows(warc.list_archives(spark, str(tmp_path)))
-    assert sorted(rows(chunks["data", "record_number"])) == [(b"", 1), (b"a", 0), (b"b", 0), (b"\xff", 1)]
+    found = sorted(rows(chunks["data", "record_number"]))
+    assert found == [(b"", 1), (b"a", 0), (b"b", 0), (b"\xff", 1)]
 
 
 def test_an_oversized_record_is_never_held_whole(tmp_path):
