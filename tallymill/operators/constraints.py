@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.predicates import any_of, holds
-from tallymill.operators.joins import star_join
+from tallymill.operators.joins import lookup, star_join
 
 REASONS = "reasons"
 
@@ -85,6 +85,13 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, key: str)
     return references.join(known, "missing_id", "left_anti")
 
 
+def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """The rows of ``child`` whose ``column`` is given but is no parent's ``key``."""
+    known = parent.select(F.col(key).alias(column)).distinct()
+    referring = child.where(F.col(column).isNotNull())
+    return lookup(referring, known, column, "left_anti").select(*child.columns)
+
+
 def rows_with_unique_key(df: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not null and occurs once. Repeats collapse before the shuffle."""
     others = [F.first(name).alias(name) for name in df.columns if name != key]
@@ -101,7 +108,9 @@ def flag_rules(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """Add ``column:rule`` to ``REASONS`` for every rule that a row breaks."""
     faults = [F.when(rule.broken, f"{rule.column}:{rule.rule}").otherwise("") for rule in rules]
     reasons = F.array_remove(F.array(*faults), "")
-    return df.withColumn(REASONS, F.concat(REASONS, reasons) if REASONS in df.columns else reasons)
+    if REASONS in df.columns:
+        reasons = F.array_union(REASONS, reasons)
+    return df.withColumn(REASONS, reasons)
 
 
 def flag_keys(

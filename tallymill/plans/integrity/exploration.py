@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.constraints import REASONS, check, flag_keys, key_violations
+from tallymill.operators.constraints import check, key_violations, orphans
 from tallymill.plans.rentals.tables import EXTRACT_TABLES
 from tallymill.sources.gate import check_sources
 from tallymill.sources.tables import read_table, table_path
@@ -22,9 +22,9 @@ def contested_student_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def students_in_unknown_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students whose room is given but does not exist."""
-    room_ids = read_table(spark, data_dir, "dorm_rooms").select("id")
-    flagged = flag_keys(read_table(spark, data_dir, "dorm_students"), "id", {"room": room_ids})
-    return flagged.where(F.array_contains(REASONS, "room:foreign_key")).drop(REASONS)
+    students = read_table(spark, data_dir, "dorm_students")
+    rooms = read_table(spark, data_dir, "dorm_rooms")
+    return orphans(students, "room", rooms, "id")
 
 
 def rentals_returned_too_early(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def cast_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def copies_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each copy of a known film, with its title."""
     tables = RentalTables.from_folder(spark, data_dir)
-    copies = lookup(tables.inventory, tables.films.select("film_id", "title"), "film_id")
+    titles = tables.films.select("film_id", "title")
+    copies = lookup(tables.inventory, titles, "film_id", unique="inventory_id")
     return copies.select("inventory_id", "film_id", "title")
 
 
@@ -74,7 +75,7 @@ def rentals_with_city_and_category(spark: SparkSession, data_dir: str) -> DataFr
         "customer_id": tables.customers.select("customer_id", "city"),
         "inventory_id": tables.copy_categories(),
     }
-    located = star_join(tables.rentals.select("rental_id", *parents), parents)
+    located = star_join(tables.rentals.select("rental_id", *parents), parents, unique="rental_id")
     return per_category(located).select("rental_id", "city", "category_name")
 
 

@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import constraints, groups, joins, multisets, ranking
-from tests.support import assert_rows, executed_plan, frame, largest_partition_share, rows, values
+from tallymill.workspace import materialize
+from tests.support import (
+    assert_rows,
+    executed_plan,
+    frame,
+    largest_partition_share,
+    physical_plan,
+    rows,
+    values,
+)
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -29,6 +38,29 @@ def test_lookup_equals_a_plain_join_but_spreads_hot_keys(skewed, parents, how):
     assert largest_partition_share(salted) < 0.25
 
 
+def test_no_key_is_salted_on_even_data(spark):
+    even = spark.range(50_000).select((F.col("id") % 1500).alias("key"))
+    assert values(even.select(joins.salt_counts(even, ["key"])["key"]).distinct()) == [1]
+
+
+def test_what_counts_as_hot_follows_the_number_of_tasks(spark, settings):
+    many = spark.range(100_000).select(F.greatest("id", F.lit(1000)).alias("key"))
+    for tasks, salted_keys in ((8, []), (400, [1000])):
+        settings("spark.sql.shuffle.partitions", tasks)
+        salts = joins.salt_counts(many, ["key"])["key"]
+        assert list(set(values(many.where(salts > 1)))) == salted_keys
+
+
+def test_a_filter_after_a_lookup_reaches_the_scan(skewed, parents):
+    joined = joins.lookup(materialize(skewed), parents, "key")
+    assert "EqualTo(id,5)" in physical_plan(joined.where("id = 5"))
+
+
+def test_orphans_take_one_join(skewed, parents):
+    found = constraints.orphans(skewed, "key", parents, "key")
+    assert found.count() == 2000 and physical_plan(found).count("Join ") == 1
+
+
 def test_lookup_refuses_joins_that_would_show_the_salt(skewed, parents):
     with pytest.raises(ValueError, match="full"):
         joins.lookup(skewed, parents, "key", "full")
