@@ -6,17 +6,19 @@ span a tile, so vectors are shuffled and pairs never are.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tallymill.functions import ColumnOrName
 from tallymill.functions.numbers import is_finite
+from tallymill.operators import kernels
 from tallymill.operators.joins import salt_counts, salted_join
-from tallymill.operators.kernels import all_distances, nearest_with_other_label
 from tallymill.session import shuffle_partitions
 from tallymill.workspace import materialize
 
@@ -27,7 +29,9 @@ BROADCAST_CELLS = 4_000_000
 PAIRWISE_BLOCK = 2_000
 NEAREST_BLOCK = 50_000
 
-Kernel = Callable[[pd.DataFrame, pd.DataFrame], Iterator[pd.DataFrame]]
+# These bound what the search for nearest neighbours collects and broadcasts.
+SAMPLED_VECTORS = 4096
+MAX_CELLS = 512
 
 
 def is_usable_vector(vector: ColumnOrName, dimensions: int) -> Column:
@@ -49,7 +53,7 @@ def _result_schema(left: DataFrame, right: DataFrame) -> StructType:
     return StructType().add("x_id", x_id).add("y_id", y_id).add("distance", DoubleType())
 
 
-def _by_tile(left: DataFrame, right: DataFrame, block_rows: int, kernel: Kernel) -> DataFrame:
+def _by_tile(left: DataFrame, right: DataFrame, block_rows: int) -> DataFrame:
     tasks = shuffle_partitions(left.sparkSession)
     rows, columns = (
         max(math.ceil(side.count() / block_rows), math.ceil(math.sqrt(2 * tasks)))
@@ -62,7 +66,7 @@ def _by_tile(left: DataFrame, right: DataFrame, block_rows: int, kernel: Kernel)
         return side.withColumn("tile", tile).repartition(tasks, "tile")
 
     def compute(x_block: pd.DataFrame, y_block: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat(list(kernel(x_block, y_block)) or [pd.DataFrame()])
+        return pd.concat(list(kernels.all_distances(x_block, y_block)) or [pd.DataFrame()])
 
     xs = spread(left, F.pmod(F.xxhash64("id"), rows) * columns, 1, columns)
     ys = spread(right, F.pmod(F.xxhash64("id"), columns), columns, rows)
@@ -83,34 +87,75 @@ def pairwise_distances(
     left = left.select("id", "vector")
     right = materialize(right.select("id", "vector"), "vectors")
     if (right.agg(F.sum(F.size("vector"))).first()[0] or 0) > broadcast_cells:
-        return _by_tile(left, right, block_rows, all_distances)
+        return _by_tile(left, right, block_rows)
 
     shared = left.sparkSession.sparkContext.broadcast(right.toArrow().to_pandas())
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield from all_distances(batch, shared.value)
+            yield from kernels.all_distances(batch, shared.value)
 
     return left.mapInPandas(compute, _result_schema(left, right))
 
 
+def tiles_in_reach(vectors: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector with its ``block``, once for every ``tile`` of two blocks that it is needed in.
+
+    Vectors are gathered in cells around centres from a bounded sample, and cells are cut into
+    blocks. By the triangle inequality, cells that lie far enough apart need no tile.
+    """
+    spark, total = vectors.sparkSession, vectors.count()
+    if not total:
+        return vectors.withColumns({"block": F.lit(0), "tile": F.lit(0)})
+    block_rows = min(block_rows, math.ceil(total / math.sqrt(4 * shuffle_partitions(spark))))
+    sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLED_VECTORS).toArrow().to_pandas()
+    centres = kernels.spread_out(sample, min(MAX_CELLS, math.ceil(total / block_rows)))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (kernels.place_in_cells(batch, sample, centres) for batch in batches)
+
+    schema = f"{vectors.schema.toDDL()}, cell long, radius double, reach double"
+    placed = materialize(vectors.mapInPandas(place, schema), "cells")
+    extent = F.max("radius"), F.max("reach"), F.ceil(F.count("*") / block_rows)
+    cells, radius, reach, sizes = map(np.array, zip(*placed.groupBy("cell").agg(*extent).collect()))
+    in_reach = kernels.cells_in_reach(sample.iloc[centres[cells]], radius, reach)
+
+    # Each cell's blocks have consecutive numbers, given as the first and the last.
+    blocks = np.column_stack([sizes.cumsum() - sizes, sizes.cumsum() - 1])
+    partners = [blocks[reached].tolist() for reached in in_reach]
+    plan = pa.table({"cell": cells, "first": blocks[:, 0], "size": sizes, "partners": partners})
+    others = F.flatten(F.transform("partners", lambda ends: F.sequence(ends[0], ends[1])))
+    tile = F.shiftleft(F.least("block", "other"), 32) + F.greatest("block", "other")
+    return (
+        placed.join(F.broadcast(spark.createDataFrame(plan)), "cell")
+        .withColumn("block", F.col("first") + F.pmod(F.xxhash64("id"), F.col("size")))
+        .select(*vectors.columns, "block", F.explode(others).alias("other"))
+        .withColumn("tile", tile)
+        .drop("other")
+    )
+
+
 def nearest_of_other_label(vectors: DataFrame, block_rows: int = NEAREST_BLOCK) -> DataFrame:
     """For each vector (``x_id``) the closest with another ``label`` (``y_id``, ``distance``).
 
     Labels are not null, and ties go to the lower id. Copies of a vector are therefore represented
-    by their lowest id in the search, and all get its answer. A tile returns one row per vector.
+    by their lowest id in the search, and all get its answer. Two blocks meet in one tile at most,
+    which returns one row per vector. Without clusters no tile is spared and the work is quadratic.
     """
     vectors = vectors.select("id", "label", "vector")
     copy_keys = ["label", "vector"]
     distinct = materialize(vectors.groupBy(*copy_keys).agg(F.min("id").alias("id")), "vectors")
     answers = (
-        _by_tile(distinct, distinct, block_rows, nearest_with_other_label)
+        tiles_in_reach(distinct, block_rows)
+        .repartition(shuffle_partitions(vectors.sparkSession), "tile")
+        .groupBy("tile")
+        .applyInPandas(kernels.nearest_with_other_label, _result_schema(vectors, vectors))
         .groupBy(F.col("x_id").alias("id"))
         .agg(F.min(F.struct("distance", "y_id")).alias("best"))
         .join(distinct, "id")
         .drop("id")
     )
     salts = salt_counts(vectors, ["vector"])["vector"]
-    return salted_join(vectors, answers, copy_keys, salts).select(
+    return salted_join(vectors, answers, copy_keys, salts, unique="id").select(
         F.col("id").alias("x_id"), "best.y_id", "best.distance"
     )

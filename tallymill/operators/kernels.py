@@ -60,36 +60,83 @@ def all_distances(left: pd.DataFrame, right: pd.DataFrame) -> Iterator[pd.DataFr
         yield pd.DataFrame({**pairs, "distance": distance.ravel()})
 
 
-def nearest_with_other_label(left: pd.DataFrame, right: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """For each vector of ``left``, the closest of ``right`` with another label, in chunks.
+def _squares_at_least(x: np.ndarray, y: np.ndarray) -> Iterator[tuple[slice, np.ndarray, float]]:
+    """For chunks of ``x``: lower bounds of the squared distances to ``y``, and their largest error.
 
-    A matrix product estimates all squared distances. Every partner that could be the closest
-    within its rounding error is then measured directly, so the answer is exact.
+    The bounds come from one matrix product.
     """
-    if left.empty or right.empty:
-        return
-    # With equal labels side by side, excluding them is a block fill.
-    right = right.sort_values("label")
-    x, y = _matrix(left), _matrix(right)
-    x_ids, y_ids = left["id"].to_numpy(), right["id"].to_numpy()
-    x_labels, y_labels = left["label"].to_numpy(), right["label"].to_numpy()
     x_squares, y_squares = np.square(x).sum(axis=1), np.square(y).sum(axis=1)
     rounding = 8 * (x.shape[1] + 2) * np.finfo(np.float64).eps
-    # The product of these is a lower bound of |y|^2 - 2xy, the squared distance less |x|^2.
-    x_terms = np.column_stack([-2 * x, np.ones(len(x))])
-    y_terms = np.vstack([y.T, y_squares * (1 - rounding)])
+    x_terms = np.column_stack([-2 * x, np.ones(len(x)), x_squares * (1 - rounding)])
+    y_terms = np.vstack([y.T, y_squares * (1 - rounding), np.ones(len(y))])
     for chunk in _chunks(len(x), len(y)):
-        at_least = x_terms[chunk] @ y_terms
-        np.copyto(at_least, np.inf, where=x_labels[chunk, None] == y_labels)
-        best = at_least.argmin(axis=1)
-        limit = at_least[np.arange(len(best)), best]
-        limit += 2 * rounding * (y_squares[best] + x_squares[chunk])
-        limit[np.isinf(limit)] = -np.inf
-        rows, partners = np.divmod(np.flatnonzero(at_least <= limit[:, None]), len(y))
-        distance = np.empty(len(rows))
-        for some in _chunks(len(rows), x.shape[1]):
-            distance[some] = _distance(x[chunk][rows[some]], y[partners[some]])
-        ranked = np.lexsort((y_ids[partners], distance, rows))
-        first = ranked[np.diff(rows, prepend=-1) > 0]
-        found = {"x_id": x_ids[chunk][rows[first]], "y_id": y_ids[partners[first]]}
-        yield pd.DataFrame({**found, "distance": distance[first]})
+        slack = 2 * rounding * (x_squares[chunk].max() + y_squares.max())
+        yield chunk, x_terms[chunk] @ y_terms, slack
+
+
+def spread_out(vectors: pd.DataFrame, count: int) -> np.ndarray:
+    """The row numbers of so many vectors, each the farthest from those chosen before it."""
+    x, gaps, chosen = _matrix(vectors), np.full(len(vectors), np.inf), []
+    for _ in range(count):
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, _distance(x, x[chosen[-1]]))
+    return np.unique(chosen)
+
+
+def place_in_cells(
+    vectors: pd.DataFrame, sample: pd.DataFrame, centres: np.ndarray
+) -> pd.DataFrame:
+    """Add each vector's ``cell``, the ``radius`` at which it lies there, and its ``reach``.
+
+    ``centres`` are rows of ``sample``. A sampled vector with another label bounds the distance to
+    the closest such vector, which therefore lies within ``reach`` of the cell's centre.
+    """
+    x, y = _matrix(vectors), _matrix(sample)
+    x_labels, y_labels = vectors["label"].to_numpy(), sample["label"].to_numpy()
+    cells, partners = np.empty((2, len(x)), np.int64)
+    for chunk, squares, _ in _squares_at_least(x, y):
+        cells[chunk] = squares[:, centres].argmin(axis=1)
+        np.copyto(squares, np.inf, where=x_labels[chunk, None] == y_labels)
+        partners[chunk] = squares.argmin(axis=1)
+    radius = _distance(x, y[centres[cells]])
+    at_most = np.where(x_labels == y_labels[partners], np.inf, _distance(x, y[partners]))
+    return vectors.assign(cell=cells, radius=radius, reach=radius + at_most)
+
+
+def cells_in_reach(centres: pd.DataFrame, radius: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """For every two cells, whether one may hold the closest partner of a vector in the other."""
+    x = _matrix(centres)
+    gaps = np.stack([_distance(x, centre) for centre in x])
+    one_way = gaps * (1 - 1e-9) <= reach[:, None] + radius
+    return one_way | one_way.T
+
+
+def nearest_with_other_label(tile: pd.DataFrame) -> pd.DataFrame:
+    """Each vector's closest with another label in the tile's other ``block``, or in its only one.
+
+    One matrix product serves both blocks. Every partner that could be the closest within its
+    rounding error is then measured directly, so the answer is exact.
+    """
+    vectors, ids, labels = _matrix(tile), tile["id"].to_numpy(), tile["label"].to_numpy()
+    blocks = tile["block"].to_numpy()
+    left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    best, partner = np.full(len(tile), np.inf), ids.copy()
+
+    def offer(rows: np.ndarray, others: np.ndarray, distance: np.ndarray) -> None:
+        ranked = np.lexsort((ids[others], distance, rows))
+        first = ranked[np.diff(rows[ranked], prepend=-1) > 0]
+        rows, others, distance = rows[first], ids[others[first]], distance[first]
+        wins = (distance < best[rows]) | ((distance == best[rows]) & (others < partner[rows]))
+        best[rows[wins]], partner[rows[wins]] = distance[wins], others[wins]
+
+    for chunk, squares, slack in _squares_at_least(vectors[left], vectors[right]):
+        np.copyto(squares, np.inf, where=labels[left[chunk], None] == labels[right])
+        for_left = np.nan_to_num(squares.min(axis=1, keepdims=True) + slack)
+        for_right = np.nan_to_num(np.minimum(squares.min(axis=0), best[right] ** 2) + slack)
+        close = np.flatnonzero((squares <= for_left) | (squares <= for_right))
+        for some in _chunks(len(close), vectors.shape[1]):
+            rows, others = left[chunk][close[some] // len(right)], right[close[some] % len(right)]
+            distance = _distance(vectors[rows], vectors[others])
+            offer(rows, others, distance)
+            offer(others, rows, distance)
+    return pd.DataFrame({"x_id": ids, "y_id": partner, "distance": best})[best < np.inf]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallymill.operators import distances
-from tests.support import assert_rows, executed_plan, frame
+from tests.support import assert_rows, executed_plan, frame, rows
 
 SCHEMA = "id long, vector array<double>, label int"
 
@@ -21,16 +21,35 @@ def test_pairwise_distances_by_tiles_and_by_broadcast(spark, broadcast_cells):
     assert ("Exchange" in executed_plan(result)) == (broadcast_cells == 0)
 
 
+def nearest_by_all_pairs(records: list[tuple]) -> list[tuple]:
+    def nearest(point, label):
+        return min((math.dist(point, y), y_id) for y_id, y, other in records if other != label)
+
+    return [(x_id, *reversed(nearest(x, label))) for x_id, x, label in records]
+
+
 def test_nearest_is_exact_where_the_matrix_product_loses_all_digits(spark):
     chance = np.random.default_rng(4)
     points = (1e9 + chance.integers(0, 4, size=(150, 3))).tolist()
     records = [(index, point, int(chance.integers(3))) for index, point in enumerate(points)]
+    result = distances.nearest_of_other_label(frame(spark, SCHEMA, records), block_rows=20)
+    assert_rows(result, nearest_by_all_pairs(records))
 
-    def nearest(point, label):
-        return min((math.dist(point, y), y_id) for y_id, y, other in records if other != label)
 
-    result = distances.nearest_of_other_label(frame(spark, SCHEMA, records), block_rows=20)
-    assert_rows(result, [(x_id, *reversed(nearest(x, label))) for x_id, x, label in records])
+def test_distant_clusters_never_meet_and_the_answer_stays_exact(spark, monkeypatch):
+    monkeypatch.setattr(distances, "SAMPLED_VECTORS", 200)
+    monkeypatch.setattr(distances.kernels, "CHUNK_CELLS", 200)
+    chance = np.random.default_rng(4)
+    points = chance.normal(size=(600, 8)) + np.repeat(chance.normal(0, 30, (12, 8)), 50, axis=0)
+    # The first cluster has one label only, so its vectors must look in other clusters.
+    labels = [0] * 50 + chance.integers(3, size=550).tolist()
+    records = list(zip(range(600), points.tolist(), labels))
+    vectors = frame(spark, SCHEMA, records)
+
+    tiles = rows(distances.tiles_in_reach(vectors, block_rows=40).select("tile", "block"))
+    computed, blocks = (len(set(column)) for column in zip(*tiles))
+    assert computed < blocks * (blocks + 1) / 2 / 3
+    assert_rows(distances.nearest_of_other_label(vectors, 40), nearest_by_all_pairs(records))
 
 
 def test_copies_share_one_answer_whatever_the_sign_of_their_zeros(spark):
