@@ -1,25 +1,32 @@
 """Alerts beyond fixed windows and one threshold: sliding bursts, incidents and learned limits."""
 
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import empty_to_null, has_text
 from tallymill.functions.times import HOUR, MINUTE, SECOND, microseconds, utc_hour, window_start
-from tallymill.operators.series import slice_by_position, with_running_sum
+from tallymill.operators.series import slice_by_range, with_running_sum
 from tallymill.plans.logs.records import TIME, is_error, timed, timed_errors
 from tallymill.plans.logs.rules import EVERYTHING, THRESHOLD
 from tallymill.workspace import materialize
 
+# Dispersions are tried on a scale with so many steps for each doubling.
+STEPS_PER_DOUBLING = 4
 
-def sliding_bursts(log: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+
+def sliding_bursts(
+    log: DataFrame, threshold: int = THRESHOLD, slice_rows: int | None = None
+) -> DataFrame:
     """The clock periods in which some error ends a burst above the threshold, with the highest.
 
     A burst is the errors within any minute overall, or within any hour for one bundle, so a spike
     that straddles a clock boundary is found. Each error adds one to a running sum at its time and
-    takes one away a span later; no error is ever paired with another.
+    takes one away a span later; no error is ever paired with another. The sum is taken in slices
+    of equal size, so even one frantic minute is shared between tasks.
     """
     now = F.unix_micros(TIME)
 
@@ -40,7 +47,7 @@ def sliding_bursts(log: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         .groupBy("rule_name", "attribute", "span", "at")
         .agg(F.sum("step").alias("change"), (F.max("step") > 0).alias("has_error"))
     )
-    series = slice_by_position(changes, ["rule_name", "attribute"], "at", microseconds(MINUTE))
+    series = slice_by_range(changes, ["rule_name", "attribute"], ["at"], slice_rows)
     period = F.timestamp_micros(F.col("at") - F.col("at") % F.col("span"))
     return (
         with_running_sum(series, "burst", "change")
@@ -118,16 +125,44 @@ def expected_errors(log: DataFrame, prior_days: float = 7.0) -> DataFrame:
     )
 
 
-def unusual_hours(log: DataFrame, false_alarm_rate: float = 1e-4, drift: float = 0.25) -> DataFrame:
+def _settled_dispersion(tallies: Sequence[Row], at_least: float) -> float:
+    """The lowest dispersion that equals that of the hours which it would call usual.
+
+    Rising to it from below keeps an outage from raising the very limit that should catch it.
+    """
+    while True:
+        usual = [row for row in tallies if row.step <= STEPS_PER_DOUBLING * math.log2(at_least)]
+        found = sum(row.spread for row in usual) / max(1, sum(row.errors for row in usual))
+        if found <= at_least:
+            return at_least
+        at_least = found
+
+
+def unusual_hours(log: DataFrame, false_alarm_rate: float = 1e-4) -> DataFrame:
     """The hours with more errors than a ``threshold`` learned for the bundle and the time of day.
 
-    A usual hour is taken to be Poisson, with a rate that varies around ``expected_errors`` by the
-    fraction ``drift``. Bernstein's inequality then gives the count that it exceeds with a chance of
-    at most about ``false_alarm_rate``; unlike a normal limit, that holds for quiet bundles too.
+    Errors come in bursts, so a usual hour's variance is a multiple of ``expected_errors``. That
+    ``dispersion`` is learned from the hours with errors, for each fourfold range of expectations;
+    a busier range never gets a lower one. Bernstein's inequality then gives the count that a usual
+    hour exceeds with a chance of about ``false_alarm_rate`` at most, provided that long bursts get
+    rarer at least geometrically.
     """
-    expected = F.col("expected_errors")
-    variance = expected + F.pow(drift * expected, 2)
-    rarity = -math.log(false_alarm_rate)
-    margin = rarity / 3 + F.sqrt((rarity / 3) ** 2 + 2 * rarity * variance)
-    limits = expected_errors(log).withColumn("threshold", expected + margin)
-    return limits.where(F.col("errors") > F.col("threshold"))
+    hours = materialize(expected_errors(log).dropna(), "expected")
+    errors, expected = F.col("errors"), F.col("expected_errors")
+    rarity, excess = -math.log(false_alarm_rate), F.greatest(errors - expected, F.lit(0))
+    tier = F.floor(F.log(4.0, 1 + expected))
+
+    # The limit below, solved for the dispersion that would make the hour usual.
+    needed = (excess * excess / rarity + excess / 3) / (excess + 2 * expected)
+    step = F.ceil(STEPS_PER_DOUBLING * F.log2(F.greatest(needed, F.lit(1)))).alias("step")
+    sums = F.sum(F.pow(errors - expected, 2)).alias("spread"), F.sum(errors).alias("errors")
+    tallies = hours.groupBy(tier.alias("tier"), step).agg(*sums).collect()
+    learned, dispersion = 1.0, F.lit(1.0)
+    for number in sorted({row.tier for row in tallies}):
+        learned = _settled_dispersion([row for row in tallies if row.tier == number], learned)
+        dispersion = F.when(tier == number, learned).otherwise(dispersion)
+
+    tail = rarity * (F.col("dispersion") / 2 - 1 / 6)
+    margin = tail + F.sqrt(tail * tail + 2 * rarity * F.col("dispersion") * expected)
+    limits = hours.withColumn("dispersion", dispersion).withColumn("threshold", expected + margin)
+    return limits.where(errors > F.col("threshold"))
