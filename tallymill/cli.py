@@ -8,14 +8,16 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.functions.text import MISSING_WORDS
 from tallymill.operators.constraints import ConstraintError
 from tallymill.plans.census.job import run_census_report
 from tallymill.plans.distribution.profile import BENCHMARK, profile_numeric_text
 from tallymill.plans.dormitory.job import run_dormitory_database_job, run_dormitory_job
 from tallymill.plans.dormitory.load import NAMESPACE
 from tallymill.plans.logs.job import run_alert_job
-from tallymill.plans.logs.records import LOG_SCHEMA
+from tallymill.plans.logs.records import LOG_COLUMNS, LOG_SCHEMA
 from tallymill.plans.logs.rules import AlertSettings
+from tallymill.plans.logs.storage import outcome_summary
 from tallymill.plans.rentals.job import run_rental_reports
 from tallymill.plans.rentals.tables import EXTRACT_TABLES, NORMALIZED_TABLES
 from tallymill.plans.reviews.cleaning import TIME_COLUMN
@@ -27,6 +29,7 @@ from tallymill.sources.json_files import Collection
 from tallymill.sources.reports import FORMATS
 from tallymill.streaming.alerts import AlertStream, LiveAlerts
 from tallymill.streaming.base import read_file_stream
+from tallymill.streaming.quarantine import QuarantiningIngest, read_line_stream
 
 logger = logging.getLogger(__name__)
 
@@ -67,20 +70,29 @@ def _alert_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply the error rules to the log files that arrived since the last run."""
     job = AlertStream(spark, args.state, _alert_settings(args))
     job.catch_up(_log_stream(spark, args))
-    return (job.flush(args.flush) if args.flush else job.alerts()).groupBy("rule_name").count()
+    return job.flush().groupBy("rule_name").count()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Follow a folder of log files and write each alert when its window closes."""
     job = LiveAlerts(spark, args.state, _alert_settings(args), args.wait)
-    job.start(_log_stream(spark, args), args.every).awaitTermination()
+    for report in job.follow(_log_stream(spark, args), args.every):
+        logger.info("Batch %d read %d rows.", report.batchId, report.numInputRows)
     return spark.read.text(job.alert_log).groupBy().count()
 
 
+def _store_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store new log files whose records are single lines, and quarantine the broken lines."""
+    job = QuarantiningIngest(spark, args.state, LOG_COLUMNS)
+    job.catch_up(read_line_stream(spark, args.inbox))
+    return outcome_summary(job.outcomes())
+
+
 def _reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean a review CSV, replace the document collection and write three reports."""
     collection, report_dir = Collection(f"{args.target}/documents"), f"{args.target}/reports"
-    return ReviewJob(args.source, args.staging, collection, report_dir, args.time_column).run(spark)
+    settings = args.time_column, args.missing_words
+    return ReviewJob(args.source, args.staging, collection, report_dir, *settings).run(spark)
 
 
 def _dormitory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,9 +107,10 @@ def _dormitory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _rentals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Read the rental tables over JDBC and write the seven reports."""
+    """Read the rental tables from a JDBC URL or a Parquet folder and write the seven reports."""
     tables = NORMALIZED_TABLES if args.normalized else EXTRACT_TABLES
-    return run_rental_reports(spark, _database(args.url), args.output_dir, tables)
+    source = _database(args.source) if args.source.startswith("jdbc:") else args.source
+    return run_rental_reports(spark, source, args.output_dir, tables)
 
 
 def _census(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -139,9 +152,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     _add_alert_options(add("alerts", _alerts, "log", "alert_log"))
 
-    stream = add("alert-stream", _alert_stream, "inbox", "state")
-    stream.add_argument("--flush", metavar="ALERT_LOG", help="the input has ended: log the alerts")
-    _add_alert_options(stream)
+    _add_alert_options(add("alert-stream", _alert_stream, "inbox", "state"))
+
+    add("store-log", _store_log, "inbox", "state")
 
     watch = add("watch", _watch, "inbox", "state")
     watch.add_argument("--wait", default="10 minutes", help="how long a window takes late rows")
@@ -150,6 +163,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     reviews = add("reviews", _reviews, "source", "staging", "target")
     reviews.add_argument("--time-column", default=TIME_COLUMN)
+    reviews.add_argument(
+        "--missing-words", nargs="*", default=MISSING_WORDS, help="texts that stand for no value"
+    )
 
     dormitory = add("dormitory", _dormitory, "students", "rooms")
     dormitory.add_argument("format", choices=FORMATS)
@@ -160,7 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     store.add_argument("--url", help="keep the tables in this JDBC database, all or nothing")
     dormitory.add_argument("--as-of", type=datetime.fromisoformat, help="the time for ages")
 
-    rentals = add("rentals", _rentals, "url", "output_dir")
+    rentals = add("rentals", _rentals, "source", "output_dir")
     rentals.add_argument("--normalized", action="store_true", help="the eleven-table layout")
 
     add("census", _census, "source", "output_dir")

@@ -11,7 +11,29 @@ from tallymill.functions import ColumnOrName, as_column
 PLACEHOLDER = "-"
 
 # Texts that exports write where a value is missing.
-MISSING_WORDS = ("", "NA", "N/A", "None", "null")
+MISSING_WORDS = ("NA", "N/A", "None", "null")
+
+# A wider choice, with what spreadsheets, databases and C libraries write: those that pandas knows.
+ALL_MISSING_WORDS = (
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
 
 # White space: the control characters that separate text, then Unicode category Z.
 WHITE_SPACE = (
@@ -39,12 +61,16 @@ def full_name(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.concat(first, F.lit(" "), last)
 
 
+def is_missing(text: ColumnOrName, missing_words: Sequence[str] = MISSING_WORDS) -> Column:
+    """Whether the text is null, empty or exactly one of the words."""
+    return F.coalesce(text, F.lit("")).isin("", *missing_words)
+
+
 def fill_missing(
-    text: ColumnOrName, placeholder: str = PLACEHOLDER, missing: Sequence[str] = MISSING_WORDS
+    text: ColumnOrName, missing_words: Sequence[str] = MISSING_WORDS, placeholder: str = PLACEHOLDER
 ) -> Column:
-    """``placeholder`` in place of null and of the words that stand for a missing value."""
-    text = as_column(text)
-    return F.when(text.isNull() | text.isin(list(missing)), placeholder).otherwise(text)
+    """``placeholder`` in place of a text that ``is_missing``."""
+    return F.when(is_missing(text, missing_words), placeholder).otherwise(as_column(text))
 
 
 def strip_symbols(text: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tallymill.plans.census.answers import STANDARD_ANSWERS, headline
 from tallymill.sources.csv_files import read_csv, read_header
-from tallymill.sources.gate import require_source
+from tallymill.sources.gate import reporting_unreadable, require_source
 from tallymill.sources.tables import write_results
 from tallymill.workspace import materialize
 
@@ -35,12 +35,13 @@ def read_census(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType(
         [StructField(written, NUMERIC_TYPES.get(names[written], StringType())) for written in names]
     )
-    return read_csv(spark, path, schema, mode="FAILFAST").toDF(*names.values())
+    return read_csv(spark, path, schema).toDF(*names.values())
 
 
 def run_census_report(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     """Replace the answers in ``output_dir``, a folder each, and return the headline figures."""
-    people = materialize(read_census(spark, path), "census")
+    with reporting_unreadable(path):
+        people = materialize(read_census(spark, path), "census")
     answers = {name: answer(people) for name, answer in STANDARD_ANSWERS.items()}
     write_results(spark, answers, output_dir)
     logger.info("Wrote %d answers to %s.", len(answers), output_dir)

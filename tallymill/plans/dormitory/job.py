@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import union_all
 from tallymill.operators.series import Series, slice_by_range, with_row_number
 from tallymill.plans.dormitory import reports
 from tallymill.plans.dormitory.database import load_database, read_database
@@ -55,16 +54,9 @@ def export_report(
 
 def report_items(spark: SparkSession, report_dir: str, report_format: str) -> DataFrame:
     """A written report as one table: ``section``, ``position``, ``name`` and any ``value``."""
-
-    def items(section: str, records: DataFrame) -> DataFrame:
-        measures = records.drop(POSITION, "name").columns
-        value = F.col(measures[0]) if measures else F.lit(None)
-        return records.select(
-            F.lit(section).alias("section"), POSITION, "name", value.cast("double").alias("value")
-        )
-
-    sections = read_report(spark, report_dir, report_format, SECTIONS)
-    return union_all(items(name, records) for name, records in sections.items())
+    records = read_report(spark, report_dir, report_format, SECTIONS)
+    value = F.coalesce("avg_age", "student_count", "age_diff").alias("value")
+    return records.select("section", POSITION, "name", value)
 
 
 def run_dormitory_job(

@@ -2,12 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.logs.records import read_log
 from tallymill.plans.logs.rules import AlertSettings, evaluate
-from tallymill.sources import filesystem
 from tallymill.sources.gate import reporting_unreadable
 from tallymill.workspace import materialize
 
@@ -19,20 +18,17 @@ ALERT_COLUMNS = ("rule_name", "message", "timestamp")
 ALERT_LINE = "ALERT >>> [%s] - %s"
 
 
-def alert_lines(alerts: DataFrame) -> DataFrame:
-    """A line per alert. Line breaks from the log are escaped, so that none can forge an alert."""
+def alert_line() -> Column:
+    """An alert as a line. Line breaks from the log are escaped, so that none can forge an alert."""
     line = F.format_string(ALERT_LINE, "rule_name", "message")
     for character, escape in (("\r", r"\r"), ("\n", r"\n")):
         line = F.replace(line, F.lit(character), F.lit(escape))
-    return alerts.select(line.alias("value"))
+    return line.alias("value")
 
 
-def append_to_alert_log(alerts: DataFrame, alert_log: str, only_new: bool = False) -> None:
-    """Add the alerts to the text files in the folder; with ``only_new``, none that is there."""
-    spark, lines = alerts.sparkSession, alert_lines(alerts)
-    if only_new and filesystem.exists(spark, alert_log):
-        lines = lines.join(spark.read.text(alert_log), "value", "left_anti")
-    lines.write.mode("append").text(alert_log)
+def append_to_alert_log(alerts: DataFrame, alert_log: str) -> None:
+    """Add the alerts to the text files in the folder."""
+    alerts.select(alert_line()).write.mode("append").text(alert_log)
 
 
 def run_alert_job(

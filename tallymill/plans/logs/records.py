@@ -10,8 +10,8 @@ from tallymill.functions.times import (
     parse_epoch,
     parse_mixed_clock,
 )
-from tallymill.sources.csv_files import read_csv_by_position, text_schema
-from tallymill.sources.gate import require_source
+from tallymill.sources.csv_files import may_hide_records, read_csv_by_position, text_schema
+from tallymill.sources.gate import UNREADABLE, require_source
 
 # The columns of a log file, in order. The names in its header are not used.
 LOG_COLUMNS = (
@@ -51,11 +51,13 @@ TIME = "logged_at"
 def read_log(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read CSV log files; a missing or empty ``path`` raises ``SourceError``.
 
-    If no message holds a line break, ``multiline=False`` lets Spark split large files and parse
-    only the columns that a query needs.
+    A malformed record fails the query that reads it. If no message holds a line break,
+    ``multiline=False`` lets Spark split large files.
     """
     require_source(spark, path)
-    return read_csv_by_position(spark, path, LOG_SCHEMA, multiLine=multiline)
+    log = read_csv_by_position(spark, path, LOG_SCHEMA, multiLine=multiline)
+    unclosed = F.raise_error(f"{UNREADABLE}: a quote in {path} is never closed.")
+    return log.where(F.when(may_hide_records(LOG_COLUMNS), unclosed).otherwise(True))
 
 
 def is_error(level: str = ERROR_LEVEL, column: str = "severity") -> Column:

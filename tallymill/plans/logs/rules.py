@@ -103,17 +103,20 @@ def relevant_rows(log: DataFrame, rules: Sequence[Rule], time_column: str = "dat
     return timed(log.where(any_of(rule.condition for rule in rules)), time_column)
 
 
-def window_counts(log: DataFrame, rules: Sequence[Rule], time_column: str = "date") -> DataFrame:
-    """The ``count`` of every rule, window and group; counts of parts of a log can be added up."""
+def window_keys(log: DataFrame, rules: Sequence[Rule], time_column: str = "date") -> DataFrame:
+    """The ``WINDOW_KEYS`` of each row, once for every rule that it counts for."""
     return (
         relevant_rows(log, rules, time_column)
         .select(F.inline(F.array(*(rule.window_key() for rule in rules))))
         .where(F.col("attribute").isNotNull())
-        .groupBy(*WINDOW_KEYS)
-        .count()
     )
 
 
+def window_counts(log: DataFrame, rules: Sequence[Rule], time_column: str = "date") -> DataFrame:
+    """The ``count`` of every rule, window and group; counts of parts of a log can be added up."""
+    return window_keys(log, rules, time_column).groupBy(*WINDOW_KEYS).count()
+
+
 def alerts_from_counts(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ``window_counts`` above their rule's threshold, each with its ``message``."""
     message = F.coalesce(*(rule.alert_message() for rule in rules))

@@ -84,3 +84,13 @@ class MinuteCounts:
     def read(self, threshold: int = THRESHOLD) -> DataFrame:
         """Each minute with an error: ``window_start``, ``errors`` and ``alert``."""
         return with_alert_flag(self._table.read(), threshold)
+
+
+def outcome_summary(outcomes: DataFrame) -> DataFrame:
+    """The ``records`` of each ``outcome``; for stored ones also ``errors`` and ``characters``."""
+    is_stored = F.col("outcome") == STORED
+    return outcomes.groupBy("outcome").agg(
+        F.count("*").alias("records"),
+        F.when(is_stored, F.count_if(is_error())).alias("errors"),
+        F.when(is_stored, F.sum(F.length(F.concat_ws("", *LOG_COLUMNS)))).alias("characters"),
+    )

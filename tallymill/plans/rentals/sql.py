@@ -169,3 +169,13 @@ SELECT count(*) = 0 AS equal, count(*) AS differing_values FROM ({RECONCILE_PAYM
 LARGEST_PAYMENT_AFTER_A_FREE_ONE = """
 SELECT max(amount) AS amount
 FROM (SELECT amount FROM film_payments QUALIFY lag(amount) OVER (ORDER BY payment_id) = 0)"""
+
+RENTAL_FACTS = """
+SELECT rental_id, customer_id, rental_date, return_date, film_id, title, city,
+       coalesce(payments, 0) AS payments, paid
+FROM film_rentals
+LEFT JOIN film_inventory USING (inventory_id)
+LEFT JOIN films USING (film_id)
+LEFT JOIN film_customers USING (customer_id)
+LEFT JOIN (SELECT rental_id, count(*) AS payments, sum(amount)::DECIMAL(22, 2) AS paid
+           FROM film_payments GROUP BY 1) USING (rental_id)"""

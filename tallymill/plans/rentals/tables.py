@@ -42,8 +42,13 @@ class RentalTables:
         self._load = cache(load)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "RentalTables":
-        """Read them from a folder of Parquet tables."""
+    def from_folder(
+        cls, spark: SparkSession, data_dir: str, normalized: bool = False
+    ) -> "RentalTables":
+        """Read them from a folder of Parquet tables, or fold them from its ``normalized`` ones."""
+        if normalized:
+            tables = {name: read_table(spark, data_dir, name) for name in NORMALIZED_TABLES}
+            return cls.from_named(tables)
         return cls(lambda name: read_table(spark, data_dir, name))
 
     @classmethod

@@ -1,13 +1,20 @@
 """Cleaning raw reviews. Each step applies only if its column exists; other columns pass through."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import named
 from tallymill.functions.numbers import parse_whole_number
-from tallymill.functions.text import fill_missing, strip_symbols, trim_or_placeholder
+from tallymill.functions.text import (
+    MISSING_WORDS,
+    PLACEHOLDER,
+    fill_missing,
+    is_missing,
+    strip_symbols,
+    trim_or_placeholder,
+)
 from tallymill.functions.times import parse_timestamp
 from tallymill.sources.csv_files import text_schema
 
@@ -31,9 +38,10 @@ def apply_if_present(df: DataFrame, steps: Mapping[str, Callable[[Column], Colum
     return df.withColumns({name: steps[name](named(name)) for name in steps if name in df.columns})
 
 
-def fill_all(df: DataFrame) -> DataFrame:
+def fill_all(df: DataFrame, missing_words: Sequence[str] = MISSING_WORDS) -> DataFrame:
     """Every column as text, with a placeholder for missing values."""
-    return df.select(*(fill_missing(named(name).cast("string")).alias(name) for name in df.columns))
+    filled = (fill_missing(named(name).cast("string"), missing_words) for name in df.columns)
+    return df.select(*filled).toDF(*df.columns)
 
 
 def chronological(raw: DataFrame, time_column: str = TIME_COLUMN) -> DataFrame:
@@ -47,15 +55,35 @@ def chronological(raw: DataFrame, time_column: str = TIME_COLUMN) -> DataFrame:
     return raw.withColumns(keys).orderBy(F.asc_nulls_last("_time"), "_place").drop(*keys)
 
 
-def clean(reviews: DataFrame, time_column: str = TIME_COLUMN) -> DataFrame:
+def clean(
+    reviews: DataFrame, time_column: str = TIME_COLUMN, missing_words: Sequence[str] = MISSING_WORDS
+) -> DataFrame:
     """Fill missing values, read the time and strip the text of symbols. No row is dropped."""
     steps = {
         time_column: parse_timestamp,
         "content": lambda text: trim_or_placeholder(strip_symbols(text)),
     }
-    return apply_if_present(fill_all(reviews), steps)
+    return apply_if_present(fill_all(reviews, missing_words), steps)
 
 
 def as_documents(cleaned: DataFrame) -> DataFrame:
     """Cleaned reviews with the score as a number, null where it is not one."""
     return apply_if_present(cleaned, {"score": parse_whole_number})
+
+
+def missing_value_report(
+    raw: DataFrame, documents: DataFrame, missing_words: Sequence[str] = MISSING_WORDS
+) -> DataFrame:
+    """Per ``column_name``, the raw values that were ``filled`` and those ``absent`` in the end.
+
+    A value is also absent if it could not be read or if cleaning left nothing of it.
+    """
+
+    def counts(df: DataFrame, label: str, test: Callable[[Column], Column]) -> DataFrame:
+        found = F.array(*(F.count_if(test(named(name).cast("string"))) for name in df.columns))
+        by_name = df.agg(F.map_from_arrays(F.lit(df.columns), found).alias("counts"))
+        return by_name.select(F.explode("counts").alias("column_name", label))
+
+    filled = counts(raw, "filled", lambda text: is_missing(text, missing_words))
+    absent = counts(documents, "absent", lambda text: is_missing(text, [PLACEHOLDER]))
+    return filled.join(absent, "column_name")

@@ -1,11 +1,13 @@
 """The review run: source CSV, staged CSV, document collection, reports."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import MISSING_WORDS
 from tallymill.functions.times import parse_timestamp
 from tallymill.plans.reviews import reports
 from tallymill.plans.reviews.cleaning import (
@@ -14,12 +16,19 @@ from tallymill.plans.reviews.cleaning import (
     as_documents,
     chronological,
     clean,
+    missing_value_report,
 )
 from tallymill.sources import filesystem
-from tallymill.sources.csv_files import read_csv_as_text, write_csv
-from tallymill.sources.gate import SourceError, require_source
+from tallymill.sources.csv_files import (
+    may_hide_records,
+    read_csv_as_text,
+    require_closed_quotes,
+    write_csv,
+)
+from tallymill.sources.gate import SourceError, reporting_unreadable, require_source
 from tallymill.sources.json_files import Collection
 from tallymill.sources.tables import row_counts, write_results
+from tallymill.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -29,18 +38,32 @@ STAGED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 CONSUMED_MARKER = "_CONSUMED"
 
 
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """Parse the whole source once; ``SourceError`` if it is missing, empty or malformed."""
+    require_source(spark, source)
+    with reporting_unreadable(source):
+        raw = materialize(read_csv_as_text(spark, source), "reviews")
+    if not raw.where(may_hide_records(raw.columns)).isEmpty():
+        require_closed_quotes(spark, source)
+    return raw
+
+
 def stage_reviews(
-    spark: SparkSession, source: str, staging: str, time_column: str = TIME_COLUMN
+    spark: SparkSession,
+    source: str,
+    staging: str,
+    time_column: str = TIME_COLUMN,
+    missing_words: Sequence[str] = MISSING_WORDS,
 ) -> None:
     """Replace ``staging`` with the cleaned reviews, in time order across its CSV files.
 
-    A missing or empty source raises ``SourceError`` before anything is written. The folder is
-    marked complete only after its last file.
+    A source that cannot be read raises ``SourceError`` before ``staging`` is touched. The folder
+    is marked complete only after its last file.
     """
-    require_source(spark, source)
     filesystem.require_outside(spark, source, staging)
     # Cleaning comes after the sort, whose sampling pass would otherwise clean every text twice.
-    cleaned = clean(chronological(read_csv_as_text(spark, source), time_column), time_column)
+    in_order = chronological(read_source(spark, source), time_column)
+    cleaned = clean(in_order, time_column, missing_words)
     write_csv(cleaned, staging, timestampFormat=STAGED_TIME_FORMAT)
     logger.info("Staged the cleaned reviews in %s.", staging)
 
@@ -67,13 +90,17 @@ def load_documents(
 
 @dataclass(frozen=True)
 class ReviewJob:
-    """The whole run, from the ``source`` CSV to three reports in ``report_dir``."""
+    """The whole run, from the ``source`` CSV to three reports in ``report_dir``.
+
+    A value is missing if it is null, empty or exactly one of ``missing_words``.
+    """
 
     source: str
     staging: str
     collection: Collection
     report_dir: str
     time_column: str = TIME_COLUMN
+    missing_words: Sequence[str] = MISSING_WORDS
 
     def run(self, spark: SparkSession) -> DataFrame:
         """Run the job, and return the ``row_count`` of each ``stage`` after the source.
@@ -85,7 +112,7 @@ class ReviewJob:
         if filesystem.is_complete(spark, self.staging) and not filesystem.exists(spark, consumed):
             logger.info("Resuming from the reviews staged in %s.", self.staging)
         else:
-            stage_reviews(spark, self.source, self.staging, self.time_column)
+            stage_reviews(spark, self.source, self.staging, self.time_column, self.missing_words)
 
         documents = load_documents(spark, self.staging, self.collection, self.time_column)
         written = write_results(spark, self._reports(documents), self.report_dir)
@@ -95,6 +122,12 @@ class ReviewJob:
         stages = {"staged": read_staged(spark, self.staging), "collection": documents, **written}
         return row_counts(stages).withColumnRenamed("name", "stage")
 
+    def missing_values(self, spark: SparkSession) -> DataFrame:
+        """After a run, the ``missing_value_report`` of the source and the stored collection."""
+        schema = as_documents(read_staged(spark, self.staging, self.time_column)).schema
+        raw, documents = read_csv_as_text(spark, self.source), self.collection.read(spark, schema)
+        return missing_value_report(raw, documents, self.missing_words)
+
     def _reports(self, documents: DataFrame) -> dict[str, DataFrame]:
         """The reports for which the documents have the columns."""
         results = {}

@@ -1,10 +1,17 @@
 """The review results in DuckDB's SQL."""
 
+from tallymill.plans.reviews.cleaning import REVIEW_COLUMNS
+
+_WORDS = ("NA", "N/A", "None", "null")
 _SPACE = r"\p{Z}\t-\r\x1c-\x1f\x{85}"
 
 
-def _filled(column: str) -> str:
-    return f"if(coalesce({column}, '') IN ('', 'NA', 'N/A', 'None', 'null'), '-', {column})"
+def _is_missing(column: str, words: tuple[str, ...]) -> str:
+    return f"coalesce({column}, '') IN {('', *words)}"
+
+
+def _filled(column: str, words: tuple[str, ...] = _WORDS) -> str:
+    return f"if({_is_missing(column, words)}, '-', {column})"
 
 
 def _stripped(text: str) -> str:
@@ -25,14 +32,32 @@ _TIME = r"""
               AND posted_at NOT LIKE '0000%'
          THEN try(strptime(posted_at, '%Y-%m-%d %H:%M:%S')) END"""
 
-CLEANED = f"""
-SELECT {_filled("review_id")} AS review_id, {_filled("user_name")} AS user_name,
-       {_trimmed(_stripped(_filled("content")))} AS content, {_filled("score")} AS score,
-       {_filled("thumbs_up")} AS thumbs_up, {_filled("app_version")} AS app_version,
-       {_TIME} AS posted_at, {_filled("reply_content")} AS reply_content
-FROM app_reviews"""
 
-DOCUMENTS = f"SELECT * REPLACE ({_number('score')} AS score) FROM ({CLEANED})"
+def _cleaned(words: tuple[str, ...]) -> str:
+    columns = {name: _filled(name, words) for name in REVIEW_COLUMNS}
+    columns |= {"content": _trimmed(_stripped(columns["content"])), "posted_at": _TIME}
+    listed = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+    return f"SELECT {listed} FROM app_reviews"
+
+
+def _documents(words: tuple[str, ...]) -> str:
+    return f"SELECT * REPLACE ({_number('score')} AS score) FROM ({_cleaned(words)})"
+
+
+def missing_value_report(words: tuple[str, ...]) -> str:
+    """The filled and the absent values of each column, when these words count as missing."""
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS column_name,
+                   (SELECT count(*) FROM app_reviews WHERE {_is_missing(name, words)}) AS filled,
+                   count(*) FILTER (coalesce({name}::VARCHAR, '-') = '-') AS absent
+            FROM ({_documents(words)})"""
+        for name in REVIEW_COLUMNS
+    )
+
+
+CLEANED = _cleaned(_WORDS)
+
+DOCUMENTS = _documents(_WORDS)
 
 COMMENT_COUNTS = f"SELECT content AS _id, count(*) AS count FROM ({CLEANED}) GROUP BY 1"
 

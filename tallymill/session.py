@@ -51,6 +51,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other SQL settings, which no other thread then sees."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,11 +1,28 @@
-"""CSV as in RFC 4180: quotes are doubled, and backslashes and outer spaces are plain data."""
+"""CSV as in RFC 4180: quotes are doubled, and backslashes and outer spaces are plain data.
 
-from collections.abc import Iterable
+A record with too few or too many fields fails the read. In a file with Windows line ends, Spark
+reads a quoted carriage return and line feed as a line feed alone.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "timeZone": "UTC"}
+from tallymill.functions import named
+from tallymill.sources.gate import SourceError
+
+READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "timeZone": "UTC",
+    "mode": "FAILFAST",
+    # A parser that skips columns does not count them.
+    "columnPruning": False,
+}
 
 WRITE_OPTIONS = {
     "header": True,
@@ -17,6 +34,8 @@ WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
 }
 
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
+
 
 def text_schema(columns: Iterable[str]) -> StructType:
     """A schema in which every column is text."""
@@ -33,7 +52,10 @@ def read_csv(
     Spark split large files.
     """
     reader = spark.read.options(**{**READ_OPTIONS, "enforceSchema": schema is None, **options})
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    records = reader.csv(path, schema=schema, inferSchema=schema is None)
+    # The parser keeps quiet about a malformed record that fails a filter pushed down to it. No
+    # filter is pushed past this one, which Spark takes for unrepeatable.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def read_csv_by_position(
@@ -44,8 +66,11 @@ def read_csv_by_position(
 
 
 def read_header(spark: SparkSession, path: str, **options) -> list[str]:
-    """The column names in the first file's header."""
-    return spark.read.options(**{**READ_OPTIONS, **options}).csv(path).columns
+    """The column names in the first file's header; ``SourceError`` if that file is not text."""
+    names = spark.read.options(**{**READ_OPTIONS, **options}).csv(path).columns
+    if re.search(r"[\x00-\x08\x0e-\x1f]", "".join(names)):
+        raise SourceError(f"Source {path} cannot be read: its header is not text.")
+    return names
 
 
 def read_csv_as_text(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -56,6 +81,35 @@ def read_csv_as_text(spark: SparkSession, path: str, **options) -> DataFrame:
     return read_csv(spark, path, text_schema(header), enforceSchema=has_unnamed, **options)
 
 
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def may_hide_records(columns: Sequence[str]) -> Column:
+    """Whether the last field could hold further records.
+
+    A quote left open there takes in the rest of the file, and leaves the number of fields right.
+    """
+    last = named(columns[-1])
+    return last.contains("\n") & (_occurrences(last, ",") >= len(columns) - 1)
+
+
+def require_closed_quotes(spark: SparkSession, path: str) -> None:
+    """Raise ``SourceError`` if a file has an odd number of quotes. This reads all files."""
+    lines = spark.read.text(path).select("_metadata.file_path", "value")
+    quotes = lines.groupBy("file_path").agg(F.sum(_occurrences(F.col("value"), '"')).alias("n"))
+    if unclosed := quotes.where(F.col("n") % 2 == 1).first():
+        raise SourceError(f"Source {unclosed.file_path} cannot be read: a quote is never closed.")
+
+
+def line_fault(line: Column, fields: int) -> Column:
+    """Why a line is no record of so many fields; null if it is one."""
+    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
+    surplus = F.signum(_occurrences(unquoted, ",") + 1 - fields).cast("int")
+    by_count = F.get(F.lit(["too_few_fields", None, "too_many_fields"]), surplus + 1)
+    return F.when(unquoted.rlike('(?:^|,)"'), "open_quote").otherwise(by_count)
+
+
 def write_csv(df: DataFrame, folder: str, mode: str = "overwrite", **options) -> None:
     """Write files with a header that the readers here restore exactly, but for empty text."""
     df.write.mode(mode).options(**{**WRITE_OPTIONS, **options}).csv(folder)

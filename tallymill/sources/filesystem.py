@@ -39,6 +39,12 @@ def require_outside(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"Replacing {target} would destroy the input {source}.")
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    system, located = hadoop_path(spark, pattern)
+    return len(system.globStatus(located) or [])
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern, if any does."""
     system, located = hadoop_path(spark, pattern)

@@ -14,6 +14,9 @@ from tallymill.operators.joins import union_all
 
 logger = logging.getLogger(__name__)
 
+# How Spark, and the checks that the readers here add to it, report a file that cannot be read.
+UNREADABLE = "FAILED_READ_FILE"
+
 
 class SourceError(OSError):
     """A job's input is missing, empty or unreadable."""
@@ -60,15 +63,15 @@ def require_source(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def reporting_unreadable(path: str) -> Iterator[None]:
+def reporting_unreadable(path: str, likely_cause: str = "a malformed record") -> Iterator[None]:
     """Turn Spark's failure to read a file into a logged ``SourceError``."""
     try:
         yield
     except (Py4JJavaError, PySparkException) as error:
-        if "FAILED_READ_FILE" not in str(error):
+        if UNREADABLE not in str(error):
             raise
         logger.error("Source %s cannot be read.", path)
-        raise SourceError(f"Source {path} cannot be read.") from error
+        raise SourceError(f"Source {path} cannot be read; look for {likely_cause}.") from error
 
 
 def check_sources(

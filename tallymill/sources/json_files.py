@@ -1,17 +1,21 @@
-"""JSON input as arrays of objects, and collections of JSON documents."""
+"""JSON input as arrays or lines of objects, and collections of JSON documents."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType, VariantType
+from pyspark.sql.types import BooleanType, StructField, StructType, VariantType
 
 from tallymill.functions import named
+from tallymill.sources.gate import UNREADABLE, SourceError, reporting_unreadable
+from tallymill.sources.json_arrays import array_elements
+from tallymill.workspace import new_folder
 
 MISSING_KEYS = "missing_keys"
+NESTED_KEYS = "nested_keys"
 
-_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DOCUMENT_OPTIONS = {
     "ignoreNullFields": "false",
@@ -20,30 +24,68 @@ _DOCUMENT_OPTIONS = {
 }
 
 
-def read_json_arrays(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Read files that each hold one array of objects; a malformed file fails the query.
+def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).where(F.trim("value") != "")
+
+
+def _is_nested(value: Column) -> Column:
+    return F.to_json(value).substr(1, 1).isin("{", "[")
+
+
+def read_json_objects(
+    spark: SparkSession, path: str, keys: Sequence[str], lines: bool = False
+) -> DataFrame:
+    """Parse and store files of objects; a malformed file raises ``SourceError``.
+
+    A file holds one array, which a single task streams through, or with ``lines`` one object per
+    line, which any number of tasks can share.
 
     Each of ``keys`` becomes a text column, so that a value of the wrong type can be reported as it
-    was written. Other keys are ignored. ``MISSING_KEYS`` lists the keys that an object lacks,
-    which is not the same as holding null. An array cannot be split: one task parses each file.
+    was written. Other keys are ignored. ``MISSING_KEYS`` lists the keys that an object lacks, which
+    is not the same as holding null, and ``NESTED_KEYS`` those that hold an object or an array.
     """
-    objects = ArrayType(StructType([StructField(key, VariantType()) for key in keys]))
-    wrapper = StructType().add("objects", objects).add("end", BooleanType())
-    # Spark's parser stops after the first value, so it would overlook whatever follows the array.
-    wrapped = F.concat(F.lit('{"objects":'), "value", F.lit(',"end":true}'))
-    checked = F.when(F.col("end") & F.col("objects").isNotNull(), F.col("objects")).otherwise(
-        F.raise_error("Malformed JSON: the file is not one array of objects.")
+    texts = _filled_lines(spark, path) if lines else array_elements(spark, path)
+    fields = StructType([StructField(key, VariantType()) for key in keys])
+    wrapper = StructType().add("object", fields).add("end", BooleanType())
+    # Spark's parser stops after the first value, so it would overlook whatever follows the object.
+    wrapped = F.concat(F.lit('{"object":'), "value", F.lit(',"end":true}'))
+    checked = F.when(F.col("end") & F.col("object").isNotNull(), F.col("object")).otherwise(
+        F.raise_error(f"{UNREADABLE}: malformed JSON; an element is not one object.")
     )
-    missing = F.array(*(F.when(named(key).isNull(), key).otherwise("") for key in keys))
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))))
-        .select(F.inline(checked))
+
+    def keys_with(test: Callable[[Column], Column]) -> Column:
+        return F.array_remove(F.array(*(F.when(test(named(k)), k).otherwise("") for k in keys)), "")
+
+    objects = (
+        texts.select(F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))))
+        .select(F.inline(F.array(checked)))
         .select(
             *(named(key).cast("string").alias(key) for key in keys),
-            F.array_remove(missing, "").alias(MISSING_KEYS),
+            keys_with(F.isnull).alias(MISSING_KEYS),
+            keys_with(_is_nested).alias(NESTED_KEYS),
         )
     )
+    folder = new_folder(spark, "objects")
+    with reporting_unreadable(path, "malformed JSON"):
+        objects.write.parquet(folder)
+    return spark.read.schema(objects.schema).parquet(folder)
+
+
+def read_json_records(
+    spark: SparkSession, path: str, schema: str, lines: bool = False
+) -> DataFrame:
+    """The objects with the types of ``schema``, whose columns are not nested.
+
+    ``SourceError`` is raised if an object lacks a key or holds a value that is not of its type.
+    """
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    objects = read_json_objects(spark, path, list(types), lines)
+    typed = {key: named(key).try_cast(kind) for key, kind in types.items()}
+    mistyped = (F.when(named(key).isNotNull() & typed[key].isNull(), key) for key in typed)
+    faults = F.concat(MISSING_KEYS, NESTED_KEYS, F.array_compact(F.array(*mistyped)))
+    if faulty := objects.select(F.explode(faults).alias("key")).first():
+        raise SourceError(f"In {path}, a value of {faulty.key!r} is missing or of the wrong type.")
+    return objects.select(*(value.alias(key) for key, value in typed.items()))
 
 
 @dataclass(frozen=True)

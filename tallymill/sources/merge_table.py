@@ -7,6 +7,7 @@ the earlier table, so a merge may stop anywhere and be repeated.
 
 import json
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -20,6 +21,7 @@ from tallymill.workspace import unique_name
 logger = logging.getLogger(__name__)
 
 HASH_PARTITIONS = 8
+ROWS_PER_TASK = 500_000
 
 
 def by_hash(key: str, partitions: int = HASH_PARTITIONS) -> Column:
@@ -34,6 +36,13 @@ class _Manifest:
     folders: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
     # Per delivery the last batch applied.
     applied: dict[str, int] = field(default_factory=dict)
+    # The partitions that this version wrote to.
+    changed: list[str] = field(default_factory=list)
+
+    def paths(self) -> list[str]:
+        """This version's own file and its folders, relative to the table."""
+        folders = (folder for folders in self.folders.values() for folder, _ in folders)
+        return [f"manifests/{self.version:012d}.json", *folders]
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,6 +57,9 @@ class MergeTable:
     Stored rows that exceed both ``rewrite_rows`` and twice the new ones are not rewritten. The new
     rows are kept beside them and combined on reading, until later deliveries have added enough.
     The cost of merging thus follows the size of the deliveries, not that of the table.
+
+    What this object has written is deleted once none of the last ``keep_versions`` uses it, so a
+    long-running stream leaves no trail. Files of earlier runs are never deleted.
     """
 
     spark: SparkSession
@@ -56,10 +68,13 @@ class MergeTable:
     keys: Sequence[str]
     combine: Sequence[Column]
     partition: Column
-    rewrite_rows: int = 1_000_000
+    rewrite_rows: int = 100_000
+    keep_versions: int = 100
+    # The paths that this object made, each with the last version that used it.
+    _made: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def read(self) -> DataFrame:
-        """The table as of now; later merges do not disturb the result."""
+        """The table as of now. The result stays valid for as long as its version is kept."""
         manifest = self._manifest()
         return self._read(manifest, manifest.folders)
 
@@ -67,6 +82,11 @@ class MergeTable:
         """Only the partitions in which the keys of ``rows`` are or would be stored."""
         return self._read(self._manifest(), self._rows_per_partition(rows))
 
+    def read_changed(self) -> DataFrame:
+        """Only the partitions that the latest merge wrote to."""
+        manifest = self._manifest()
+        return self._read(manifest, manifest.changed)
+
     def last_batch(self, delivery: str) -> int:
         """The highest batch number applied under this name, or -1."""
         return self._manifest().applied.get(delivery, -1)
@@ -75,15 +95,15 @@ class MergeTable:
         """Whether the table already holds this delivery."""
         return batch <= self.last_batch(delivery)
 
-    def merge(self, rows: DataFrame, delivery: str, batch: int = 0) -> None:
-        """Insert new keys and update known ones, unless this delivery was applied before.
+    def merge(self, rows: DataFrame, delivery: str, batch: int = 0) -> bool:
+        """Insert new keys and update known ones; false if this delivery was applied before.
 
         A stream passes its own name as ``delivery`` and its rising batch numbers as ``batch``.
         """
         manifest = self._manifest()
         if batch <= manifest.applied.get(delivery, -1):
             logger.info("%s already holds batch %d of %s.", self.path, batch, delivery)
-            return
+            return False
 
         manifest.version += 1
         manifest.applied[delivery] = batch
@@ -92,14 +112,26 @@ class MergeTable:
             self._write(changes, manifest)
         finally:
             changes.unpersist()
-        path = f"{self.path}/manifests/{manifest.version:012d}.json"
-        filesystem.create_text(self.spark, path, json.dumps(asdict(manifest)))
+        own_file = manifest.paths()[0]
+        filesystem.create_text(self.spark, f"{self.path}/{own_file}", json.dumps(asdict(manifest)))
         logger.info("Merged batch %d of %s into %s.", batch, delivery, self.path)
+        self._made[own_file] = manifest.version
+        self._expire(manifest)
+        return True
 
     def folders_in_use(self) -> list[str]:
         """The folders that hold the table now. A retention job may clear the rest of ``data``."""
-        stored = self._manifest().folders.values()
-        return [f"{self.path}/{folder}" for folders in stored for folder, _ in folders]
+        return [f"{self.path}/{folder}" for folder in self._manifest().paths()[1:]]
+
+    def _expire(self, manifest: _Manifest) -> None:
+        in_use = {path.partition("/part=")[0] for path in manifest.paths()}
+        for path, last_used in list(self._made.items()):
+            if path in in_use:
+                self._made[path] = manifest.version
+            elif last_used <= manifest.version - self.keep_versions:
+                system, located = filesystem.hadoop_path(self.spark, f"{self.path}/{path}")
+                system.delete(located, True)
+                del self._made[path]
 
     def _write(self, changes: DataFrame, manifest: _Manifest) -> None:
         """Write the changes with the stored rows that they absorb, and update the manifest."""
@@ -112,12 +144,16 @@ class MergeTable:
                 absorbed.append(folder)
                 size += stored_size
             folders.append((f"{target}/part={part}", size))
+        manifest.changed = list(touched)
         if touched:
+            written = sum(manifest.folders[part][-1][1] for part in touched)
+            tasks = math.ceil(written / ROWS_PER_TASK)
             # Both sides are reduced already, so ranges of keys give each task an equal share.
             rows = self._scan(absorbed).unionByName(changes).withColumn("part", self.partition)
             keys = ["part", *self.keys]
-            merged = rows.repartitionByRange(*keys).groupBy(*keys).agg(*self.combine)
+            merged = rows.repartitionByRange(tasks, *keys).groupBy(*keys).agg(*self.combine)
             merged.to(rows.schema).write.partitionBy("part").parquet(f"{self.path}/{target}")
+            self._made[target] = manifest.version
 
     def _manifest(self) -> _Manifest:
         latest = filesystem.last_match(self.spark, f"{self.path}/manifests/*.json")

@@ -5,19 +5,28 @@ the next ``page_rows`` records of every section, so a small report is a single f
 
     {"section": [{"field": "value"}, ...], ...}
     <report><section><item><field>value</field></item>...</section>...</report>
+
+A page of a longer report begins with ``part``, which gives its number, the number of pages and the
+position of its first records. The file ``_contents.json`` states the size of pages and sections.
 """
 
+import json
+import math
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from tallymill.operators.joins import union_all
+from tallymill.sources import filesystem
+from tallymill.sources.gate import SourceError
+from tallymill.workspace import materialize
 
 FORMATS = ("json", "xml")
 POSITION = "position"
 PAGE_ROWS = 50_000
+CONTENTS = "_contents.json"
 
 # Naming the value tag as row tag puts a row's fields directly under the root.
 _WRITE_OPTIONS = {
@@ -94,39 +103,71 @@ def write_report(
     # An entry of no section makes sure that even an empty report has its first page.
     spark = next(iter(sections.values())).sparkSession
     blank = entries(spark.range(1, 2, numPartitions=1).toDF(POSITION), None)
+    listed = union_all([blank, *(entries(df, name) for name, df in sections.items())])
+    sizes = Observation()
+    counts = (F.count(F.col("entry")[name]).alias(name) for name in sections)
+    listed = materialize(listed.observe(sizes, *counts), "report")
+    pages = max(1, math.ceil(max(sizes.get.values()) / page_rows))
+
+    part = F.struct(
+        (F.col("page") + 1).alias("number"),
+        F.lit(pages).alias("of"),
+        (F.col("page") * page_rows + 1).alias("first_position"),
+    )
     (
-        union_all([blank, *(entries(df, name) for name, df in sections.items())])
-        .groupBy("page")
+        listed.groupBy("page")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .select("page", *map(section, sections))
+        .select("page", *([part.alias("part")] if pages > 1 else []), *map(section, sections))
         .write.partitionBy("page")
         .option("partitionOverwriteMode", "static")
         .save(folder, report_format, "overwrite", **_WRITE_OPTIONS[report_format])
     )
+    contents = {"pages": pages, "page_rows": page_rows, "sections": sizes.get}
+    filesystem.create_text(spark, f"{folder}/{CONTENTS}", json.dumps(contents))
+
+
+def _read_contents(spark: SparkSession, folder: str) -> dict:
+    if not filesystem.exists(spark, f"{folder}/{CONTENTS}"):
+        raise SourceError(f"The report in {folder} is missing or was not finished.")
+    contents = json.loads(filesystem.read_text(spark, f"{folder}/{CONTENTS}"))
+    found = filesystem.count_matches(spark, f"{folder}/page=*/part-*")
+    if found != contents["pages"]:
+        raise SourceError(f"The report in {folder} has {found} of {contents['pages']} pages.")
+    return contents
 
 
 def read_report(
-    spark: SparkSession,
-    folder: str,
-    report_format: str,
-    record_schemas: Mapping[str, str],
-    page_rows: int = PAGE_ROWS,
-) -> dict[str, DataFrame]:
-    """The sections as they were given to ``write_report``, from each one's record schema."""
+    spark: SparkSession, folder: str, report_format: str, record_schemas: Mapping[str, str]
+) -> DataFrame:
+    """All records from one scan: ``section``, ``POSITION``, and the fields of every section.
+
+    A field that a record's section lacks is null. A missing page raises ``SourceError``, and a page
+    with too few or too many records fails the query.
+    """
     require_format(report_format)
-    as_xml = report_format == "xml"
+    contents, as_xml = _read_contents(spark, folder), report_format == "xml"
+    record_types = {name: StructType.fromDDL(fields) for name, fields in record_schemas.items()}
+    types = {field.name: field.dataType for fields in record_types.values() for field in fields}
     schema = StructType().add("page", LongType())
-    for name, fields in record_schemas.items():
-        records = ArrayType(StructType.fromDDL(fields))
-        schema.add(name, StructType().add("item", records) if as_xml else records)
-    options = {"mode": "FAILFAST", **_READ_OPTIONS[report_format]}
-    pages = spark.read.load(folder, report_format, schema, **options)
+    for name, fields in record_types.items():
+        listed = ArrayType(fields)
+        schema.add(name, StructType().add("item", listed) if as_xml else listed)
+    before = F.col("page") * contents["page_rows"]
 
-    def section(name: str) -> DataFrame:
-        records = F.col(name)["item"] if as_xml else F.col(name)
-        position = F.col("page") * page_rows + F.col("index") + 1
-        listed = pages.select("page", F.posexplode(records).alias("index", "record"))
-        df = listed.select(position.alias(POSITION), "record.*")
-        return _on_text_columns(df, _decode_from_xml) if as_xml else df
+    def section(name: str) -> Column:
+        def widened(record: Column, index: Column) -> Column:
+            own = {field: record[field] for field in record_types[name].names}
+            values = (own.get(key, F.lit(None)).cast(types[key]).alias(key) for key in types)
+            position = (before + index + 1).alias(POSITION)
+            return F.struct(F.lit(name).alias("section"), position, *values)
+
+        records = F.coalesce(F.col(name)["item"] if as_xml else F.col(name), F.array())
+        left = F.greatest(contents["sections"][name] - before, F.lit(0))
+        is_whole = F.size(records) == F.least(left, F.lit(contents["page_rows"]))
+        damage = F.raise_error(f"A page of {folder} has the wrong number of records in {name}.")
+        return F.when(is_whole, F.transform(records, widened)).otherwise(damage)
 
-    return {name: section(name) for name in record_schemas}
+    options = {"mode": "FAILFAST", **_READ_OPTIONS[report_format]}
+    pages = spark.read.load(folder, report_format, schema, **options)
+    records = pages.select(F.inline(F.concat(*map(section, record_types))))
+    return _on_text_columns(records, _decode_from_xml) if as_xml else records

@@ -1,13 +1,16 @@
 """Alerts on a log stream, with three ways to treat late and repeated rows."""
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.text import has_text
-from tallymill.functions.times import HOUR, SECOND, epoch_day, window_start
+from tallymill.functions.times import HOUR, SECOND, epoch_day, utc_date, window_start
 from tallymill.operators.joins import union_all
-from tallymill.plans.logs.job import ALERT_COLUMNS, alert_lines, append_to_alert_log
+from tallymill.plans.logs.job import ALERT_COLUMNS, alert_line
 from tallymill.plans.logs.records import LOG_COLUMNS, TIME, timed_errors
 from tallymill.plans.logs.rules import (
     THRESHOLD,
@@ -16,10 +19,10 @@ from tallymill.plans.logs.rules import (
     Rule,
     alerts_from_counts,
     relevant_rows,
-    window_counts,
+    window_keys,
 )
 from tallymill.sources.merge_table import MergeTable
-from tallymill.streaming.base import StreamJob, merge_into
+from tallymill.streaming.base import STREAM, StreamJob, merge_into
 
 
 def bundle_hours_table(spark: SparkSession, path: str) -> MergeTable:
@@ -68,7 +71,7 @@ class LiveAlerts(StreamJob):
                 .withColumns({"rule_name": F.lit(rule.name), "timestamp": F.col("window.start")})
             )
 
-        lines = alert_lines(alerts_from_counts(union_all(map(counts, rules)), rules))
+        lines = alerts_from_counts(union_all(map(counts, rules)), rules).select(alert_line())
         return lines.writeStream.outputMode("append").format("text").option("path", self.alert_log)
 
 
@@ -77,11 +80,21 @@ class AlertStream(StreamJob):
 
     No watermark can allow for that, so window counts are kept in a table partitioned by day rather
     than in Spark's state. A batch writes only the days it touches, and memory does not grow.
+
+    After every batch, ``alert_log`` has a folder per day with one line per alert so far; when a
+    count rises, its line is replaced. ``rules`` stand in for those of the settings.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: AlertSettings = AlertSettings()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: AlertSettings = AlertSettings(),
+        rules: Sequence[Rule] | None = None,
+    ):
         super().__init__(spark, folder)
-        self._rules = settings.rules()
+        self.alert_log = f"{folder}/alert_log"
+        self._rules = settings.rules() if rules is None else rules
         self._time_column = settings.time_column
         self._counts = MergeTable(
             spark,
@@ -93,19 +106,40 @@ class AlertStream(StreamJob):
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return merge_into(
-            stream, self._counts, lambda batch: window_counts(batch, self._rules, self._time_column)
-        )
+        keys = window_keys(stream, self._rules, self._time_column)
+        return keys.writeStream.foreachBatch(self._apply)
+
+    def _apply(self, keys: DataFrame, number: int) -> None:
+        self._counts.merge(keys.withColumn("count", F.lit(1)), STREAM, number)
+        # Also after a merge that was applied before: the job may have stopped between the two.
+        self._log(self._counts.read_changed())
+
+    def _log(self, counts: DataFrame) -> None:
+        """Write the days of these counts anew. A count never falls, so no day loses its alerts."""
+        alerts = alerts_from_counts(counts, self._rules)
+        lines = alerts.select(alert_line(), utc_date("timestamp").alias("day"))
+        writer = lines.write.partitionBy("day").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").text(self.alert_log)
 
     def alerts(self) -> DataFrame:
         """The alerts so far, open windows included; later rows may still raise their counts."""
-        return alerts_from_counts(self._counts.read(), self._rules).select(*ALERT_COLUMNS)
+        return alerts_from_counts(self._counts.read(), self._rules)
+
+    def flush(self) -> DataFrame:
+        """Bring the alert log level with the counts, even after a stop, and return the alerts."""
+        self._log(self._counts.read_changed())
+        return self.alerts().select(*ALERT_COLUMNS)
+
+
+def _without_neighbouring_copies(rows: DataFrame) -> DataFrame:
+    """Thin a flood of copies before the shuffle, which a stream's ``dropDuplicates`` does not."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-    def flush(self, alert_log: str) -> DataFrame:
-        """At the end of the input, append the alerts that ``alert_log`` lacks; return them all."""
-        alerts = self.alerts()
-        append_to_alert_log(alerts, alert_log, only_new=True)
-        return alerts
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 class ResendFreeAlerts(StreamJob):
@@ -133,18 +167,12 @@ class ResendFreeAlerts(StreamJob):
         errors = timed_errors(stream.where(has_text("bundle_id"))).select(
             TIME, "bundle_id", F.unhex(F.sha2(line, 256)).alias("fingerprint")
         )
+        errors = _without_neighbouring_copies(errors)
         if self._horizon:
             errors = errors.withWatermark(TIME, self._horizon)
-        # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle. In a
-        # stream the current time is that of the batch, also when the batch is replayed.
-        this_batch = F.current_timestamp()
         hour = window_start(TIME, HOUR).alias("window_start")
-        first_seen = (
-            errors.withColumn("batch", this_batch)
-            .groupBy("fingerprint", TIME, "bundle_id")
-            .agg(F.min("batch").alias("first_batch"))
-            .where(F.col("first_batch") == this_batch)
-            .select(hour, "bundle_id", F.lit(1).alias("errors"))
+        first_seen = errors.dropDuplicates(["fingerprint", TIME]).select(
+            hour, "bundle_id", F.lit(1).alias("errors")
         )
         return merge_into(first_seen, self._hours)
 

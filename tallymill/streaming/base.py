@@ -1,11 +1,13 @@
 """What the streaming jobs share: file sources, triggers, checkpoints and replay-safe merging."""
 
+import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
@@ -14,7 +16,10 @@ from tallymill.session import temporary_settings
 from tallymill.sources import csv_files
 from tallymill.sources.merge_table import MergeTable
 
+logger = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 1000
+DAMAGE = "damage"
 
 # A job's tables lie beside its checkpoint, so one name is enough for its batches.
 STREAM = "stream"
@@ -33,31 +38,38 @@ def read_file_stream(
 ) -> DataFrame:
     """The rows of the files that appear under ``inbox``, oldest first, in bounded batches.
 
-    Files must appear whole, as by a rename. CSV files have a header and are read by position.
+    Files must appear whole, as by a rename. CSV files have a header and are read by position. Their
+    rows have a further column ``DAMAGE``, which holds the ``raw`` text and the ``file`` of a record
+    that does not fit the schema and is otherwise null. A ``StreamJob`` sets those records aside.
     """
-    defaults = csv_files.READ_OPTIONS if file_format == "csv" else {}
-    return (
-        spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .options(**{**defaults, **options})
-        .load(inbox, file_format, schema)
-    )
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    if file_format != "csv":
+        return reader.load(inbox, file_format, schema, **options)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": DAMAGE}
+    reader = reader.options(**{**csv_files.READ_OPTIONS, **lenient, **options})
+    records = reader.csv(inbox, StructType([*fields]).add(DAMAGE, "string"))
+    damage = F.struct(F.col(DAMAGE).alias("raw"), F.col("_metadata.file_path").alias("file"))
+    return records.withColumn(DAMAGE, F.when(F.col(DAMAGE).isNotNull(), damage))
 
 
-def merge_into(
-    stream: DataFrame, table: MergeTable, prepare: Callable[[DataFrame], DataFrame] | None = None
-) -> DataStreamWriter:
-    """A writer that merges every batch into ``table`` exactly once, after any ``prepare``."""
+def merge_into(stream: DataFrame, table: MergeTable) -> DataStreamWriter:
+    """A writer that merges every batch into ``table`` exactly once."""
 
     def merge(batch: DataFrame, number: int) -> None:
-        if table.has_applied(STREAM, number):
+        if not table.merge(batch, STREAM, number):
             # Stateful operators upstream commit only when their rows are consumed.
             batch.write.format("noop").mode("append").save()
-        else:
-            table.merge(prepare(batch) if prepare else batch, STREAM, number)
 
     return stream.writeStream.outputMode("update").foreachBatch(merge)
 
 
+def damaged_records(report: StreamingQueryProgress) -> int:
+    """How many records of a batch were set aside."""
+    counted = report.observedMetrics.get(DAMAGE)
+    return counted["records"] if counted else 0
+
+
 class StreamJob(ABC):
     """A job with all it remembers in ``folder``. Started again, it goes on where it stopped."""
 
@@ -67,28 +79,52 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.damaged = f"{folder}/damaged"
 
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as '1 minute', or without one only on what is waiting."""
+        """Run a batch at an interval such as '1 minute', or without one only on what is waiting.
+
+        Damaged records are counted and left out; ``follow`` and ``catch_up`` also store them.
+        """
+        if DAMAGE in stream.columns:
+            counted = stream.observe(DAMAGE, F.count(DAMAGE).alias("records"))
+            stream = counted.where(F.col(DAMAGE).isNull()).drop(DAMAGE)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).trigger(**trigger)
         with _STARTING, temporary_settings(stream.sparkSession, self.state_settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> list[StreamingQueryProgress]:
-        """Process what is waiting, stop, and return the progress report of each batch."""
-        query = self.start(stream)
-        reports, ended = {}, False
+    def follow(self, stream: DataFrame, every: str | None) -> Iterator[StreamingQueryProgress]:
+        """``start`` the job, and yield the progress report of each batch as it ends."""
+        query = self.start(stream, every)
+        last_batch, ended = -1, False
         try:
             # Spark keeps only the latest reports, so they are gathered along the way.
             while not ended:
                 ended = query.awaitTermination(5)
                 for report in query.recentProgress:
-                    reports.setdefault(report.batchId, report)
+                    if report.batchId > last_batch and "addBatch" in report.durationMs:
+                        last_batch = report.batchId
+                        if damaged_records(report):
+                            self.store_damaged(stream)
+                        yield report
         finally:
             query.stop()
-        return list(reports.values())
+
+    def catch_up(self, stream: DataFrame) -> list[StreamingQueryProgress]:
+        """Process what is waiting, stop, and return the progress report of each batch."""
+        return list(self.follow(stream, every=None))
+
+    def store_damaged(self, stream: DataFrame) -> None:
+        """Append to the Parquet table ``damaged`` the damaged records that it lacks.
+
+        This second reading of the files happens only when there is something to find.
+        """
+        writer = stream.where(F.col(DAMAGE).isNotNull()).writeStream.trigger(availableNow=True)
+        writer = writer.option("checkpointLocation", f"{self.folder}/damaged_checkpoint")
+        writer.start(self.damaged, "parquet").awaitTermination()
+        logger.warning("Damaged records were set aside in %s.", self.damaged)

@@ -1,5 +1,7 @@
 """Revenue per film category, kept up to date from a stream of payments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,24 +10,26 @@ from tallymill.functions.predicates import all_present
 from tallymill.plans.rentals.reports import MONEY
 from tallymill.plans.rentals.tables import RentalTables, per_category
 from tallymill.sources.merge_table import MergeTable
+from tallymill.sources.range_table import RANGE_ROWS, RangeTable
 from tallymill.streaming.base import STREAM, StreamJob
-from tallymill.workspace import materialize
 
-# A batch of at most so many payments is broadcast, so that the rentals need no shuffle.
-BROADCAST_PAYMENTS = 500_000
+# A batch that pays for at most so many rentals is broadcast, so the stored ones need no shuffle.
+BROADCAST_RENTALS = 500_000
 
 
 class CategoryRevenue(StreamJob):
     """The number and sum of payments per category. Rentals, copies and films stand still.
 
-    Their three-way join is done once, not per batch, and stored in order of ``rental_id``. As
-    payments follow their rentals closely, a batch then reads only a narrow range of it.
+    Their three-way join is done once for the life of the job's folder, and stored in ranges of
+    ``rental_id``. A batch reads only the ranges that its payments refer to.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tables: RentalTables):
+    def __init__(
+        self, spark: SparkSession, folder: str, tables: RentalTables, range_rows: int = RANGE_ROWS
+    ):
         super().__init__(spark, folder)
-        categories = tables.rentals_with_categories("rental_id").orderBy("rental_id")
-        self._categories = materialize(categories, "rental_categories")
+        join = partial(tables.rentals_with_categories, "rental_id")
+        self._categories = RangeTable(spark, f"{folder}/categories", "rental_id", join, range_rows)
         self._totals = MergeTable(
             spark,
             f"{folder}/totals",
@@ -43,12 +47,14 @@ class CategoryRevenue(StreamJob):
         per_rental = payments.groupBy("rental_id").agg(
             F.count("*").alias("payments"), F.sum("amount").alias("revenue")
         )
-        bounds = F.count("*"), F.min("rental_id"), F.max("rental_id")
-        size, low, high = payments.agg(*bounds).first()
-        if size <= BROADCAST_PAYMENTS:
-            per_rental = F.broadcast(per_rental)
-        nearby = self._categories.where(F.col("rental_id").between(F.lit(low), F.lit(high)))
-        self._totals.merge(per_category(per_rental.join(nearby, "rental_id")), STREAM, number)
+        per_rental.persist()
+        try:
+            nearby = self._categories.read_around(per_rental)
+            is_small = per_rental.count() <= BROADCAST_RENTALS
+            joined = nearby.join(F.broadcast(per_rental) if is_small else per_rental, "rental_id")
+            self._totals.merge(per_category(joined), STREAM, number)
+        finally:
+            per_rental.unpersist()
 
     def read(self) -> DataFrame:
         """``category_name``, ``payments`` and ``revenue``."""

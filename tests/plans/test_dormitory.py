@@ -51,6 +51,7 @@ def test_bad_objects_are_rejected_and_a_bad_file_changes_nothing(spark, files):
     namespace = unique_name("test")
     lacks_room = {key: value for key, value in STUDENT.items() if key != "room"} | {"id": 2}
     students = [STUDENT | {"extra": True}, lacks_room, STUDENT | {"id": 3, "room": 1.5}]
+    students.append(STUDENT | {"id": 4, "name": {"a": [1]}})
     load_tables(read_files(spark, *files(students, [ROOM])), namespace)
     with pytest.raises(Exception, match="(?i)malformed"):
         load_tables(read_files(spark, *files('[{"id": 1', [])), namespace)
@@ -59,7 +60,11 @@ def test_bad_objects_are_rejected_and_a_bad_file_changes_nothing(spark, files):
     assert_rows(spark.table(f"{namespace}.students"), [STORED_STUDENT])
     assert_rows(
         spark.table(f"{namespace}.rejected_students").select("id", "reasons", "as_written"),
-        [(2, ["room:missing_key"], None), (3, ["room:type"], '{"id":"3","room":"1.5"}')],
+        [
+            (2, ["room:missing_key"], None),
+            (3, ["room:type"], '{"id":"3","room":"1.5"}'),
+            (4, ["name:type"], None),
+        ],
     )
 
 

@@ -19,6 +19,8 @@ from tests.support import (
     assert_rows,
     executed_plan,
     frame,
+    largest_partition_share,
+    physical_plan,
     rows,
     sql_rows,
     values,
@@ -77,6 +79,17 @@ def test_a_missing_or_unreadable_log_is_reported(spark, tmp_path):
     assert not (tmp_path / "alerts").exists()
 
 
+@pytest.mark.parametrize("line", [b'1,"cut', b"," * 23 + b'"17', b"," * 24, b"PAR1\x00\x15\xff"])
+def test_one_malformed_line_is_reported_and_silences_nothing(spark, tmp_path, line):
+    # Made-up damage, followed by enough errors for an alert.
+    path = tmp_path / "log.csv"
+    write_csv_file(path, LOG_COLUMNS, errors(20, 0))
+    path.write_bytes(path.read_bytes().replace(b"\r\n", b"\r\n" + line + b"\r\n", 1))
+    with pytest.raises(SourceError, match="cannot be read"):
+        run_alert_job(spark, str(path), f"{tmp_path}/alerts")
+    assert not (tmp_path / "alerts").exists()
+
+
 def test_rules_share_one_pruned_scan_and_one_shuffle(spark, sample_dir):
     rules = AlertSettings(extra_rules=queries.operations_rules()).rules()
     plan = executed_plan(evaluate(queries.read_log_table(spark, sample_dir), rules))
@@ -96,6 +109,17 @@ def test_a_burst_spans_clock_boundaries_but_less_than_one_span(spark):
     assert_rows(bursts, [("any_minute", "all", at(60), 12)])
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_frantic_minute_is_scanned_once_and_shared_between_tasks(spark, stored_steps):
+    seconds = "if(id < 3000, format_string('0.%04d', id), string(id * 100)) AS date"
+    log = spark.range(9000).selectExpr("'Error' AS severity", "'' AS bundle_id", seconds)
+    bursts = spikes.sliding_bursts(log, slice_rows=100)
+    assert_rows(bursts.select("peak_errors"), [(3000,)])
+    [step] = stored_steps
+    assert (step.plan + physical_plan(bursts)).count("Range (") == 1
+    assert largest_partition_share(step.rows) < 0.16
+
+
 def test_a_quiet_hour_ends_an_incident(spark):
     lines = errors(11, 0) + errors(15, 3600) + errors(10, 7200) + errors(12, 10800)
     assert_rows(
@@ -119,6 +143,21 @@ def test_learned_limits_find_planted_outages_and_spare_a_busy_evening(spark):
     assert len(found - planted) <= 0.005 * 2 * 14 * 24
 
 
+def test_learned_limits_keep_their_false_alarm_rate_among_crash_loops(spark):
+    chance, rate = np.random.default_rng(6), 1e-3
+    bursts = chance.poisson(np.geomspace(0.05, 3, 60)[:, None], (60, 14 * 24))
+    counts = bursts + chance.negative_binomial(bursts + 1e-9, 1 / 6)
+    counts[30, 100] = 5000
+    records = [(str(bundle), hour, int(n)) for (bundle, hour), n in np.ndenumerate(counts)]
+    log = frame(spark, "bundle_id string, hour int, n int", records).selectExpr(
+        "bundle_id", "string(hour * 3600) AS date", "explode(array_repeat('Error', n)) AS severity"
+    )
+    *false_alarms, outage = sorted(rows(spikes.unusual_hours(log, rate)["errors", "dispersion"]))
+    # Bursts with a mean length of m have a dispersion of 2m - 1.
+    assert outage == (5000, pytest.approx(11, rel=0.2))
+    assert len(false_alarms) <= rate * counts.size
+
+
 def test_an_hour_is_judged_by_the_other_hours_only(spark):
     steady = [line for day in (1, 2, 3) for line in errors(2, day * 86400)]
     ignored = errors(9, 0, date="pending") + errors(9, 0, severity=None)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallymill.plans.rentals import queries, sql, storage
+from tallymill.plans.rentals.facts import Changes, RentalFacts
 from tallymill.plans.rentals.job import run_rental_reports
 from tallymill.plans.rentals.recommend import PRIOR_RENTALS
 from tallymill.plans.rentals.reports import STANDARD_REPORTS
@@ -57,6 +58,26 @@ def test_both_database_layouts_give_the_same_reports(
     assert all(map(spark.catalog.tableExists, layout))
 
 
+def test_normalized_tables_are_read_from_a_folder(spark, tmp_path, awkward_dir):
+    for name, query in AS_NORMALIZED.items():
+        database_of(awkward_dir).sql(query).write_parquet(f"{tmp_path}/{name}.parquet")
+    tables = RentalTables.from_folder(spark, str(tmp_path), normalized=True)
+    for report in STANDARD_REPORTS.values():
+        assert_matches_sql(report(tables), awkward_dir, getattr(sql, report.__name__.upper()))
+
+
+def test_returns_and_payments_wait_for_their_rentals_and_count_once(spark, tmp_path, awkward_dir):
+    tables = RentalTables.from_folder(spark, awkward_dir)
+    nothing = Changes(tables.rentals.limit(0), tables.rentals.limit(0), tables.payments.limit(0))
+    early = nothing._replace(returns=tables.rentals, payments=tables.payments)
+    facts = RentalFacts(spark, str(tmp_path), tables)
+    facts.merge(early, "early")
+    assert facts.read().isEmpty()
+    facts.merge(nothing._replace(rentals=tables.rentals), "late")
+    facts.merge(early, "early")
+    assert_matches_sql(facts.read(), awkward_dir, sql.RENTAL_FACTS)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize(
     ("tables", "steps"),

@@ -1,4 +1,4 @@
-"""The review jobs. All reviews here are made up for the tests."""
+"""The review jobs. All reviews here, and their damage, are made up for the tests."""
 
 import csv
 import logging
@@ -57,6 +57,28 @@ def test_nothing_is_staged_from_an_empty_source(spark, tmp_path):
     assert not (tmp_path / "staged").exists()
 
 
+@pytest.mark.parametrize(
+    "source", [b'id,content\n1,"cut\n2,fine\n', b"id,content\n1,too,many\n", b"PAR1\x00\x15\xff"]
+)
+def test_nothing_is_staged_from_a_malformed_source(spark, tmp_path, source):
+    (tmp_path / "source.csv").write_bytes(source)
+    with pytest.raises(SourceError, match="cannot be read"):
+        stage_reviews(spark, f"{tmp_path}/source.csv", f"{tmp_path}/staged")
+    assert not (tmp_path / "staged").exists()
+
+
+def test_the_missing_value_words_are_a_setting(spark, tmp_path):
+    texts = ["NA", "nothing", " nothing", "", "😀", "two\nlines, or a record?"]
+    records = [{"score": text, "content": text} for text in [*texts, "5"]]
+    source = write_csv_file(tmp_path / "source.csv", ["score", "content"], records)
+    places = f"{tmp_path}/staged", Collection(f"{tmp_path}/documents"), f"{tmp_path}/reports"
+    job = ReviewJob(source, *places, missing_words=["nothing"])
+    job.run(spark)
+    staged = values(read_staged(spark, job.staging).select("content"))
+    assert staged == ["NA", "-", "nothing", "-", "-", texts[-1], "5"]
+    assert_rows(job.missing_values(spark), [("score", 2, 6), ("content", 2, 3)])
+
+
 def test_staging_never_replaces_the_folder_of_its_source(spark, tmp_path):
     source = write_csv_file(tmp_path / "source.csv", ["content"], [{"content": "kept"}])
     with pytest.raises(ValueError, match="would destroy"):

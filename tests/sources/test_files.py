@@ -2,15 +2,27 @@
 
 import json
 from datetime import datetime
+from itertools import chain, islice, repeat
 from xml.etree import ElementTree
 
 import pytest
-
-from tallymill.sources import csv_files, filesystem, gate, json_files, numeric_text, reports
+from pyspark.sql import functions as F
+
+from tallymill.sources import (
+    csv_files,
+    filesystem,
+    gate,
+    json_arrays,
+    json_files,
+    numeric_text,
+    reports,
+)
 from tests.awkward import TEXTS
 from tests.support import (
     assert_rows,
     data_files,
+    evaluate,
+    executed_plan,
     frame,
     largest_partition_share,
     rows,
@@ -49,20 +61,75 @@ def test_csv_with_a_byte_order_mark_or_an_unnamed_column(spark, tmp_path, header
     assert (df.columns, rows(df)) == (names, [("1", "x")])
 
 
-def test_json_arrays_tell_missing_keys_from_nulls(spark, tmp_path):
-    path = file_with(tmp_path, '[\n{"id": 1, "name": null, "more": [2]},\n{"id": "x"}, {}\n]\n')
+def test_a_quoted_windows_line_end_survives_only_in_a_file_without_them(spark, tmp_path):
+    for line_end, read in (("\n", "x\r\ny"), ("\r\n", "x\ny")):
+        (tmp_path / "in.csv").write_bytes(f'a,b{line_end}"x\r\ny",z{line_end}'.encode())
+        assert rows(csv_files.read_csv_as_text(spark, f"{tmp_path}/in.csv")) == [(read, "z")]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("record", ["2", "2,x,y,z", '2,"cut off'])
+def test_a_malformed_record_fails_even_a_query_that_skips_it(spark, tmp_path, record, multiline):
+    path = file_with(tmp_path, f"a,b,c\n1,x,y\n{record}\n1,x,y\n")
+    with pytest.raises(gate.SourceError), gate.reporting_unreadable(path):
+        csv_files.read_csv_as_text(spark, path, multiLine=multiline).where("a = '1'").count()
+
+
+def test_a_broken_line_is_told_from_a_sound_one(spark):
+    faults = {
+        'a,"b,""c""",': None,
+        f'5" disk,\\,"{"x," * 100_000}{chr(34) * 100_000}"': None,
+        '"a,b",c': "too_few_fields",
+        ",,,": "too_many_fields",
+        'a,b,"c': "open_quote",
+        'a,"b"",c': "open_quote",
+    }
+    found = evaluate(spark, lambda line: csv_files.line_fault(F.col(line), 3), "string", faults)
+    assert found == list(faults.values())
+
+
+@pytest.mark.parametrize(
+    ("start", "between", "end"), [("\ufeff[\n", " ,", "]\n"), ("", "\n\n", "")]
+)
+def test_json_tells_missing_and_nested_values_from_nulls(spark, tmp_path, start, between, end):
+    objects = ['{"id": 1, "name": null, "more": {"a": {}}}', '{"id": "}],\\""}', "{}"]
+    objects.append('{"id": "[1]", "name": [1]}')
+    path = file_with(tmp_path, start + between.join(objects) + end)
     assert_rows(
-        json_files.read_json_arrays(spark, path, ["id", "name"]),
-        [("1", None, []), ("x", None, ["name"]), (None, None, ["id", "name"])],
+        json_files.read_json_objects(spark, path, ["id", "name"], lines=not start),
+        [
+            ("1", None, [], []),
+            ('}],"', None, ["name"], []),
+            (None, None, ["id", "name"], []),
+            ("[1]", "[1]", [], ["name"]),
+        ],
     )
 
 
 @pytest.mark.parametrize(
-    "text", ['[{"id": 1},', '[{"id": 1}] [{"id": 2}]', "[]}", "[{'id': 1}]", "[1]", "null", " "]
+    "text",
+    ['[{"id": 1},', '[{"id": 1}] [{"id": 2}]', "[]}", "[{'id': 1}]", "[1]", "null", " ", "[{},]"],
 )
 def test_malformed_json_fails(spark, tmp_path, text):
-    with pytest.raises(Exception, match="(?i)malformed"):
-        json_files.read_json_arrays(spark, file_with(tmp_path, text), ["id"]).collect()
+    with pytest.raises(gate.SourceError, match="malformed"):
+        json_files.read_json_objects(spark, file_with(tmp_path, text), ["id"])
+
+
+def test_an_array_is_cut_up_while_it_streams_by(spark, tmp_path, settings):
+    endless = chain(['[{"id": 0}'], repeat(', {"id": 1}'))
+    assert list(islice(json_arrays.split_array(endless), 2)) == [['{"id": 0}'], ['{"id": 1}']]
+
+    settings("spark.sql.files.maxPartitionBytes", 100)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    path = file_with(tmp_path, json.dumps([{"id": n, "name": "é}}"} for n in range(500)]))
+    records = json_files.read_json_records(spark, path, "id long, name string")
+    assert_rows(records, [(n, "é}}") for n in range(500)])
+
+
+@pytest.mark.parametrize("text", ['{"id": 1}', '{"id": 1.5, "name": ""}', '{"id": 1, "name": {}}'])
+def test_typed_json_records_need_every_key_and_type(spark, tmp_path, text):
+    with pytest.raises(gate.SourceError, match="missing or of the wrong type"):
+        json_files.read_json_records(spark, file_with(tmp_path, text), "id long, name string", True)
 
 
 def test_a_collection_holds_only_the_last_load_with_nulls_written_out(spark, tmp_path):
@@ -130,9 +197,26 @@ def test_a_report_of_many_pages_reads_back_unchanged(spark, tmp_path, report_for
     reports.write_report(given, str(tmp_path), report_format, page_rows=4)
     parse = json.loads if report_format == "json" else ElementTree.fromstring
     assert len([parse(path.read_bytes()) for path in data_files(tmp_path)]) == 5
-    read = reports.read_report(spark, str(tmp_path), report_format, RECORD_SCHEMAS, page_rows=4)
-    for name, section in given.items():
-        assert_rows(read[name], rows(section))
+    read = reports.read_report(spark, str(tmp_path), report_format, RECORD_SCHEMAS)
+    assert_rows(read, [("names", *record) for record in rows(given["names"])])
+    assert executed_plan(read).count("FileScan") == 1
+
+
+def test_a_page_says_that_it_is_a_part_and_none_can_go_missing(spark, tmp_path):
+    def read() -> list[tuple]:
+        return rows(reports.read_report(spark, str(tmp_path), "json", RECORD_SCHEMAS))
+
+    reports.write_report(sections(spark, "abc"), str(tmp_path), "json", page_rows=2)
+    _, last = data_files(tmp_path)
+    page = json.loads(last.read_text())
+    assert page["part"] == {"number": 2, "of": 2, "first_position": 3}
+
+    last.unlink()
+    with pytest.raises(gate.SourceError, match="1 of 2 pages"):
+        read()
+    last.with_name("part-emptied.json").write_text(json.dumps(page | {"names": []}))
+    with pytest.raises(Exception, match="wrong number of records in names"):
+        read()
 
 
 def test_a_small_json_report_is_one_document(spark, tmp_path, settings):

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallymill.sources import filesystem, tables
 from tallymill.sources.merge_table import MergeTable
+from tallymill.sources.range_table import RangeTable
 from tallymill.workspace import unique_name
-from tests.support import assert_rows, data_files, executed_plan, frame
+from tests.support import assert_rows, data_files, executed_plan, frame, values
 
 
 @pytest.fixture
@@ -126,3 +127,26 @@ def test_a_merge_that_stops_before_its_manifest_can_be_repeated(totals, monkeypa
     assert_rows(totals.read(), [(1, 1)])
     deliver(totals, "b", (1, 5))
     assert_rows(totals.read(), [(1, 6)])
+
+
+def test_only_superseded_versions_of_this_run_expire(totals, tmp_path):
+    deliver(totals, "earlier run", (2, 1))
+    totals = replace(totals, keep_versions=2)
+    deliver(totals, "odd and even", (1, 1), (2, 1))
+    for batch in range(4):
+        previous = totals.read()
+        deliver(totals, "stream", (2, 1), batch=batch)
+
+    assert_rows(previous, [(1, 1), (2, 5)])
+    assert_rows(totals.read(), [(1, 1), (2, 6)])
+    assert sorted(int(path.stem) for path in tmp_path.glob("manifests/*.json")) == [1, 5, 6]
+    assert sorted(path.name[:2] for path in tmp_path.glob("data/*")) == ["v1", "v2", "v5", "v6"]
+
+
+def test_a_range_table_is_built_once_and_read_only_where_needed(spark, tmp_path):
+    squares = spark.range(2000).selectExpr("id * id AS id")
+    RangeTable(spark, str(tmp_path), "id", lambda: squares, range_rows=100)
+    reopened = RangeTable(spark, str(tmp_path), "id", build=pytest.fail)
+    wanted = frame(spark, "id long", [(-(2**63),), (1000**2,), (2**63 - 1,)])
+    found = values(reopened.read_around(wanted))
+    assert 1000**2 in found and len(found) < 400

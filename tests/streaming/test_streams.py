@@ -9,15 +9,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY
+from tallymill.plans.logs.queries import operations_rules
 from tallymill.plans.logs.rules import AlertSettings, Rule, evaluate
 from tallymill.plans.rentals import sql as rentals_sql
 from tallymill.plans.rentals.tables import RentalTables
 from tallymill.sources.csv_files import text_schema
 from tallymill.sources.merge_table import MergeTable
 from tallymill.streaming.alerts import AlertStream, LiveAlerts, ResendFreeAlerts
-from tallymill.streaming.base import read_file_stream
+from tallymill.streaming.base import damaged_records, read_file_stream
 from tallymill.streaming.bundle_status import BundleStatus
 from tallymill.streaming.ingest import Ingest
+from tallymill.streaming.quarantine import QuarantiningIngest, read_line_stream
 from tallymill.streaming.revenue import CategoryRevenue
 from tallymill.streaming.reviews import DailyScores
 from tallymill.streaming.windows import ClosedMinutes, LiveMinutes
@@ -90,18 +92,65 @@ def test_a_running_job_picks_up_new_files(spark, folder, log):
         query.stop()
 
 
-def test_windows_add_up_across_restarts_and_are_flushed_once(spark, tmp_path, folder, log, crash):
-    a_month = 30 * 86400
-    crash(AlertStream(spark, folder), log.receive(errors(6, 0, None)))
+def test_the_alert_log_holds_each_alert_once_with_its_latest_count(spark, folder, log, crash):
+    def logged() -> list[str]:
+        return sorted(values(spark.read.text(f"{folder}/alert_log").select("value")))
+
+    line, a_month = "ALERT >>> [errors_per_time] - Detected {} fatal errors at {}", 30 * 86400
+    AlertStream(spark, folder).catch_up(log.receive(errors(6, 0, None)))
     log.receive(errors(11, a_month, None))
     AlertStream(spark, folder).catch_up(log.receive(errors(6, 59, None)))
-    for _ in range(2):
-        alerts = AlertStream(spark, folder).flush(f"{tmp_path}/alerts")
+    assert logged() == [line.format(11, at(a_month)), line.format(12, START)]
 
+    AlertStream(spark, folder).flush()
+    crash(AlertStream(spark, folder), log.receive(errors(1, 1, None)))
+    AlertStream(spark, folder).catch_up(log.stream)
+    for _ in range(2):
+        assert logged() == [line.format(11, at(a_month)), line.format(13, START)]
+        alerts = AlertStream(spark, folder).flush()
     assert sorted(values(alerts.select("timestamp"))) == [START, at(a_month)]
-    assert sorted(values(spark.read.text(f"{tmp_path}/alerts"))) == [
-        "ALERT >>> [errors_per_time] - Detected 11 fatal errors at 2024-03-31 00:00:00",
-        "ALERT >>> [errors_per_time] - Detected 12 fatal errors at 2024-03-01 00:00:00",
+
+
+def test_own_rules_give_the_batch_alerts_after_every_restart(spark, folder, log):
+    rules, so_far = operations_rules(), []
+    for second in (0, 599, 600):
+        lines = errors(7, second, model="m")
+        lines += errors(3, second, severity="Warning", country_code="NA")
+        job, so_far = AlertStream(spark, folder, rules=rules), so_far + lines
+        job.catch_up(log.receive(lines))
+        assert_rows(job.alerts(), rows(evaluate(frame(spark, NUMBERED_LOG_SCHEMA, so_far), rules)))
+    assert job.alerts().count() == len(rules)
+
+
+def test_damaged_records_are_counted_and_set_aside(spark, folder, log):
+    job = AlertStream(spark, folder)
+    log.receive(errors(11, 0, None, error_message="two\nlines"))
+    with (log.folder / "0.csv").open("a", newline="") as file:
+        file.write('1,too few\r\n2,"cut off')
+    assert sum(map(damaged_records, job.catch_up(log.stream))) == 2
+    assert sum(map(damaged_records, job.catch_up(log.receive(errors(1, 0, None))))) == 0
+
+    assert values(job.alerts().select("count")) == [12]
+    damaged = rows(spark.read.parquet(job.damaged).select("damage.*"))
+    assert [(raw.strip(), file[-5:]) for raw, file in sorted(damaged)] == [
+        ("1,too few", "0.csv"),
+        ('2,"cut off', "0.csv"),
+    ]
+
+
+def test_a_broken_line_harms_no_other_record(spark, tmp_path, folder):
+    files = {"0.csv": 'x,y\n1,"open\n 2 ,"a""\\,"\n3\n', "1.csv": "x,y\r\n4,b,c\r\nx,y\r\n#,\r\n"}
+    (tmp_path / "lines").mkdir()
+    for name, text in files.items():
+        (tmp_path / "lines" / name).write_bytes(text.encode())
+        job = QuarantiningIngest(spark, folder, ["x", "y"])
+        job.catch_up(read_line_stream(spark, f"{tmp_path}/lines"))
+
+    assert_rows(job.stored(), [(" 2 ", 'a"\\,'), ("x", "y"), ("#", None)])
+    assert sorted((raw, file[-5:], reason) for raw, file, reason in rows(job.quarantined())) == [
+        ('1,"open', "0.csv", "open_quote"),
+        ("3", "0.csv", "too_few_fields"),
+        ("4,b,c", "1.csv", "too_many_fields"),
     ]
 
 
@@ -137,6 +186,14 @@ def test_a_line_sent_again_counts_once_even_after_a_crash(spark, folder, log, cr
     assert_rows(job.alerts(threshold=0), [(START, "app", 4)])
 
 
+def test_a_line_sent_again_counts_once_whatever_the_clock_says(spark, folder, log, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(START))
+    job = ResendFreeAlerts(spark, folder)
+    for _ in range(2):
+        job.catch_up(log.receive(errors(1, 0)))
+    assert_rows(job.alerts(threshold=0), [(START, "app", 1)])
+
+
 def test_a_horizon_bounds_the_remembered_lines(spark, folder, log):
     job = ResendFreeAlerts(spark, folder, horizon="1 hour")
     reports = job.catch_up(log.receive(errors(2, 0) + errors(1, 1) + errors(1, 86400)))

@@ -10,15 +10,15 @@ from tests.log_lines import errors
 from tests.support import data_files, values, write_csv_file
 
 
-@pytest.mark.parametrize("job", [["alerts", "log", "alerts"], ["alert-stream", "log", "state"]])
-def test_options_reach_the_alert_rules(spark, tmp_path, job):
+@pytest.mark.parametrize(
+    ("job", "alert_log"), [("alerts", "out"), ("alert-stream", "out/alert_log")]
+)
+def test_options_reach_the_alert_rules(spark, tmp_path, job, alert_log):
     lines = errors(1, 0, None) + errors(1, 61, None)
     write_csv_file(tmp_path / "log" / "0.csv", LOG_COLUMNS, lines)
-    arguments = [job[0], *(f"{tmp_path}/{name}" for name in job[1:])]
-    if job[0] == "alert-stream":
-        arguments += ["--flush", f"{tmp_path}/alerts"]
+    arguments = [job, f"{tmp_path}/log", f"{tmp_path}/out"]
     assert main([*arguments, "--threshold", "1", "--window-seconds", "120"], spark) == 0
-    assert values(spark.read.text(f"{tmp_path}/alerts")) == [
+    assert values(spark.read.text(f"{tmp_path}/{alert_log}").select("value")) == [
         "ALERT >>> [errors_per_time] - Detected 2 fatal errors at 2024-03-01 00:00:00"
     ]
 
