@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions import named
+from tallymill.operators.joins import SAMPLED_PER_TASK
 from tallymill.session import shuffle_partitions
 
 # ASCII white space, as characters and as the inside of a character class.
@@ -72,11 +73,11 @@ def rows_of(docs: DataFrame, keyed: DataFrame) -> DataFrame:
 
 
 def commonest(sample: DataFrame, column: str) -> DataFrame:
-    """The values that repeat most in a sample, among them all that would fill half a task.
+    """The values that would fill half a task, going by a sample of ``sample_fraction``.
 
     There are at most two for each task of a shuffle, so they can be broadcast.
     """
-    counted = sample.groupBy(column).count().where(F.col("count") > 1)
+    counted = sample.groupBy(column).count().where(F.col("count") >= SAMPLED_PER_TASK / 2)
     most = 2 * shuffle_partitions(sample.sparkSession)
     return counted.orderBy(F.desc("count"), column).limit(most).select(column)
 

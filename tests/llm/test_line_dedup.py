@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallymill.llm import line_dedup
+from tallymill.llm import columns, line_dedup
 from tests.llm.corpora import documents
 from tests.support import assert_rows, executed_plan, rows
 
@@ -11,9 +11,9 @@ SHARED = "Subscribe to our newsletter"
 
 @pytest.fixture(params=["around the sort", "through the sort"])
 def either_path(request, monkeypatch):
-    """In small data every repeated line is among the commonest, unless none is let be."""
-    if request.param == "through the sort":
-        monkeypatch.setattr(line_dedup, "commonest", lambda lines, by: lines.select(by).limit(0))
+    """Going around the sort, every line counts as one that would fill half a task."""
+    if request.param == "around the sort":
+        monkeypatch.setattr(columns, "SAMPLED_PER_TASK", 1)
 
 
 def test_a_shared_line_stays_in_one_document_as_often_as_it_occurs(spark, either_path):
