@@ -121,7 +121,8 @@ class LanguageModel:
         best = np.where(ngrams > 0, logits.argmax(axis=1), len(self.languages))
         names = np.array([*self.languages, UNDETERMINED], object)[best]
         scores = np.where(names == UNDETERMINED, 0.0, self.calibrated(logits, ngrams).max(axis=1))
-        columns = [pa.array(names, pa.string()), scores, scores < min_score]
+        rejected = scores < min_score if self.weights.any() else ngrams == 0
+        columns = [pa.array(names, pa.string()), scores, rejected]
         return pa.StructArray.from_arrays(columns, fields=list(PREDICTION))
 
 
@@ -215,7 +216,8 @@ def _calibrate(
 def fit(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows without a label or without a letter.
 
-    Repeated texts count once. With nothing to learn from, the model answers ``und`` for all texts.
+    Repeated texts count once. With nothing to learn from, the model answers ``und`` for all texts,
+    and has no ground to reject any that has a letter.
     """
     examples = _draw_examples(docs.select("text", "lang").dropna(subset="lang"), training)
     if not len(examples):

@@ -86,7 +86,7 @@ def cut_pieces(
     Per piece: ``doc_id``, its number ``piece``, its ``start`` in the document, its ``length``, and
     its ``ids`` as little-endian unsigned 32-bit integers. Only a document's first piece may be
     short. A null or empty text is the end id alone. Every row is cut by itself, whether its id is
-    null or repeated.
+    null or repeated. As in the library, the string of a special token gives that token's id.
     """
 
     def finish(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:

@@ -72,6 +72,7 @@ def test_more_languages_than_dimensions(spark):
     assert [row["lang_pred"] for row in found] == list(ALPHABETS)
 
 
-def test_with_nothing_to_learn_from_every_text_is_undetermined(spark):
-    docs = documents(spark, [(1, "no label")])
-    assert_rows(language.identify(docs, language.fit(docs)), [(1, "und", 0.0, True)])
+def test_with_nothing_to_learn_from_texts_are_undetermined_but_not_rejected(spark):
+    docs = documents(spark, [(1, "no label"), (2, "404")])
+    expected = [(1, "und", 0.0, False), (2, "und", 0.0, True)]
+    assert_rows(language.identify(docs, language.fit(docs)), expected)
