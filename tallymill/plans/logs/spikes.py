@@ -1,8 +1,10 @@
 """Alerts beyond fixed windows and one threshold: sliding bursts, incidents and learned limits."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,12 @@ from tallymill.workspace import materialize
 # Dispersions are tried on a scale with so many steps for each doubling.
 STEPS_PER_DOUBLING = 4
 
+# However quiet a bundle has been, an hour is given this chance of having an error.
+QUIETEST = 0.01
+
+# At least this share of the hours with errors is taken to be free of outages.
+CALM_SHARE = 0.98
+
 
 def sliding_bursts(
     log: DataFrame, threshold: int = THRESHOLD, slice_rows: int | None = None
@@ -126,12 +134,16 @@ def expected_errors(log: DataFrame, prior_days: float = 7.0) -> DataFrame:
 
 
 def _settled_dispersion(tallies: Sequence[Row], at_least: float) -> float:
-    """The lowest dispersion that equals that of the hours which it would call usual.
+    """The dispersion of the calmest hours and of all others that it would itself call usual.
 
     Rising to it from below keeps an outage from raising the very limit that should catch it.
     """
+    tallies = sorted(tallies, key=lambda row: row.step)
+    hours = list(accumulate(row.hours for row in tallies))
+    calm = tallies[bisect_left(hours, math.floor(CALM_SHARE * hours[-1]))].step
     while True:
-        usual = [row for row in tallies if row.step <= STEPS_PER_DOUBLING * math.log2(at_least)]
+        highest = max(calm, STEPS_PER_DOUBLING * math.log2(at_least))
+        usual = [row for row in tallies if row.step <= highest]
         found = sum(row.spread for row in usual) / max(1, sum(row.errors for row in usual))
         if found <= at_least:
             return at_least
@@ -143,26 +155,29 @@ def unusual_hours(log: DataFrame, false_alarm_rate: float = 1e-4) -> DataFrame:
 
     Errors come in bursts, so a usual hour's variance is a multiple of ``expected_errors``. That
     ``dispersion`` is learned from the hours with errors, for each fourfold range of expectations;
-    a busier range never gets a lower one. Bernstein's inequality then gives the count that a usual
-    hour exceeds with a chance of about ``false_alarm_rate`` at most, provided that long bursts get
-    rarer at least geometrically.
+    a busier range never gets a lower one.
+
+    If long bursts get rarer geometrically, Chernoff's bound gives a usual hour a chance of at most
+    ``exp(-2 * (sqrt(n) - sqrt(expected_errors)) ** 2 / dispersion)`` to reach n errors. A quiet
+    hour must also have an error at all. The threshold makes both together ``false_alarm_rate``.
     """
     hours = materialize(expected_errors(log).dropna(), "expected")
     errors, expected = F.col("errors"), F.col("expected_errors")
-    rarity, excess = -math.log(false_alarm_rate), F.greatest(errors - expected, F.lit(0))
+    has_errors = F.least(F.greatest(expected, F.lit(QUIETEST)), F.lit(1.0))
+    rarity = F.greatest(F.log(has_errors / false_alarm_rate), F.lit(1.0))
     tier = F.floor(F.log(4.0, 1 + expected))
 
-    # The limit below, solved for the dispersion that would make the hour usual.
-    needed = (excess * excess / rarity + excess / 3) / (excess + 2 * expected)
+    # The dispersion under which the hour would just be usual.
+    needed = 2 * F.pow(F.greatest(F.sqrt(errors) - F.sqrt(expected), F.lit(0)), 2) / rarity
     step = F.ceil(STEPS_PER_DOUBLING * F.log2(F.greatest(needed, F.lit(1)))).alias("step")
     sums = F.sum(F.pow(errors - expected, 2)).alias("spread"), F.sum(errors).alias("errors")
-    tallies = hours.groupBy(tier.alias("tier"), step).agg(*sums).collect()
+    by_step = hours.groupBy(tier.alias("tier"), step)
+    tallies = by_step.agg(F.count("*").alias("hours"), *sums).collect()
     learned, dispersion = 1.0, F.lit(1.0)
     for number in sorted({row.tier for row in tallies}):
         learned = _settled_dispersion([row for row in tallies if row.tier == number], learned)
         dispersion = F.when(tier == number, learned).otherwise(dispersion)
 
-    tail = rarity * (F.col("dispersion") / 2 - 1 / 6)
-    margin = tail + F.sqrt(tail * tail + 2 * rarity * F.col("dispersion") * expected)
-    limits = hours.withColumn("dispersion", dispersion).withColumn("threshold", expected + margin)
+    threshold = F.pow(F.sqrt(expected) + F.sqrt(rarity * F.col("dispersion") / 2), 2)
+    limits = hours.withColumn("dispersion", dispersion).withColumn("threshold", threshold)
     return limits.where(errors > F.col("threshold"))
