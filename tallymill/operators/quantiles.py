@@ -13,11 +13,25 @@ from pyspark.sql import functions as F
 from tallymill.functions import ColumnOrName
 from tallymill.functions.numbers import floor_divide
 from tallymill.operators.sequences import expand_range
-from tallymill.operators.series import SLICE, slice_by_range
+from tallymill.operators.series import SLICE, Series, slice_by_range
 
 QUARTILES = (25, 50, 75)
 
 
+def counted_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    weight: ColumnOrName | None = None,
+    slice_rows: int | None = None,
+) -> Series:
+    """Each group's distinct ``value`` in order, with the number or weight of its ``rows``."""
+    counted = df.groupBy(*keys, F.col(column).alias("value")).agg(
+        F.sum(F.lit(1) if weight is None else weight).alias("rows")
+    )
+    return slice_by_range(counted, keys, ["value"], slice_rows)
+
+
 def cumulative_weights(
     df: DataFrame,
     keys: Sequence[str],
@@ -25,17 +39,18 @@ def cumulative_weights(
     weight: ColumnOrName | None = None,
     slice_rows: int | None = None,
 ) -> DataFrame:
-    """The exact distribution of ``column`` in each group: one row per distinct ``value``.
+    """The exact distribution of ``column`` in each group; see ``accumulated``."""
+    return accumulated(counted_values(df, keys, column, weight, slice_rows))
+
+
+def accumulated(series: Series) -> DataFrame:
+    """From ``counted_values``, the distribution in each group: one row per distinct ``value``.
 
-    ``weight`` is that of the value's rows, one each by default, and ``below`` that of all lower
-    values. ``total`` and ``mean`` describe the whole group. Nulls have a row of their own with
-    no weight; their number is in ``missing``.
+    ``weight`` is that of the value's rows, and ``below`` that of all lower values. ``total`` and
+    ``mean`` describe the whole group. Nulls have a row of their own with no weight; their number is
+    in ``missing``.
     """
-    value = F.col("value")
-    counted = df.groupBy(*keys, F.col(column).alias("value")).agg(
-        F.sum(F.lit(1) if weight is None else weight).alias("rows")
-    )
-    series = slice_by_range(counted, keys, ["value"], slice_rows)
+    value, keys = F.col("value"), series.keys
     rows = series.rows.withColumn("weight", F.when(value.isNull(), 0).otherwise(F.col("rows")))
 
     across = series.across_slices()

@@ -1,10 +1,16 @@
 """Statistics of a sample: the finite numbers in a column ``value``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import is_finite
-from tallymill.operators.quantiles import cumulative_weights, percentiles, sorted_positions
+from tallymill.operators.quantiles import (
+    accumulated,
+    counted_values,
+    cumulative_weights,
+    percentiles,
+    sorted_positions,
+)
 from tallymill.operators.sketches import approximate_percentiles
 from tallymill.sources.numeric_text import read_numbers
 
@@ -43,16 +49,21 @@ def place_benchmark(sample: DataFrame, benchmark: float = BENCHMARK) -> DataFram
     percentile above it and ``share_above`` the fraction of values above it. ``std`` is the
     population deviation.
     """
-    counted = cumulative_weights(finite_values(sample), [], "value")
-    value, weight, percent = F.col("value"), F.col("weight"), F.col("percentile")
-    moments = counted.agg(
+    counted = counted_values(finite_values(sample), [], "value")
+    value, percent = F.col("value"), F.col("percentile")
+
+    def average(term: Column) -> Column:
+        return F.sum(term * F.col("rows")) / F.sum("rows")
+
+    mean = F.lit(counted.rows.agg(average(value)).first()[0])
+    moments = counted.rows.agg(
         F.struct(
-            (F.max("mean") - benchmark).alias("mean_excess"),
-            (F.sum((value > benchmark).cast("int") * weight) / F.sum(weight)).alias("share_above"),
-            F.sqrt(F.sum(weight * F.pow(value - F.col("mean"), 2)) / F.sum(weight)).alias("std"),
+            (mean - benchmark).alias("mean_excess"),
+            average((value > benchmark).cast("int")).alias("share_above"),
+            F.sqrt(average(F.pow(value - mean, 2))).alias("std"),
         )
     )
-    ranks = percentiles(counted, [], WHOLE_PERCENTS).agg(
+    ranks = percentiles(accumulated(counted), [], WHOLE_PERCENTS).agg(
         F.max(F.when(percent == 50, value)).alias("median"),
         F.min(F.when(value > benchmark, percent)).alias("first_percentile"),
     )

@@ -50,7 +50,9 @@ def inspect_source(spark: SparkSession, path: str) -> SourceStatus:
             raise
         status = SourceStatus(path, False, 0)
     else:
-        status = SourceStatus(path, True, files.agg(F.sum("length")).first()[0] or 0)
+        # The listing already holds the sizes, so no job is needed.
+        listing = files._jdf.queryExecution().analyzed().relation().location()
+        status = SourceStatus(path, True, listing.sizeInBytes())
     logger.log(logging.INFO if status.proceeds else logging.ERROR, "%s", status)
     return status
 
