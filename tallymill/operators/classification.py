@@ -1,5 +1,6 @@
 """Learning a yes-or-no label with logistic regression, and judging the result on held-out rows."""
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tallymill.workspace import materialize, new_folder
 
+logger = logging.getLogger(__name__)
+
 LABEL = "label"
 HELD_OUT = "held_out"
 FEATURES = "features"
@@ -62,9 +65,12 @@ def with_probability(
     learner = LogisticRegression(
         weightCol="count", regParam=regularization, maxIter=iterations, tol=1e-4
     )
+    model = learner.fit(featurize(examples.withColumn(LABEL, F.col(LABEL).cast("double"))))
+    if model.summary.totalIterations >= iterations:
+        logger.warning("The fit stopped after %d iterations without converging.", iterations)
     # A freshly fitted model refers to its session, which cannot always be sent to executors.
     folder = new_folder(rows.sparkSession, "model")
-    learner.fit(featurize(examples.withColumn(LABEL, F.col(LABEL).cast("double")))).save(folder)
+    model.save(folder)
     scored = LogisticRegressionModel.load(folder).transform(featurize(rows))
     chance = vector_to_array(F.col(PROBABILITY))[1].alias(PROBABILITY)
     return materialize(scored.select(*rows.drop(*inputs).columns, chance), "scored")
