@@ -6,12 +6,8 @@ _WORDS = ("NA", "N/A", "None", "null")
 _SPACE = r"\p{Z}\t-\r\x1c-\x1f\x{85}"
 
 
-def _is_missing(column: str, words: tuple[str, ...]) -> str:
-    return f"coalesce({column}, '') IN {('', *words)}"
-
-
 def _filled(column: str, words: tuple[str, ...] = _WORDS) -> str:
-    return f"if({_is_missing(column, words)}, '-', {column})"
+    return f"if(coalesce({column}, '') IN {('', *words)}, '-', {column})"
 
 
 def _stripped(text: str) -> str:
@@ -40,24 +36,14 @@ def _cleaned(words: tuple[str, ...]) -> str:
     return f"SELECT {listed} FROM app_reviews"
 
 
-def _documents(words: tuple[str, ...]) -> str:
+def documents(words: tuple[str, ...]) -> str:
+    """The cleaned and typed reviews, when these words count as missing."""
     return f"SELECT * REPLACE ({_number('score')} AS score) FROM ({_cleaned(words)})"
 
 
-def missing_value_report(words: tuple[str, ...]) -> str:
-    """The filled and the absent values of each column, when these words count as missing."""
-    return " UNION ALL ".join(
-        f"""SELECT '{name}' AS column_name,
-                   (SELECT count(*) FROM app_reviews WHERE {_is_missing(name, words)}) AS filled,
-                   count(*) FILTER (coalesce({name}::VARCHAR, '-') = '-') AS absent
-            FROM ({_documents(words)})"""
-        for name in REVIEW_COLUMNS
-    )
-
-
 CLEANED = _cleaned(_WORDS)
 
-DOCUMENTS = _documents(_WORDS)
+DOCUMENTS = documents(_WORDS)
 
 COMMENT_COUNTS = f"SELECT content AS _id, count(*) AS count FROM ({CLEANED}) GROUP BY 1"
 
