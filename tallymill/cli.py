@@ -15,7 +15,7 @@ from tallymill.plans.distribution.profile import BENCHMARK, profile_numeric_text
 from tallymill.plans.dormitory.job import run_dormitory_database_job, run_dormitory_job
 from tallymill.plans.dormitory.load import NAMESPACE
 from tallymill.plans.logs.job import run_alert_job
-from tallymill.plans.logs.records import LOG_COLUMNS, LOG_SCHEMA
+from tallymill.plans.logs.records import LOG_COLUMNS
 from tallymill.plans.logs.rules import AlertSettings
 from tallymill.plans.logs.storage import outcome_summary
 from tallymill.plans.rentals.job import run_rental_reports
@@ -27,8 +27,7 @@ from tallymill.sources.gate import SourceError
 from tallymill.sources.jdbc import Database
 from tallymill.sources.json_files import Collection
 from tallymill.sources.reports import FORMATS
-from tallymill.streaming.alerts import AlertStream, LiveAlerts
-from tallymill.streaming.base import read_file_stream
+from tallymill.streaming.alerts import AlertStream, LiveAlerts, read_log_stream
 from tallymill.streaming.quarantine import QuarantiningIngest, read_line_stream
 
 logger = logging.getLogger(__name__)
@@ -56,7 +55,7 @@ def _alert_settings(args: argparse.Namespace) -> AlertSettings:
 
 
 def _log_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_file_stream(spark, args.inbox, LOG_SCHEMA, multiLine=not args.single_line)
+    return read_log_stream(spark, args.inbox, multiline=not args.single_line)
 
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

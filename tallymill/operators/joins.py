@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import named
-from tallymill.session import shuffle_partitions
+from tallymill.session import estimated_bytes, shuffle_partitions
 
 # A sample has this many rows for each task of a shuffle, and a part of a hot key at most this many.
 SAMPLED_PER_TASK = 128
@@ -85,8 +85,7 @@ def _many_to_one(how: str) -> str:
 
 def is_broadcast(df: DataFrame) -> bool:
     """Whether Spark finds ``df`` small enough to broadcast of its own accord."""
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def star_join(

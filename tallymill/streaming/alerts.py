@@ -11,7 +11,7 @@ from tallymill.functions.text import has_text
 from tallymill.functions.times import HOUR, SECOND, epoch_day, utc_date, window_start
 from tallymill.operators.joins import union_all
 from tallymill.plans.logs.job import ALERT_COLUMNS, alert_line
-from tallymill.plans.logs.records import LOG_COLUMNS, TIME, timed_errors
+from tallymill.plans.logs.records import LOG_COLUMNS, LOG_SCHEMA, TIME, timed_errors
 from tallymill.plans.logs.rules import (
     THRESHOLD,
     WINDOW_KEYS,
@@ -21,8 +21,15 @@ from tallymill.plans.logs.rules import (
     relevant_rows,
     window_keys,
 )
+from tallymill.sources.csv_files import may_hide_records
 from tallymill.sources.merge_table import MergeTable
-from tallymill.streaming.base import STREAM, StreamJob, merge_into
+from tallymill.streaming.base import STREAM, StreamJob, merge_into, read_file_stream
+
+
+def read_log_stream(spark: SparkSession, inbox: str, multiline: bool = True) -> DataFrame:
+    """The arriving CSV log files. A ``date`` that has taken in further lines counts as damage."""
+    unclosed = may_hide_records(LOG_COLUMNS)
+    return read_file_stream(spark, inbox, LOG_SCHEMA, is_damaged=unclosed, multiLine=multiline)
 
 
 def bundle_hours_table(spark: SparkSession, path: str) -> MergeTable:

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -34,13 +34,14 @@ def read_file_stream(
     schema: StructType | str,
     file_format: str = "csv",
     files_per_batch: int = FILES_PER_BATCH,
+    is_damaged: Column | bool = False,
     **options,
 ) -> DataFrame:
     """The rows of the files that appear under ``inbox``, oldest first, in bounded batches.
 
     Files must appear whole, as by a rename. CSV files have a header and are read by position. Their
     rows have a further column ``DAMAGE``, which holds the ``raw`` text and the ``file`` of a record
-    that does not fit the schema and is otherwise null. A ``StreamJob`` sets those records aside.
+    that does not fit the schema or ``is_damaged``. A ``StreamJob`` sets those records aside.
     """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     if file_format != "csv":
@@ -50,7 +51,7 @@ def read_file_stream(
     reader = reader.options(**{**csv_files.READ_OPTIONS, **lenient, **options})
     records = reader.csv(inbox, StructType([*fields]).add(DAMAGE, "string"))
     damage = F.struct(F.col(DAMAGE).alias("raw"), F.col("_metadata.file_path").alias("file"))
-    return records.withColumn(DAMAGE, F.when(F.col(DAMAGE).isNotNull(), damage))
+    return records.withColumn(DAMAGE, F.when(F.col(DAMAGE).isNotNull() | is_damaged, damage))
 
 
 def merge_into(stream: DataFrame, table: MergeTable) -> DataStreamWriter:
@@ -122,7 +123,8 @@ class StreamJob(ABC):
     def store_damaged(self, stream: DataFrame) -> None:
         """Append to the Parquet table ``damaged`` the damaged records that it lacks.
 
-        This second reading of the files happens only when there is something to find.
+        ``follow`` calls for this second reading of the files only when a batch reports damage. Call
+        it once after a crash, which may have come between a batch and its report.
         """
         writer = stream.where(F.col(DAMAGE).isNotNull()).writeStream.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", f"{self.folder}/damaged_checkpoint")

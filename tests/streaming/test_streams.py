@@ -15,7 +15,7 @@ from tallymill.plans.rentals import sql as rentals_sql
 from tallymill.plans.rentals.tables import RentalTables
 from tallymill.sources.csv_files import text_schema
 from tallymill.sources.merge_table import MergeTable
-from tallymill.streaming.alerts import AlertStream, LiveAlerts, ResendFreeAlerts
+from tallymill.streaming.alerts import AlertStream, LiveAlerts, ResendFreeAlerts, read_log_stream
 from tallymill.streaming.base import damaged_records, read_file_stream
 from tallymill.streaming.bundle_status import BundleStatus
 from tallymill.streaming.ingest import Ingest
@@ -138,6 +138,12 @@ def test_damaged_records_are_counted_and_set_aside(spark, folder, log):
     ]
 
 
+def test_a_quote_left_open_in_the_last_field_is_damage_too(spark, folder, log):
+    (log.folder / "0.csv").write_text(f'header\n{"," * 23}"17\n{"," * 23}18\n')
+    reports = Ingest(spark, folder).catch_up(read_log_stream(spark, str(log.folder)))
+    assert list(map(damaged_records, reports)) == [1]
+
+
 def test_a_broken_line_harms_no_other_record(spark, tmp_path, folder):
     files = {"0.csv": 'x,y\n1,"open\n 2 ,"a""\\,"\n3\n', "1.csv": "x,y\r\n4,b,c\r\nx,y\r\n#,\r\n"}
     (tmp_path / "lines").mkdir()
