@@ -63,18 +63,19 @@ class ChunkTable(NamedTuple):
     """Chunks and their ids, in the order of the chunks' hashes."""
 
     hashes: np.ndarray
-    chunks: pa.LargeStringArray
-    ids: pa.LargeListArray
+    chunks: pa.StringArray
+    ids: pa.ListArray
 
     def ids_of(self, chunks: pa.LargeStringArray, segmenter: Segmenter) -> pa.LargeListArray:
         """The ids of distinct chunks: from the table if they are in it, or else segmented."""
         if not len(self.hashes):
             return segmenter.segment(chunks)
-        rows = np.searchsorted(self.hashes[:-1], hash_strings(chunks))
+        rows = np.searchsorted(self.hashes[:-1], hash_strings(chunks).view(np.int64))
         missing = pc.not_equal(self.chunks.take(rows), chunks).to_numpy(False)
-        parts = [self.ids.take(rows[~missing]), segmenter.segment(chunks.filter(missing))]
-        places = np.where(missing, len(parts[0]) + np.cumsum(missing), np.cumsum(~missing)) - 1
-        return pa.concat_arrays(parts).take(places)
+        segmented = segmenter.segment(chunks.filter(missing))
+        found = self.ids.take(rows[~missing]).cast(segmented.type)
+        places = np.where(missing, len(found) + np.cumsum(missing), np.cumsum(~missing)) - 1
+        return pa.concat_arrays([found, segmented]).take(places)
 
     def encode(self, texts: pa.Array, segmenter: Segmenter) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and each text's offset in them."""
@@ -115,11 +116,10 @@ def build_table(docs: DataFrame, segmenter: Segmenter, table_bytes: int) -> Chun
             yield pa.record_batch({"hash": hashes, "chunk": batch["chunk"], "ids": ids})
 
     recurring = _recurring_chunks(docs, segmenter, table_bytes)
-    found = recurring.mapInArrow(segment, "hash long, chunk string, ids array<int>").toArrow()
-    hashes = found["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    chunks, ids = (found[name].combine_chunks().take(order) for name in ("chunk", "ids"))
-    return ChunkTable(hashes[order], as_strings(chunks), ids.cast(pa.large_list(pa.int32())))
+    segmented = recurring.mapInArrow(segment, "hash long, chunk string, ids array<int>")
+    in_order = materialize(segmented, "chunk_ids").orderBy("hash").toArrow()
+    hashes, chunks, ids = (column.combine_chunks() for column in in_order.columns)
+    return ChunkTable(hashes.to_numpy(), chunks, ids)
 
 
 def map_encoded(
@@ -130,8 +130,9 @@ def map_encoded(
     table_bytes: int = TABLE_BYTES,
 ) -> DataFrame:
     """The rows of ``finish(doc_ids, ids, offsets)`` for each slice of encoded documents."""
-    columns = tuple(build_table(docs, segmenter, table_bytes))
-    table = docs.sparkSession.sparkContext.broadcast(columns)
+    context = docs.sparkSession.sparkContext
+    table = context.broadcast(tuple(build_table(docs, segmenter, table_bytes)))
+    pa.default_memory_pool().release_unused()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
