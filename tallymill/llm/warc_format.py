@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
@@ -24,7 +25,8 @@ class ArchiveError(ValueError):
 
 def _located(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path in it, for a path as Spark writes it: without escapes."""
-    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    uri = quote(re.sub("^s3a:", "s3:", path), safe="/:@")
+    return fs.FileSystem.from_uri(path if path.startswith("/") else uri)
 
 
 def _header(first_line: str, fields: Mapping[str, object]) -> bytes:
