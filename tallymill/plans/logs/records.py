@@ -10,7 +10,12 @@ from tallymill.functions.times import (
     parse_epoch,
     parse_mixed_clock,
 )
-from tallymill.sources.csv_files import may_hide_records, read_csv_by_position, text_schema
+from tallymill.sources.csv_files import (
+    may_hide_records,
+    read_csv_by_position,
+    read_header,
+    text_schema,
+)
 from tallymill.sources.gate import UNREADABLE, require_source
 
 # The columns of a log file, in order. The names in its header are not used.
@@ -55,6 +60,8 @@ def read_log(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     ``multiline=False`` lets Spark split large files.
     """
     require_source(spark, path)
+    # A binary file without a line feed would pass for a header with no records.
+    read_header(spark, path, multiLine=multiline)
     log = read_csv_by_position(spark, path, LOG_SCHEMA, multiLine=multiline)
     unclosed = F.raise_error(f"{UNREADABLE}: a quote in {path} is never closed.")
     return log.where(F.when(may_hide_records(LOG_COLUMNS), unclosed).otherwise(True))

@@ -7,6 +7,7 @@ reads a quoted carriage return and line feed as a line feed alone.
 import re
 from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -67,7 +68,10 @@ def read_csv_by_position(
 
 def read_header(spark: SparkSession, path: str, **options) -> list[str]:
     """The column names in the first file's header; ``SourceError`` if that file is not text."""
-    names = spark.read.options(**{**READ_OPTIONS, **options}).csv(path).columns
+    try:
+        names = spark.read.options(**{**READ_OPTIONS, **options}).csv(path).columns
+    except Py4JJavaError as error:
+        raise SourceError(f"Source {path} cannot be read as far as its header.") from error
     if re.search(r"[\x00-\x08\x0e-\x1f]", "".join(names)):
         raise SourceError(f"Source {path} cannot be read: its header is not text.")
     return names

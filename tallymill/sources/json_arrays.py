@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.session import with_settings
 from tallymill.sources.gate import UNREADABLE
@@ -22,6 +23,7 @@ _A_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
 }
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _DELIMITER = re.compile(r"\s*(\S?)\s*", re.ASCII)
 _MALFORMED = f"{UNREADABLE}: malformed JSON; the file is not one array."
 
@@ -35,7 +37,7 @@ def _file_text(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
         separator = "}"
         yield text
     # Spark drops a brace at the very end, and a byte order mark of three bytes at the start.
-    yield "}" * (unread % 3)
+    yield "}" if unread in (1, 4) else ""
 
 
 def split_array(pieces: Iterable[str]) -> Iterator[list[str]]:
@@ -69,4 +71,6 @@ def array_elements(spark: SparkSession, path: str) -> DataFrame:
             yield pa.record_batch({"value": pa.array(texts, pa.string())})
 
     fragments = with_settings(spark, _A_TASK_PER_FILE).read.text(path, lineSep="}")
-    return fragments.select("value", "_metadata.file_size").mapInArrow(elements, "value string")
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    size = F.when(is_compressed, 0).otherwise(F.col("_metadata.file_size")).alias("file_size")
+    return fragments.select("value", size).mapInArrow(elements, "value string")

@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,10 +71,13 @@ def test_every_setting_takes_effect_and_an_alert_stays_one_line(spark, tmp_path)
     assert spark.read.text(f"{tmp_path}/alerts").count() == 2
 
 
-def test_a_missing_or_unreadable_log_is_reported(spark, tmp_path):
-    # A made-up file that claims to be compressed but is not.
+def test_a_missing_or_unreadable_log_is_reported(spark, tmp_path, sample_dir):
+    # Made-up files that are not what their names claim.
     (tmp_path / "log.csv.gz").write_text("plain text")
-    for name, problem in (("absent.csv", "does not exist"), ("log.csv.gz", "cannot be read")):
+    (tmp_path / "zeros.csv").write_bytes(bytes([0, 1]) * 50)
+    pq.write_table(pq.read_table(f"{sample_dir}/app_logs.parquet"), tmp_path / "parquet.csv")
+    unreadable = [(path.name, "cannot be read") for path in tmp_path.iterdir()]
+    for name, problem in (("absent.csv", "does not exist"), *unreadable):
         with pytest.raises(SourceError, match=problem):
             run_alert_job(spark, f"{tmp_path}/{name}", f"{tmp_path}/alerts")
     assert not (tmp_path / "alerts").exists()

@@ -1,5 +1,6 @@
 """File sources and sinks. The malformed files are made up for these tests."""
 
+import gzip
 import json
 from datetime import datetime
 from itertools import chain, islice, repeat
@@ -126,6 +127,13 @@ def test_an_array_is_cut_up_while_it_streams_by(spark, tmp_path, settings):
     assert_rows(records, [(n, "é}}") for n in range(500)])
 
 
+def test_compressed_arrays_of_any_length_are_read(spark, tmp_path):
+    for length in range(40):
+        text = json.dumps([{"name": "a" * length}])
+        (tmp_path / f"{length}.json.gz").write_bytes(gzip.compress(text.encode()))
+    assert json_files.read_json_records(spark, str(tmp_path), "name string").count() == 40
+
+
 @pytest.mark.parametrize("text", ['{"id": 1}', '{"id": 1.5, "name": ""}', '{"id": 1, "name": {}}'])
 def test_typed_json_records_need_every_key_and_type(spark, tmp_path, text):
     with pytest.raises(gate.SourceError, match="missing or of the wrong type"):
