@@ -122,15 +122,20 @@ def _blocks(nodes: DataFrame, clusters: DataFrame, block_nodes: int) -> DataFram
 
 
 def _tiles(clusters: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The rows of ``blocks``, once for each ``other`` block that the node shares a cluster with."""
-    reached = (
+    """The rows of ``blocks``, once for each ``other`` block that the node must meet.
+
+    That is its own block, and those of its clusters; few clusters span more than one.
+    """
+    spanning = (
         clusters.join(blocks.select("node", "block"), "node")
         .groupBy("cluster")
         .agg(F.sort_array(F.collect_set("block")).alias("others"))
+        .where(F.size("others") > 1)
     )
+    reaching = lookup(clusters, materialize(spanning, "spanning"), "cluster", unique="node")
     return (
-        clusters.join(reached, "cluster")
-        .select("node", "others")
+        reaching.select("node", "others")
+        .unionByName(blocks.select("node", F.array("block").alias("others")))
         .repartition("node")
         .distinct()
         .select("node", F.explode("others").alias("other"))
