@@ -6,6 +6,8 @@ single name. Names come from comparing contents, so different texts never share
 shuffled once, in blocks; each later level moves at most two thirds as many rows as the last.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +28,13 @@ BLOCK_BYTES = 1024
 # A name is the number of a sorted run in its high bits, and a rank in that run in its low 32.
 RUNS = 1 << 30
 
+Summary = Callable[[Column], Column]
+
 
 def normalised_text() -> Column:
     """``text`` with one space for every run of ASCII white space; null counts as empty."""
     # Leaving lone spaces unmatched spares a replacement for nearly every word.
-    return F.regexp_replace(text_or_empty(), rf"[{SPACE_CLASS}]{{2,}}|[\x09-\x0D]", " ")
+    return F.regexp_replace(text_or_empty(), f"[{SPACE_CLASS}](?:[{SPACE_CLASS}]+|(?<! ))", " ")
 
 
 def _named(parts: DataFrame, sample: DataFrame) -> DataFrame:
@@ -51,15 +55,20 @@ def _named(parts: DataFrame, sample: DataFrame) -> DataFrame:
     )
     rank_in_run = F.dense_rank().over(Window.partitionBy("run").orderBy("value"))
     name = F.coalesce(-1 - F.col("rank"), F.shiftleft("run", 32) + rank_in_run)
-    return in_runs.select("key", "repeats", "width", "position", name.alias("name"))
-
-
-def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    cut = docs.select(document_key(), byte_blocks(normalised_text(), block_bytes).alias("blocks"))
-    sized = cut.select("*", F.size("blocks").alias("width"), F.lit(1).cast("long").alias("repeats"))
-    # For a plain explode, Spark adds a test for empty arrays that would cut each text twice.
-    each_block = F.posexplode_outer("blocks").alias("position", "value")
-    return sized.select("key", "repeats", "width", each_block)
+    return in_runs.select(*parts.drop("value").columns, name.alias("name"))
+
+
+def _blocks(docs: DataFrame, block_bytes: int, summary: Summary) -> DataFrame:
+    """Each block as a ``value``, with its ``position`` among ``width``; the first has a summary."""
+    text = F.col("text")
+    return (
+        docs.select(document_key(), normalised_text().alias("text"))
+        .withColumns({"summary": summary(text), "blocks": byte_blocks(text, block_bytes)})
+        .withColumn("width", F.size("blocks"))
+        # For a plain explode, Spark adds a test for empty arrays that would cut each text twice.
+        .select("key", "summary", "width", F.posexplode_outer("blocks").alias("position", "value"))
+        .withColumn("summary", F.when(F.col("position") == 0, F.col("summary")))
+    )
 
 
 def _pairs(names: DataFrame) -> DataFrame:
@@ -67,23 +76,25 @@ def _pairs(names: DataFrame) -> DataFrame:
     is_left = F.col("position") % 2 == 0
     left, right = (F.max(F.when(side, F.col("name"))) for side in (is_left, ~is_left))
     return names.groupBy("key", F.shiftright("position", 1).alias("position")).agg(
-        F.sum(F.when(is_left, F.col("repeats"))).alias("repeats"),
         F.shiftright(F.max("width") + 1, 1).alias("width"),
         F.struct(left.alias("left"), right.alias("right")).alias("value"),
     )
 
 
-def identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per document ``key``, the number of its ``repeats`` and the ``identity`` of its text.
+def identities(
+    docs: DataFrame, block_bytes: int = BLOCK_BYTES, summary: Summary = F.octet_length
+) -> DataFrame:
+    """Per document ``key``, the ``identity`` and ``summary`` of its text, and its ``repeats``.
 
     An identity is the level at which one name was left, and that name. It holds within one call.
     """
     spark = docs.sparkSession
     sample = docs.sample(sample_fraction(spark, docs.count()), seed=0)
-    names = materialize(_named(_blocks(docs, block_bytes), _blocks(sample, block_bytes)), "names")
-    levels = [names]
+    blocks, sampled_blocks = (_blocks(rows, block_bytes, summary) for rows in (docs, sample))
+    levels = [materialize(_named(blocks, sampled_blocks), "names")]
 
-    long_texts = names.where((F.col("position") == 0) & (F.col("width") > 1))
+    first_blocks = levels[0].where(F.col("position") == 0)
+    long_texts = first_blocks.where(F.col("width") > 1)
     ending_at = dict(long_texts.groupBy(F.length(F.bin(F.col("width") - 1))).count().collect())
     for level in range(1, max(ending_at, default=0) + 1):
         texts = sum(count for last, count in ending_at.items() if last >= level)
@@ -93,22 +104,31 @@ def identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         levels.append(materialize(names, "names"))
 
     finished = union_all(
-        names.where(F.col("width") == 1).withColumn("level", F.lit(level))
+        names.where(F.col("width") == 1).select("key", F.lit(level).alias("level"), "name")
         for level, names in enumerate(levels)
     )
-    identity = F.struct("level", "name").alias("identity")
-    return finished.groupBy("key", identity).agg(F.sum("repeats").alias("repeats"))
+    rows = first_blocks.select("key", "summary", F.lit(1).alias("repeats"))
+    by_document = finished.unionByName(rows, allowMissingColumns=True).groupBy("key")
+    return by_document.agg(
+        F.struct(F.max("level").alias("level"), F.max("name").alias("name")).alias("identity"),
+        F.max("summary").alias("summary"),
+        F.sum("repeats").alias("repeats"),
+    )
+
 
+def copy_groups(
+    docs: DataFrame, block_bytes: int = BLOCK_BYTES, summary: Summary = F.octet_length
+) -> DataFrame:
+    """Per document: ``key``, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``summary``.
 
-def copy_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per document: ``key``, ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
+    The summary is any small value that the caller wants of the normalised text, from the same scan.
 
     Texts of any length are copies if their ``normalised_text`` is the same, so null and empty texts
     form one group. The smallest id of a group is kept; a null id comes last. Rows equal in id and
     text give one result row but all count in ``group_size``. Rows that share only their id are
     separate documents. Exactly one document of each group is ``kept``, also when ids tie.
     """
-    named = materialize(identities(docs, block_bytes), "identities")
+    named = materialize(identities(docs, block_bytes, summary), "identities")
     groups = named.groupBy("identity").agg(
         smallest_key().alias("keeper"), F.sum("repeats").alias("group_size")
     )
@@ -118,6 +138,7 @@ def copy_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
         (F.col("key") == F.col("keeper")).alias("kept"),
+        "summary",
     )
 
 

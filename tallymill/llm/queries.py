@@ -16,7 +16,6 @@ from tallymill.llm import (
     warc,
 )
 from tallymill.llm.chunk_table import ID_TYPE, tokenizer_path
-from tallymill.llm.columns import document_key
 from tallymill.sources.tables import read_table
 from tallymill.workspace import new_folder
 
@@ -51,9 +50,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of exact copies, and the SHA-256 of its normalised text."""
     docs = _documents(spark, data_dir)
-    digest = F.sha2(exact_dedup.normalised_text(), 256).alias("text_sha256")
-    digests = docs.select(document_key(), digest).distinct()
-    return exact_dedup.copy_groups(docs).join(digests, "key").drop("key")
+    groups = exact_dedup.copy_groups(docs, summary=lambda text: F.sha2(text, 256))
+    return groups.drop("key").withColumnRenamed("summary", "text_sha256")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tests.support import assert_rows, largest_partition_share, rows
 
 
 def groups_of(docs, **options):
-    return exact_dedup.copy_groups(docs, **options).drop("key")
+    return exact_dedup.copy_groups(docs, **options).drop("key", "summary")
 
 
 def test_names_tell_apart_all_arrangements_of_the_same_blocks(spark):
