@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.session import shuffle_partitions
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
@@ -56,6 +58,20 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_bucketed(df: DataFrame, key: str, label: str = "step") -> DataFrame:
+    """Like ``materialize``, in a layout that is joined or grouped by ``key`` without a shuffle.
+
+    Every task writes a file for each bucket that it has rows for, so this suits few, large rows.
+    """
+    spark, name = df.sparkSession, unique_name(label)
+    writer = df.write.bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, label))
+    stored = spark.table(name)
+    # The result now knows its buckets. The table is external, so its files stay.
+    spark.sql("DROP TABLE IDENTIFIER({name})", name=name)
+    return stored
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks leave no executor idle.
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallymill import workspace
+from tests.support import assert_rows, physical_plan
 
 
 def test_rows_are_stored_in_the_folder_that_the_session_names(spark):
@@ -35,3 +36,12 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context.setLocalProperty("test.owner", "caller")
     actions = [spark.range(5).count, lambda: context.getLocalProperty("test.owner")]
     assert workspace.run_together(spark, actions) == [5, "caller"]
+
+
+def test_bucketed_rows_are_grouped_without_a_shuffle_and_leave_no_table(spark):
+    tables = spark.catalog.listTables()
+    stored = workspace.materialize_bucketed(spark.range(6).selectExpr("id % 2 AS half"), "half")
+    counts = stored.groupBy("half").count()
+    assert "Exchange" not in physical_plan(counts)
+    assert_rows(counts, [(0, 3), (1, 3)])
+    assert spark.catalog.listTables() == tables
