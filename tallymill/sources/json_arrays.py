@@ -1,4 +1,8 @@
-"""Cutting a JSON array into its elements as it streams by, which Spark's reader cannot do."""
+"""Cutting a JSON array into its elements without holding it whole, as Spark's reader would.
+
+An array of flat objects falls apart at its closing braces, so any number of tasks can share its
+file. Where braces nest or stand in strings, one task follows the file from its start.
+"""
 
 import json
 import re
@@ -7,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.session import with_settings
@@ -19,10 +23,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Text that is still no whole element at this length is taken to be malformed.
 MAX_ELEMENT_CHARACTERS = 64 << 20
 
-_A_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
-}
+FRAGMENT = "_fragment"
+
+_A_TASK_PER_SPLIT = {"spark.sql.files.openCostInBytes": "1t"}
+_A_TASK_PER_FILE = {**_A_TASK_PER_SPLIT, "spark.sql.files.maxPartitionBytes": "1t"}
+_ROW_IDS_PER_TASK = 1 << 33
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _DELIMITER = re.compile(r"\s*(\S?)\s*", re.ASCII)
 _MALFORMED = f"{UNREADABLE}: malformed JSON; the file is not one array."
@@ -60,6 +65,49 @@ def split_array(pieces: Iterable[str]) -> Iterator[list[str]]:
         raise ValueError(_MALFORMED)
 
 
+def _text_bytes() -> Column:
+    """The size of the file's text, or 0 where compression hides it."""
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    return F.when(is_compressed, 0).otherwise(F.col("_metadata.file_size")).alias("file_size")
+
+
+def flat_elements(spark: SparkSession, path: str) -> DataFrame:
+    """The files cut at every closing brace, with the text ``value`` of what seems an object.
+
+    ``FRAGMENT`` describes each row for ``are_whole_arrays``. The row of a closing bracket has no
+    value. The result belongs to a copy of the session that gives each split a task of its own.
+    """
+    text = F.col("value")
+    head = F.regexp_substr(text, F.lit(r"\A\s*+[\[,]\s*+(?=\{)"))
+    row_in_split = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK
+    fragment = F.struct(
+        F.col("_metadata.file_path"),
+        _text_bytes(),
+        (F.col("_metadata.file_block_start") + row_in_split).alias("place"),
+        (F.octet_length(text) + head.isNotNull().cast("int")).alias("bytes"),
+        text.rlike(r"\A\s*+\[").alias("opens"),
+        text.rlike(r"\A\s*+(?:\[\s*+)?\]\s*+\z").alias("closes"),
+    )
+    element = F.concat(F.substr(text, F.length(head) + 1), F.lit("}"))
+    fragments = with_settings(spark, _A_TASK_PER_SPLIT).read.text(path, lineSep="}")
+    return fragments.select(element.alias("value"), fragment.alias(FRAGMENT))
+
+
+def are_whole_arrays(fragments: DataFrame, is_object: Column) -> bool:
+    """Whether every file of ``flat_elements`` is one pair of brackets around sound objects."""
+    place, opens, closes = F.col("place"), F.col("opens"), F.col("closes")
+    size = F.max("file_size")
+    is_whole = (
+        F.bool_and(F.col("is_object") | closes)
+        & F.max(F.when(opens, place)).eqNullSafe(F.min(place))
+        & F.min(F.when(closes, place)).eqNullSafe(F.max(place))
+        # Spark drops a brace at the very end, and a byte order mark of three bytes at the start.
+        & ((size == 0) | (size - F.sum("bytes")).isin(0, 3))
+    )
+    files = fragments.select(f"{FRAGMENT}.*", is_object.alias("is_object")).groupBy("file_path")
+    return files.agg(is_whole.alias("is_whole")).where(~F.col("is_whole")).isEmpty()
+
+
 def array_elements(spark: SparkSession, path: str) -> DataFrame:
     """The text ``value`` of each element of the files' arrays; a file's size does not matter.
 
@@ -71,6 +119,4 @@ def array_elements(spark: SparkSession, path: str) -> DataFrame:
             yield pa.record_batch({"value": pa.array(texts, pa.string())})
 
     fragments = with_settings(spark, _A_TASK_PER_FILE).read.text(path, lineSep="}")
-    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
-    size = F.when(is_compressed, 0).otherwise(F.col("_metadata.file_size")).alias("file_size")
-    return fragments.select("value", size).mapInArrow(elements, "value string")
+    return fragments.select("value", _text_bytes()).mapInArrow(elements, "value string")

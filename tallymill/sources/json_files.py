@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType, VariantType
 
 from tallymill.functions import named
+from tallymill.functions.predicates import holds
 from tallymill.sources.gate import UNREADABLE, SourceError, reporting_unreadable
-from tallymill.sources.json_arrays import array_elements
+from tallymill.sources.json_arrays import FRAGMENT, are_whole_arrays, array_elements, flat_elements
 from tallymill.workspace import new_folder
 
 MISSING_KEYS = "missing_keys"
 NESTED_KEYS = "nested_keys"
+_IS_OBJECT = "_is_object"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -32,43 +34,59 @@ def _is_nested(value: Column) -> Column:
     return F.to_json(value).substr(1, 1).isin("{", "[")
 
 
-def read_json_objects(
-    spark: SparkSession, path: str, keys: Sequence[str], lines: bool = False
-) -> DataFrame:
-    """Parse and store files of objects; a malformed file raises ``SourceError``.
-
-    A file holds one array, which a single task streams through, or with ``lines`` one object per
-    line, which any number of tasks can share.
-
-    Each of ``keys`` becomes a text column, so that a value of the wrong type can be reported as it
-    was written. Other keys are ignored. ``MISSING_KEYS`` lists the keys that an object lacks, which
-    is not the same as holding null, and ``NESTED_KEYS`` those that hold an object or an array.
-    """
-    texts = _filled_lines(spark, path) if lines else array_elements(spark, path)
+def _parsed(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """In place of each text ``value``: whether it ``_IS_OBJECT``, and what it has for the keys."""
     fields = StructType([StructField(key, VariantType()) for key in keys])
     wrapper = StructType().add("object", fields).add("end", BooleanType())
     # Spark's parser stops after the first value, so it would overlook whatever follows the object.
     wrapped = F.concat(F.lit('{"object":'), "value", F.lit(',"end":true}'))
-    checked = F.when(F.col("end") & F.col("object").isNotNull(), F.col("object")).otherwise(
-        F.raise_error(f"{UNREADABLE}: malformed JSON; an element is not one object.")
-    )
+    is_object = holds(F.col("end") & F.col("object").isNotNull()).alias(_IS_OBJECT)
+    others = texts.drop("value").columns
 
     def keys_with(test: Callable[[Column], Column]) -> Column:
         return F.array_remove(F.array(*(F.when(test(named(k)), k).otherwise("") for k in keys)), "")
 
-    objects = (
-        texts.select(F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))))
-        .select(F.inline(F.array(checked)))
+    return (
+        texts.select(*others, F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))))
+        .select(*others, is_object, F.inline(F.array("object")))
         .select(
             *(named(key).cast("string").alias(key) for key in keys),
             keys_with(F.isnull).alias(MISSING_KEYS),
             keys_with(_is_nested).alias(NESTED_KEYS),
+            _IS_OBJECT,
+            *others,
         )
     )
-    folder = new_folder(spark, "objects")
-    with reporting_unreadable(path, "malformed JSON"):
-        objects.write.parquet(folder)
-    return spark.read.schema(objects.schema).parquet(folder)
+
+
+def read_json_objects(
+    spark: SparkSession, path: str, keys: Sequence[str], lines: bool = False
+) -> DataFrame:
+    """Parse and store files of objects; a malformed file raises ``SourceError``.
+
+    A file holds one array, or with ``lines`` one object per line. Any number of tasks can share
+    it. If an array proves to have braces inside its objects, all are read again, by a task each.
+
+    Each of ``keys`` becomes a text column, so that a value of the wrong type can be reported as it
+    was written. Other keys are ignored. ``MISSING_KEYS`` lists the keys that an object lacks, which
+    is not the same as holding null, and ``NESTED_KEYS`` those that hold an object or an array.
+    """
+
+    def stored(objects: DataFrame) -> DataFrame:
+        folder = new_folder(spark, "objects")
+        with reporting_unreadable(path, "malformed JSON"):
+            objects.write.parquet(folder)
+        return spark.read.schema(objects.schema).parquet(folder)
+
+    if not lines:
+        fragments = stored(_parsed(flat_elements(spark, path), keys))
+        if are_whole_arrays(fragments, F.col(_IS_OBJECT)):
+            return fragments.where(_IS_OBJECT).drop(_IS_OBJECT, FRAGMENT)
+
+    texts = _filled_lines(spark, path) if lines else array_elements(spark, path)
+    malformed = F.raise_error(f"{UNREADABLE}: malformed JSON; an element is not one object.")
+    is_sound = F.when(F.col(_IS_OBJECT), True).otherwise(malformed)
+    return stored(_parsed(texts, keys).where(is_sound).drop(_IS_OBJECT))
 
 
 def read_json_records(

@@ -116,6 +116,28 @@ def test_malformed_json_fails(spark, tmp_path, text):
         json_files.read_json_objects(spark, file_with(tmp_path, text), ["id"])
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["[{}]}", "[{}]},{", ",{}[{}]", "[{}[]", "[{}}]", "[{}{}]", "[{},,{}]", "]", '[{"id": "}]', "}"],
+)
+def test_sound_fragments_in_a_wrong_order_are_no_array(spark, tmp_path, text):
+    (tmp_path / "sound.json").write_text("[{}]")
+    file_with(tmp_path, text)
+    with pytest.raises(gate.SourceError, match="malformed"):
+        json_files.read_json_objects(spark, str(tmp_path), ["id"])
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_tasks_share_an_array_of_flat_objects(spark, tmp_path, settings, stored_steps, indent):
+    settings("spark.sql.files.maxPartitionBytes", 2000)
+    objects = [{"id": n, "name": 'é{"],[', "tags": [n]} for n in range(500)]
+    path = file_with(tmp_path, "\ufeff" + json.dumps(objects, indent=indent, ensure_ascii=False))
+    records = json_files.read_json_records(spark, path, "id long, name string")
+    assert_rows(records, [(each["id"], each["name"]) for each in objects])
+    [step] = stored_steps
+    assert "Arrow" not in step.plan and largest_partition_share(step.rows) < 0.2
+
+
 def test_an_array_is_cut_up_while_it_streams_by(spark, tmp_path, settings):
     endless = chain(['[{"id": 0}'], repeat(', {"id": 1}'))
     assert list(islice(json_arrays.split_array(endless), 2)) == [['{"id": 0}'], ['{"id": 1}']]
