@@ -58,11 +58,13 @@ def spans(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in slices with at most ``SLICE_BYTES`` of ``text``, or with one longer text."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows in slices with at most ``slice_bytes`` of ``text``, or with one longer text."""
     for batch in batches:
         _, offsets = bytes_and_offsets(as_strings(batch["text"]))
-        for start, stop in spans(offsets, SLICE_BYTES):
+        for start, stop in spans(offsets, slice_bytes):
             yield batch[start:stop]
 
 

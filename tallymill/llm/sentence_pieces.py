@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tallymill.llm.batches import bytes_and_offsets, offsets_of
-from tallymill.llm.chunk_table import ID_TYPE, TABLE_BYTES, chunks_from, map_encoded, packed_ids
+from tallymill.llm.chunk_table import ID_TYPE, chunks_from, packed_ids
 from tallymill.llm.columns import id_field
+from tallymill.llm.word_join import map_encoded
 
 # What the model's normaliser writes for a space.
 MARKER = "▁"
@@ -54,9 +55,7 @@ def _decoded(processor: SentencePieceProcessor, packed: pa.Array) -> pa.StringAr
     return pa.array([processor.decode(some) if some else "" for some in ids], pa.string())
 
 
-def encode(
-    docs: DataFrame, model_path: str, with_decoded: bool = False, table_bytes: int = TABLE_BYTES
-) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, with_decoded: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and the ``ids`` of its whole text, between the begin and the end id.
 
     The ids are exactly the library's, as a binary value of little-endian unsigned 32-bit integers.
@@ -76,7 +75,7 @@ def encode(
         return pa.record_batch(columns)
 
     schema = f"{id_field(docs)}, ids binary" + (", decoded string" if with_decoded else "")
-    return map_encoded(docs, words, finish, schema, table_bytes)
+    return map_encoded(docs, words, finish, schema)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Encoding through the chunk table, against the libraries themselves."""
+"""Encoding through tables of distinct words, against the libraries themselves."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,12 +6,12 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallymill.llm import sentence_pieces
+from tallymill.llm import sentence_pieces, word_join
 from tallymill.llm.byte_pairs import SpacedWords
 from tallymill.llm.chunk_table import ID_TYPE, TABLE_BYTES, build_table, tokenizer_path
 from tallymill.llm.queries import BYTE_PAIR_FILE, SENTENCE_PIECE_FILE
 from tests.llm.corpora import ODD_TEXTS, documents, jumbles, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, executed_plan, frame, rows
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,43 @@ def test_sentence_pieces_and_their_decoding_equal_the_library(spark, model):
     assert_rows(sentence_pieces.decode(encoded, model), [(n, text) for n, _, text in expected])
 
 
+def test_every_distinct_word_is_segmented_once_in_the_whole_corpus(spark, model, like_a_cluster):
+    texts = [*jumbles(2000), *(prose(n % 40, 300) for n in range(200))]
+    words, segmented = sentence_pieces.MarkedWords(model), spark.sparkContext.accumulator(0)
+    distinct = words.cut(pa.array(texts, pa.large_string())).values.unique()
+    segment = sentence_pieces.MarkedWords(model).segment
+    words.segment = lambda some: segmented.add(len(some)) or segment(some)
+
+    def listed(doc_ids, ids, offsets):
+        return pa.record_batch({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(offsets, ids)})
+
+    docs = documents(spark, enumerate(texts)).repartition(6)
+    encoded = word_join.map_encoded(docs, words, listed, "doc_id long, ids array<int>")
+    assert sorted(rows(encoded)) == list(enumerate(words.processor.encode(texts)))
+    assert segmented.value == len(distinct)
+
+
+def test_only_words_and_their_ids_are_shuffled(spark, model):
+    plan = executed_plan(sentence_pieces.encode(documents(spark, [(1, "two words")]), model))
+    final = plan.partition("Initial Plan")[0]
+    assert final.count("Exchange hashpartitioning") == 2 and "Broadcast" not in final
+
+
+@pytest.mark.parametrize("max_bytes", [0, word_join.MAX_TABLE_BYTES])
+def test_a_table_gives_the_same_ids_when_it_must_begin_anew(model, max_bytes):
+    words = sentence_pieces.MarkedWords(model)
+    table = word_join.WordTable(words, max_bytes)
+    for text in ("one two one", "two three", "three", "four one"):
+        asked = words.cut(pa.array([text], pa.large_string())).values
+        assert table.ids_of(asked).flatten().to_pylist() == words.processor.encode(text)
+
+
+def test_a_slice_without_words_keeps_its_documents(spark, model):
+    outer = np.array([1, 2], ID_TYPE).tobytes()
+    encoded = sentence_pieces.encode(documents(spark, [(1, None), (None, "")]), model)
+    assert_rows(encoded, [(1, outer), (None, outer)])
+
+
 def test_null_ids_decode_to_the_empty_text(spark, model):
     encoded = frame(spark, "doc_id int, ids binary", [(1, None), (2, b"")])
     assert_rows(sentence_pieces.decode(encoded, model), [(1, ""), (2, "")])
