@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer as a segmenter for the chunk table."""
+"""A byte-level BPE tokenizer as a segmenter for the table of distinct words."""
 
 import json
 from itertools import chain
@@ -9,7 +9,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tallymill.llm.batches import bytes_and_offsets, cut_at, offsets_of
-from tallymill.llm.chunk_table import chunks_from
+from tallymill.llm.segmenting import chunks_from
 
 # The bytes with which a white-space or control character can begin in UTF-8.
 SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import offsets_of, places_in_runs
 from tallymill.llm.byte_pairs import SpacedWords
-from tallymill.llm.chunk_table import TABLE_BYTES, map_encoded, packed_ids
 from tallymill.llm.columns import id_field, whole_row
+from tallymill.llm.segmenting import packed_ids
+from tallymill.llm.word_join import map_encoded
 from tallymill.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -75,11 +76,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def cut_pieces(
-    docs: DataFrame,
-    tokenizer_path: str,
-    capacity: int = SEQUENCE_TOKENS,
-    end_id: int = 0,
-    table_bytes: int = TABLE_BYTES,
+    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
 ) -> DataFrame:
     """Tokenise whole texts, add ``end_id``, and cut those that exceed ``capacity``.
 
@@ -105,7 +102,7 @@ def cut_pieces(
         )
 
     schema = f"{id_field(docs)}, piece int, start long, length long, ids binary"
-    return map_encoded(docs, SpacedWords(tokenizer_path), finish, schema, table_bytes)
+    return map_encoded(docs, SpacedWords(tokenizer_path), finish, schema)
 
 
 def pack(

@@ -15,7 +15,7 @@ from tallymill.llm import (
     sharding,
     warc,
 )
-from tallymill.llm.chunk_table import ID_TYPE, tokenizer_path
+from tallymill.llm.segmenting import ID_TYPE, tokenizer_path
 from tallymill.sources.tables import read_table
 from tallymill.workspace import new_folder
 

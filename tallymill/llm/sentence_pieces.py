@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tallymill.llm.batches import bytes_and_offsets, offsets_of
-from tallymill.llm.chunk_table import ID_TYPE, chunks_from, packed_ids
 from tallymill.llm.columns import id_field
+from tallymill.llm.segmenting import ID_TYPE, chunks_from, packed_ids
 from tallymill.llm.word_join import map_encoded
 
 # What the model's normaliser writes for a space.

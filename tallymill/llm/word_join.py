@@ -29,7 +29,7 @@ from tallymill.llm.batches import (
     spans,
     text_slices,
 )
-from tallymill.llm.chunk_table import ID_TYPE, Segmenter
+from tallymill.llm.segmenting import ID_TYPE, Segmenter
 from tallymill.session import shuffle_partitions
 from tallymill.workspace import materialize_bucketed
 

@@ -8,8 +8,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallymill.llm import packing
-from tallymill.llm.chunk_table import ID_TYPE, tokenizer_path
 from tallymill.llm.queries import BYTE_PAIR_FILE
+from tallymill.llm.segmenting import ID_TYPE, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, frame, rows
 

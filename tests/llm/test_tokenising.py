@@ -1,5 +1,7 @@
 """Encoding through tables of distinct words, against the libraries themselves."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,8 +10,8 @@ from tokenizers import Tokenizer
 
 from tallymill.llm import sentence_pieces, word_join
 from tallymill.llm.byte_pairs import SpacedWords
-from tallymill.llm.chunk_table import ID_TYPE, TABLE_BYTES, build_table, tokenizer_path
 from tallymill.llm.queries import BYTE_PAIR_FILE, SENTENCE_PIECE_FILE
+from tallymill.llm.segmenting import ID_TYPE, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, jumbles, prose
 from tests.support import assert_rows, executed_plan, frame, rows
 
@@ -19,32 +21,30 @@ def model() -> str:
     return tokenizer_path(SENTENCE_PIECE_FILE)
 
 
-@pytest.mark.parametrize("table_bytes", [0, TABLE_BYTES])
 @pytest.mark.parametrize("name", [SENTENCE_PIECE_FILE, BYTE_PAIR_FILE])
-def test_chunks_give_the_ids_of_the_whole_text(spark, name, table_bytes):
-    texts, path = [*ODD_TEXTS[1:], *jumbles(5000)], tokenizer_path(name)
+def test_words_segmented_once_give_the_ids_of_the_whole_text(spark, like_a_cluster, name):
+    texts = [*ODD_TEXTS[1:], *jumbles(5000), *(prose(n % 40, 300) for n in range(200))]
+    path = tokenizer_path(name)
     if name == SENTENCE_PIECE_FILE:
-        segmenter = sentence_pieces.MarkedWords(path)
+        words = sentence_pieces.MarkedWords(path)
         expected = SentencePieceProcessor(model_file=path).encode(texts)
     else:
-        segmenter, tokenizer = SpacedWords(path), Tokenizer.from_file(path)
+        words, tokenizer = SpacedWords(path), Tokenizer.from_file(path)
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    table = build_table(documents(spark, enumerate(texts)).repartition(4), segmenter, table_bytes)
-    ids, offsets = table.encode(pa.array(texts), segmenter)
-    assert bool(len(table.chunks)) == bool(table_bytes)
-    assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == expected
+    segmented = spark.sparkContext.accumulator(0)
 
+    def counted(some):
+        segmented.add(len(some))
+        return words.segment(some)
 
-def test_words_in_the_table_are_not_segmented_again(spark, model, monkeypatch):
-    words, segmented = sentence_pieces.MarkedWords(model), []
-    text = "concat('everywhere everywhere ', if(id < 2, 'twice ', ''), id) AS text"
-    table = build_table(spark.range(4, numPartitions=4).selectExpr(text), words, table_bytes=15)
-    assert table.chunks.to_pylist() == ["▁everywhere"]
+    def listed(doc_ids, ids, offsets):
+        return pa.record_batch({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(offsets, ids)})
 
-    segment = words.segment
-    monkeypatch.setattr(words, "segment", lambda c: segmented.extend(c.to_pylist()) or segment(c))
-    table.encode(pa.array(["twice everywhere", "everywhere twice"]), words)
-    assert segmented == ["▁twice"]
+    docs = documents(spark, enumerate(texts)).repartition(4)
+    segmenter = SimpleNamespace(cut=words.cut, segment=counted)
+    encoded = word_join.map_encoded(docs, segmenter, listed, "doc_id long, ids array<int>")
+    assert sorted(rows(encoded)) == list(enumerate(expected))
+    assert segmented.value == len(words.cut(pa.array(texts, pa.large_string())).values.unique())
 
 
 def test_sentence_pieces_and_their_decoding_equal_the_library(spark, model):
@@ -58,22 +58,6 @@ def test_sentence_pieces_and_their_decoding_equal_the_library(spark, model):
     assert_rows(sentence_pieces.decode(encoded, model), [(n, text) for n, _, text in expected])
 
 
-def test_every_distinct_word_is_segmented_once_in_the_whole_corpus(spark, model, like_a_cluster):
-    texts = [*jumbles(2000), *(prose(n % 40, 300) for n in range(200))]
-    words, segmented = sentence_pieces.MarkedWords(model), spark.sparkContext.accumulator(0)
-    distinct = words.cut(pa.array(texts, pa.large_string())).values.unique()
-    segment = sentence_pieces.MarkedWords(model).segment
-    words.segment = lambda some: segmented.add(len(some)) or segment(some)
-
-    def listed(doc_ids, ids, offsets):
-        return pa.record_batch({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(offsets, ids)})
-
-    docs = documents(spark, enumerate(texts)).repartition(6)
-    encoded = word_join.map_encoded(docs, words, listed, "doc_id long, ids array<int>")
-    assert sorted(rows(encoded)) == list(enumerate(words.processor.encode(texts)))
-    assert segmented.value == len(distinct)
-
-
 def test_only_words_and_their_ids_are_shuffled(spark, model):
     plan = executed_plan(sentence_pieces.encode(documents(spark, [(1, "two words")]), model))
     final = plan.partition("Initial Plan")[0]
