@@ -36,6 +36,9 @@ from tallymill.workspace import materialize_bucketed
 # Larger slices ask for fewer words in all, and need more memory.
 SLICE_BYTES = 16 << 20
 
+# Working arrays are many times their input, so they cover so many bytes or words at a time.
+PART = 1 << 19
+
 # A bucket answers so many bytes of parcels at a time.
 STEP_BYTES = 4 << 20
 
@@ -86,6 +89,11 @@ def _as_one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
+def _in_parts(words: pa.LargeStringArray) -> Iterator[pa.LargeStringArray]:
+    _, offsets = bytes_and_offsets(words)
+    return (words[start:stop] for start, stop in spans(offsets, PART))
+
+
 class WordTable:
     """The distinct words that one bucket has seen, and their ids."""
 
@@ -100,7 +108,8 @@ class WordTable:
         known = len(self._words)
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = encoded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._segmenter.segment(self._words[known:])])
+        segmented = map(self._segmenter.segment, _in_parts(self._words[known:]))
+        self._ids = pa.concat_arrays([self._ids, *segmented])
         return self._ids.take(encoded.indices[known:])
 
 
@@ -110,13 +119,15 @@ def _slices(docs: DataFrame, segmenter: Segmenter) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            words = segmenter.cut(as_strings(batch["text"]))
-            distinct = words.values.dictionary_encode()
-            buckets = hash_strings(distinct.dictionary) % bucket_count
+            parts = [segmenter.cut(as_strings(part["text"])) for part in text_slices([batch], PART)]
+            words = pa.chunked_array(parts)
+            distinct = pc.list_flatten(words).dictionary_encode().combine_chunks()
+            hashes = map(hash_strings, _in_parts(distinct.dictionary))
+            buckets = np.concatenate([np.empty(0, np.uint64), *hashes]) % bucket_count
             yield pa.record_batch(
                 {
                     "doc_ids": _as_one_list(batch["doc_id"]),
-                    "word_counts": [_compressed(np.diff(words.offsets.to_numpy()))],
+                    "word_counts": [_compressed(pc.list_value_length(words).to_numpy())],
                     "indexes": [_compressed(distinct.indices.to_numpy())],
                     "buckets": [_compressed(buckets)],
                     "parcels": _as_one_list(_word_parcels(distinct.dictionary, buckets)),
@@ -184,9 +195,13 @@ def map_encoded(
             _numbers(one_slice[name][0].as_py()) for name in ("word_counts", "indexes", "buckets")
         )
         place_in_answers = np.argsort(np.argsort(buckets, kind="stable"))
-        ids = _ids_in(answers.sort_by("bucket").to_pylist()).take(place_in_answers[indexes])
-        offsets = ids.offsets.to_numpy()[offsets_of(counts)]
-        return pa.table(finish(one_slice["doc_ids"][0].values, ids.values.to_numpy(), offsets))
+        word_ids = _ids_in(answers.sort_by("bucket").to_pylist()).take(place_in_answers)
+        doc_ids, word_offsets, finished = one_slice["doc_ids"][0].values, offsets_of(counts), []
+        for start, stop in spans(word_offsets, PART):
+            ids = word_ids.take(indexes[word_offsets[start] : word_offsets[stop]])
+            offsets = ids.offsets.to_numpy()[offsets_of(counts[start:stop])]
+            finished.append(finish(doc_ids[start:stop], ids.values.to_numpy(), offsets))
+        return pa.Table.from_batches(finished)
 
     slices = materialize_bucketed(_slices(docs, segmenter), "slice", "words")
     answers = _answers(slices, segmenter)
