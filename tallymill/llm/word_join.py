@@ -120,14 +120,14 @@ def _slices(docs: DataFrame, segmenter: Segmenter) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             parts = [segmenter.cut(as_strings(part["text"])) for part in text_slices([batch], PART)]
-            words = pa.chunked_array(parts)
-            distinct = pc.list_flatten(words).dictionary_encode().combine_chunks()
+            words = pa.concat_arrays(parts)
+            distinct = words.values.dictionary_encode()
             hashes = map(hash_strings, _in_parts(distinct.dictionary))
             buckets = np.concatenate([np.empty(0, np.uint64), *hashes]) % bucket_count
             yield pa.record_batch(
                 {
                     "doc_ids": _as_one_list(batch["doc_id"]),
-                    "word_counts": [_compressed(pc.list_value_length(words).to_numpy())],
+                    "word_counts": [_compressed(words.value_lengths().to_numpy())],
                     "indexes": [_compressed(distinct.indices.to_numpy())],
                     "buckets": [_compressed(buckets)],
                     "parcels": _as_one_list(_word_parcels(distinct.dictionary, buckets)),
