@@ -133,6 +133,26 @@ TEXTS = {
     "MPL-2.0": MPL_HEADER,
 }
 
+# What ``licenses.known_digests`` gives for the whole published texts of the long licences.
+# Apache-2.0 also circulates without its appendix, and without the line that ends its terms.
+LONG_TEXT_DIGESTS = (
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Apache-2.0", "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572"),
+    ("GFDL-1.2", "9b397e9113f0abd5366afd5425d3a2bd37395d0cb87763e970c899927e780552"),
+    ("GFDL-1.3", "db7da6d545ee8eb702ff43c7f37197f09bdd69ba2d8c51c5b89b169414fa91ff"),
+    ("GPL-1.0", "16e91b3c19b3e9e825d57834c75d5ebcbf7cf0fa05dc2697ef1e904212c0c644"),
+    ("GPL-2.0", "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68"),
+    ("GPL-3.0", "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1"),
+    ("LGPL-2.0", "5428ef1d5d85c5a8ef03377ec089a724ab103ab5d423ae73c67300ef6a93e6af"),
+    ("LGPL-2.1", "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3"),
+    ("MPL-2.0", "e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363"),
+)
+
 
 def _names() -> dict[str, list[str]]:
     names = {license_id: list(plain) for license_id, plain in PLAIN_NAMES.items()}
@@ -158,7 +178,7 @@ def _full_texts() -> Iterator[tuple[str, str]]:
     grants = {license_id: text.partition("\n\n")[0] for license_id, text in TEXTS.items()}
     users = Counter(grants.values())
     for license_id, text in TEXTS.items():
-        titles = [""]
+        titles = ["", "BSD License"] if license_id.startswith("BSD") else [""]
         for name in PLAIN_NAMES.get(license_id, ()):
             titles += [f"{name} License", f"The {name} License", f"The {name} License ({name})"]
         for title, reservation in product(titles, ("", "All rights reserved.")):

@@ -1,8 +1,9 @@
 """Licences found by the digest of their canonical text.
 
-Wordings that differ only in case, punctuation, layout, list marks, copyright lines or equivalent
-spellings have one canonical form, much as the SPDX matching guidelines ask. A document, and each of
-its paragraphs and lines, is looked up entire: a licence with a clause added does not match.
+Wordings that differ only in case, punctuation, layout, list marks, copyright lines, equivalent
+spellings or the holder's name have one canonical form, much as the SPDX matching guidelines ask. A
+document, and each of its paragraphs and lines, is looked up entire: a licence with a clause added
+does not match.
 """
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import document_key, let, text_or_empty
-from tallymill.llm.license_catalogue import known_wordings
+from tallymill.llm.license_catalogue import LONG_TEXT_DIGESTS, known_wordings
 from tallymill.operators.joins import lookup
 from tallymill.workspace import materialize
 
@@ -52,6 +53,15 @@ COPYRIGHT_LINE = r"(?:copyright[\s:]*+(?:\(c\)|©|\d{4}|[\[<{])|©|\(c\)\s*+\d{4
 LIST_MARK = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s+(?=\p{L})"
 WORD = r"[\p{L}\p{N}]+|&"
 
+# A licence that disclaims liability may name its holder between these canonical words.
+DISCLAIMER = "beliable"
+AROUND_A_NAME = (
+    ("neitherthenameof", "contributorsmaybeused"),
+    ("softwareisprovidedby", "asisandany"),
+    ("innoeventshall", DISCLAIMER),
+)
+MAX_NAME_LETTERS = 80
+
 
 def _canonical_lines(text: Column) -> Column:
     """Each line's words in their standard spelling, run together; empty for a copyright line."""
@@ -68,7 +78,14 @@ def _canonical_lines(text: Column) -> Column:
 
 
 def _digest(canonical: Column) -> Column:
-    return F.unhex(F.sha2(canonical, 256))
+    def without_names(text: Column) -> Column:
+        bare = text
+        for before, after in AROUND_A_NAME:
+            named = f"{before}.{{1,{MAX_NAME_LETTERS}}}?{after}"
+            bare = F.regexp_replace(bare, named, before + after)
+        return F.when(text.contains(DISCLAIMER), bare).otherwise(text)
+
+    return F.unhex(F.sha2(let(canonical, without_names), 256))
 
 
 def _passages(lines: Column) -> Column:
@@ -85,15 +102,27 @@ def _passages(lines: Column) -> Column:
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
-    """The ``license`` and ``text`` of the built-in wordings."""
-    licenses, texts = zip(*known_wordings())
-    return spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
+    """The built-in wordings: a ``license``, and its ``text`` or else its ``digest``."""
+    wordings = [{"license": name, "text": text, "digest": None} for name, text in known_wordings()]
+    digests = [{"license": name, "digest": bytes.fromhex(each)} for name, each in LONG_TEXT_DIGESTS]
+    return spark.createDataFrame(pa.Table.from_pylist(wordings + digests))
+
+
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from one text file per licence, such as ``MIT.txt``, as SPDX publishes them."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license")
+    return spark.read.text(folder, wholetext=True).select(name, F.col("value").alias("text"))
 
 
 def known_digests(catalogue: DataFrame) -> DataFrame:
-    """The ``licenses`` that each ``digest`` stands for. A row needs both a name and words."""
-    canonical = F.array_join(_canonical_lines(text_or_empty()), "")
-    digests = catalogue.select("license", _digest(canonical).alias("digest"))
+    """The ``licenses`` that each ``digest`` stands for.
+
+    A row needs a name, and either words or a ``digest`` that this function gave earlier.
+    """
+    digest = _digest(F.array_join(_canonical_lines(text_or_empty()), ""))
+    if "digest" in catalogue.columns:
+        digest = F.when(F.isnull("text"), F.col("digest")).otherwise(digest)
+    digests = catalogue.select("license", digest.alias("digest"))
     usable = digests.where(F.isnotnull("license") & (F.col("digest") != _digest(F.lit(""))))
     return usable.groupBy("digest").agg(F.collect_set("license").alias("licenses"))
 

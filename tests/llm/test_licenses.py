@@ -1,6 +1,7 @@
 """Licences by canonical digest. The holders of copyright are made up."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,8 @@ from tallymill.llm.license_catalogue import RESERVED, TEXTS
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, frame
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def reworded(text: str) -> str:
     """The licence as a comment in capitals, wrapped anew, in British spelling and other marks."""
@@ -25,6 +28,31 @@ def test_every_full_text_is_known_however_it_is_laid_out(spark):
     assert_rows(licenses.scan(docs), [(n, [name], True) for n, name in enumerate(TEXTS)])
 
 
+def test_a_holder_may_be_named_but_no_clause_hides_in_the_name(spark):
+    def held_by(name: str) -> str:
+        text = TEXTS["BSD-3-Clause"].replace("the copyright holder", name)
+        return text.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", name.upper())
+
+    docs = documents(spark, [(1, held_by("Nobody & Søn, Inc.")), (2, held_by(prose(0, 30)))])
+    assert_rows(licenses.scan(docs), [(1, ["BSD-3-Clause"], True), (2, [], False)])
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "MPL-2.0": "MPL-2.0"}
+    cases = [(name, (SYSTEM_LICENSES / file).read_text()) for name, file in files.items()]
+    cases.append(("Apache-2.0", cases[0][1].partition("APPENDIX")[0]))
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])
+    assert_rows(licenses.scan(docs), [(n, [name], True) for n, (name, _) in enumerate(cases)])
+
+
+def test_a_catalogue_is_read_from_a_folder_of_texts(spark, tmp_path):
+    (tmp_path / "Own-1.0.txt").write_text("Use it.\n\nShare it.")
+    catalogue = licenses.read_catalogue(spark, str(tmp_path))
+    docs = documents(spark, [(1, "use it, share it"), (2, "use it")])
+    assert_rows(licenses.scan(docs, catalogue), [(1, ["Own-1.0"], True), (2, [], False)])
+
+
 def test_no_two_licences_share_a_digest(spark):
     known = licenses.known_digests(licenses.default_catalogue(spark))
     assert known.where("size(licenses) > 1").isEmpty()
