@@ -24,6 +24,7 @@ CHUNK_BYTES = 64 << 10
 BATCH_BYTES = 32 << 20
 ARCHIVE_BYTES = 256 << 20
 MIN_REVISIT_BYTES = 100
+MAX_PAGE_BYTES = 8 << 20
 
 MANIFEST = pa.schema({"path": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
 CHUNKS = pa.schema(
@@ -143,6 +144,20 @@ def chunk_rows(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
     return one_per_task.mapInArrow(read, from_arrow_schema(CHUNKS))
 
 
+def _is_revisit() -> Column:
+    return F.col("record_type").eqNullSafe("revisit")
+
+
+def _with_revisited_payloads(records: DataFrame) -> DataFrame:
+    """Give each revisit the ``payload`` of the record that it refers to."""
+    stored = records.where(~_is_revisit())
+    responses = stored.groupBy(F.col("record_id").alias("refers_to")).agg(
+        F.min("payload").alias("payload")
+    )
+    revisits = records.where(_is_revisit()).drop("payload")
+    return stored.unionByName(lookup(revisits, responses, "refers_to", "left"))
+
+
 def record_index(chunks: DataFrame) -> DataFrame:
     """A row per record, with the ``payload_bytes`` and ``payload_digest`` of what was read.
 
@@ -150,23 +165,34 @@ def record_index(chunks: DataFrame) -> DataFrame:
     that response is not among the chunks.
     """
     records = materialize(chunks.where("is_last").drop("data"), "records")
-    is_revisit = F.col("record_type").eqNullSafe("revisit")
     payload = F.struct("page_id", "bytes_so_far", "digest_so_far")
-    responses = (
-        records.where(~is_revisit)
-        .groupBy(F.col("record_id").alias("refers_to"))
-        .agg(F.min(payload).alias("payload"))
-    )
-    revisits = lookup(records.where(is_revisit), responses, "refers_to", "left")
-    resolved = records.where(~is_revisit).withColumn("payload", payload).unionByName(revisits)
+    resolved = _with_revisited_payloads(records.withColumn("payload", payload))
     return resolved.select(
         "page_id",
         F.col("payload.bytes_so_far").alias("payload_bytes"),
         F.col("payload.digest_so_far").alias("payload_digest"),
         "record_type",
-        F.when(is_revisit, F.col("payload.page_id")).alias("refers_to"),
+        F.when(_is_revisit(), F.col("payload.page_id")).alias("refers_to"),
         "url",
         "record_id",
         "path",
         "record_number",
     )
+
+
+def read_pages(chunks: DataFrame, max_bytes: int = MAX_PAGE_BYTES) -> DataFrame:
+    """Per record: ``page_id``, ``url``, ``record_type``, ``payload_bytes`` and the whole ``html``.
+
+    A revisit has its response's payload, or null if that is not among the chunks. A payload of more
+    than ``max_bytes`` is never put together: its ``html`` is null, and its chunk rows remain the
+    way to read it. Bytes that are not UTF-8 become the replacement character.
+    """
+    described = ("page_id", "url", "record_type")
+    fitting = F.when(F.col("bytes_so_far") <= max_bytes, F.col("data").cast("string"))
+    in_order = F.sort_array(F.collect_list(F.struct("chunk_number", fitting.alias("data"))))
+    size = F.max("bytes_so_far")
+    html = F.when(size <= max_bytes, F.make_valid_utf8(F.array_join(in_order["data"], "")))
+    payload = F.struct(size.alias("payload_bytes"), html.alias("html")).alias("payload")
+    by_record = chunks.groupBy("path", "record_number", "record_id", "refers_to", *described)
+    records = materialize(by_record.agg(payload), "pages")
+    return _with_revisited_payloads(records).select(*described, "payload.*")

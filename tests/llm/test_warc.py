@@ -52,6 +52,14 @@ def test_copies_revisit_the_smallest_id_and_are_not_stored_again(spark, tmp_path
     assert values(chunks.agg(F.sum(F.length("data")))) == [398]
 
 
+def test_pages_are_put_together_again_unless_they_are_oversized(spark, tmp_path, like_a_cluster):
+    records = [*enumerate(ODD_TEXTS), (50, "é" * 150), (None, "é" * 150), (50, "é" * 150)]
+    archives = warc.write_archives(pages_of(spark, [*records, (60, "x" * 301)]), f"{tmp_path}/out")
+    pages = warc.read_pages(warc.chunk_rows(archives, chunk_bytes=7), max_bytes=300)
+    expected = [(n, len((html or "").encode()), html or "") for n, html in records]
+    assert_rows(pages["page_id", "payload_bytes", "html"], [*expected, (60, 301, None)])
+
+
 def test_each_record_is_a_gzip_member_that_no_url_can_break(spark, tmp_path):
     pages = pages_of(spark, [(1, "one", "http://a.example/\r\nWARC-Type: x é"), (2, "two", None)])
     warc.write_archives(pages.coalesce(1), f"{tmp_path}/out")
