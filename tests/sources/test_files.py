@@ -118,7 +118,7 @@ def test_malformed_json_fails(spark, tmp_path, text):
 
 @pytest.mark.parametrize(
     "text",
-    ["[{}]}", "[{}]},{", ",{}[{}]", "[{}[]", "[{}}]", "[{}{}]", "[{},,{}]", "]", '[{"id": "}]', "}"],
+    ["[{}]}", "[{}]},{", ",{}[{}]", "[{}[]", "[{}}]", "[{}{}]", "[{},,{}]", "]", '[{"a":"}]', "}"],
 )
 def test_sound_fragments_in_a_wrong_order_are_no_array(spark, tmp_path, text):
     (tmp_path / "sound.json").write_text("[{}]")
