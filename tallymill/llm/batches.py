@@ -82,6 +82,23 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
         yield pa.concat_batches(held)
 
 
+def tile_slices(
+    batches: Iterable[pa.RecordBatch], *coordinates: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of whole tiles with about ``SLICE_BYTES`` of ``text``, and the bounds of their tiles.
+
+    Rows are sorted by ``tile``, a hash of the integer ``coordinates``, and then by those.
+    """
+    for batch in whole_groups(batches, "tile"):
+        places = np.column_stack([batch[name].to_numpy() for name in coordinates])
+        changes = (places[1:] != places[:-1]).any(axis=1)
+        bounds = np.flatnonzero(np.concatenate([[True], changes, [True]]))
+        text_offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
+        for first, last in spans(text_offsets[bounds], SLICE_BYTES):
+            some = bounds[first : last + 1]
+            yield batch[some[0] : some[-1]], some - some[0]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
     values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -1,28 +1,38 @@
 """The self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with the same words become one node, weighted by their number.
-2. Nodes that share a band of MinHash values are candidates. Bayesian pruning compares their
-   signatures step by step, and what it leaves connected in a bucket is a cluster.
-3. Clustered nodes are gathered into blocks of a bounded size, and a node is sent to one tile for
+2. Nodes that share a band of MinHash values are candidates. Where they crowd a bucket, those that
+   provably belong together become a core, inside which no pair is looked at (see ``crowds``).
+3. Bayesian pruning compares the candidates' signatures step by step, and what it leaves connected
+   in a bucket is a cluster.
+4. Clustered nodes are gathered into blocks of a bounded size, and a node is sent to one tile for
    each block that it shares a cluster with. Two nodes meet in one tile at most.
-4. Each tile prunes its pairs, verifies the rest exactly, and returns a count of links and one
+5. Each tile prunes its pairs, verifies the rest exactly, and returns a count of links and one
    spanning edge per node.
 
-Pairs exist only inside a tile and never become rows. The work on a group of near copies is still
-quadratic, as its links are, but it is spread evenly over the tiles.
+Pairs exist only inside a tile and never become rows. The work on a large group of near copies is
+its size times the number of its members outside the core, spread evenly over the tiles.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import SLICE_BYTES, mix, offsets_of, spans, text_slices, whole_groups
-from tallymill.llm.columns import document_key, rows_of, smallest_key, text_or_empty
+from tallymill.llm import crowds
+from tallymill.llm.batches import mix, text_slices, tile_slices, whole_groups
+from tallymill.llm.columns import (
+    document_key,
+    rows_of,
+    smallest_key,
+    text_or_empty,
+    texts_among,
+    with_shares,
+)
+from tallymill.llm.crowds import NO_CORE
 from tallymill.llm.minhash import (
     Similarity,
     promising_clusters,
@@ -56,86 +66,111 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketched, schema)
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity, part_nodes: int) -> DataFrame:
-    """Each ``node`` in every ``bucket`` that it shares with another.
+def _load(block_nodes: int) -> Column:
+    """The part of a block that a node fills."""
+    return F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / block_nodes))
 
-    A bucket with more than ``part_nodes`` is divided, and each two of its parts form a bucket.
-    """
+
+def _banded(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes, once for each ``band`` of their signature."""
     size = similarity.band_size
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", band * size + 1, size))
         for band in range(similarity.bands)
     )
-    each_band = F.explode(F.array(*bands)).alias("band")
-    banded = nodes.dropna(subset="signature").select("node", each_band)
-    shared = (
-        banded.groupBy("band")
+    return nodes.dropna(subset="signature").withColumn("band", F.explode(F.array(*bands)))
+
+
+def _shared_buckets(banded: DataFrame, shared: DataFrame, part_nodes: int) -> DataFrame:
+    """Each ``node`` in every ``bucket`` that it shares with another, given each band's ``count``.
+
+    A band's nodes are divided into parts of about ``part_nodes``, and each two parts form a bucket.
+    Its largest core has the last parts to itself, and these do not meet each other.
+    """
+    largest = (
+        banded.where(F.col("core") != NO_CORE)
+        .groupBy("band", "core")
         .count()
-        .where(F.col("count") > 1)
-        .select("band", F.ceil(F.col("count") / part_nodes).alias("parts"))
+        .groupBy("band")
+        .agg(F.max_by("core", "count").alias("inner_core"), F.max("count").alias("inner"))
+    )
+    inner = F.coalesce("inner", F.lit(0))
+    outer_parts = F.ceil((F.col("count") - inner) / part_nodes)
+    divided = (
+        shared.join(largest, "band", "left")
+        .withColumns({"outer": outer_parts, "parts": outer_parts + F.ceil(inner / part_nodes)})
+        .where(F.col("outer") > 0)
+        .select("band", "inner_core", "outer", "parts")
     )
-    own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("other")
+    outer, parts, other = F.col("outer"), F.col("parts"), F.col("other")
+    is_inner, lot = F.col("core") == F.col("inner_core"), F.xxhash64("node")
+    own = F.when(is_inner, outer + F.pmod(lot, parts - outer)).otherwise(F.pmod(lot, outer))
+    met = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(parts) - 1)
     bucket = F.xxhash64("band", F.least(own, other), F.greatest(own, other)).alias("bucket")
     return (
-        lookup(banded, materialize(shared, "bands"), "band", unique="node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where((own != other) | (F.col("parts") == 1))
+        lookup(banded, materialize(divided, "parts"), "band", unique="node")
+        .withColumn("other", F.explode(met))
+        .where((own != other) | (parts == 1))
         .select("node", bucket)
     )
 
 
-def _clusters(nodes: DataFrame, similarity: Similarity, part_nodes: int) -> DataFrame:
+def _clusters(nodes: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` in every ``cluster`` of promising candidates, with its lowest node, ``anchor``.
 
-    A cluster is named by a hash of its nodes, so one that several bands find is kept once.
+    A cluster is named by a hash of its nodes, so one that several bands find is kept once. One that
+    lies within a core is left out.
     """
 
     def clustered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):
-            buckets, members = batch["bucket"].to_numpy(), batch["node"].to_numpy()
-            roots = promising_clusters(buckets, signature_matrix(batch["signature"]), similarity)
-            names = np.zeros(len(roots), np.int64)
+            groups, members, cores = (batch[name].to_numpy() for name in ("bucket", "node", "core"))
+            roots = promising_clusters(groups, signature_matrix(batch["signature"]), similarity)
+            names, anchors = np.zeros(len(roots), np.int64), members[roots]
             np.add.at(names, roots, mix(members).view(np.int64))
-            found = {"node": members, "cluster": names[roots], "anchor": members[roots]}
-            yield pa.record_batch(found).filter(np.bincount(roots)[roots] > 1)
+            is_open = (members != anchors) & ((cores == NO_CORE) | (cores != cores[roots]))
+            found = {"node": members, "core": cores, "cluster": names[roots], "anchor": anchors}
+            yield pa.record_batch(found).filter(np.bincount(roots, is_open)[roots] > 0)
 
     return (
-        _shared_buckets(nodes, similarity, part_nodes)
-        .join(nodes.select("node", "signature"), "node")
+        buckets.join(nodes.select("node", "core", "signature"), "node")
         .repartition("bucket")
         .sortWithinPartitions("bucket", "node")
-        .mapInArrow(clustered, "node long, cluster long, anchor long")
+        .mapInArrow(clustered, "node long, core long, cluster long, anchor long")
         .distinct()
     )
 
 
 def _blocks(nodes: DataFrame, clusters: DataFrame, block_nodes: int) -> DataFrame:
-    """The clustered nodes with their ``block``: an even share of those with the same anchor."""
+    """The clustered nodes with their ``block``: an even share of one core, or else one anchor."""
     anchored = clusters.groupBy("node").agg(F.min("anchor").alias("anchor")).join(nodes, "node")
-    load = F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / block_nodes))
-    shares = anchored.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("shares"))
-    divided = materialize(shares.where(F.col("shares") > 1), "anchors")
-    share = F.pmod(F.xxhash64("node"), F.coalesce("shares", F.lit(1)))
-    return lookup(anchored, divided, "anchor", "left", unique="node").select(
-        "node", "key", "weight", "signature", F.xxhash64("anchor", share).alias("block")
-    )
+    home = F.when(F.col("core") == NO_CORE, F.col("anchor")).otherwise(-1 - F.col("core"))
+    dealt = with_shares(anchored.withColumn("home", home), "home", _load(block_nodes), "node")
+    block = F.xxhash64("home", "share").alias("block")
+    return dealt.select("node", "key", "weight", "signature", "core", block)
 
 
 def _tiles(clusters: DataFrame, blocks: DataFrame) -> DataFrame:
     """The rows of ``blocks``, once for each ``other`` block that the node must meet.
 
-    That is its own block, and those of its clusters; few clusters span more than one.
+    That is its own block and those of its clusters, but none of its core. Few clusters span more
+    than one block.
     """
+    is_loose, side = F.col("core") == NO_CORE, F.struct("cluster", "core").alias("side")
+    met = F.filter("blocks", lambda block: is_loose | (block["core"] != F.col("core")))
     spanning = (
         clusters.join(blocks.select("node", "block"), "node")
         .groupBy("cluster")
-        .agg(F.sort_array(F.collect_set("block")).alias("others"))
-        .where(F.size("others") > 1)
+        .agg(F.sort_array(F.collect_set(F.struct("core", "block"))).alias("blocks"))
+        .where(F.size("blocks") > 1)
+        .withColumn("core", F.explode(F.array_distinct("blocks.core")))
+        .select(side, met["block"].alias("others"))
     )
-    reaching = lookup(clusters, materialize(spanning, "spanning"), "cluster", unique="node")
+    sides = clusters.select("node", side)
     return (
-        reaching.select("node", "others")
-        .unionByName(blocks.select("node", F.array("block").alias("others")))
+        lookup(sides, materialize(spanning, "spanning"), "side", unique="node")
+        .select("node", "others")
+        .unionByName(blocks.where(is_loose).select("node", F.array("block").alias("others")))
         .repartition("node")
         .distinct()
         .select("node", F.explode("others").alias("other"))
@@ -144,7 +179,7 @@ def _tiles(clusters: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked ``node``: its ``links`` there, and a ``root`` that it is connected to."""
 
     def verified(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
@@ -162,18 +197,11 @@ def _links(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFra
         return pa.record_batch({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
     def each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile"):
-            low, high = batch["low"].to_numpy(), batch["high"].to_numpy()
-            changes = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
-            bounds = np.flatnonzero(np.concatenate([[True], changes, [True]]))
-            text_offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
-            for first, last in spans(text_offsets[bounds], SLICE_BYTES):
-                some = bounds[first : last + 1]
-                yield verified(batch[some[0] : some[-1]], some - some[0])
+        return starmap(verified, tile_slices(batches, "low", "high"))
 
     low, high = F.least("block", "other"), F.greatest("block", "other")
     return (
-        rows_of(docs.select("doc_id", "text"), tiles)
+        rows_of(texts, tiles)
         .withColumns({"low": low, "high": high, "tile": F.xxhash64(low, high)})
         .withColumn("is_left", F.col("block") == F.col("low"))
         .select("tile", "low", "high", "is_left", "node", "weight", "signature", "row.text")
@@ -183,6 +211,32 @@ def _links(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFra
     )
 
 
+def _all_links(
+    docs: DataFrame,
+    nodes: DataFrame,
+    similarity: Similarity,
+    block_nodes: int,
+    in_core: crowds.CoreTest,
+) -> DataFrame:
+    """The rows of ``_links`` for all tiles, and such rows for the cores."""
+    counted = _banded(nodes, similarity).groupBy("band").count()
+    shared = materialize(counted.where(F.col("count") > 1), "bands")
+    overfull = materialize(shared.where(F.col("count") > block_nodes), "overfull")
+    if overfull.isEmpty():
+        nodes = crowds.without_cores(nodes)
+    else:
+        crowded = lookup(_banded(nodes, similarity).select("node", "band"), overfull, "band")
+        nodes = crowds.with_cores(docs, nodes, crowded, _load(block_nodes), similarity, in_core)
+
+    buckets = _shared_buckets(_banded(nodes, similarity), shared, BLOCKS_PER_PART * block_nodes)
+    clusters = materialize(_clusters(nodes, buckets, similarity), "clusters")
+    blocks = materialize(_blocks(nodes, clusters, block_nodes), "blocks")
+    in_tiles = _links(texts_among(docs, blocks), _tiles(clusters, blocks), similarity)
+    fellows = (F.col("core_weight") - F.col("weight")).alias("links")
+    in_cores = nodes.select("node", fellows, F.col("core").alias("root")).where("links > 0")
+    return materialize(in_tiles.unionByName(in_cores), "links")
+
+
 def _linked_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per linked ``node``: all its ``links``, and its class's ``leader`` and ``class_size``."""
     components = connected_components(links.where("node != root"), "node", "root")
@@ -196,27 +250,16 @@ def _linked_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return joined.select("node", "links", "leader", "class_size")
 
 
-def similarity_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+def _classes(
+    docs: DataFrame, similarity: Similarity, block_nodes: int, in_core: crowds.CoreTest
 ) -> DataFrame:
-    """Per row: ``key``, ``doc_id``, ``class_id``, ``class_size``, ``n_links`` and ``kept``.
-
-    ``n_links`` counts the other rows that are similar enough, copies included. A class is what
-    links connect. Its id is its smallest ``doc_id``, null coming last, and that document is
-    ``kept``; if ids tie, one of their texts is.
-
-    Words are separated by ASCII white space and compared exactly, over the whole text. A text too
-    short for a shingle is linked only to texts with the same words; null and empty texts have none.
-    Repeated rows are copies of each other and get the same result.
-    """
+    """The rows of ``similarity_classes``, where all pairs in a core count as links."""
     sketches = materialize(_sketches(docs, similarity), "sketches")
     distinct = sketches.groupBy("fingerprint", "signature").agg(
         smallest_key().alias("key"), F.count("*").alias("weight"), F.max("bytes").alias("bytes")
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    clusters = materialize(_clusters(nodes, similarity, BLOCKS_PER_PART * block_nodes), "clusters")
-    blocks = materialize(_blocks(nodes, clusters, block_nodes), "blocks")
-    links = materialize(_links(docs, _tiles(clusters, blocks), similarity), "links")
+    links = _all_links(docs, nodes, similarity, block_nodes, in_core)
 
     verdicts = nodes.join(_linked_nodes(nodes, links), "node", "left").select(
         "fingerprint",
@@ -234,7 +277,29 @@ def similarity_classes(
     )
 
 
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of ``docs`` for each of the ``similarity_classes``."""
-    kept = similarity_classes(docs, similarity).where("kept").select("key").distinct()
-    return rows_of(docs, kept).select("row.*")
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
+    """Per row: ``key``, ``doc_id``, ``class_id``, ``class_size``, ``n_links`` and ``kept``.
+
+    ``n_links`` counts the other rows that are similar enough, copies included. A class is what
+    links connect. Its id is its smallest ``doc_id``, null coming last, and that document is
+    ``kept``; if ids tie, one of their texts is.
+
+    Words are separated by ASCII white space and compared exactly, over the whole text. A text too
+    short for a shingle is linked only to texts with the same words; null and empty texts have none.
+    Repeated rows are copies of each other and get the same result. Other columns are ignored, and
+    no rows give no rows.
+    """
+    return _classes(docs, similarity, block_nodes, crowds.all_linked)
+
+
+def drop_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
+    """One unchanged row of ``docs`` for each of the ``similarity_classes``.
+
+    Links need not be counted for this, so a core can take in looser copies too.
+    """
+    classes = _classes(docs, similarity, block_nodes, crowds.all_connected)
+    return rows_of(docs, classes.where("kept").select("key").distinct()).select("row.*")

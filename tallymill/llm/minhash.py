@@ -41,6 +41,11 @@ class Similarity:
         steps = pairwise([*range(0, self.hashes, self.step), self.hashes])
         self._checks = [(slice(start, stop), self.fewest_matches(stop)) for start, stop in steps]
 
+    def reached(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+        """Whether ``shared / union`` is at least the threshold, decided in whole numbers."""
+        threshold = Fraction(self.threshold).limit_denominator(1_000_000)
+        return shared * threshold.denominator >= union * threshold.numerator
+
     def fewest_matches(self, compared: int) -> int:
         """How many of the values compared so far must match for a candidate to stay.
 
@@ -179,9 +184,7 @@ def verify_tile(
     for block in _incidence_blocks(sets) if len(first) else ():
         shared += (block[rows] @ block[columns].T)[i, j].astype(np.int64)
     sizes = np.array(list(map(len, sets)))
-    threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
-    union = sizes[first] + sizes[second] - shared
-    linked = shared * threshold.denominator >= union * threshold.numerator
+    linked = similarity.reached(shared, sizes[first] + sizes[second] - shared)
     first, second = first[linked], second[linked]
 
     links = np.zeros(len(sets), np.int64)

@@ -2,13 +2,13 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallymill.llm import batches, jaccard_join, minhash
+from tallymill.llm import batches, crowds, jaccard_join, minhash
 from tallymill.llm.minhash import Similarity
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, rows
@@ -49,12 +49,44 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, like_a_cluster, block
     assert_rows(found.drop("key"), all_pairs_classes(texts))
 
 
-def test_the_pairs_of_a_crowd_never_become_rows(spark, stored_steps):
+def stored_rows(stored_steps, label: str) -> int:
+    return sum(step.rows.count() for step in stored_steps if step.folder.startswith(label))
+
+
+def test_a_crowd_of_close_copies_is_counted_without_any_pair(spark, stored_steps):
     size, text = 1500, prose(0, 100)
-    docs = documents(spark, [(n, f"{text} {n}") for n in range(size)])
+    docs = documents(spark, [(n, f"{text} {n % 1000}") for n in range(size)])
     found = jaccard_join.similarity_classes(docs)["class_id", "n_links"].distinct()
     assert rows(found) == [(0, size - 1)]
-    assert max(step.rows.count() for step in stored_steps if "links" in step.folder) <= 3 * size
+    assert stored_rows(stored_steps, "clusters") == 0
+    assert stored_rows(stored_steps, "links") == 1000
+
+
+def test_loose_crowds_lose_the_same_rows_as_by_all_pairs(spark, stored_steps):
+    draw, first = random.Random(3), prose(0, 150)
+    originals = [first, edited(first, 6, draw), prose(1, 150)]
+    copies = [edited(text, draw.randint(1, 4), draw) for text in originals for _ in range(100)]
+    texts = [*copies, *originals]
+    kept = jaccard_join.drop_near_copies(documents(spark, enumerate(texts)), block_nodes=16)
+    assert_rows(kept.select("doc_id"), [(n,) for n, *_, stays in all_pairs_classes(texts) if stays])
+    assert stored_rows(stored_steps, "core_members") > 100
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_a_core_holds_only_what_its_test_promises(seed):
+    draw = random.Random(seed)
+    original = prose(seed, draw.randint(100, 300))
+    texts = [edited(original, number % 7, draw) for number in range(60)]
+    sets = minhash.shingle_sets(pa.array(texts), Similarity())
+
+    def classes_in_core(test: crowds.CoreTest) -> list[tuple]:
+        inside = test(sets, sets[: crowds.WITNESSES], Similarity())
+        return all_pairs_classes(list(compress(texts, inside)))
+
+    linked, connected = map(classes_in_core, (crowds.all_linked, crowds.all_connected))
+    assert 1 < len(linked) < len(connected)
+    assert {links for *_, links, _ in linked} == {len(linked) - 1}
+    assert {class_id for _, class_id, *_ in connected} == {0}
 
 
 def test_one_row_of_each_class_stays_among_long_null_and_repeated_rows(spark):
