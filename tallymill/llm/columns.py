@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions import named
-from tallymill.operators.joins import SAMPLED_PER_TASK, is_broadcast, lookup
+from tallymill.operators.joins import SAMPLED_PER_TASK, lookup
 from tallymill.session import shuffle_partitions
 from tallymill.workspace import materialize
 
@@ -73,15 +73,6 @@ def rows_of(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     )
 
 
-def texts_among(docs: DataFrame, stored: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of at least the rows whose ``key`` is in a stored table.
-
-    If the keys are few enough to broadcast, no other text reaches the shuffle of ``rows_of``.
-    """
-    texts, keys = docs.select("doc_id", "text", document_key()), stored.select("key")
-    return (texts.join(keys, "key", "semi") if is_broadcast(keys) else texts).drop("key")
-
-
 def with_shares(rows: DataFrame, group: str, load: Column, unique: str) -> DataFrame:
     """Add each row's ``share`` among its group's ``shares``, in which ``load`` sums to about 1."""
     needed = rows.groupBy(group).agg(F.ceil(F.sum(load)).alias("shares"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import offsets_of, run_sums, tile_slices
-from tallymill.llm.columns import rows_of, texts_among, with_shares
+from tallymill.llm.columns import rows_of, with_shares
 from tallymill.llm.minhash import Similarity, shingle_sets
 from tallymill.operators.joins import lookup
 from tallymill.workspace import materialize
@@ -84,7 +84,7 @@ def _dealt_texts(docs: DataFrame, members: DataFrame, load: Column) -> DataFrame
     every_share = F.sequence(F.lit(0), F.col("shares") - 1)
     parts = F.when(F.col("is_witness"), every_share).otherwise(F.array("share"))
     return (
-        rows_of(texts_among(docs, members), roles.fillna({"is_witness": False}))
+        rows_of(docs.select("doc_id", "text"), roles.fillna({"is_witness": False}))
         .withColumn("part", F.explode(parts))
         .select("crowd", "part", "share", "node", "weight", "is_witness", "row.text")
     )

@@ -24,14 +24,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import crowds
 from tallymill.llm.batches import mix, text_slices, tile_slices, whole_groups
-from tallymill.llm.columns import (
-    document_key,
-    rows_of,
-    smallest_key,
-    text_or_empty,
-    texts_among,
-    with_shares,
-)
+from tallymill.llm.columns import document_key, rows_of, smallest_key, text_or_empty, with_shares
 from tallymill.llm.crowds import NO_CORE
 from tallymill.llm.minhash import (
     Similarity,
@@ -179,7 +172,7 @@ def _tiles(clusters: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked ``node``: its ``links`` there, and a ``root`` that it is connected to."""
 
     def verified(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
@@ -201,7 +194,7 @@ def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFr
 
     low, high = F.least("block", "other"), F.greatest("block", "other")
     return (
-        rows_of(texts, tiles)
+        rows_of(docs.select("doc_id", "text"), tiles)
         .withColumns({"low": low, "high": high, "tile": F.xxhash64(low, high)})
         .withColumn("is_left", F.col("block") == F.col("low"))
         .select("tile", "low", "high", "is_left", "node", "weight", "signature", "row.text")
@@ -231,7 +224,7 @@ def _all_links(
     buckets = _shared_buckets(_banded(nodes, similarity), shared, BLOCKS_PER_PART * block_nodes)
     clusters = materialize(_clusters(nodes, buckets, similarity), "clusters")
     blocks = materialize(_blocks(nodes, clusters, block_nodes), "blocks")
-    in_tiles = _links(texts_among(docs, blocks), _tiles(clusters, blocks), similarity)
+    in_tiles = _links(docs, _tiles(clusters, blocks), similarity)
     fellows = (F.col("core_weight") - F.col("weight")).alias("links")
     in_cores = nodes.select("node", fellows, F.col("core").alias("root")).where("links > 0")
     return materialize(in_tiles.unionByName(in_cores), "links")
