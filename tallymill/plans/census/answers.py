@@ -1,12 +1,15 @@
 """The standard census questions. Labels compare exactly, and shares are fractions of all rows."""
 
+from collections.abc import Callable
+from functools import update_wrapper
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import bin_label
 from tallymill.functions.predicates import holds, in_every_row, not_in, share
-from tallymill.operators.groups import grouped, value_counts
 from tallymill.operators.quantiles import describe
+from tallymill.operators.summaries import Summary, summarise_together
 
 # The values of ``salary``.
 HIGH_SALARY = ">50K"
@@ -66,34 +69,52 @@ def _top_age_group() -> Column:
     return F.element_at(F.lit(list(AGE_GROUPS)), first)
 
 
-def sex_counts(people: DataFrame) -> DataFrame:
+def _by(*columns: str) -> dict[str, Column]:
+    return {name: F.col(name) for name in columns}
+
+
+class Question:
+    """Makes a ``Summary`` a function of the people, which can also share a scan with others."""
+
+    def __init__(self, summary: Callable[..., Summary]):
+        self.summary = summary
+        update_wrapper(self, summary)
+
+    def __call__(self, people: DataFrame, *arguments, **options) -> DataFrame:
+        return self.summary(*arguments, **options).of(people)
+
+
+@Question
+def sex_counts() -> Summary:
     """People per sex, most first."""
-    return value_counts(people, "sex")
+    counts = {"count": F.count("*")}
+    return Summary(_by("sex"), counts, lambda rows: rows.orderBy(F.desc("count"), "sex"))
 
 
-def mean_male_age(people: DataFrame) -> DataFrame:
+@Question
+def mean_male_age() -> Summary:
     """The mean age of men, to two places."""
-    return people.where(is_male()).agg(_mean_male_age().alias("mean_age"))
+    return Summary({}, {"mean_age": _mean_male_age()}, needs=is_male())
 
 
-def country_share(people: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
+@Question
+def country_share(country: str = HOME_COUNTRY) -> Summary:
     """The share of people from one country, to four places."""
-    return people.agg(_country_share(country).alias("share"))
+    return Summary({}, {"share": _country_share(country)})
 
 
-def age_by_salary(people: DataFrame) -> DataFrame:
+@Question
+def age_by_salary() -> Summary:
     """The mean and sample deviation of age in each salary class."""
-    return grouped(people, "salary").agg(
-        F.avg("age").alias("mean"), F.stddev_samp("age").alias("std")
-    )
+    return Summary(_by("salary"), {"mean": F.avg("age"), "std": F.stddev_samp("age")})
 
 
-def high_earners_without_degree(people: DataFrame) -> DataFrame:
+@Question
+def high_earners_without_degree() -> Summary:
     """The number and share of high earners for whom no higher education is recorded."""
-    no_degree = not_in("education", HIGHER_EDUCATION)
-    return people.where(is_high_earner()).agg(
-        F.count_if(no_degree).alias("count"), share(no_degree).alias("share")
-    )
+    count = F.count_if(is_high_earner() & not_in("education", HIGHER_EDUCATION))
+    fraction = F.try_divide(count, F.count_if(is_high_earner()))
+    return Summary({}, {"count": count, "share": fraction}, needs=is_high_earner())
 
 
 def age_summary(people: DataFrame) -> DataFrame:
@@ -103,29 +124,33 @@ def age_summary(people: DataFrame) -> DataFrame:
     return summary.withColumns({name: F.col(name).cast("double") for name in ("min", "max")})
 
 
-def income_by_marriage(people: DataFrame) -> DataFrame:
+@Question
+def income_by_marriage() -> Summary:
     """The share of high earners among married and among unmarried men."""
-    men = people.where(is_male()).withColumn("married", is_married())
-    return grouped(men, "married").agg(share(is_high_earner()).alias("share"))
+    keys = {"married": F.when(is_male(), is_married())}
+    return Summary(keys, {"share": share(is_high_earner())}, needs=is_male())
 
 
-def longest_week(people: DataFrame) -> DataFrame:
+@Question
+def longest_week() -> Summary:
     """The most hours anyone works, how many do, and their share of high earners, in one scan."""
     hours = "hours_per_week"
-    per_hours = grouped(people, hours).agg(
-        F.count("*").alias("people"), share(is_high_earner()).alias("share")
-    )
-    return per_hours.agg(
-        F.max(hours).alias("max_hours"),
-        F.coalesce(F.max_by("people", hours), F.lit(0)).alias("people"),
-        F.max_by("share", hours).alias("share"),
-    )
 
+    def longest(per_hours: DataFrame) -> DataFrame:
+        return per_hours.agg(
+            F.max(hours).alias("max_hours"),
+            F.coalesce(F.max_by("people", hours), F.lit(0)).alias("people"),
+            F.max_by("share", hours).alias("share"),
+        )
+
+    return Summary(_by(hours), {"people": F.count("*"), "share": share(is_high_earner())}, longest)
 
-def hours_by_country(people: DataFrame) -> DataFrame:
+
+@Question
+def hours_by_country() -> Summary:
     """Mean weekly hours per country and salary class."""
-    renamed = people.withColumnRenamed("native_country", "country")
-    return grouped(renamed, "country", "salary").agg(F.avg("hours_per_week").alias("mean_hours"))
+    keys = {"country": F.col("native_country"), **_by("salary")}
+    return Summary(keys, {"mean_hours": F.avg("hours_per_week")})
 
 
 def age_groups(people: DataFrame) -> DataFrame:
@@ -134,7 +159,8 @@ def age_groups(people: DataFrame) -> DataFrame:
     return people.select(*identity, "age", age_group().alias("age_group"))
 
 
-def high_earners_by_age_group(people: DataFrame) -> DataFrame:
+@Question
+def high_earners_by_age_group() -> Summary:
     """High earners in every age group, empty ones included, with the largest marked ``is_top``."""
     rows = [
         F.struct(
@@ -144,30 +170,32 @@ def high_earners_by_age_group(people: DataFrame) -> DataFrame:
         )
         for group in AGE_GROUPS
     ]
-    return people.where(is_high_earner()).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    listed = {"rows": F.array(*rows)}
+    return Summary({}, listed, lambda row: row.select(F.inline("rows")), needs=is_high_earner())
 
 
-def occupations(people: DataFrame) -> DataFrame:
+@Question
+def occupations() -> Summary:
     """Each occupation's size, and whether it ``passes`` as young and busy."""
-    return grouped(people, "occupation").agg(
-        F.count("*").alias("count"), is_young_and_busy().alias("passes")
-    )
+    return Summary(_by("occupation"), {"count": F.count("*"), "passes": is_young_and_busy()})
 
 
-def headline(people: DataFrame) -> DataFrame:
-    """The main figures in one row, from one scan."""
+@Question
+def headline() -> Summary:
+    """The main figures in one row."""
     asian_man = is_male() & (F.col("race") == "Asian-Pac-Islander")
-    return people.agg(
-        F.count("*").alias("people"),
-        F.count_if(is_male()).alias("men"),
-        F.count_if(F.col("sex") == "Female").alias("women"),
-        _mean_male_age().alias("mean_male_age"),
-        _country_share(HOME_COUNTRY).alias("us_share"),
-        F.count_if(is_high_earner()).alias("high_earners"),
-        F.max(F.when(asian_man, F.col("age"))).alias("max_asian_male_age"),
-        F.max("hours_per_week").alias("max_hours"),
-        _top_age_group().alias("top_age_group"),
-    )
+    figures = {
+        "people": F.count("*"),
+        "men": F.count_if(is_male()),
+        "women": F.count_if(F.col("sex") == "Female"),
+        "mean_male_age": _mean_male_age(),
+        "us_share": _country_share(HOME_COUNTRY),
+        "high_earners": F.count_if(is_high_earner()),
+        "max_asian_male_age": F.max(F.when(asian_man, F.col("age"))),
+        "max_hours": F.max("hours_per_week"),
+        "top_age_group": _top_age_group(),
+    }
+    return Summary({}, figures)
 
 
 STANDARD_ANSWERS = {
@@ -184,3 +212,12 @@ STANDARD_ANSWERS = {
     "census_high_income_by_age_group": high_earners_by_age_group,
     "census_occupation_filter": occupations,
 }
+
+
+def answer_together(
+    people: DataFrame, questions: dict[str, Callable[[DataFrame], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Each answer by name. Those to any number of ``Question`` objects take two scans in all."""
+    shared = {name: ask.summary() for name, ask in questions.items() if isinstance(ask, Question)}
+    alone = {name: ask(people) for name, ask in questions.items() if name not in shared}
+    return alone | summarise_together(people, shared)

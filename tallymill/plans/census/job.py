@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tallymill.plans.census.answers import STANDARD_ANSWERS, headline
+from tallymill.plans.census.answers import STANDARD_ANSWERS, answer_together, headline
 from tallymill.sources.csv_files import read_csv, read_header
 from tallymill.sources.gate import reporting_unreadable, require_source
 from tallymill.sources.tables import write_results
@@ -42,7 +42,8 @@ def run_census_report(spark: SparkSession, path: str, output_dir: str) -> DataFr
     """Replace the answers in ``output_dir``, a folder each, and return the headline figures."""
     with reporting_unreadable(path):
         people = materialize(read_census(spark, path), "census")
-    answers = {name: answer(people) for name, answer in STANDARD_ANSWERS.items()}
+    answers = answer_together(people, {**STANDARD_ANSWERS, "headline": headline})
+    figures = answers.pop("headline")
     write_results(spark, answers, output_dir)
     logger.info("Wrote %d answers to %s.", len(answers), output_dir)
-    return headline(people)
+    return figures
