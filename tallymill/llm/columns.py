@@ -64,8 +64,10 @@ def rows_of(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     Spark drops the repeats before it shuffles, and the join reuses that shuffle.
     """
     others = F.struct(*(named(name) for name in docs.columns if name != "text")).cast("string")
+    # A stored key has nullable fields. Left to the join, this cast would cost a second shuffle.
+    key = document_key().cast(keyed.schema["key"].dataType).alias("key")
     return (
-        docs.select(document_key(), whole_row(docs), others.alias("others"))
+        docs.select(key, whole_row(docs), others.alias("others"))
         .withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("others")))
         .where(F.col("repeat") == 1)
         .select("key", "row")
