@@ -35,7 +35,8 @@ WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
 }
 
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
+# The opening quote comes first, so that the search looks behind only at quotes.
+_QUOTED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"(?![^,])'
 
 
 def text_schema(columns: Iterable[str]) -> StructType:
@@ -111,7 +112,9 @@ def line_fault(line: Column, fields: int) -> Column:
     unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
     surplus = F.signum(_occurrences(unquoted, ",") + 1 - fields).cast("int")
     by_count = F.get(F.lit(["too_few_fields", None, "too_many_fields"]), surplus + 1)
-    return F.when(unquoted.rlike('(?:^|,)"'), "open_quote").otherwise(by_count)
+    # Spark computes what the first condition repeats only once, and reuses it in the branches.
+    is_open = unquoted.startswith('"') | unquoted.contains(',"')
+    return F.when(is_open, "open_quote").otherwise(by_count)
 
 
 def write_csv(df: DataFrame, folder: str, mode: str = "overwrite", **options) -> None:

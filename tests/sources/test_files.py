@@ -2,8 +2,9 @@
 
 import gzip
 import json
+import re
 from datetime import datetime
-from itertools import chain, islice, repeat
+from itertools import chain, islice, product, repeat
 from xml.etree import ElementTree
 
 import pytest
@@ -89,6 +90,25 @@ def test_a_broken_line_is_told_from_a_sound_one(spark):
     assert found == list(faults.values())
 
 
+def test_a_line_is_searched_for_quoted_fields_once(spark, tmp_path, capsys):
+    lines = spark.read.text(file_with(tmp_path, 'a,"b",c\n'))
+    lines.select(csv_files.line_fault(F.col("value"), 3)).explain("codegen")
+    assert capsys.readouterr().out.count(".matcher(") == 1
+
+
+def test_faults_of_odd_lines_agree_with_reading_them_field_by_field(spark):
+    def fault(line: str) -> str | None:
+        fields = re.findall(r'(?s)("(?:[^"]|"")*"|[^",][^,]*|),|(")', f"{line},")
+        if any(stray_quote for _, stray_quote in fields):
+            return "open_quote"
+        return {1: "too_few_fields", 2: None}.get(len(fields), "too_many_fields")
+
+    # Made-up lines: all those of up to six of these characters, the empty one included.
+    lines = ["".join(line) for size in range(7) for line in product('a",\r😀', repeat=size)]
+    found = evaluate(spark, lambda x: csv_files.line_fault(F.col(x), 2), "string", [None, *lines])
+    assert found == [None, *map(fault, lines)]
+
+
 @pytest.mark.parametrize(
     ("start", "between", "end"), [("\ufeff[\n", " ,", "]\n"), ("", "\n\n", "")]
 )
