Look for unclosed quotes while parsing the reviews

Symptom: reviews_missing_words scanned its parsed source once more per setting, only to learn whether a quote might have been left open.
Evidence: The query read 5,525,530 rows for 263,120 reviews. Two of those 21 passes were the isEmpty call in read_source, which reads everything when the source is sound.
Fix: Count the suspect records with an observation on the write that stores the parsed source. A malformed source is refused as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 528 -> 494 s, shuffle 1.15 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 10.19 -> 7.42 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1767 -> 1534 s, shuffle 6.85 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 61.02 -> 44.17 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 493 -> 494 s, shuffle 1.15 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 10.19 -> 7.42 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -41,9 +41,12 @@ CONSUMED_MARKER = "_CONSUMED"
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """Parse the whole source once; ``SourceError`` if it is missing, empty or malformed."""
     require_source(spark, source)
+    seen = Observation()
     with reporting_unreadable(source):
-        raw = materialize(read_csv_as_text(spark, source), "reviews")
-    if not raw.where(may_hide_records(raw.columns)).isEmpty():
+        records = read_csv_as_text(spark, source)
+        suspects = F.count_if(may_hide_records(records.columns)).alias("suspects")
+        raw = materialize(records.observe(seen, suspects), "reviews")
+    if seen.get["suspects"]:
         require_closed_quotes(spark, source)
     return raw
 

@@ -9,7 +9,13 @@ import pytest
 from tallymill.plans.reviews import queries, sql
 from tallymill.plans.reviews.cleaning import clean
 from tallymill.plans.reviews.complaints import complaint_probabilities
-from tallymill.plans.reviews.job import ReviewJob, load_documents, read_staged, stage_reviews
+from tallymill.plans.reviews.job import (
+    ReviewJob,
+    load_documents,
+    read_source,
+    read_staged,
+    stage_reviews,
+)
 from tallymill.plans.reviews.latest import LatestReviews
 from tallymill.sources.csv_files import write_csv
 from tallymill.sources.gate import SourceError
@@ -67,6 +73,22 @@ def test_nothing_is_staged_from_a_malformed_source(spark, tmp_path, source):
     assert not (tmp_path / "staged").exists()
 
 
+@pytest.mark.parametrize("texts", [[], [None], ["twice", "twice", None, "two\nlines"]])
+def test_a_sound_source_is_checked_in_the_pass_that_parses_it(spark, tmp_path, texts):
+    records = [{"id": "1", "content": text} for text in texts]
+    source = write_csv_file(tmp_path / "source.csv", ["id", "content"], records)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", source)
+    try:
+        raw = read_source(spark, source)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    # One job reads the header, the other the records.
+    assert len(context.statusTracker().getJobIdsForGroup(source)) == 2
+    assert_rows(raw, [("1", text) for text in texts])
+
+
 def test_the_missing_value_words_are_a_setting(spark, tmp_path):
     texts = ["NA", "nothing", " nothing", "", "😀", "two\nlines, or a record?"]
     records = [{"score": text, "content": text} for text in [*texts, "5"]]
