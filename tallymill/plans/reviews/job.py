@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,7 +29,7 @@ from tallymill.sources.csv_files import (
 from tallymill.sources.gate import SourceError, reporting_unreadable, require_source
 from tallymill.sources.json_files import Collection
 from tallymill.sources.tables import row_counts, write_results
-from tallymill.workspace import materialize
+from tallymill.workspace import kept_on_disk, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +38,8 @@ STAGED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Added to the staged folder when everything downstream of it is done.
 CONSUMED_MARKER = "_CONSUMED"
 
+MISSING_REPORT = "missing_values"
+
 
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """Parse the whole source once; ``SourceError`` if it is missing, empty or malformed."""
@@ -105,11 +108,14 @@ class ReviewJob:
     time_column: str = TIME_COLUMN
     missing_words: Sequence[str] = MISSING_WORDS
 
-    def run(self, spark: SparkSession) -> DataFrame:
+    def run(self, spark: SparkSession, *, report_missing: bool = False) -> DataFrame:
         """Run the job, and return the ``row_count`` of each ``stage`` after the source.
 
         If an earlier run stopped after staging, this one goes on from there and does not read
         the source.
+
+        ``report_missing`` writes ``missing_values`` as a further report, from the same reading of
+        the collection as the others. That report always needs the source.
         """
         consumed = f"{self.staging}/{CONSUMED_MARKER}"
         if filesystem.is_complete(spark, self.staging) and not filesystem.exists(spark, consumed):
@@ -118,17 +124,30 @@ class ReviewJob:
             stage_reviews(spark, self.source, self.staging, self.time_column, self.missing_words)
 
         documents = load_documents(spark, self.staging, self.collection, self.time_column)
-        written = write_results(spark, self._reports(documents), self.report_dir)
+        results = self._reports(documents)
+        if report_missing:
+            results[MISSING_REPORT] = self.missing_values(spark, documents=documents)
+        # Only these two reports parse every column, and a copy pays only if both use it.
+        is_shared = {"short_comments", MISSING_REPORT} <= results.keys()
+        with kept_on_disk(documents) if is_shared else nullcontext():
+            written = write_results(spark, results, self.report_dir)
         logger.info("Wrote %s to %s.", ", ".join(written) or "no report", self.report_dir)
         filesystem.create_text(spark, consumed, "")
 
         stages = {"staged": read_staged(spark, self.staging), "collection": documents, **written}
         return row_counts(stages).withColumnRenamed("name", "stage")
 
-    def missing_values(self, spark: SparkSession) -> DataFrame:
-        """After a run, the ``missing_value_report`` of the source and the stored collection."""
-        schema = as_documents(read_staged(spark, self.staging, self.time_column)).schema
-        raw, documents = read_csv_as_text(spark, self.source), self.collection.read(spark, schema)
+    def missing_values(
+        self, spark: SparkSession, *, documents: DataFrame | None = None
+    ) -> DataFrame:
+        """After a run, the ``missing_value_report`` of the source and the stored collection.
+
+        The collection is read anew unless its content is given as ``documents``.
+        """
+        if documents is None:
+            schema = as_documents(read_staged(spark, self.staging, self.time_column)).schema
+            documents = self.collection.read(spark, schema)
+        raw = read_csv_as_text(spark, self.source)
         return missing_value_report(raw, documents, self.missing_words)
 
     def _reports(self, documents: DataFrame) -> dict[str, DataFrame]:

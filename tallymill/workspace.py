@@ -1,12 +1,13 @@
-"""Intermediate data in the cluster's shared folder, where it outlives any executor."""
+"""Intermediate data: in the shared folder, where it outlives any executor, or on local disks."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.session import shuffle_partitions
@@ -72,6 +73,22 @@ def materialize_bucketed(df: DataFrame, key: str, label: str = "step") -> DataFr
     return stored
 
 
+@contextmanager
+def kept_on_disk(df: DataFrame) -> Iterator[None]:
+    """Compute ``df`` once for all the actions in a block, in the same partitions and order.
+
+    The rows lie on the executors' disks, so they need not fit in memory. Those of a lost executor
+    are computed again.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Actions that start together would otherwise each compute the rows.
+        df.select().write.format("noop").mode("append").save()
+        yield
+    finally:
+        df.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks leave no executor idle.
 

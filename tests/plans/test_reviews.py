@@ -140,6 +140,44 @@ def test_a_stopped_run_resumes_and_the_next_one_reads_the_source(spark, tmp_path
     assert dict(rows(job.run(spark)))["collection"] == 3
 
 
+def is_anything_kept(spark) -> bool:
+    return not spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_the_reports_share_one_reading_of_the_collection(spark, tmp_path, job, stored_steps):
+    spark.catalog.clearCache()
+    write_csv_file(tmp_path / "in.csv", ["content", "score", "at"], [{"content": "fine"}])
+    job.run(spark, report_missing=True)
+    sharing = {step.folder for step in stored_steps if "StorageLevel(disk, 1 " in step.plan}
+    assert sharing == {"top_comments", "short_comments", "daily_score", "missing_values"}
+    assert not is_anything_kept(spark)
+
+
+def test_a_plain_run_makes_no_copy_of_the_collection(spark, tmp_path, job, stored_steps):
+    write_csv_file(tmp_path / "in.csv", ["content", "score", "at"], [{"score": "4"}])
+    assert dict(rows(job.run(spark)))["daily_score"] == 1
+    assert not any("StorageLevel" in step.plan for step in stored_steps)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_all_reports_count_null_and_repeated_reviews(spark, tmp_path, job, copies):
+    reviews = [{}, {"content": "😀", "score": "NA", "at": "soon"}, {"content": "ok", "score": "4"}]
+    write_csv_file(tmp_path / "in.csv", ["content", "score", "at"], reviews * copies)
+    job.run(spark, report_missing=True)
+
+    reports = {
+        "top_comments": [("-", 4), ("ok", 2)],
+        "short_comments": [("-", None, None)] * 4 + [("ok", 4, None)] * 2,
+        "daily_score": [(None, 4.0)],
+    }
+    for name, expected in reports.items():
+        assert_rows(spark.read.parquet(f"{job.report_dir}/{name}"), expected if copies else [])
+    per_copy = [("content", 1, 2), ("score", 2, 2), ("at", 2, 3)]
+    missing = [(name, filled * copies, absent * copies) for name, filled, absent in per_copy]
+    assert_rows(spark.read.parquet(f"{job.report_dir}/missing_values"), missing)
+    assert_rows(job.missing_values(spark), missing)
+
+
 def test_a_source_with_only_a_header_empties_the_collection(spark, tmp_path, job):
     write_csv_file(tmp_path / "in.csv", ["content", "at"], [])
     assert set(values(job.run(spark).select("row_count"))) == {0}

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import StorageLevel
 
 from tallymill import workspace
 from tests.support import assert_rows, physical_plan
@@ -31,6 +32,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_rows_are_kept_on_disk_only_and_released_after_a_failure(spark):
+    numbers = spark.range(7)
+    with pytest.raises(InterruptedError), workspace.kept_on_disk(numbers):
+        assert numbers.storageLevel == StorageLevel.DISK_ONLY
+        raise InterruptedError
+    assert numbers.storageLevel == StorageLevel.NONE
+
+
 def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("test.owner", "caller")
