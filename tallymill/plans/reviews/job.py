Let review jobs share one parsed and sorted source

Symptom: reviews_missing_words parsed, stored and sorted the same export for each choice of missing-value words, although those steps do not depend on the words.
Evidence: On 263,120 reviews the source CSV was parsed four times, and the sort ran twice with its sampling pass and a 43 MB shuffle.
Fix: shared_source parses and sorts once and keeps the rows on executor disks for a block. Each job stages from them and counts its filled values from them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 528 -> 494 s, shuffle 1.15 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 10.19 -> 7.42 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1767 -> 1534 s, shuffle 6.85 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 61.02 -> 44.17 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 493 -> 494 s, shuffle 1.15 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 10.19 -> 7.42 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -1,8 +1,8 @@
 """The review run: source CSV, staged CSV, document collection, reports."""
 
 import logging
-from collections.abc import Sequence
-from contextlib import nullcontext
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +19,7 @@ from tallymill.plans.reviews.cleaning import (
     clean,
     missing_value_report,
 )
+from tallymill.session import temporary_settings
 from tallymill.sources import filesystem
 from tallymill.sources.csv_files import (
     may_hide_records,
@@ -54,21 +55,36 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
     return raw
 
 
+@contextmanager
+def shared_source(
+    spark: SparkSession, source: str, time_column: str = TIME_COLUMN
+) -> Iterator[DataFrame]:
+    """The raw reviews in time order, parsed and sorted once for all the jobs in a block."""
+    in_order = chronological(read_source(spark, source), time_column)
+    # Otherwise Spark merges no small partitions of kept rows, and each would be staged as a file.
+    merging = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with temporary_settings(spark, merging), kept_on_disk(in_order):
+        yield in_order
+
+
 def stage_reviews(
     spark: SparkSession,
     source: str,
     staging: str,
     time_column: str = TIME_COLUMN,
     missing_words: Sequence[str] = MISSING_WORDS,
+    in_order: DataFrame | None = None,
 ) -> None:
     """Replace ``staging`` with the cleaned reviews, in time order across its CSV files.
 
     A source that cannot be read raises ``SourceError`` before ``staging`` is touched. The folder
-    is marked complete only after its last file.
+    is marked complete only after its last file. ``in_order`` may be the ``shared_source`` of the
+    same source and time column, which is then not parsed and sorted again.
     """
     filesystem.require_outside(spark, source, staging)
+    if in_order is None:
+        in_order = chronological(read_source(spark, source), time_column)
     # Cleaning comes after the sort, whose sampling pass would otherwise clean every text twice.
-    in_order = chronological(read_source(spark, source), time_column)
     cleaned = clean(in_order, time_column, missing_words)
     write_csv(cleaned, staging, timestampFormat=STAGED_TIME_FORMAT)
     logger.info("Staged the cleaned reviews in %s.", staging)
@@ -108,11 +124,14 @@ class ReviewJob:
     time_column: str = TIME_COLUMN
     missing_words: Sequence[str] = MISSING_WORDS
 
-    def run(self, spark: SparkSession, *, report_missing: bool = False) -> DataFrame:
+    def run(
+        self, spark: SparkSession, in_order: DataFrame | None = None, report_missing: bool = False
+    ) -> DataFrame:
         """Run the job, and return the ``row_count`` of each ``stage`` after the source.
 
         If an earlier run stopped after staging, this one goes on from there and does not read
-        the source.
+        the source. Jobs with the same source and time column can each take its ``shared_source``
+        as ``in_order``.
 
         ``report_missing`` writes ``missing_values`` as a further report, from the same reading of
         the collection as the others. That report always needs the source.
@@ -121,12 +140,14 @@ class ReviewJob:
         if filesystem.is_complete(spark, self.staging) and not filesystem.exists(spark, consumed):
             logger.info("Resuming from the reviews staged in %s.", self.staging)
         else:
-            stage_reviews(spark, self.source, self.staging, self.time_column, self.missing_words)
+            stage_reviews(
+                spark, self.source, self.staging, self.time_column, self.missing_words, in_order
+            )
 
         documents = load_documents(spark, self.staging, self.collection, self.time_column)
         results = self._reports(documents)
         if report_missing:
-            results[MISSING_REPORT] = self.missing_values(spark, documents=documents)
+            results[MISSING_REPORT] = self.missing_values(spark, in_order, documents)
         # Only these two reports parse every column, and a copy pays only if both use it.
         is_shared = {"short_comments", MISSING_REPORT} <= results.keys()
         with kept_on_disk(documents) if is_shared else nullcontext():
@@ -138,16 +159,17 @@ class ReviewJob:
         return row_counts(stages).withColumnRenamed("name", "stage")
 
     def missing_values(
-        self, spark: SparkSession, *, documents: DataFrame | None = None
+        self, spark: SparkSession, raw: DataFrame | None = None, documents: DataFrame | None = None
     ) -> DataFrame:
         """After a run, the ``missing_value_report`` of the source and the stored collection.
 
-        The collection is read anew unless its content is given as ``documents``.
+        Each is read anew unless its rows are given, as ``raw`` or as ``documents``.
         """
         if documents is None:
             schema = as_documents(read_staged(spark, self.staging, self.time_column)).schema
             documents = self.collection.read(spark, schema)
-        raw = read_csv_as_text(spark, self.source)
+        if raw is None:
+            raw = read_csv_as_text(spark, self.source)
         return missing_value_report(raw, documents, self.missing_words)
 
     def _reports(self, documents: DataFrame) -> dict[str, DataFrame]:

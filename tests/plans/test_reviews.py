@@ -14,6 +14,7 @@ from tallymill.plans.reviews.job import (
     load_documents,
     read_source,
     read_staged,
+    shared_source,
     stage_reviews,
 )
 from tallymill.plans.reviews.latest import LatestReviews
@@ -178,6 +179,38 @@ def test_all_reports_count_null_and_repeated_reviews(spark, tmp_path, job, copie
     assert_rows(job.missing_values(spark), missing)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_shared_source_is_staged_like_one_read_alone(spark, tmp_path):
+    times = [None, "NA", "soon", *(f"2024-3-{day} 1:00:00" for day in range(12, 0, -1))]
+    reviews = [{"content": text, "at": time} for text in ("b", None, "NA", "a") for time in times]
+    source = write_csv_file(tmp_path / "in.csv", ["content", "at"], reviews * 2)
+
+    def staged_lines(words: list[str], in_order=None) -> list[str]:
+        stage_reviews(spark, source, f"{tmp_path}/staged", "at", words, in_order)
+        files = data_files(tmp_path / "staged")
+        assert len(files) > 3
+        return [line for path in files for line in path.read_text().splitlines()[1:]]
+
+    choices = [["NA"], ["a", times[-1]]]
+    alone = [staged_lines(words) for words in choices]
+    with shared_source(spark, source, "at") as in_order:
+        assert [staged_lines(words, in_order) for words in choices] == alone
+
+
+def test_a_job_on_a_shared_source_does_not_read_it_again(spark, tmp_path, job):
+    spark.catalog.clearCache()
+    reviews = [{"content": "NA", "at": f"2024-03-{day} 01:00:00"} for day in range(1, 21)]
+    write_csv_file(tmp_path / "in.csv", ["content", "at"], reviews)
+    with shared_source(spark, job.source, job.time_column) as in_order:
+        (tmp_path / "in.csv").write_text("")
+        job.run(spark, in_order, report_missing=True)
+
+    missing = spark.read.parquet(f"{job.report_dir}/missing_values")
+    assert_rows(missing, [("content", 20, 20), ("at", 0, 0)])
+    assert len(data_files(tmp_path / "staged")) == 1
+    assert not is_anything_kept(spark)
+
+
 def test_a_source_with_only_a_header_empties_the_collection(spark, tmp_path, job):
     write_csv_file(tmp_path / "in.csv", ["content", "at"], [])
     assert set(values(job.run(spark).select("row_count"))) == {0}
